@@ -1,0 +1,24 @@
+"""Joining many rows to a summary of them when one key may hold a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a summary that has at most one row per key, leaving hot keys free to be split.
+
+    Spark broadcasts the summary if it measures it as small, and otherwise lets adaptive execution
+    split oversized partitions. It doesn't split a join that shares its shuffle with a grouping on
+    the same keys, which is just what precedes or follows a join with a summary. Joining on the
+    hash of the keys as well gives the join a shuffle of its own, and a cheap first sort key.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashed_rows = rows.withColumn("_key_hash", key_hash)
+    hashed_summary = summary.withColumn("_key_hash", key_hash)
+    return hashed_rows.join(hashed_summary, ["_key_hash", *keys], how).drop("_key_hash")
