@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Mapping
+from functools import lru_cache, wraps
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember, per session, the expressions that a function builds from hashable arguments.
+
+    Every operator in an expression costs several calls into the JVM, which for a large expression
+    add up to more than a small query takes to run.
+    """
+
+    @lru_cache(maxsize=32)
+    def in_session(session: SparkSession, *arguments: Hashable) -> Built:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: in_session(SparkSession.active(), *arguments))
+
 
 def first_label(conditions: Mapping[str, Column], otherwise: str) -> Column:
     """The label of the first condition that is true, or `otherwise`. Never null."""

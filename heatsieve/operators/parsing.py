@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatsieve.functions import json
-from heatsieve.functions.columns import with_columns_once
+from heatsieve.functions.columns import built_once, with_columns_once
 from heatsieve.functions.text import decode_utf8
 from heatsieve.schemas import EVENT_SCHEMA
 
@@ -23,6 +23,21 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     last of a repeated name wins. A temperature that is not a number nulls only that field. All
     fields are null without a complete object. A message is malformed if it has no complete
     object, or one with an unquoted non-finite number.
+    """
+    event, recheck, fields, malformed = _parse_steps()
+    parsed = messages.withColumn("_event", event).withColumn("_recheck", recheck)
+    flagged = with_columns_once(parsed, fields).withColumn("is_malformed", malformed)
+    return flagged.drop("_event", "_recheck", "_complete")
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """`decode_records`, then `parse_messages`."""
+    return parse_messages(decode_records(records))
+
+
+@built_once
+def _parse_steps() -> tuple[Column, Column, dict[str, Column], Column]:
+    """The expressions of `parse_messages`, each building on the columns of those before it.
 
     Each message is parsed once. Only those that the parser complains about get a second look,
     because its complaint doesn't say whether a value or the syntax was at fault.
@@ -30,9 +45,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     message, event, recheck = F.col("raw_message"), F.col("_event"), F.col("_recheck")
     doubtful = event["complaint"].isNotNull() & message.contains("}")
     marked_name = json.STRING_MARK + "temperature"
-    parsed = messages.withColumn("_event", _read(message, EVENT_SCHEMA)).withColumn(
-        "_recheck", F.when(doubtful, _read(json.mark_strings(message), f"{marked_name} string"))
-    )
+    second_look = F.when(doubtful, _read(json.mark_strings(message), f"{marked_name} string"))
 
     complete = _went_well(event) | _went_well(recheck)
     # Where a temperature comes twice and the last one is unusable, Spark keeps the earlier one.
@@ -44,16 +57,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "country": F.when(complete, event["country"]),
         "_complete": complete,
     }
-    return (
-        with_columns_once(parsed, fields)
-        .withColumn("is_malformed", ~F.col("_complete") | json.holds_bare_non_finite(message))
-        .drop("_event", "_recheck", "_complete")
-    )
-
-
-def parse_records(records: DataFrame) -> DataFrame:
-    """`decode_records`, then `parse_messages`."""
-    return parse_messages(decode_records(records))
+    malformed = ~F.col("_complete") | json.holds_bare_non_finite(message)
+    return _read(message, EVENT_SCHEMA), second_look, fields, malformed
 
 
 def _read(message: Column, schema: str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatsieve.functions.columns import first_label, with_columns_once
+from heatsieve.functions.columns import built_once, first_label, with_columns_once
 from heatsieve.functions.text import contains_any, is_blank
 from heatsieve.functions.times import parse_time
 from heatsieve.rules import BASIC_RULES, VALID, Rules
@@ -39,8 +39,7 @@ def faults(rules: Rules) -> dict[str, Column]:
 
 def with_event_timestamp(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
     """Add `event_timestamp`: the instant that `event_time` names, or null."""
-    instant = parse_time(F.col("event_time"), rules.time_formats)
-    return with_columns_once(events, {"event_timestamp": instant})
+    return with_columns_once(events, {"event_timestamp": _instant(rules.time_formats)})
 
 
 def validate(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
@@ -49,12 +48,10 @@ def validate(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
     Strict rules also add `event_timestamp`, and put `malformed_json` before all other reasons if
     the events were parsed from messages.
     """
-    ladder = faults(rules)
     if rules.strict:
         events = with_event_timestamp(events, rules)
-        if "is_malformed" in events.columns:
-            ladder = {"malformed_json": F.col("is_malformed")} | ladder
-    labelled = events.withColumn("validation_reason", first_label(ladder, otherwise=VALID))
+    reason = _reason(rules, "is_malformed" in events.columns)
+    labelled = events.withColumn("validation_reason", reason)
     return labelled.withColumn("is_valid", F.col("validation_reason") == VALID)
 
 
@@ -69,3 +66,16 @@ def keep_readings(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
 def keep_rejects(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
     """The events that are not valid, with their `validation_reason`."""
     return validate(events, rules).where(~F.col("is_valid")).drop("is_valid")
+
+
+@built_once
+def _instant(time_formats: tuple[str, ...]) -> Column:
+    return parse_time(F.col("event_time"), time_formats)
+
+
+@built_once
+def _reason(rules: Rules, from_messages: bool) -> Column:
+    ladder = faults(rules)
+    if rules.strict and from_messages:
+        ladder = {"malformed_json": F.col("is_malformed")} | ladder
+    return first_label(ladder, otherwise=VALID)

@@ -2,7 +2,7 @@
 WITH split AS (
     SELECT *, regexp_extract(event_time,
         '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d)(?:(\.\d{1,6})\d{0,3})?'
-        || '(?:Z|([+-])((?:0\d|1[0-7]):[0-5]\d|18:00))?$',
+        || '(?:Z|(?:\+|(-))((?:0\d|1[0-7]):[0-5]\d|18:00))?$',
         ['clock', 'fraction', 'sign', 'shift']) AS iso
     FROM judged_records
     WHERE time_status <> 'missing'
@@ -10,7 +10,8 @@ WITH split AS (
     SELECT msg_partition, msg_offset, event_timestamp AS standard,
            CASE WHEN event_time NOT LIKE '0000%'
                 THEN try_cast(iso.clock || coalesce(iso.fraction, '') AS TIMESTAMP)
-                     - coalesce(try_cast(iso.sign || iso.shift || ':00' AS INTERVAL), INTERVAL 0 DAY)
+                     - coalesce(try_cast(concat(iso.sign, iso.shift, ':00') AS INTERVAL),
+                                INTERVAL 0 DAY)
            END AS iso_time,
            CASE WHEN regexp_full_match(event_time, '\d\d/\d\d/\d{4} \d\d:\d\d:\d\d')
                      AND event_time NOT LIKE '%/0000 %'

@@ -40,6 +40,9 @@ class Rules:
             raise ValueError("min_temperature must not exceed max_temperature")
         if not self.time_formats:
             raise ValueError("at least one time format is needed")
+        for name in ("allowed_countries", "time_formats"):
+            if not isinstance(getattr(self, name), tuple | None):
+                raise TypeError(f"{name} must be a tuple")
 
 
 BASIC_RULES = Rules()
