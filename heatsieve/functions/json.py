@@ -17,6 +17,21 @@ _RFC_8259 = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Possessive, and content with an unclosed string, so that matching stays linear in the length.
 _STRING = r"""(?s)(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
 
+# The next member of an object, as long as those so far have been simple strings or decimals.
+_SIMPLE_MEMBER = (
+    r'\G([{,] ?"\w++": ?)'
+    r'(?:(")[^"\\\x00-\x1f]*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}]))'
+)
+
+
+def skeleton(message: Column) -> Column:
+    """The message with its leading simple values replaced by 0 or "0".
+
+    Names, types and syntax errors all stay, so whatever holds for the structure of a skeleton holds
+    for the many messages that share it.
+    """
+    return F.regexp_replace(message, _SIMPLE_MEMBER, r"$1$2\0$2")
+
 
 def mark_strings(message: Column) -> Column:
     """The message with `STRING_MARK` at the start of every string, member names included.

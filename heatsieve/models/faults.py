@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatsieve.functions.text import fold_spelling, is_blank
-from heatsieve.functions.times import MINUTE
+from heatsieve.functions.times import MINUTE, micros, micros_between
 from heatsieve.models.fitting import side_by_side
-from heatsieve.operators.sequences import with_previous
-from heatsieve.operators.series import points
+from heatsieve.operators.series import steps
 from heatsieve.operators.validation import faults, with_event_timestamp
 from heatsieve.rules import BASIC_RULES, Rules
 from heatsieve.storage.scratch import materialize
@@ -47,11 +46,10 @@ def device_symptoms(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
     )
 
     timed = with_event_timestamp(named.where(~implausible), rules).dropna(subset="event_timestamp")
-    before = {"previous": "temperature"}
-    paired = with_previous(points(timed), "device_id", "event_timestamp", _STEP_REACH, before)
-    step = F.abs(F.col("temperature") - F.col("previous"))
-    steps = (
-        paired.dropna(subset="previous")
+    step = F.abs(F.col("temperature") - F.col("previous_temperature"))
+    changes = (
+        steps(timed)
+        .where(micros_between("previous_at", "event_timestamp") <= micros(_STEP_REACH))
         .groupBy("device_id")
         .agg(
             share(step == 0).alias("stuck_share"),
@@ -59,7 +57,7 @@ def device_symptoms(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
             share(F.when(step <= _SPIKE_DEGREES, step)).alias("noise"),
         )
     )
-    return values.join(steps, "device_id", "left").fillna(0.0)
+    return values.join(changes, "device_id", "left").fillna(0.0)
 
 
 def latest_verdicts(inspections: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heatsieve.functions.text import fold_spelling
 from heatsieve.operators.components import connected_components
 from heatsieve.operators.joins import lookup
-from heatsieve.operators.sequences import runs
+from heatsieve.operators.sequences import in_slices, runs
 from heatsieve.operators.typos import typo_links
 from heatsieve.rules import ALLOWED_COUNTRIES
 from heatsieve.storage.scratch import materialize
@@ -38,10 +38,9 @@ def with_country_code(readings: DataFrame, spellings: DataFrame) -> DataFrame:
 def country_periods(readings: DataFrame, spellings: DataFrame) -> DataFrame:
     """The periods during which each device reported one country code; the last is left open."""
     coded = with_country_code(readings, spellings).where(F.col("country_code").isNotNull())
-    points = coded.groupBy("device_id", "event_timestamp").agg(
-        F.min("country_code").alias("country_code")
-    )
-    return runs(points, "device_id", "event_timestamp", "country_code").select(
+    point = ("device_id", "event_timestamp")
+    points = coded.groupBy(*point).agg(F.min("country_code").alias("country_code"))
+    return runs(in_slices(points, *point), *point, "country_code").select(
         "device_id",
         "country_code",
         F.col("first_at").alias("valid_from"),

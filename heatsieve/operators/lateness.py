@@ -24,7 +24,7 @@ from heatsieve.functions.times import (
     shifted,
 )
 from heatsieve.operators.joins import lookup
-from heatsieve.operators.sequences import TIME_SLICE, lower_medians, with_max_before
+from heatsieve.operators.sequences import in_slices, lower_medians, with_max_before
 from heatsieve.operators.windows import TRIGGER_INTERVAL, WATERMARK_DELAY, WINDOW_SIZE
 from heatsieve.storage.scratch import materialize
 
@@ -90,41 +90,42 @@ def loss_by_setting(
 def device_clocks(readings: DataFrame) -> DataFrame:
     """Per device, the least, median and greatest delay, and how many readings were overtaken.
 
-    A reading is overtaken if one with a later event time arrived strictly before it.
+    A reading is overtaken if one with a later event time arrived strictly before it. A device that
+    needs no slices gets its median along the way; those of the busy ones are searched for apart.
     """
-    times = materialize(readings.select("device_id", "arrived_at", "event_timestamp"), "times")
-    delayed = times.withColumn("delay", micros_between("event_timestamp", "arrived_at"))
+    times = readings.select("device_id", "arrived_at", "event_timestamp")
+    event_time, delay, whole = F.col("event_timestamp"), F.col("delay"), F.col("slice").isNull()
+    sliced = in_slices(times, "device_id", "arrived_at").withColumn(
+        "delay", micros_between(event_time, "arrived_at")
+    )
+    middle = F.shiftright(F.count("*") - 1, 1).cast("int")
+    slices = (
+        with_max_before(sliced, "high_water", event_time, ["device_id"], "arrived_at")
+        .groupBy("device_id", "slice")
+        .agg(
+            F.count("*").alias("readings"),
+            F.min(delay).alias("least"),
+            F.get(F.sort_array(F.collect_list(F.when(whole, delay))), middle).alias("median"),
+            F.max(delay).alias("greatest"),
+            F.count_if(event_time < F.col("high_water")).alias("overtaken"),
+        )
+    )
+    busy_medians = lower_medians(sliced.where(~whole), "device_id", "delay")
     return (
-        lower_medians(delayed, "device_id", "delay")
-        .join(_overtaken(times), "device_id", "left")
-        .select(
-            "device_id",
-            F.col("count").alias("event_count"),
-            F.col("min").alias("min_delay_us"),
-            F.col("median").alias("median_delay_us"),
-            F.col("max").alias("max_delay_us"),
-            F.zeroifnull("overtaken").alias("out_of_order_count"),
+        slices.unionByName(busy_medians, allowMissingColumns=True)
+        .groupBy("device_id")
+        .agg(
+            F.sum("readings").alias("event_count"),
+            F.min("least").alias("min_delay_us"),
+            F.max("median").alias("median_delay_us"),
+            F.max("greatest").alias("max_delay_us"),
+            F.sum("overtaken").alias("out_of_order_count"),
         )
     )
 
 
 def _with_high_water(slotted: DataFrame) -> DataFrame:
     slots = slotted.groupBy("slot").agg(F.max("event_timestamp").alias("latest"))
-    marks = with_max_before(slots, "high_water", "latest", [], period_start("slot", DAY), ["slot"])
-    return lookup(slotted, materialize(marks.drop("latest"), "high-water"), ["slot"])
-
-
-def _overtaken(times: DataFrame) -> DataFrame:
-    arrival = ["device_id", "arrived_at"]
-    arrivals = times.groupBy(*arrival).agg(
-        F.min("event_timestamp").alias("earliest"), F.max("event_timestamp").alias("latest")
-    )
-    cut = period_start("arrived_at", TIME_SLICE)
-    marked = with_max_before(arrivals, "high_water", "latest", ["device_id"], cut, ["arrived_at"])
-    affected = marked.where(F.col("earliest") < F.col("high_water")).select(*arrival, "high_water")
-    return (
-        lookup(times, affected, arrival)
-        .where(F.col("event_timestamp") < F.col("high_water"))
-        .groupBy("device_id")
-        .agg(F.count("*").alias("overtaken"))
-    )
+    by_day = slots.withColumn("slice", period_start("slot", DAY))
+    marks = with_max_before(by_day, "high_water", F.col("latest"), [], "slot")
+    return lookup(slotted, materialize(marks.select("slot", "high_water"), "high-water"), ["slot"])

@@ -60,10 +60,14 @@ def to_topic(rows: DataFrame, topic: str, keys: Sequence[str] = ()) -> DataFrame
 def decode_routed(records: DataFrame) -> DataFrame:
     """Records made by `route` as their source record, `topic`, `payload` and its members."""
     headers = F.map_from_entries("headers")
-    payload = F.col("value").cast("string")
     source = [headers[name].cast("string").cast("long").alias(name) for name in RECORD_ID]
-    decoded = F.inline(F.array(F.from_json(payload, PAYLOAD_SCHEMA, JSON_OPTIONS)))
-    return records.select(*source, "topic", payload.alias("payload"), decoded)
+    decoded = F.inline(F.array(from_payload(F.col("value"), PAYLOAD_SCHEMA)))
+    return records.select(*source, "topic", F.col("value").cast("string").alias("payload"), decoded)
+
+
+def from_payload(value: Column, schema: str) -> Column:
+    """The value of an outgoing record as a struct of the given fields."""
+    return F.from_json(value.cast("string"), schema, JSON_OPTIONS)
 
 
 def _as_json(columns: Sequence[str]) -> Column:

@@ -21,6 +21,7 @@ from heatsieve.functions.text import (
     unicode_digits,
 )
 from heatsieve.functions.times import TIME_FORMATS
+from heatsieve.operators.parsing import parse_messages
 from heatsieve.operators.validation import (
     faults,
     keep_readings,
@@ -40,6 +41,10 @@ EXPECTED_TYPES = {
     "country": "string",
 }
 
+# Four members without escapes, all text but the temperature. A reading like this needs no tolerance.
+_ORDINARY_MEMBER = r'(?:"\w++": ?"[^"\\]*+"|"temperature": ?[-.\d]++)'
+_ORDINARY_EVENT = rf"\A\{{{_ORDINARY_MEMBER}(?:, ?{_ORDINARY_MEMBER}){{3}}\}}\z"
+
 # The status of each field, by the rejection reason that it stands for.
 _FIELD_STATUSES = {
     "device_status": {"missing": "missing_device_id"},
@@ -117,10 +122,14 @@ def time_formats(events: DataFrame) -> DataFrame:
     )
 
 
-def lenient_readings(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
-    """The readings that owe their acceptance to the parser's tolerance, and in which ways."""
+def lenient_readings(decoded: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
+    """The readings that owe their acceptance to the parser's tolerance, and in which ways.
+
+    Takes records as `parsing.decode_records` gives them, since most need not be parsed at all.
+    """
     message, members = F.col("raw_message"), F.col("members")
-    readings = keep_readings(events, rules).select(*RECORD_ID, "raw_message")
+    unusual = parse_messages(decoded.where(~message.rlike(_ORDINARY_EVENT)))
+    readings = keep_readings(unusual, rules).select(*RECORD_ID, "raw_message")
     described = readings.withColumn("strict", json.strict_members(message)).withColumn(
         "members", F.coalesce("strict", json.members(message))
     )
@@ -136,31 +145,36 @@ def lenient_readings(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame
 def member_profile(decoded: DataFrame) -> DataFrame:
     """Which member names occur with which JSON types in strictly valid objects, and when.
 
-    Takes records as `parsing.decode_records` gives them.
+    Takes records as `parsing.decode_records` gives them. Messages are counted by their skeleton
+    first, so only the few distinct skeletons are taken apart.
     """
 
     def is_last_of_its_name(member: Column, index: Column) -> Column:
         later = F.slice("names", index + 2, F.size("names"))
         return ~F.array_contains(later, member["name"])
 
-    described = with_columns_once(decoded, {"members": json.strict_members(F.col("raw_message"))})
+    merge = {"record_count": F.sum, "first_seen": F.min, "last_seen": F.max}
+    measures = [combine(name).alias(name) for name, combine in merge.items()]
+    message, arrival = F.col("raw_message"), F.col("arrived_at")
+    skeletons = (
+        decoded.where(message.contains("}"))
+        .withColumns({"record_count": F.lit(1), "first_seen": arrival, "last_seen": arrival})
+        .groupBy(json.skeleton(message).alias("skeleton"))
+        .agg(*measures)
+    )
+    described = with_columns_once(skeletons, {"members": json.strict_members(F.col("skeleton"))})
     has_repeats = F.size(F.array_distinct("names")) < F.size("names")
     taken = F.when(has_repeats, F.filter("members", is_last_of_its_name)).otherwise(
         F.col("members")
     )
     expected_type = F.create_map(*(F.lit(part) for pair in EXPECTED_TYPES.items() for part in pair))
     expected = F.try_element_at(expected_type, "member_name").eqNullSafe(F.col("json_type"))
-    measures = {
-        "record_count": F.count("*"),
-        "first_seen": F.min("arrived_at"),
-        "last_seen": F.max("arrived_at"),
-    }
     return (
         described.withColumn("names", F.col("members.name"))
-        .select("arrived_at", F.inline(taken))
+        .select(*merge, F.inline(taken))
         .groupBy(F.col("name").alias("member_name"), "json_type")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select("member_name", "json_type", expected.alias("expected"), *measures)
+        .agg(*measures)
+        .select("member_name", "json_type", expected.alias("expected"), *merge)
     )
 
 

@@ -1,84 +1,91 @@
 """Order-dependent work on sequences too long for one task.
 
-A window over a key sorts all of that key's rows in a single task. These operators cut each
-sequence into slices, work within the slices in parallel, and pass only a row or two per slice
-across the cuts.
+A window over a key sorts all of that key's rows in a single task. The operators here take rows
+with a `slice` column that cuts long sequences into consecutive stretches, and is null for keys
+that need no cut. They work within the slices in parallel and pass only a row or two per slice
+across the cuts. They read their input twice, so it should be cheap to read, as that of
+`in_slices` is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatsieve.functions.times import MINUTE, micros, micros_between, period_start, shifted
 from heatsieve.operators.joins import lookup
+from heatsieve.storage.scratch import materialize
 
-TIME_SLICE = 30 * MINUTE
+SLICE_ROWS = 50_000
 
-# A slice is this many times as long as the look back, so one row in this many is copied.
-_SLICE_PER_REACH = 4
+_PROBES_PER_SLICE = 50
+_WIDENING = 8
 
+# The lengths of time tried for a slice, in microseconds: from 8 seconds to beyond any date.
+_WIDTHS = [1_000_000 * _WIDENING**power for power in range(1, 14)]
 
-def with_overlap(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
-    """Put rows into time slices, each of which also gets the rows up to `reach` before it.
-
-    Adds `slice`, and `is_copy` for rows that are there only to be looked back at.
-    """
-    width = _SLICE_PER_REACH * reach
-    own, reached = period_start(time, width), period_start(shifted(time, reach), width)
-    slices = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
-    return rows.withColumn("slice", F.explode(slices)).withColumn("is_copy", F.col("slice") != own)
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
-def with_previous(
-    points: DataFrame, key: str, time: str, reach: timedelta, columns: Mapping[str, str]
-) -> DataFrame:
-    """Add values of the key's previous point, or nulls if that lies more than `reach` back.
+def in_slices(rows: DataFrame, key: str, time: str, max_rows: int = SLICE_ROWS) -> DataFrame:
+    """Store the rows and add `slice`, a period of time that holds about `max_rows` of a key at most.
 
-    `columns` maps each new name to the column that it is taken from. A key has each time once.
+    Each busy key gets the longest period that none of its bursts overfills, down to one second.
+    Evenly scattered probes measure the bursts. They only place the cuts, so no result depends on
+    them.
     """
-    in_slice = Window.partitionBy("slice", key).orderBy(time)
-    near = micros_between(F.lag(time).over(in_slice), time) <= micros(reach)
-    previous = {name: F.when(near, F.lag(source).over(in_slice)) for name, source in columns.items()}
-    overlapping = with_overlap(points, time, reach).withColumns(previous)
-    return overlapping.where(~F.col("is_copy")).drop("slice", "is_copy")
+    stored = materialize(rows, "sequences")
+    period = F.call_function("div", F.unix_micros(time), F.col("width"))
+    rows_per_probe = max(1, max_rows // _PROBES_PER_SLICE)
+    widths = (
+        stored.where(F.xxhash64(*rows.columns) % rows_per_probe == 0)
+        .withColumn("width", F.explode(F.lit(_WIDTHS)))
+        .groupBy(key, "width", period)
+        .agg((F.count("*") * rows_per_probe).alias("rows"))
+        .where(F.col("rows") > max_rows)
+        .groupBy(key)
+        .agg((F.min("width") / _WIDENING).cast("long").alias("width"))
+    )
+    measured = lookup(stored, materialize(widths, "slice-widths"), [key], "left")
+    return measured.select(*rows.columns, period.alias("slice"))
+
+
+def with_previous(sliced: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
+    """Add `previous`: the time and values of the key's previous row. A key has each time once."""
+    point = F.struct(time, *values)
+    inside = F.lag(point).over(Window.partitionBy(key, "slice").orderBy(time))
+    both = _with_carried(sliced, inside, [key], F.max, point)
+    return both.select(*sliced.columns, F.coalesce("_inside", "_carried").alias("previous"))
 
 
 def with_max_before(
-    rows: DataFrame, name: str, value: str, keys: Sequence[str], cut: Column, order: Sequence[str]
+    sliced: DataFrame, name: str, value: Column, keys: Sequence[str], time: str
 ) -> DataFrame:
-    """Add the greatest `value` among the key's earlier rows; null for its first row.
-
-    A key's rows are ordered by their slice `cut` and then by `order`, without ties. The rows are
-    read twice, so costly ones should be materialized.
-    """
-    both = _with_earlier(rows, F.max, value, keys, cut, order)
-    return both.withColumn(name, F.greatest("_inside", "_carried")).select(*rows.columns, name)
+    """Add the greatest `value` among the key's rows with a strictly earlier time, or null."""
+    earlier = Window.partitionBy(*keys, "slice").orderBy(F.unix_micros(time)).rangeBetween(*_BEFORE)
+    both = _with_carried(sliced, F.max(value).over(earlier), keys, F.max, value)
+    return both.select(*sliced.columns, F.greatest("_inside", "_carried").alias(name))
 
 
 def with_sum_before(
-    rows: DataFrame, name: str, value: str, keys: Sequence[str], cut: Column, order: Sequence[str]
+    sliced: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """As `with_max_before`, but the sum, which is 0 for a key's first row."""
-    both = _with_earlier(rows, F.sum, value, keys, cut, order)
+    """Add the sum of `value` over the key's earlier rows. `order` has no ties within a slice."""
+    earlier = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(*_BEFORE)
+    both = _with_carried(sliced, F.sum(value).over(earlier), keys, F.sum, value)
     total = F.zeroifnull("_inside") + F.zeroifnull("_carried")
-    return both.withColumn(name, total).select(*rows.columns, name)
+    return both.select(*sliced.columns, total.alias(name))
 
 
-def runs(
-    points: DataFrame, key: str, time: str, value: str, width: timedelta = TIME_SLICE
-) -> DataFrame:
-    """The longest stretches of a key's consecutive points that have the same non-null value.
+def runs(sliced: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """The longest stretches of a key's consecutive rows that have the same non-null value.
 
     Gives the key, the value, `first_at`, `last_at`, `point_count` and `next_at`, the time at which
     the following run begins. A key has each time once. Runs inside a slice are final there; only
     the first and the last of each slice go on to be joined with their neighbours.
     """
-    in_slice = Window.partitionBy("slice", key).orderBy(time)
-    sliced = points.select(key, time, value, period_start(time, width).alias("slice"))
+    in_slice = Window.partitionBy(key, "slice").orderBy(time)
     numbered = sliced.withColumns(
         {
             "position": F.row_number().over(in_slice),
@@ -94,63 +101,58 @@ def runs(
         F.col(time).alias("last_at"),
         (F.col("position") - F.lag("position", 1, 0).over(in_slice)).alias("point_count"),
         "next_at",
+        "slice",
         F.lag("position").over(in_slice).isNull().alias("opens_slice"),
     )
-    at_cut = F.col("opens_slice") | F.col("next_at").isNull()
-    inner = pieces.where(~at_cut).drop("opens_slice")
+    at_cut = F.col("slice").isNotNull() & (F.col("opens_slice") | F.col("next_at").isNull())
+    inner = pieces.where(~at_cut).drop("slice", "opens_slice")
     return _join_pieces(pieces.where(at_cut), key, value).unionByName(inner)
 
 
 def lower_medians(rows: DataFrame, key: str, value: str, bucket_bits: int = 20) -> DataFrame:
-    """Per key, the `count`, `min`, `max` and exact lower `median` of a non-null integer column.
+    """Per key, the exact lower `median` of a non-null integer column. The rows need no slices.
 
     A histogram with buckets of 2**`bucket_bits` values finds the bucket that holds the median, and
-    only the distinct values of that bucket are ranked. The rows are read twice.
+    only the distinct values of that bucket are ranked.
     """
+    size, rank, whole = F.col("size"), F.col("rank"), Window.partitionBy(key)
     bucketed = rows.select(key, value, F.shiftright(value, bucket_bits).alias("bucket"))
-    whole = Window.partitionBy(key)
-    histogram = bucketed.groupBy(key, "bucket").agg(
-        F.count("*").alias("size"), F.min(value).alias("min"), F.max(value).alias("max")
+
+    def below(order: str) -> Column:
+        return F.sum(size).over(whole.orderBy(order)) - size
+
+    middle = (
+        bucketed.groupBy(key, "bucket")
+        .agg(F.count("*").alias("size"))
+        .withColumn("rank", F.shiftright(F.sum(size).over(whole) + 1, 1) - below("bucket"))
+        .where(rank.between(1, size))
     )
-    below = F.sum("size").over(whole.orderBy("bucket")) - F.col("size")
-    middle = histogram.withColumns(
-        {
-            "count": F.sum("size").over(whole),
-            "min": F.min("min").over(whole),
-            "max": F.max("max").over(whole),
-            "rank": F.shiftright(F.sum("size").over(whole) + 1, 1) - below,
-        }
-    ).where(F.col("rank").between(1, F.col("size")))
     return (
         lookup(bucketed, middle.drop("size"), [key, "bucket"])
-        .groupBy(key, "count", "min", "max", "rank", value)
+        .groupBy(key, "rank", value)
         .agg(F.count("*").alias("size"))
-        .withColumn("reached", F.sum("size").over(whole.orderBy(value)))
-        .where(F.col("rank").between(F.col("reached") - F.col("size") + 1, F.col("reached")))
-        .select(key, "count", "min", F.col(value).alias("median"), "max")
+        .withColumn("rank", rank - below(value))
+        .where(rank.between(1, size))
+        .select(key, F.col(value).alias("median"))
     )
 
 
-def _with_earlier(
-    rows: DataFrame,
-    aggregate: Callable[[str], Column],
-    value: str,
+def _with_carried(
+    sliced: DataFrame,
+    inside: Column,
     keys: Sequence[str],
-    cut: Column,
-    order: Sequence[str],
+    aggregate: Callable[[Column], Column],
+    value: Column,
 ) -> DataFrame:
-    """Add the aggregate of the slice's earlier rows, `_inside`, and of earlier slices, `_carried`."""
-    before = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*before)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
-    sliced = rows.withColumn("_slice", cut)
+    """Add `_inside`, a window over the row's slice, and `_carried`, the aggregate of earlier ones."""
+    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(*_BEFORE)
     carried = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.where(F.col("slice").isNotNull())
+        .groupBy(*keys, "slice")
         .agg(aggregate(value).alias("_whole"))
-        .select(*keys, "_slice", aggregate("_whole").over(earlier_slices).alias("_carried"))
+        .select(*keys, "slice", aggregate(F.col("_whole")).over(earlier_slices).alias("_carried"))
     )
-    inside = sliced.withColumn("_inside", aggregate(value).over(earlier_rows))
-    return inside.join(carried, [*keys, "_slice"])
+    return sliced.withColumn("_inside", inside).join(carried, [*keys, "slice"], "left")
 
 
 def _join_pieces(pieces: DataFrame, key: str, value: str) -> DataFrame:

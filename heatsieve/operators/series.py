@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heatsieve.functions.times import HOUR, MINUTE, micros, micros_between
 from heatsieve.operators.joins import lookup
-from heatsieve.operators.sequences import runs, with_overlap, with_previous
+from heatsieve.operators.sequences import in_slices, runs, with_max_before, with_previous
 from heatsieve.operators.validation import keep_readings
 from heatsieve.operators.windows import WINDOW_SIZE
 from heatsieve.rules import BASIC_RULES, Rules
@@ -19,14 +19,25 @@ _POINT = ("device_id", "event_timestamp")
 
 
 def points(readings: DataFrame) -> DataFrame:
-    """One temperature per device and instant: the highest that was reported for it."""
-    return readings.groupBy(*_POINT).agg(F.max("temperature").alias("temperature"))
+    """One temperature per device and instant, the highest reported for it, in slices."""
+    highest = readings.groupBy(*_POINT).agg(F.max("temperature").alias("temperature"))
+    return in_slices(highest, *_POINT)
+
+
+def steps(readings: DataFrame) -> DataFrame:
+    """Each point with `previous_at` and `previous_temperature` of its device's previous point."""
+    return with_previous(points(readings), *_POINT, ["temperature"]).select(
+        *_POINT,
+        "temperature",
+        F.col("previous.event_timestamp").alias("previous_at"),
+        F.col("previous.temperature").alias("previous_temperature"),
+    )
 
 
 def stuck_runs(readings: DataFrame, min_points: int = 6) -> DataFrame:
     """The stretches of at least `min_points` consecutive points with one and the same value."""
     return (
-        runs(points(readings), "device_id", "event_timestamp", "temperature")
+        runs(points(readings), *_POINT, "temperature")
         .where(F.col("point_count") >= min_points)
         .select("device_id", "first_at", "last_at", "temperature", "point_count")
     )
@@ -34,10 +45,9 @@ def stuck_runs(readings: DataFrame, min_points: int = 6) -> DataFrame:
 
 def jumps(readings: DataFrame, degrees: float = 10.0, within: timedelta = 5 * MINUTE) -> DataFrame:
     """The points more than `degrees` away from a previous point that lies at most `within` back."""
-    before = {"previous_at": "event_timestamp", "previous_temperature": "temperature"}
-    paired = with_previous(points(readings), "device_id", "event_timestamp", within, before)
     change = F.abs(F.col("temperature") - F.col("previous_temperature"))
-    return paired.where(F.round(change, 6) > degrees)
+    soon = micros_between("previous_at", "event_timestamp") <= micros(within)
+    return steps(readings).where(soon & (F.round(change, 6) > degrees))
 
 
 def conflicts(readings: DataFrame) -> DataFrame:
@@ -78,17 +88,18 @@ def impute_temperatures(
         .agg(F.max(temperature).alias("temperature"), F.max(temperature.isNull()).alias("wanted"))
     )
 
-    so_far = Window.partitionBy("slice", "device_id").orderBy("event_timestamp")
-    donor = {
-        "filled_temperature": F.last(temperature, ignorenulls=True).over(so_far),
-        "donor_at": F.max(F.when(temperature.isNotNull(), F.col("event_timestamp"))).over(so_far),
-    }
-    recent = micros_between("donor_at", "event_timestamp") <= micros(within)
+    as_donor = F.when(temperature.isNotNull(), F.struct("event_timestamp", temperature))
+    donor = F.coalesce(as_donor, "earlier")
+    sliced = in_slices(instants, *_POINT)
     matches = (
-        with_overlap(instants, "event_timestamp", within)
-        .withColumns(donor)
-        .where(F.col("wanted") & ~F.col("is_copy") & recent)
-        .select(*_POINT, *donor)
+        with_max_before(sliced, "earlier", as_donor, ["device_id"], "event_timestamp")
+        .where("wanted")
+        .select(
+            *_POINT,
+            donor["temperature"].alias("filled_temperature"),
+            donor["event_timestamp"].alias("donor_at"),
+        )
+        .where(micros_between("donor_at", "event_timestamp") <= micros(within))
     )
     return lookup(targets, matches, _POINT, "left")
 
@@ -96,17 +107,22 @@ def impute_temperatures(
 def fill_gaps(
     windows: DataFrame, size: timedelta = WINDOW_SIZE, max_gap: timedelta = HOUR
 ) -> DataFrame:
-    """Device windows plus interpolated ones wherever two of them start at most `max_gap` apart."""
-    before = {"previous_start": "window_start", "previous_avg": "avg_temperature"}
-    series = windows.select("device_id", "window_start", "event_count", "avg_temperature")
-    paired = with_previous(series, "device_id", "window_start", max_gap, before)
+    """Device windows plus interpolated ones wherever two of them start at most `max_gap` apart.
+
+    However much a device sends, it has only so many windows a day, so they need no slices.
+    """
+    in_order = Window.partitionBy("device_id").orderBy("window_start")
+    distance = micros_between(F.lag("window_start").over(in_order), "window_start")
+    bridged = F.when(distance <= micros(max_gap), (distance / micros(size)).cast("long"))
+    paired = windows.withColumns(
+        {"span": bridged.otherwise(1), "previous_avg": F.lag("avg_temperature").over(in_order)}
+    )
 
-    distance = (micros_between("previous_start", "window_start") / micros(size)).cast("long")
-    steps, back, mean = F.coalesce(distance, F.lit(1)), F.col("back"), F.col("avg_temperature")
+    span, back, mean = F.col("span"), F.col("back"), F.col("avg_temperature")
     filled = back > 0
-    interpolated = mean + (F.col("previous_avg") - mean) * back / steps
+    interpolated = mean + (F.col("previous_avg") - mean) * back / span
     start = F.timestamp_micros(F.unix_micros("window_start") - back * micros(size))
-    return paired.withColumn("back", F.explode(F.sequence(F.lit(0), steps - 1))).select(
+    return paired.withColumn("back", F.explode(F.sequence(F.lit(0), span - 1))).select(
         "device_id",
         start.alias("window_start"),
         F.when(filled, 0).otherwise(F.col("event_count")).alias("event_count"),

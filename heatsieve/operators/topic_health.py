@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,28 +14,32 @@ from heatsieve.operators.joins import lookup
 from heatsieve.operators.windows import TRIGGER_INTERVAL
 
 
-def offset_gaps(records: DataFrame, block_bits: int = 20) -> DataFrame:
+def offset_gaps(records: DataFrame, block_bits: int = 16) -> DataFrame:
     """Every range of offsets that is missing between two records of a partition.
 
-    A partition is cut into blocks of 2**`block_bits` offsets that are searched in parallel. Gaps
-    between blocks are then found from each block's first and last record.
+    A partition is cut into blocks of 2**`block_bits` offsets that are searched in parallel. Each
+    block then shrinks to the span from its first to its last record, and these spans are searched
+    in the same way, so that even the largest partition leaves few spans for the final search.
     """
     spans = records.select(
         "msg_partition",
-        F.shiftright("msg_offset", block_bits).alias("block"),
         F.col("msg_offset").alias("first"),
         F.col("msg_offset").alias("last"),
         F.col("arrived_at").alias("first_at"),
         F.col("arrived_at").alias("last_at"),
     )
-    blocks = spans.groupBy("msg_partition", "block").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.min_by("first_at", "first").alias("first_at"),
-        F.max_by("last_at", "last").alias("last_at"),
-    )
-    within = _gaps_between(spans, Window.partitionBy("msg_partition", "block"))
-    return within.unionByName(_gaps_between(blocks, Window.partitionBy("msg_partition")))
+    gaps = []
+    for bits in (block_bits, 2 * block_bits):
+        block = ["msg_partition", F.shiftright("first", bits)]
+        gaps.append(_gaps_between(spans, Window.partitionBy(*block)))
+        spans = spans.groupBy(*block).agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.min_by("first_at", "first").alias("first_at"),
+            F.max_by("last_at", "last").alias("last_at"),
+        )
+    gaps.append(_gaps_between(spans, Window.partitionBy("msg_partition")))
+    return reduce(DataFrame.unionByName, gaps)
 
 
 def partition_load(records: DataFrame, trigger: timedelta = TRIGGER_INTERVAL) -> DataFrame:

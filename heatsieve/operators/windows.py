@@ -60,10 +60,9 @@ def windowed(
     time: str = "event_timestamp",
 ) -> DataFrame:
     """One row per window and key: `window_start`, `window_end`, the key and the measures."""
-    window = F.window("clock", interval(windowing.size), interval(windowing.step))
     return (
-        _with_clock(rows, time, windowing.step, windowing.delay)
-        .groupBy(window, "clock_shift", key)
+        _with_window(rows, time, windowing)
+        .groupBy("window", "clock_shift", key)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select(_bound("start"), _bound("end"), key, *measures)
     )
@@ -159,8 +158,8 @@ def device_hours(
     if HOUR % size:
         raise ValueError("the window size must divide an hour")
     windows = (
-        _with_clock(readings, "event_timestamp", HOUR, delay)
-        .groupBy(F.window("clock", interval(size)), "clock_shift", "device_id")
+        _with_window(readings, "event_timestamp", Windowing(size, delay=delay), within=HOUR)
+        .groupBy("window", "clock_shift", "device_id")
         .agg(F.count("*").alias("readings"), F.sum("temperature").alias("total"))
     )
     measures = {
@@ -176,19 +175,54 @@ def device_hours(
     )
 
 
-def _with_clock(rows: DataFrame, time: str, step: timedelta, delay: timedelta | None) -> DataFrame:
-    """Add `clock`, the time to window by, which on a stream carries the watermark.
+def corrected(on_time: DataFrame, late: DataFrame, key: str) -> DataFrame:
+    """Stored windows combined with the windows of their late readings, counted in `late_count`."""
+    count = F.col("event_count")
+    return (
+        on_time.unionByName(late.withColumn("late_count", count), allowMissingColumns=True)
+        .groupBy("window_start", "window_end", key)
+        .agg(
+            (F.sum(count * F.col("avg_temperature")) / F.sum(count)).alias("avg_temperature"),
+            F.sum(count).alias("event_count"),
+            F.zeroifnull(F.sum("late_count")).alias("late_count"),
+        )
+    )
+
 
-    Spark's first watermark is 1970, so it would call anything earlier late although nothing came
-    before it, and reset clocks west of Greenwich do say 1969. Such times are moved by whole steps
-    into the first step of 1970, and `clock_shift` keeps their windows apart and moves them back.
+def _with_window(
+    rows: DataFrame, time: str, windowing: Windowing, within: timedelta | None = None
+) -> DataFrame:
+    """One row per row and `window` that holds its time. A stream gets its watermark here.
+
+    Spark's first watermark is 1970, so it would call an earlier window late although nothing came
+    before it, and reset clocks west of Greenwich do say 1969. Such a window, or the whole period
+    `within` which it lies, is moved to the start of 1970. `clock_shift` says how far, which keeps
+    the moved windows apart and lets `_bound` move them back.
     """
-    if delay is None or not rows.isStreaming:
-        return rows.withColumns({"clock": F.col(time), "clock_shift": F.lit(0)})
-    instant = F.unix_micros(time)
-    moved = F.greatest(instant, F.pmod(instant, F.lit(micros(step))))
-    clocked = rows.withColumns({"clock": F.timestamp_micros(moved), "clock_shift": moved - instant})
-    return clocked.withWatermark("clock", interval(delay))
+    window = F.window(time, interval(windowing.size), interval(windowing.step))
+    if windowing.delay is None or not rows.isStreaming:
+        return rows.withColumns({"window": window, "clock_shift": F.lit(0)})
+
+    size, step = micros(windowing.size), micros(windowing.step)
+    instant, shift = F.unix_micros(time), F.col("clock_shift")
+    least_shift = -F.unix_micros(period_start(time, within or windowing.step))
+
+    def moved_by(shifts: Column) -> DataFrame:
+        return (
+            rows.withColumn("clock_shift", shifts)
+            .withColumn(time, F.timestamp_micros(instant + shift))
+            .withWatermark(time, interval(windowing.delay))
+            .withColumn("window", window)
+        )
+
+    if step == size:
+        return moved_by(F.greatest(least_shift, F.lit(0)))
+    # Sliding windows overlap, so an early row is moved once for each of its windows.
+    one_per_window = F.sequence(least_shift, least_shift + size - 1, F.lit(step))
+    shifts = F.when(instant < 0, F.array_append(one_per_window, 0)).otherwise(F.array(F.lit(0)))
+    stays = (shift == 0) & (F.unix_micros("window.end") > 0)
+    arrives = (shift >= size) & (F.unix_micros("window.start") == 0)
+    return moved_by(F.explode(shifts)).where(stays | arrives)
 
 
 def _bound(side: str) -> Column:

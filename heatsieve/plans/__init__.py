@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and the folder of a `Dataset`, and gives a DataFrame.
 
-Queries that stream or store something do so in a new scratch folder, and read their result back
-from it. For outputs that last, give the same building blocks a folder of your own.
+Queries that stream or store something read their result back from what they stored. They take a
+`work_dir` for their outputs and checkpoints, and carry on there when they are run again. Without
+one they use a scratch folder that is removed when the application ends.
 """

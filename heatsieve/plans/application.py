@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatsieve.operators.parsing import parse_messages, parse_records
-from heatsieve.operators.payloads import ROUTED_SCHEMA, decode_routed
+from heatsieve.operators.payloads import ROUTED_SCHEMA, decode_routed, from_payload
 from heatsieve.operators.validation import keep_readings, keep_rejects, validate
 from heatsieve.operators.windows import COUNTRY_WINDOW_KEY, country_windows
 from heatsieve.plans.replay import Replay
@@ -18,9 +18,15 @@ from heatsieve.rules import BASIC_RULES, STRICT_RULES
 from heatsieve.schemas import READING_COLUMNS, REJECT_COLUMNS
 from heatsieve.sources.dataset import Dataset
 from heatsieve.sources.text_files import stream_messages, write_lines
-from heatsieve.storage.scratch import scratch_folder
+from heatsieve.storage.scratch import work_folder
 from heatsieve.storage.tables import AppendTable
-from heatsieve.streaming.app import SensorStore, add_sensor_app
+from heatsieve.streaming.app import (
+    COUNTRY_WINDOWS,
+    OUTPUT_SCHEMAS,
+    SensorStore,
+    add_sensor_app,
+    on_topics,
+)
 from heatsieve.streaming.feeder import feed_folder
 from heatsieve.streaming.progress import ProgressLog
 from heatsieve.streaming.routing import add_routing
@@ -30,56 +36,84 @@ from heatsieve.streaming.state import partition_progress
 log = logging.getLogger(__name__)
 
 
-def stream_sensor_app(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sensor_app(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """All four outputs of the application after one backlog under the basic rules."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     store = SensorStore(spark, replay.folder / "outputs")
-    add_sensor_app(replay.job, replay.messages(), store, rules=BASIC_RULES)
+    add_sensor_app(replay.job, replay.messages(), [store.writer], rules=BASIC_RULES)
     replay.run()
     return store.contents()
 
 
-def stream_sensor_app_durable(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sensor_app_durable(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """An account of the stored outputs under the strict rules and daily restarts: nothing is lost."""
-    replay = Replay(spark, data_dir, daily=True)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
     store = SensorStore(spark, replay.folder / "outputs")
-    add_sensor_app(replay.job, replay.messages(), store, rules=STRICT_RULES)
+    add_sensor_app(replay.job, replay.messages(), [store.writer], rules=STRICT_RULES)
     replay.run()
     return store.account()
 
 
-def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_log(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Input, duration, watermark, state size and late drops of each batch of the application."""
-    replay = Replay(spark, data_dir, daily=True)
-    add_sensor_app(replay.job, replay.messages(), SensorStore(spark, replay.folder / "outputs"))
+    replay = Replay(spark, data_dir, work_dir, daily=True)
+    store = SensorStore(spark, replay.folder / "outputs")
+    add_sensor_app(replay.job, replay.messages(), [store.writer])
     progress = ProgressLog(spark, replay.folder / "progress")
     replay.run(progress.record)
     return progress.read()
 
 
-def stream_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_valid_events(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The readings, appended to a Parquet folder exactly once across daily restarts."""
-    replay = Replay(spark, data_dir, daily=True)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
     return replay.appended("readings", replay.readings().select(*READING_COLUMNS))
 
 
-def stream_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_invalid_events(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The rejected messages, isolated in a JSON dead-letter folder once across daily restarts."""
-    replay = Replay(spark, data_dir, daily=True)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
     rejects = keep_rejects(replay.events()).select(*REJECT_COLUMNS)
     return replay.appended("dead_letters", rejects, "json")
 
 
-def stream_route_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_to_topics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """What consumers of the processed and the invalid topic decode, one row per input record."""
-    replay = Replay(spark, data_dir)
-    topics = replay.folder / "topics"
+    replay = Replay(spark, data_dir, work_dir)
+    topics = replay.folder.subfolder("topics")
     add_routing(replay.job, replay.topic, topic_folders_sink(topics), start="earliest")
     replay.run()
     return decode_routed(spark.read.schema(ROUTED_SCHEMA).parquet(topics))
 
 
-def stream_live_broker_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_windows_to_topic(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Changed country windows published daily as keyed JSON, and what a consumer ends up with."""
+    replay = Replay(spark, data_dir, work_dir, daily=True)
+    topics = replay.folder.subfolder("topics")
+    publish = on_topics(topic_folders_sink(topics))(COUNTRY_WINDOWS)
+    replay.job.add("country_windows", country_windows(replay.readings()), publish, "update")
+    replay.run()
+    window = from_payload(F.col("value"), OUTPUT_SCHEMAS[COUNTRY_WINDOWS]).alias("window")
+    versions = spark.read.schema(ROUTED_SCHEMA).parquet(topics).select("key", window)
+    latest = F.max_by("window", "window.event_count").alias("window")
+    return versions.groupBy("key").agg(latest).select("window.*")
+
+
+def stream_live_broker_service(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A rehearsal of the endless routing service, giving the records and bytes sent per topic.
 
     Folders stand in for the broker. The service subscribes at the end of an empty topic, which then
@@ -90,11 +124,11 @@ def stream_live_broker_service(spark: SparkSession, data_dir: str) -> DataFrame:
     def has_run(queries: Mapping[str, StreamingQuery]) -> bool:
         return all(query.lastProgress for query in queries.values())
 
-    replay = Replay(spark, data_dir, daily=True)
-    topics = replay.folder / "topics"
+    replay = Replay(spark, data_dir, work_dir, daily=True)
+    topics = replay.folder.subfolder("topics")
     add_routing(replay.job, replay.topic, topic_folders_sink(topics), start="latest")
-    for date in replay.deliveries:
-        log.info("the records of %s are on the topic", date)
+    while replay.deliveries.deliver_next():
+        log.info("another day of records is on the topic")
     replay.job.serve(watch=has_run)
     return (
         spark.read.schema(ROUTED_SCHEMA)
@@ -104,28 +138,37 @@ def stream_live_broker_service(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_start_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_start_from_latest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """What a consumer gets per partition if it first starts after day one and restarts daily."""
-    replay = Replay(spark, data_dir, daily=True)
-    next(iter(replay.deliveries), None)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
+    replay.deliveries.deliver_next()
     records = replay.topic.subscribe(spark, replay.job.checkpoint.path, start="latest")
     progress = partition_progress(validate(parse_records(records)))
     return replay.upserted("partition_progress", progress, ["msg_partition"])
 
 
-def replay_files_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_files_to_topic(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The messages that the feeder publishes from the event files, read back from the topic."""
-    topic = AppendTable(spark, scratch_folder(spark, "topic"))
+    topic = AppendTable(spark, work_folder(spark, work_dir) / "topic")
     report = feed_folder(Dataset(spark, data_dir).table("event_file_lines"), topic)
     log.info("sent %d messages, %d failed", report.sent, report.failed)
     message = F.col("msg_value").cast("string").alias("message")
     return topic.read().select("file_id", "line_no", "send_order", "topic", message)
 
 
-def stream_files_to_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_files_to_windows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Country windows streamed straight from text files, with the rejected lines set aside."""
-    replay = Replay(spark, data_dir)
-    write_lines(replay.data.table("event_file_lines"), replay.folder / "files")
+    replay = Replay(spark, data_dir, work_dir)
+    if not replay.folder.has("files"):
+        files = replay.folder.draft()
+        write_lines(replay.data.table("event_file_lines"), files.path)
+        files.publish("files")
     events = parse_messages(stream_messages(spark, replay.folder / "files"))
     rejects = keep_rejects(events, STRICT_RULES).select(*REJECT_COLUMNS)
     replay.job.add("rejected_lines", rejects, file_sink(replay.folder / "rejected_lines"))

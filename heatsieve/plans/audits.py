@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heatsieve.operators import countries, lateness, quality, series, sketches, topic_health
-from heatsieve.operators.parsing import decode_records
 from heatsieve.sources.dataset import Dataset
 
 
@@ -26,12 +25,12 @@ def event_time_multi_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lenient_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that pass only because the parser is tolerant, so their senders can be fixed."""
-    return quality.lenient_readings(Dataset(spark, data_dir).events())
+    return quality.lenient_readings(Dataset(spark, data_dir).messages())
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member name and JSON type in the messages, revealing what the fixed schema ignores."""
-    return quality.member_profile(decode_records(Dataset(spark, data_dir).topic().read(spark)))
+    return quality.member_profile(Dataset(spark, data_dir).messages())
 
 
 def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

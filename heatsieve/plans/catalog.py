@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from heatsieve.plans import (
     analytics,
@@ -17,7 +17,7 @@ from heatsieve.plans import (
     stream_windows,
 )
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 _MODULES = (events, application, stream_windows, stream_devices, audits, maintenance, analytics)
 
@@ -27,3 +27,8 @@ QUERIES: dict[str, Query] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
+
+
+def keeps_outputs(query: Query) -> bool:
+    """Whether the query stores something, and so takes a `work_dir`."""
+    return "work_dir" in inspect.signature(query).parameters

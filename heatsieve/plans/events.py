@@ -38,6 +38,12 @@ def invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_rejects(Dataset(spark, data_dir).events()).select(*RECORD_ID, *REJECT_COLUMNS)
 
 
+def invalid_events_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the strict rules reject, with their whole message and the reason."""
+    rejects = keep_rejects(Dataset(spark, data_dir).events(), STRICT_RULES)
+    return rejects.select(*RECORD_ID, *REJECT_COLUMNS)
+
+
 def device_temp_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature and count per device and 5-minute window, late readings included."""
     return windows.device_windows(Dataset(spark, data_dir).readings())

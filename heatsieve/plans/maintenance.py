@@ -13,20 +13,20 @@ from heatsieve.rules import STRICT_RULES
 from heatsieve.schemas import READING_COLUMNS
 from heatsieve.sources.dataset import Dataset
 from heatsieve.storage import upkeep
-from heatsieve.storage.scratch import scratch_folder
+from heatsieve.storage.scratch import work_folder
 from heatsieve.storage.tables import AppendTable, KeyedTable, SnapshotTable
 
 
-def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The archive's readings, stored by date, with all other rows put into a quarantine."""
-    archive = upkeep.CleanArchive(SnapshotTable(spark, scratch_folder(spark, "clean-archive")))
+    archive = upkeep.CleanArchive(SnapshotTable(spark, work_folder(spark, work_dir) / "archive"))
     archive.rebuild(Dataset(spark, data_dir).table("archived_events"))
     return archive.readings()
 
 
-def country_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_allowlist(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Readings and devices per country, after storing allowed and other countries apart."""
-    table = SnapshotTable(spark, scratch_folder(spark, "allowlist"))
+    table = SnapshotTable(spark, work_folder(spark, work_dir) / "readings")
     readings = Dataset(spark, data_dir).readings().select(*READING_COLUMNS)
     table.replace(with_allowed(readings), partition_by=["allowed"])
     return (
@@ -36,20 +36,25 @@ def country_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_repair(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Every reject's reason before and after the safe repairs, and the events that they recover."""
-    recovered = AppendTable(spark, scratch_folder(spark, "recovered"))
-    quarantine = SnapshotTable(spark, scratch_folder(spark, "quarantine"))
+    folder = work_folder(spark, work_dir)
+    recovered = AppendTable(spark, folder / "recovered")
+    quarantine = SnapshotTable(spark, folder / "quarantine")
     rejects = keep_rejects(Dataset(spark, data_dir).events(), STRICT_RULES)
     upkeep.reprocess_rejects(rejects, recovered, quarantine)
     still_rejected = quarantine.read().drop("raw_message")
     return recovered.read().unionByName(still_rejected, allowMissingColumns=True)
 
 
-def merge_late_into_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_late_into_windows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The archive's stored device windows after the topic's readings have been merged into them."""
     data = Dataset(spark, data_dir)
-    table = KeyedTable(spark, scratch_folder(spark, "device-windows"), DEVICE_WINDOW_KEY)
+    table = KeyedTable(spark, work_folder(spark, work_dir) / "device_windows", DEVICE_WINDOW_KEY)
     upkeep.merge_into_windows(data.archived_readings(), table, increment=0)
     upkeep.merge_into_windows(data.readings(), table, increment=1)
     action = (
@@ -60,23 +65,30 @@ def merge_late_into_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().withColumn("merge_action", action).drop("first_increment", "last_increment")
 
 
-def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_from_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The readings of the event files that the stored events lacked and have now been given."""
     data = Dataset(spark, data_dir)
-    events = AppendTable(spark, scratch_folder(spark, "events"))
-    events.append(data.readings().select(*READING_COLUMNS))
-    rejected = SnapshotTable(spark, scratch_folder(spark, "rejected-lines"))
+    folder = work_folder(spark, work_dir)
+    events = AppendTable(spark, folder / "events")
+    if not events.next_batch_id():
+        events.append(data.readings().select(*READING_COLUMNS))
+    rejected = SnapshotTable(spark, folder / "rejected_lines")
     return upkeep.backfill(data.table("event_file_lines"), events, rejected)
 
 
-def compact_event_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_event_folder(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Rows, devices, time span and files per event date after compacting hourly small files."""
-    landed = SnapshotTable(spark, scratch_folder(spark, "small-files"))
+    folder = work_folder(spark, work_dir)
+    landed = SnapshotTable(spark, folder / "small_files")
     hour = F.unix_seconds(period_start("arrived_at", HOUR)).alias("arrival_hour")
     readings = Dataset(spark, data_dir).readings().select(*READING_COLUMNS, hour)
     landed.replace(readings.hint("rebalance", "arrival_hour"), partition_by=["arrival_hour"])
 
-    compacted = SnapshotTable(spark, scratch_folder(spark, "compacted"))
+    compacted = SnapshotTable(spark, folder / "compacted")
     dated = landed.read().select(*READING_COLUMNS, utc_date("event_timestamp").alias("event_date"))
     upkeep.compact(dated, compacted, partition_by=["event_date"])
     return (

@@ -1,4 +1,4 @@
-"""Running a streaming job over a recorded topic, in a scratch folder."""
+"""Running a streaming job over a recorded topic."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from heatsieve.operators.validation import keep_readings
 from heatsieve.sources.dataset import Dataset
 from heatsieve.sources.deliveries import Deliveries
 from heatsieve.storage.files import Folder
-from heatsieve.storage.scratch import scratch_folder
-from heatsieve.storage.tables import KeyedTable
+from heatsieve.storage.scratch import work_folder
+from heatsieve.storage.tables import KeyedTable, SnapshotTable
 from heatsieve.streaming.runner import StreamJob, Watcher
 from heatsieve.streaming.sinks import file_sink
 
@@ -24,13 +24,15 @@ class Replay:
     per date of arrival, with the job stopped and restarted in between.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, *, daily: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, work_dir: str | None, *, daily: bool = False
+    ) -> None:
         self.spark = spark
         self.data = Dataset(spark, data_dir)
-        self.folder = Folder(spark, scratch_folder(spark, "replay"))
+        self.folder = work_folder(spark, work_dir)
         self.job = StreamJob(spark, self.folder / "checkpoint")
         recording = self.data.topic()
-        self.deliveries = Deliveries(recording.read(spark)) if daily else None
+        self.deliveries = Deliveries(recording.read(spark), self.folder / "input") if daily else None
         self.topic = self.deliveries.topic if self.deliveries else recording
 
     def messages(self) -> DataFrame:
@@ -47,7 +49,9 @@ class Replay:
 
     def run(self, watch: Watcher | None = None) -> None:
         """Let the job consume the whole recording."""
-        for _ in self.deliveries or ["backlog"]:
+        if not self.deliveries or self.deliveries.is_resumed:
+            self.job.catch_up(watch)
+        while self.deliveries and self.deliveries.deliver_next():
             self.job.catch_up(watch)
 
     def upserted(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,10 +61,16 @@ class Replay:
         self.run()
         return table.read()
 
+    def republished(self, name: str, totals: DataFrame) -> DataFrame:
+        """Run with the stream's whole result published after each batch, and give the last one."""
+        table = SnapshotTable(self.spark, self.folder / name, totals.schema)
+        self.job.add(name, totals, table.replace, "complete")
+        self.run()
+        return table.read()
+
     def appended(self, name: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
         """Run with the stream's final rows appended to a folder, and give that folder's content."""
-        sink = file_sink(self.folder / name, format)
+        sink = file_sink(self.folder.subfolder(name), format)
         self.job.add(name, rows, sink)
-        Folder(self.spark, self.folder / name).create()
         self.run()
         return self.spark.read.format(format).schema(rows.schema).options(**sink.options).load()

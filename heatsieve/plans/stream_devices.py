@@ -10,49 +10,63 @@ from heatsieve.schemas import READING_SCHEMA
 from heatsieve.storage.scratch import materialize
 from heatsieve.storage.tables import AppendTable, KeyedTable
 from heatsieve.streaming.sessions import DeviceSessions
-from heatsieve.streaming.silence import SILENCE_KEY, silences
+from heatsieve.streaming.silence import SilenceWatch
 from heatsieve.streaming.state import NewestReadings, add_deduplication, device_state
 
 
-def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_state(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each device's count, last event time and running mean, carried across daily restarts."""
-    replay = Replay(spark, data_dir, daily=True)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
     return replay.upserted("device_state", device_state(replay.readings()), ["device_id"])
 
 
-def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_readings(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The distinct readings, without the copies that retries and repeated replays leave."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     distinct = AppendTable(spark, replay.folder / "distinct_readings", READING_SCHEMA)
     add_deduplication(replay.job, replay.readings(), distinct)
     replay.run()
     return distinct.read()
 
 
-def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_sessions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each device's reporting sessions, which end after more than 10 minutes without a reading."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     sessions = DeviceSessions(replay.job, replay.readings(), replay.folder / "sessions")
     replay.run()
     return sessions.all()
 
 
-def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_devices(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Every pause of over an hour in a device's readings, and when the device came back."""
-    replay = Replay(spark, data_dir, daily=True)
-    return replay.upserted("silences", silences(replay.readings()), SILENCE_KEY)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
+    watch = SilenceWatch(replay.job, replay.readings(), replay.folder / "pauses")
+    replay.run()
+    return watch.alerts()
 
 
-def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_baseline_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The streamed readings that lie over three deviations from their device's archived mean."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     baselines = materialize(plain_baselines(replay.data.archived_readings()), "baselines")
     return replay.appended("alerts", outliers(replay.readings(), baselines))
 
 
-def stream_latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_reading_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A serving table of each device's newest reading, seeded from the archive, updated daily."""
-    replay = Replay(spark, data_dir, daily=True)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
     newest = NewestReadings(KeyedTable(spark, replay.folder / "newest_readings", ["device_id"]))
     newest.seed(replay.data.archived_readings(), origin="archive")
     newest.follow(replay.job, replay.readings(), origin="topic")

@@ -11,97 +11,136 @@ from heatsieve.operators.countries import UNKNOWN_COUNTRY, with_country_code
 from heatsieve.operators.quality import reason_windows, with_reason_shares
 from heatsieve.operators.windows import COUNTRY_WINDOW_KEY, DEVICE_WINDOW_KEY, Windowing
 from heatsieve.plans.replay import Replay
-from heatsieve.storage.tables import AppendTable, SnapshotTable
-from heatsieve.streaming.late_data import add_late_capture, guard_against_future
+from heatsieve.storage.tables import AppendTable
+from heatsieve.streaming.heat import heat_alarms
+from heatsieve.streaming.late_data import add_late_capture, guard_against_future, is_from_the_future
 from heatsieve.streaming.sinks import file_sink
 
 
-def stream_device_temp_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_temp_update(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A table of device windows, kept current by upserting only the windows that change."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     updates = windows.device_windows(replay.readings())
     return replay.upserted("device_windows", updates, DEVICE_WINDOW_KEY)
 
 
-def stream_country_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_update(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A table of country windows, kept current by upserting only the windows that change."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     updates = windows.country_windows(replay.readings())
     return replay.upserted("country_windows", updates, COUNTRY_WINDOW_KEY)
 
 
-def stream_device_temp_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_temp_stats(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Count, extremes, mean and standard deviation per device and window of the stream."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     updates = windows.device_window_stats(replay.readings())
     return replay.upserted("device_window_stats", updates, DEVICE_WINDOW_KEY)
 
 
-def stream_device_temp_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_temp_sliding(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each device's moving average over 10 minutes, advancing every 5."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     sliding = Windowing(size=10 * MINUTE, slide=5 * MINUTE)
     updates = windows.device_windows(replay.readings(), sliding)
     return replay.upserted("moving_averages", updates, DEVICE_WINDOW_KEY)
 
 
-def stream_country_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_normalized(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Windows per country code, with all known spellings of a country counted together."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     coded = with_country_code(replay.readings(), replay.data.table("country_spellings"))
     coded = coded.fillna({"country_code": UNKNOWN_COUNTRY})
     updates = windows.country_windows(coded, country="country_code")
     return replay.upserted("code_windows", updates, ["window_start", "country_code"])
 
 
-def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_devices(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The estimated number of reporting devices per country and hour, from bounded state."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     hours = windows.active_devices(replay.readings(), Windowing(size=HOUR))
     updates = hours.drop("window_end").withColumnRenamed("window_start", "hour_start")
     return replay.upserted("active_devices", updates, ["hour_start", "country"])
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The count and share of each validation reason per 5 minutes of arrival."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     keys = ["window_start", "validation_reason"]
     return with_reason_shares(replay.upserted("reasons", reason_windows(replay.events()), keys))
 
 
-def stream_device_temp_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_temp_append(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The device windows that the watermark has closed, each written once to a Parquet folder."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     return replay.appended("closed_windows", windows.device_windows(replay.readings()))
 
 
-def stream_hourly_from_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_append(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The country windows that the watermark has closed, each written once to a JSON folder."""
+    replay = Replay(spark, data_dir, work_dir)
+    return replay.appended("closed_windows", windows.country_windows(replay.readings()), "json")
+
+
+def stream_hourly_from_windows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each device's finished hours, rolled up from its windows, with the warmest window's mean."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     return replay.appended("finished_hours", windows.device_hours(replay.readings()))
 
 
-def stream_future_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_future_guard(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Closed country windows, with readings from clocks that run ahead kept off the watermark."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, work_dir)
     quarantine = file_sink(replay.folder / "future_readings")
     credible = guard_against_future(replay.job, replay.readings(), quarantine)
     return replay.appended("closed_windows", windows.country_windows(credible))
 
 
-def stream_country_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_complete(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """All country windows, republished whole after each daily delivery; no reading is too late."""
-    replay = Replay(spark, data_dir, daily=True)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
     totals = windows.country_windows(replay.readings(), Windowing(delay=None))
-    published = SnapshotTable(spark, replay.folder / "country_windows", totals.schema)
-    replay.job.add("country_windows", totals, published.replace, "complete")
-    replay.run()
-    return published.read()
+    return replay.republished("country_windows", totals)
 
 
-def stream_country_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_temp_complete(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """All device windows, republished whole after each daily delivery; no reading is too late."""
+    replay = Replay(spark, data_dir, work_dir, daily=True)
+    totals = windows.device_windows(replay.readings(), Windowing(delay=None))
+    return replay.republished("device_windows", totals)
+
+
+def stream_country_changelog(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Every version of every country window, dated by the daily delivery that brought it about."""
-    replay = Replay(spark, data_dir, daily=True)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
     measures = windows.count_and_mean()
     dated = measures | {"delivery_date": utc_date(F.max("arrived_at"))}
     changes = windows.windowed(replay.readings(), "country", dated).select(
@@ -113,15 +152,39 @@ def stream_country_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_log.read()
 
 
-def stream_late_drop_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_drop_restart(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Closed device windows across daily restarts, without the readings that came too late."""
-    replay = Replay(spark, data_dir, daily=True)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
     return replay.appended("closed_windows", windows.device_windows(replay.readings()))
 
 
-def stream_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_side_output(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The readings that daily runs drop from their windows, kept for inspection and merging."""
-    replay = Replay(spark, data_dir, daily=True)
+    replay = Replay(spark, data_dir, work_dir, daily=True)
     late_readings = add_late_capture(replay.job, replay.readings(), replay.folder / "late_readings")
     replay.run()
     return late_readings.read()
+
+
+def stream_late_corrected_windows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Device windows from bounded state, made whole again with the captured late readings."""
+    replay = Replay(spark, data_dir, work_dir, daily=True)
+    late_readings = add_late_capture(replay.job, replay.readings(), replay.folder / "late_readings")
+    updates = windows.device_windows(replay.readings())
+    on_time = replay.upserted("device_windows", updates, DEVICE_WINDOW_KEY)
+    return windows.corrected(on_time, windows.device_windows(late_readings.read()), "device_id")
+
+
+def stream_country_heat_alarms(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The hours in which a country's mean reaches 30 degrees, and those that bring it back to 25."""
+    replay = Replay(spark, data_dir, work_dir)
+    credible = replay.readings().where(~is_from_the_future())
+    return replay.appended("heat_alarms", heat_alarms(credible))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatsieve.operators.parsing import parse_records
+from heatsieve.operators.parsing import decode_records, parse_messages
 from heatsieve.operators.validation import keep_readings
 from heatsieve.schemas import EVENT_SCHEMA, RECORD_SCHEMA
 from heatsieve.sources.topics import FolderTopic
@@ -44,9 +44,13 @@ class Dataset:
         spread = cores if 2 * splits <= cores else None
         return FolderTopic(self._location("raw_events"), spread_over=spread)
 
+    def messages(self) -> DataFrame:
+        """Every record of the topic, with its `raw_message`."""
+        return decode_records(self.topic().read(self.spark))
+
     def events(self) -> DataFrame:
         """Every record of the topic, parsed."""
-        return parse_records(self.topic().read(self.spark))
+        return parse_messages(self.messages())
 
     def readings(self) -> DataFrame:
         """The readings of the topic, with the columns of their records."""

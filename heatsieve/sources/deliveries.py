@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 
 from heatsieve.functions.times import utc_date
+from heatsieve.schemas import RECORD_ID
 from heatsieve.sources.topics import FolderTopic
 from heatsieve.storage.files import Folder
-from heatsieve.storage.scratch import scratch_folder
+
+# Parsing costs far more than reading, so small row groups pay: any core can take a share of a file.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 class Deliveries:
-    """A topic that starts empty and receives the records of one UTC date of arrival per step.
+    """A topic that receives the records of one UTC date of arrival per step, oldest first.
 
     It shows what a job that is run once a day would have made of a recording, late data and
-    restarts included. The recording is read once; a step only renames that date's folder.
+    restarts included. The recording is read once; a step only renames that date's folder. Records
+    that an earlier run has delivered under the same path are not delivered again.
     """
 
-    def __init__(self, records: DataFrame) -> None:
+    def __init__(self, records: DataFrame, path: str) -> None:
         spark = records.sparkSession
-        root = scratch_folder(spark, "deliveries")
-        self._pending = Folder(spark, f"{root}/pending")
-        self._delivered = Folder(spark, f"{root}/topic")
-        self._delivered.create()
+        root = Folder(spark, path)
+        self._pending = Folder(spark, f"{root.create_temporary('pending')}/dates")
+        self._delivered = Folder(spark, root.subfolder("topic"))
         self.topic = FolderTopic(self._delivered.path)
-        dated = records.withColumn("arrival_date", utc_date("arrived_at"))
-        dated.write.partitionBy("arrival_date").parquet(self._pending.path)
-
-    def __iter__(self) -> Iterator[str]:
-        """Deliver the remaining dates, oldest first, giving each date once it is on the topic."""
-        for name in self._pending.names():
-            date = name.partition("=")[2]
-            self._pending.move(name, self._delivered / date)
-            yield date
+        self.is_resumed = bool(self._delivered.names())
+        if self.is_resumed:
+            records = records.join(self.topic.read(spark), list(RECORD_ID), "left_anti")
+        writer = records.withColumn("arrival_date", utc_date("arrived_at")).write
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(
+            self._pending.path, partitionBy="arrival_date"
+        )
+
+    def deliver_next(self) -> bool:
+        """Put the oldest remaining date on the topic, and say whether there was one."""
+        remaining = self._pending.names()
+        if remaining:
+            number = len(self._delivered.names())
+            self._pending.move(remaining[0], self._delivered / f"delivery-{number}")
+        return bool(remaining)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heatsieve.functions.text import strip
 from heatsieve.operators.joins import lookup
+from heatsieve.sources.topics import file_stream
 from heatsieve.storage.scratch import materialize
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -22,10 +23,8 @@ def stream_messages(
     spark: SparkSession, path: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The messages of the text files in a folder, as a stream that picks up new files."""
-    reader = spark.readStream
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return line_messages(reader.text(path).withColumnRenamed("value", "line_text"))
+    lines = file_stream(spark, max_files_per_batch).text(path)
+    return line_messages(lines.withColumnRenamed("value", "line_text"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from heatsieve.schemas import RAW_TOPIC, RECORD_ID, RECORD_SCHEMA
 from heatsieve.storage.files import Folder
@@ -105,9 +106,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records, from the earliest on."""
-        reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        reader = file_stream(spark, self.max_files_per_batch).schema(RECORD_SCHEMA)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         pattern = re.sub(r"([^/]+\.parquet)$", r"{\1}", self.path)
         return self._spread(reader.parquet(pattern))
@@ -141,6 +140,14 @@ class FolderTopic:
         return records.repartition(self.spread_over, *RECORD_ID) if self.spread_over else records
 
 
+def file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    """A reader of every file in a tree. By default Spark would skip old files that are moved in."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if max_files_per_batch:
+        return reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
 def _check_start(start: Start) -> None:
     if isinstance(start, str) and start not in ("latest", "earliest"):
         raise ValueError(f"start must be latest, earliest or offsets by partition, not {start!r}")

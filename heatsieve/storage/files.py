@@ -23,9 +23,10 @@ class Folder:
         """Whether the folder is reached through the operating system's own file system."""
         return self._system.getUri().getScheme() == "file"
 
-    def create(self) -> None:
-        """Make the folder and its parents, if they are missing."""
-        self._system.mkdirs(self._hadoop_path(self.path))
+    def subfolder(self, name: str) -> str:
+        """Make a subfolder unless it exists, and give its path."""
+        self._system.mkdirs(self._entry(name))
+        return self / name
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and give its path."""

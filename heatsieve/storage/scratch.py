@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _shared_folder(spark)).create_temporary(purpose)
 
 
+def work_folder(spark: SparkSession, path: str | None) -> Folder:
+    """The folder in which a job keeps its outputs: the given one, or else a scratch folder."""
+    return Folder(spark, scratch_folder(spark, "work") if path is None else path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows now, store them in a scratch folder, and read them from there.
 
@@ -27,6 +34,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows of a stream's batch on the executors for as long as the block runs."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -20,6 +20,10 @@ from heatsieve.storage.files import Draft, Folder
 Schema = StructType | str
 
 
+class StaleBatch(RuntimeError):
+    """A batch is too old to be a retry, as when a job with a new checkpoint meets an old table."""
+
+
 class _Part(NamedTuple):
     """A folder with the outcome of the batches `first` to `last`."""
 
@@ -65,8 +69,11 @@ class _Table:
 
     def _is_retry(self, rows: DataFrame, batch_id: int) -> bool:
         """Whether the batch is stored already. Its rows are then computed and thrown away."""
-        if not any(part.first <= batch_id <= part.last for part in self._parts()):
+        last = self.next_batch_id() - 1
+        if batch_id > last:
             return False
+        if batch_id < last:
+            raise StaleBatch(f"{self.path} holds batches up to {last}, but was given {batch_id}")
         # A stateful query saves its state only as its output is consumed.
         rows.write.format("noop").mode("append").save()
         return True

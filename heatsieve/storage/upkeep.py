@@ -85,6 +85,8 @@ def merge_into_windows(
     Increments are numbered upwards from 0, and a number that the table has seen is ignored. Each
     window records the `first_increment` and `last_increment` that contributed to it.
     """
+    if increment < table.next_batch_id():
+        return
     number = F.lit(increment).cast("long")
     merged = device_windows(readings, windowing).withColumns(
         {"first_increment": number, "last_increment": number}

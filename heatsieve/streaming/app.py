@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatsieve.operators.parsing import parse_messages
+from heatsieve.operators.payloads import to_topic
 from heatsieve.operators.validation import keep_readings, validate, with_event_timestamp
 from heatsieve.operators.windows import (
     COUNTRY_WINDOW_KEY,
@@ -21,7 +22,7 @@ from heatsieve.rules import STRICT_RULES, VALID, Rules
 from heatsieve.schemas import READING_COLUMNS, READING_SCHEMA, REJECT_COLUMNS
 from heatsieve.storage.tables import AppendTable, KeyedTable
 from heatsieve.streaming.runner import StreamJob
-from heatsieve.streaming.sinks import BatchWriter, Branch, console_view, fan_out
+from heatsieve.streaming.sinks import BatchWriter, Branch, NativeSink, fan_out
 
 VALID_EVENTS = "valid_events"
 INVALID_EVENTS = "invalid_events"
@@ -37,6 +38,9 @@ OUTPUT_SCHEMAS = {
 }
 OUTPUT_KEYS = {DEVICE_WINDOWS: DEVICE_WINDOW_KEY, COUNTRY_WINDOWS: COUNTRY_WINDOW_KEY}
 
+# Gives the writer of a named output, as `SensorStore.writer`, `console_view` and `on_topics` do.
+Destination = Callable[[str], BatchWriter]
+
 
 class SensorStore:
     """The application's four outputs, as tables in subfolders of one folder."""
@@ -78,26 +82,34 @@ class SensorStore:
         )
 
 
+def on_topics(broker: NativeSink) -> Destination:
+    """Publish each output as JSON to the topic of its name. Windows are keyed, for compaction."""
+
+    def writer(output: str) -> BatchWriter:
+        keys = OUTPUT_KEYS.get(output, ())
+        return lambda rows, _batch_id: broker.write(to_topic(rows, output, keys))
+
+    return writer
+
+
 def add_sensor_app(
     job: StreamJob,
     messages: DataFrame,
-    store: SensorStore | None,
+    destinations: Sequence[Destination],
     *,
     rules: Rules = STRICT_RULES,
     windowing: Windowing = DEFAULT_WINDOWING,
-    console: bool = False,
 ) -> StreamJob:
-    """Have a job turn a stream of `raw_message` into the four outputs, stored, printed or both.
+    """Have a job turn a stream of `raw_message` into the four outputs, at each destination.
 
     One stateless query appends readings and rejects, and one stateful query emits the changed
     windows of both kinds. Only readings move the watermark, and only windows leave out late ones.
     """
-    if store is None and not console:
-        raise ValueError("the application needs a store, the console or both")
+    if not destinations:
+        raise ValueError("the application needs at least one destination")
 
     def branch(output: str, select: Callable[[DataFrame], DataFrame]) -> Branch:
-        stored = [store.writer(output)] if store else []
-        return Branch(select, stored + ([console_view(output)] if console else []))
+        return Branch(select, [destination(output) for destination in destinations])
 
     events = parse_messages(messages)
     rows = fan_out([branch(VALID_EVENTS, _readings), branch(INVALID_EVENTS, _rejects)])

@@ -36,7 +36,7 @@ class FeedReport(NamedTuple):
 
 
 def number_messages(
-    lines: DataFrame, partitions: int = TOPIC_PARTITIONS, block_bits: int = 18
+    lines: DataFrame, partitions: int = TOPIC_PARTITIONS, block_bits: int = 15
 ) -> DataFrame:
     """The lines' messages, each with its place in its file and on the topic.
 
@@ -48,10 +48,13 @@ def number_messages(
     sizes = materialize(messages.groupBy(*block).agg(F.count("*").alias("size")), "line-blocks")
     so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
     blocks = sizes.withColumns(
-        {"msg_partition": _deal_files(partitions), "sent_before": so_far - F.col("size")}
+        {
+            "msg_partition": _deal_files(partitions),
+            "slice": _deal_files(_FILE_GROUPS),
+            "sent_before": so_far - F.col("size"),
+        }
     )
-    group = _deal_files(_FILE_GROUPS)
-    blocks = with_sum_before(blocks, "placed_before", "size", ["msg_partition"], group, block)
+    blocks = with_sum_before(blocks, "placed_before", F.col("size"), ["msg_partition"], block)
     rank = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
     return (
         messages.withColumn("rank", rank)

@@ -13,20 +13,28 @@ from heatsieve.functions.times import MINUTE, micros, period_end, shifted
 from heatsieve.operators.windows import WATERMARK_DELAY, WINDOW_SIZE
 from heatsieve.schemas import READING_COLUMNS, RECORD_ID
 from heatsieve.storage.files import Draft, Folder
+from heatsieve.storage.scratch import cached
 from heatsieve.storage.tables import AppendTable
 from heatsieve.streaming.runner import StreamJob
 from heatsieve.streaming.sinks import Sink
 
+CLOCK_TOLERANCE = 10 * MINUTE
+
+
+def is_from_the_future(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
+    """Whether a reading is timed over `tolerance` after its own arrival."""
+    return F.col("event_timestamp") > shifted("arrived_at", tolerance)
+
 
 def guard_against_future(
-    job: StreamJob, readings: DataFrame, quarantine: Sink, tolerance: timedelta = 10 * MINUTE
+    job: StreamJob, readings: DataFrame, quarantine: Sink, tolerance: timedelta = CLOCK_TOLERANCE
 ) -> DataFrame:
-    """Have a job set aside readings timed over `tolerance` after their arrival; give the others.
+    """Have a job set aside the readings from the future, and give the others.
 
     Window what this returns: a single clock that runs ahead would otherwise move the watermark and
     close everyone's windows early.
     """
-    ahead = F.col("event_timestamp") > shifted("arrived_at", tolerance)
+    ahead = is_from_the_future(tolerance)
     suspects = readings.where(ahead).select(*RECORD_ID, "arrived_at", *READING_COLUMNS)
     job.add("future_readings", suspects, quarantine)
     return readings.where(~ahead)
@@ -59,13 +67,10 @@ def add_late_capture(
 
     def capture(batch: DataFrame, batch_id: int) -> None:
         before = marks.before(batch_id)
-        batch.persist()
-        try:
+        with cached(batch):
             latest = F.greatest(F.unix_micros(F.max("event_timestamp")), F.lit(before))
             marks.save(batch_id, batch.agg(latest).first()[0])
             table.append(late(batch, before), batch_id)
-        finally:
-            batch.unpersist()
 
     job.add("late_readings", candidates, capture)
     return table

@@ -1,93 +1,66 @@
-"""Alerts for devices that have stopped delivering, from custom state with timers."""
+"""Alerts for devices that have stopped delivering."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from heatsieve.functions.times import HOUR, interval, micros, period_start
+from heatsieve.functions.times import HOUR, micros, period_start
+from heatsieve.storage.scratch import cached
+from heatsieve.storage.tables import KeyedTable
+from heatsieve.streaming.runner import StreamJob
 
-SILENCE_KEY = ("device_id", "silent_since")
+_PAUSES = "device_id string, silent_since timestamp, resumed_at timestamp, is_alert boolean"
 
 
-def silences(
-    readings: DataFrame, limit: timedelta = HOUR, grace: timedelta = timedelta(0)
-) -> DataFrame:
-    """Updates of `device_id`, `silent_since` and `resumed_at` for pauses longer than `limit`.
+class SilenceWatch:
+    """Watches a stream of readings for pauses longer than `limit`.
 
-    Time is that of arrival, since device clocks may be wrong. A pause is emitted with a null
-    `resumed_at` as soon as other arrivals show that the limit has passed, and again, complete, when
-    the device returns; upsert the rows by `SILENCE_KEY`. `grace` is how far one topic partition may
-    lag behind the others without causing alerts.
+    Time is that of arrival, since device clocks may be wrong. Besides the long pauses that have
+    ended, the table holds each device's current pause, which began with its last arrival and has
+    no `resumed_at`. That row is all there is to remember about a device, and it turns into an
+    alert as soon as the arrivals of any device show that the limit has passed.
     """
-    longest = micros(limit)
 
-    def track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        last_arrival = state.get[0] if state.exists else None
-        pauses = []
-        if not state.hasTimedOut:
-            spans = (zip(frame["first"].tolist(), frame["last"].tolist()) for frame in frames)
-            for first, last in sorted(span for some in spans for span in some):
-                if last_arrival is not None and first - last_arrival > longest:
-                    pauses.append((*key, last_arrival, first))
-                last_arrival = last if last_arrival is None else max(last_arrival, last)
-            state.update((last_arrival,))
-        deadline_ms = (last_arrival + longest) // 1000
-        if deadline_ms < state.getCurrentWatermarkMs():
-            pauses.append((*key, last_arrival, None))
-        else:
-            state.setTimeoutTimestamp(deadline_ms)
-        if pauses:
-            yield pd.DataFrame(pauses, columns=["device_id", "since", "until"], dtype=object)
-
-    return (
-        _active_spans(readings, limit)
-        .withColumn("arrived_at", F.timestamp_micros("last"))
-        .withWatermark("arrived_at", interval(grace))
-        .groupBy("device_id")
-        .applyInPandasWithState(
-            track,
-            outputStructType="device_id string, since bigint, until bigint",
-            stateStructType="last_arrival bigint",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    def __init__(
+        self, job: StreamJob, readings: DataFrame, path: str, limit: timedelta = HOUR
+    ) -> None:
+        self._limit = limit
+        self._pauses = KeyedTable(job.spark, path, ["device_id", "resumed_at"], _PAUSES)
+        job.add("silences", readings.select("device_id", "arrived_at"), self._track)
+
+    def alerts(self) -> DataFrame:
+        """Each long pause: `device_id`, `silent_since` and `resumed_at`, null while it lasts."""
+        return self._pauses.read().where("is_alert").drop("is_alert")
+
+    def _track(self, arrivals: DataFrame, batch_id: int) -> None:
+        # No long pause fits inside a period of the limit's length, so its two ends stand for it.
+        spans = arrivals.groupBy("device_id", period_start("arrived_at", self._limit)).agg(
+            F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
         )
-        .select(
-            "device_id",
-            F.timestamp_micros("since").alias("silent_since"),
-            F.timestamp_micros("until").alias("resumed_at"),
+        with cached(spans.select("device_id", "first", "last")) as spans:
+            now = spans.agg(F.unix_micros(F.max("last"))).first()[0]
+            self._pauses.upsert(self._changes(spans, now), batch_id)
+
+    def _changes(self, spans: DataFrame, now: int | None) -> DataFrame:
+        """The long pauses that the spans end, the pauses they begin, and those now overdue."""
+        current = self._pauses.read().where(F.col("resumed_at").isNull())
+        remembered = current.select(
+            "device_id", F.col("silent_since").alias("last"), F.col("is_alert").alias("was_alert")
+        )
+        in_order = Window.partitionBy("device_id").orderBy(F.asc_nulls_first("first"))
+        pauses = spans.unionByName(remembered, allowMissingColumns=True).withColumns(
+            {
+                "silent_since": F.max("last").over(in_order),
+                "resumed_at": F.lead("first").over(in_order),
+            }
+        )
+        until = F.coalesce(F.unix_micros("resumed_at"), F.lit(now))
+        too_long = until - F.unix_micros("silent_since") > micros(self._limit)
+        ended, just_begun = F.col("resumed_at").isNotNull(), F.col("first").isNotNull()
+        changed = F.when(ended, too_long).otherwise(just_begun | (too_long & ~F.col("was_alert")))
+        return pauses.where(changed).select(
+            "device_id", "silent_since", "resumed_at", too_long.alias("is_alert")
         )
-    )
-
-
-def _active_spans(readings: DataFrame, limit: timedelta) -> DataFrame:
-    """Each task's `first` and `last` arrival per device and period of length `limit`.
-
-    No pause that matters fits inside such a span. Spark allows no aggregation before custom state,
-    so this is done within the tasks, and it keeps a busy device from flooding its state's task.
-    """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def spans(table: pa.Table) -> pa.Table:
-            groups = table.group_by(["device_id", "period"], use_threads=False)
-            bounds = groups.aggregate([("first", "min"), ("last", "max")])
-            return bounds.rename_columns({"first_min": "first", "last_max": "last"})
-
-        partial = [spans(pa.Table.from_batches([batch])) for batch in batches]
-        if partial:
-            combined = spans(pa.concat_tables(partial))
-            yield from combined.select(["device_id", "first", "last"]).to_batches()
-
-    arrival = F.unix_micros("arrived_at")
-    return readings.select(
-        "device_id",
-        F.unix_micros(period_start("arrived_at", limit)).alias("period"),
-        arrival.alias("first"),
-        arrival.alias("last"),
-    ).mapInArrow(combine, "device_id string, first bigint, last bigint")

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatsieve.operators.payloads import JSON_OPTIONS
+from heatsieve.storage.scratch import cached
 
 CONSOLE_ROWS = 50
+DATABASE_CONNECTIONS = 32
 
 # Wait for all replicas, try three more times, and never let a retry overtake a later message.
 PRODUCER_GUARANTEES = {
@@ -66,10 +68,16 @@ def topic_folders_sink(path: str) -> NativeSink:
     return file_sink(path, partition_by=["topic"])
 
 
+def database_sink(url: str, table: str, extra_options: Mapping[str, str] | None = None) -> BatchWriter:
+    """Append to a table through JDBC, as `with_batch_ids` does. The session needs the JDBC jar."""
+    options = {"url": url, "dbtable": table, "numPartitions": str(DATABASE_CONNECTIONS)}
+    return with_batch_ids(NativeSink("jdbc", options | dict(extra_options or {})))
+
+
 def with_batch_ids(destination: NativeSink) -> BatchWriter:
-    """Write to a destination that takes only batches, such as a database through JDBC.
+    """Append, at least once, to a destination that takes only batches.
 
-    Rows get a `batch_id`, by which readers find a key's latest version and drop a retried batch.
+    Rows get a `batch_id`, by which readers find a key's latest version and spot a retried batch.
     """
 
     def write(rows: DataFrame, batch_id: int) -> None:
@@ -79,10 +87,11 @@ def with_batch_ids(destination: NativeSink) -> BatchWriter:
 
 
 def console_view(title: str, rows: int = CONSOLE_ROWS) -> BatchWriter:
-    """Print each batch under a title, for a branch of `fan_out`."""
+    """Print the first rows of each batch under a title, for a branch of `fan_out`."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"{title}, batch {batch_id}")
+        # Counting consumes the whole batch, without which a stateful query would not save its state.
+        print(f"{title}, batch {batch_id}: {batch.count()} rows")
         batch.show(rows, truncate=False)
 
     return show
@@ -100,14 +109,9 @@ def fan_out(branches: Sequence[Branch]) -> BatchWriter:
     """Compute each batch once and write parts of it to several places."""
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            # Writers may stop early, but a stateful query saves only what has been consumed.
-            rows.count()
+        with cached(rows):
             for branch in branches:
                 for writer in branch.writers:
                     writer(branch.select(rows), batch_id)
-        finally:
-            rows.unpersist()
 
     return write
