@@ -9,7 +9,7 @@ from heatsieve.sources.topics import FolderTopic, KafkaTopic
 from heatsieve.storage.tables import AppendTable, KeyedTable, SnapshotTable
 from heatsieve.streaming.app import SensorStore, add_sensor_app
 from heatsieve.streaming.runner import StreamJob
-from heatsieve.streaming.sinks import console_sink, file_sink, kafka_sink
+from heatsieve.streaming.sinks import console_sink, console_view, file_sink, kafka_sink
 
 __all__ = [
     "BASIC_RULES",
@@ -26,6 +26,7 @@ __all__ = [
     "add_sensor_app",
     "build_session",
     "console_sink",
+    "console_view",
     "country_windows",
     "decode_records",
     "device_windows",

@@ -51,7 +51,8 @@ def run(options: Namespace) -> None:
     if options.files:
         messages = stream_messages(spark, options.files, options.max_files_per_batch)
     else:
-        messages = decode_records(_topic(options).subscribe(spark, options.checkpoint, options.start))
+        records = _topic(options).subscribe(spark, options.checkpoint, options.start)
+        messages = decode_records(records)
     windowing = Windowing(options.window, options.slide, options.watermark)
     destinations = list(_destinations(spark, options))
     add_sensor_app(job, messages, destinations, rules=_rules(options), windowing=windowing)
@@ -67,7 +68,8 @@ def route(options: Namespace) -> None:
         broker = sinks.topic_folders_sink(options.output)
     else:
         broker = sinks.kafka_sink(options.brokers, dict(options.kafka_option))
-    _keep_running(add_routing(job, _topic(options), broker, options.start, _rules(options)), options)
+    add_routing(job, _topic(options), broker, options.start, _rules(options))
+    _keep_running(job, options)
 
 
 def feed(options: Namespace) -> None:

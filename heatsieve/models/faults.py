@@ -23,7 +23,7 @@ FEATURES = ("sentinel_share", "implausible_share", "stuck_share", "spike_share",
 _STEP_REACH = 15 * MINUTE
 _SPIKE_DEGREES = 6.0
 
-# Shares count this many flawless events on top, so that a few bad ones don't condemn a quiet device.
+# Shares count this many flawless events on top, so a few bad ones don't condemn a quiet device.
 _BENEFIT_OF_DOUBT = 5
 
 
@@ -98,7 +98,7 @@ def score_devices(symptoms: DataFrame, verdicts: DataFrame, folds: int = 4) -> D
 
 
 def area_under_curve(scores: DataFrame) -> float | None:
-    """The area under the ROC curve over the devices with a verdict; None unless both kinds occur."""
+    """The area under the ROC curve of the judged devices; None unless both kinds occur."""
     judged = scores.dropna(subset="faulty").withColumn("label", F.col("faulty").cast("double"))
     if judged.agg(F.avg("label")).first()[0] in (None, 0.0, 1.0):
         return None

@@ -41,7 +41,7 @@ def plain_baselines(readings: DataFrame, min_readings: int = 30) -> DataFrame:
 
 
 def outliers(readings: DataFrame, baselines: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """The readings, of a batch or a stream, more than `sigmas` away from their device's baseline."""
+    """The readings, of a batch or a stream, over `sigmas` away from their device's baseline."""
     columns = [*RECORD_ID, "device_id", "event_timestamp", "temperature"]
     distance = F.abs(F.col("temperature") - F.col("baseline_mean"))
     return (
@@ -54,7 +54,7 @@ def outliers(readings: DataFrame, baselines: DataFrame, sigmas: float = 3.0) ->
 def clipped_baselines(
     readings: DataFrame, sigmas: float = 3.0, max_values_in_task: int = 50_000
 ) -> DataFrame:
-    """Each device's mean and deviation after discarding outliers again and again until none is left.
+    """Each device's mean and deviation after discarding outliers until none is left.
 
     Readings are reduced to a histogram per device. Sensors have a finite resolution, so nearly all
     histograms are small, and these are clipped to the end in one go. Those with more than
@@ -132,7 +132,9 @@ def _clip_in_tasks(histograms: DataFrame, sigmas: float) -> DataFrame:
     bins = F.sort_array(F.collect_list(F.struct("temperature", "weight")))
     packed = histograms.groupBy("device_id").agg(bins.alias("bins"))
     return packed.select(
-        "device_id", F.col("bins.temperature").alias("values"), F.col("bins.weight").alias("weights")
+        "device_id",
+        F.col("bins.temperature").alias("values"),
+        F.col("bins.weight").alias("weights"),
     ).mapInPandas(clip, _CLIPPED_SCHEMA)
 
 

@@ -41,7 +41,7 @@ EXPECTED_TYPES = {
     "country": "string",
 }
 
-# Four members without escapes, all text but the temperature. A reading like this needs no tolerance.
+# Four members without escapes, all text but the temperature. Such a reading needs no tolerance.
 _ORDINARY_MEMBER = r'(?:"\w++": ?"[^"\\]*+"|"temperature": ?[-.\d]++)'
 _ORDINARY_EVENT = rf"\A\{{{_ORDINARY_MEMBER}(?:, ?{_ORDINARY_MEMBER}){{3}}\}}\z"
 
@@ -107,7 +107,7 @@ def validator_disagreements(events: DataFrame, rules: Rules = BASIC_RULES) -> Da
 
 
 def time_formats(events: DataFrame) -> DataFrame:
-    """For each record with an event time, the first `time_format` that reads it, and its instant."""
+    """For each record with an event time, the first `time_format` that fits, and the instant."""
     text = F.col("event_time")
     instants = {name: form.parse(text) for name, form in TIME_FORMATS.items()}
     readable = {name: F.col(name).isNotNull() for name in instants}

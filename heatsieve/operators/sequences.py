@@ -29,7 +29,7 @@ _BEFORE = (Window.unboundedPreceding, -1)
 
 
 def in_slices(rows: DataFrame, key: str, time: str, max_rows: int = SLICE_ROWS) -> DataFrame:
-    """Store the rows and add `slice`, a period of time that holds about `max_rows` of a key at most.
+    """Store the rows and add `slice`, a period that holds at most about `max_rows` of a key.
 
     Each busy key gets the longest period that none of its bursts overfills, down to one second.
     Evenly scattered probes measure the bursts. They only place the cuts, so no result depends on
@@ -144,7 +144,7 @@ def _with_carried(
     aggregate: Callable[[Column], Column],
     value: Column,
 ) -> DataFrame:
-    """Add `_inside`, a window over the row's slice, and `_carried`, the aggregate of earlier ones."""
+    """Add `_inside`, a window over the row's slice, and `_carried` from the earlier slices."""
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(*_BEFORE)
     carried = (
         sliced.where(F.col("slice").isNotNull())

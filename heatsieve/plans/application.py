@@ -48,7 +48,7 @@ def stream_sensor_app(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_sensor_app_durable(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """An account of the stored outputs under the strict rules and daily restarts: nothing is lost."""
+    """An account of the stored outputs under the strict rules and daily restarts."""
     replay = Replay(spark, data_dir, work_dir, daily=True)
     store = SensorStore(spark, replay.folder / "outputs")
     add_sensor_app(replay.job, replay.messages(), [store.writer], rules=STRICT_RULES)

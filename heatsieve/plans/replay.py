@@ -10,7 +10,6 @@ from heatsieve.operators.parsing import decode_records, parse_messages
 from heatsieve.operators.validation import keep_readings
 from heatsieve.sources.dataset import Dataset
 from heatsieve.sources.deliveries import Deliveries
-from heatsieve.storage.files import Folder
 from heatsieve.storage.scratch import work_folder
 from heatsieve.storage.tables import KeyedTable, SnapshotTable
 from heatsieve.streaming.runner import StreamJob, Watcher
@@ -31,9 +30,11 @@ class Replay:
         self.data = Dataset(spark, data_dir)
         self.folder = work_folder(spark, work_dir)
         self.job = StreamJob(spark, self.folder / "checkpoint")
-        recording = self.data.topic()
-        self.deliveries = Deliveries(recording.read(spark), self.folder / "input") if daily else None
-        self.topic = self.deliveries.topic if self.deliveries else recording
+        self.topic = self.data.topic()
+        self.deliveries = None
+        if daily:
+            self.deliveries = Deliveries(self.topic.read(spark), self.folder / "input")
+            self.topic = self.deliveries.topic
 
     def messages(self) -> DataFrame:
         """The stream of records with their `raw_message`."""

@@ -184,7 +184,7 @@ def stream_late_corrected_windows(
 def stream_country_heat_alarms(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The hours in which a country's mean reaches 30 degrees, and those that bring it back to 25."""
+    """The hours in which a country's mean reaches 30 degrees, or then falls back to 25."""
     replay = Replay(spark, data_dir, work_dir)
     credible = replay.readings().where(~is_from_the_future())
     return replay.appended("heat_alarms", heat_alarms(credible))

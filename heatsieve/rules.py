@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from heatsieve.functions.times import TIME_FORMATS
+
 VALID = "valid"
 
 # The declared list of allowed countries, exactly as it is spelt.
@@ -20,8 +22,7 @@ class Rules:
         sentinel_temperature: what a device sends when it has no measurement.
         forbidden_country_characters: a country that holds any of these is rejected.
         allowed_countries: if given, every other country is rejected.
-        time_formats: the accepted ways to write an event time, named as in
-            `heatsieve.functions.times.TIME_FORMATS`.
+        time_formats: the accepted ways to write an event time, named as in `TIME_FORMATS`.
         strict: also reject malformed JSON and unusable event times under their own names, so
             that every record is either a reading or a reject. Without it, broken JSON counts
             as a missing device and an unusable time is valid yet never becomes a reading.
@@ -38,8 +39,8 @@ class Rules:
     def __post_init__(self) -> None:
         if self.min_temperature > self.max_temperature:
             raise ValueError("min_temperature must not exceed max_temperature")
-        if not self.time_formats:
-            raise ValueError("at least one time format is needed")
+        if not self.time_formats or not set(self.time_formats) <= TIME_FORMATS.keys():
+            raise ValueError(f"time_formats must name one or more of {', '.join(TIME_FORMATS)}")
         for name in ("allowed_countries", "time_formats"):
             if not isinstance(getattr(self, name), tuple | None):
                 raise TypeError(f"{name} must be a tuple")

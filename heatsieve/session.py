@@ -9,7 +9,7 @@ KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__versio
 
 
 def session_settings(kafka: bool = False) -> dict[str, str]:
-    """Times shown in UTC and, if asked for, the Kafka connector. The master is left to the launcher."""
+    """Times shown in UTC and, if asked for, the Kafka connector. The launcher sets the master."""
     settings = {"spark.sql.session.timeZone": "UTC"}
     if kafka:
         settings["spark.jars.packages"] = KAFKA_CONNECTOR

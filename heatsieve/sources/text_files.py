@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatsieve.functions.text import strip
+from heatsieve.functions.text import decode_utf8, strip
 from heatsieve.operators.joins import lookup
 from heatsieve.sources.topics import file_stream
 from heatsieve.storage.scratch import materialize
@@ -24,7 +24,7 @@ def stream_messages(
 ) -> DataFrame:
     """The messages of the text files in a folder, as a stream that picks up new files."""
     lines = file_stream(spark, max_files_per_batch).text(path)
-    return line_messages(lines.withColumnRenamed("value", "line_text"))
+    return line_messages(lines.select(_line_text()))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line_text"),
+        _line_text(),
     )
     lines = materialize(read, "lines")
     up_to_split = Window.partitionBy("file_id").orderBy("split")
@@ -57,3 +57,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     # A reader swallows a byte order mark that happens to open a file, but not one after a space.
     guarded = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), text)).otherwise(text)
     lines.select(guarded).write.text(path)
+
+
+def _line_text() -> Column:
+    return decode_utf8(F.col("value")).alias("line_text")

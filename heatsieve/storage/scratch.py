@@ -13,7 +13,7 @@ from heatsieve.storage.files import Folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach and that lasts as long as the application."""
+    """A new, empty folder that every executor can reach, kept until the application ends."""
     return Folder(spark, _shared_folder(spark)).create_temporary(purpose)
 
 

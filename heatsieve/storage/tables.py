@@ -141,7 +141,7 @@ class AppendTable(_Table):
 
 
 class SnapshotTable(_Table):
-    """A table that is replaced as a whole. The old rows stay readable until the new are complete."""
+    """A table that is replaced as a whole. Old rows stay readable until the new are complete."""
 
     def replace(
         self,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from heatsieve.functions.times import HOUR, interval, micros, period_end
+from heatsieve.functions.times import HOUR, interval, period_end
 from heatsieve.operators.windows import WATERMARK_DELAY
 
 _STATE = "is_raised boolean, ends array<bigint>, readings array<bigint>, totals array<double>"
@@ -37,7 +37,9 @@ def heat_alarms(
     if clear_at >= raise_at:
         raise ValueError("clear_at must lie below raise_at")
 
-    def judge(key: tuple, sums: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def judge(
+        key: tuple, sums: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         is_raised, ends, counts, totals = state.get if state.exists else (False, [], [], [])
         windows = dict(zip(ends, zip(counts, totals)))
         for part in sums:

@@ -122,7 +122,7 @@ _settings_lock = threading.Lock()
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, the settings that the session leaves open. A query copies them at start."""
+    """Briefly apply the settings that the session leaves open. A query copies them at start."""
     with _settings_lock:
         unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:

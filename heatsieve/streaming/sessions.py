@@ -54,7 +54,7 @@ class DeviceSessions:
         return self._table.read()
 
     def all(self) -> DataFrame:
-        """The closed sessions and those still open in the state of the job, which must be stopped."""
+        """The closed sessions and those still open in the state of the stopped job."""
         if not self._table.next_batch_id():
             return self.closed()
         state = self._job.read_state(_QUERY).select("value.*")

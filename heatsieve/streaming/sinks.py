@@ -68,7 +68,9 @@ def topic_folders_sink(path: str) -> NativeSink:
     return file_sink(path, partition_by=["topic"])
 
 
-def database_sink(url: str, table: str, extra_options: Mapping[str, str] | None = None) -> BatchWriter:
+def database_sink(
+    url: str, table: str, extra_options: Mapping[str, str] | None = None
+) -> BatchWriter:
     """Append to a table through JDBC, as `with_batch_ids` does. The session needs the JDBC jar."""
     options = {"url": url, "dbtable": table, "numPartitions": str(DATABASE_CONNECTIONS)}
     return with_batch_ids(NativeSink("jdbc", options | dict(extra_options or {})))
@@ -90,7 +92,7 @@ def console_view(title: str, rows: int = CONSOLE_ROWS) -> BatchWriter:
     """Print the first rows of each batch under a title, for a branch of `fan_out`."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        # Counting consumes the whole batch, without which a stateful query would not save its state.
+        # Counting consumes the whole batch, without which a stateful query saves no state.
         print(f"{title}, batch {batch_id}: {batch.count()} rows")
         batch.show(rows, truncate=False)
 

@@ -66,7 +66,8 @@ def test_progress_log_accounts_for_all_input_and_shows_bounded_state(rows, folde
 
 @of("compact_event_folder")
 def test_compaction_keeps_every_row_in_one_file_per_small_date(rows, folder):
-    assert_same_rows(rows, [row | {"file_count": 1} for row in sql_rows("readings_by_date", folder)])
+    dates = sql_rows("readings_by_date", folder)
+    assert_same_rows(rows, [date | {"file_count": 1} for date in dates])
 
 
 @of("approx_active_devices")
@@ -162,9 +163,9 @@ def test_biases_equal_the_plain_loop(rows, folder):
 @of("device_profile_clusters")
 def test_profile_clusters_explain_most_of_the_variance(rows, folder, dataset):
     expected = [
-        {"device_id": device, "avg_temperature": fmean(values), "stddev_temperature": pstdev(values)}
-        for device, values in temperatures_by_device(sql_rows("archived_readings", folder)).items()
-        if len(values) >= 10
+        {"device_id": device, "avg_temperature": fmean(own), "stddev_temperature": pstdev(own)}
+        for device, own in temperatures_by_device(sql_rows("archived_readings", folder)).items()
+        if len(own) >= 10
     ]
     assert_same_rows(without(rows, "cluster_id"), expected)
     assert {row["cluster_id"] for row in rows} <= {0, 1, 2, 3}
@@ -186,7 +187,7 @@ def test_forecast_beats_the_device_mean_on_unseen_windows(rows, folder, dataset)
     if dataset == "sample":
         history = sql_rows("archived_readings", folder)
         overall = fmean(row["temperature"] for row in history)
-        usual = {device: fmean(values) for device, values in temperatures_by_device(history).items()}
+        usual = {device: fmean(own) for device, own in temperatures_by_device(history).items()}
         model = [row["avg_temperature"] - row["predicted_temperature"] for row in rows]
         baseline = [row["avg_temperature"] - usual.get(row["device_id"], overall) for row in rows]
         assert fmean(map(abs, model)) <= 0.7 * fmean(map(abs, baseline))

@@ -1,0 +1,101 @@
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from heatsieve import AppendTable, KafkaTopic, kafka_sink
+from heatsieve.schemas import RECORD_SCHEMA
+from heatsieve.sources.text_files import read_lines, stream_messages, write_lines
+from heatsieve.sources.topics import from_kafka_columns
+from tests.support.builders import at, frame, record
+from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.plans import settings
+
+
+@pytest.mark.parametrize(
+    ("start", "consumed"), [("latest", [2, 3]), ("earliest", [0, 1, 2, 3]), ({0: 1}, [1, 2, 3])]
+)
+def test_the_start_position_counts_only_at_the_first_start(
+    spark, topic, new_job, output, start, consumed
+):
+    table = AppendTable(spark, output)
+    for values, position in ((["a", "b"], start), (["c", "d"], "latest")):
+        topic.send(*values)
+        job = new_job()
+        job.add("copy", topic.topic.subscribe(spark, job.checkpoint.path, position), table.append)
+        job.catch_up()
+    assert [offset for (offset,) in tuples_of(table.read(), "msg_offset")] == consumed
+
+
+def test_a_broker_is_consumed_from_its_end_without_hiding_lost_records():
+    assert KafkaTopic("broker.invalid:9092").options() == {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "subscribe": "raw-events",
+        "startingOffsets": "latest",
+        "failOnDataLoss": "true",
+    }
+
+
+def test_broker_settings_become_connector_options():
+    topic = KafkaTopic("b", "t", fail_on_data_loss=False, max_records_per_batch=9, min_partitions=4)
+    assert topic.options({0: 5, 1: 7}) == {
+        "kafka.bootstrap.servers": "b",
+        "subscribe": "t",
+        "startingOffsets": '{"t": {"0": 5, "1": 7}}',
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "9",
+        "minPartitions": "4",
+    }
+    with pytest.raises(ValueError):
+        topic.options("yesterday")
+
+
+def test_publishing_waits_for_all_replicas_retries_and_keeps_order():
+    assert kafka_sink("b").options == {
+        "kafka.bootstrap.servers": "b",
+        "kafka.acks": "all",
+        "kafka.retries": "3",
+        "kafka.max.in.flight.requests.per.connection": "1",
+    }
+
+
+def test_rows_of_the_kafka_source_become_records(spark):
+    source_schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int"
+    )
+    row = (b"k", b"v", "raw-events", 2, 9, at(), 1)
+    converted = from_kafka_columns(frame(spark, [row], source_schema))
+    expected = frame(spark, [record(9, "v", partition=2, key="k")], RECORD_SCHEMA)
+    assert converted.dtypes == expected.dtypes
+    assert_same_rows(converted, expected)
+
+
+def test_text_files_are_read_once_each_however_old_they_are(spark, job, output, tmp_path):
+    files = tmp_path / "files"
+    files.mkdir()
+    table = AppendTable(spark, output)
+    job.add("lines", stream_messages(spark, str(files)), table.append)
+    (files / "new.json").write_bytes(" one\u3000\r\n\n\t\ntwo".encode() + b"\xff")
+    job.catch_up()
+    (files / "old.json").write_text("three\n")
+    os.utime(files / "old.json", (1e9, 1e9))
+    job.catch_up()
+    assert tuples_of(table.read()) == [("one",), ("three",), ("two\ufffd",)]
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
+    for name, count in (("long", 500), ("short", 3)):
+        (tmp_path / name).write_text("".join(f"{name} {n}\n" for n in range(1, count + 1)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        lines = tuples_of(read_lines(spark, str(tmp_path)))
+    assert len(lines) == 503
+    assert all(text == f"{os.path.basename(file)} {number}" for file, number, text in lines)
+
+
+def test_a_byte_order_mark_in_a_message_survives_being_written_first(spark, job, output, tmp_path):
+    write_lines(frame(spark, [("\ufeff{}",)], "line_text string"), str(tmp_path / "files"))
+    table = AppendTable(spark, output)
+    job.add("lines", stream_messages(spark, str(tmp_path / "files")), table.append).catch_up()
+    assert tuples_of(table.read()) == [("\ufeff{}",)]
