@@ -1 +1 @@
-"""Models learned from the history with Spark's MLlib."""
+"""Models learned from the history of the devices."""

@@ -1,13 +1,15 @@
-"""Fitting several models at once."""
+"""Means of fitting that the models share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -17,3 +19,18 @@ def side_by_side(spark: SparkSession, fit: Callable[[int], Result], count: int)
     with ThreadPoolExecutor(count) as pool:
         fits = [pool.submit(inheritable_thread_target(spark)(fit), index) for index in range(count)]
         return [fitted.result() for fitted in fits]
+
+
+def least_squares(
+    examples: DataFrame, features: Sequence[str], target: Column, ridge: float = 1e-3
+) -> dict[str, float]:
+    """The weight of each feature in a ridge regression without intercept; zeros without examples.
+
+    One aggregation gives the normal equations, so costly examples are computed only once.
+    """
+    factors = [*map(F.col, features), target]
+    products = [F.zeroifnull(F.sum(one * other)) for one in factors[:-1] for other in factors]
+    count, *sums = examples.agg(F.count("*"), *products).first()
+    equations = np.reshape(sums, (len(features), len(factors))) / max(count, 1)
+    weights = np.linalg.solve(equations[:, :-1] + ridge * np.eye(len(features)), equations[:, -1])
+    return dict(zip(features, weights.tolist()))

@@ -11,17 +11,21 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatsieve.functions.times import DAY, HOUR, MINUTE, micros, micros_between
+from heatsieve.models.fitting import least_squares
 from heatsieve.operators.windows import device_windows
 from heatsieve.storage.scratch import materialize
 
 _LAGS = (1, 2)
-_FADE_TIMES = (20 * MINUTE, 3 * HOUR)
+_FAST_FADE, _SLOW_FADE = 20 * MINUTE, 3 * HOUR
+_FEATURES = (
+    *(f"{kind}_{lag}" for lag in _LAGS for kind in ("fast", "slow", "daily")),
+    "day_sine",
+    "day_cosine",
+)
 
 
 class ForecastErrors(NamedTuple):
@@ -38,12 +42,12 @@ class WindowForecaster:
     Attributes:
         devices: each known device's mean, `usual`, and the `spread` of its window means.
         overall_mean: the mean of all training readings.
-        weights: one per feature.
+        weights: what each feature contributes to the correction.
     """
 
     devices: DataFrame
     overall_mean: float
-    weights: list[float]
+    weights: dict[str, float]
 
     @classmethod
     def fit(cls, readings: DataFrame) -> WindowForecaster:
@@ -54,24 +58,17 @@ class WindowForecaster:
         devices = windows.groupBy("device_id").agg(
             mean.alias("usual"), F.stddev_pop("avg_temperature").alias("spread")
         )
-        overall_mean = windows.agg(mean).first()[0]
-        if overall_mean is None:
-            return cls(devices, 0.0, [])
-        examples = _with_features(windows, devices, overall_mean).select(
-            array_to_vector("features").alias("features"),
-            (F.col("avg_temperature") - F.col("level")).alias("label"),
-        )
-        if examples.where(F.col("label") != 0).isEmpty():
-            return cls(devices, overall_mean, [])
-        regression = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=False)
-        return cls(devices, overall_mean, regression.fit(examples).coefficients.toArray().tolist())
+        overall_mean = windows.agg(F.zeroifnull(mean)).first()[0]
+        examples = _with_features(windows, devices, overall_mean)
+        weights = least_squares(examples, _FEATURES, F.col("avg_temperature") - F.col("level"))
+        return cls(devices, overall_mean, weights)
 
     def predict(self, windows: DataFrame) -> DataFrame:
         """Add to device windows `predicted_temperature`, which rests on earlier windows only.
 
         Also adds `baseline_temperature`: the device's training mean, or else the overall one.
         """
-        terms = (F.col("features")[index] * weight for index, weight in enumerate(self.weights))
+        terms = (F.col(feature) * weight for feature, weight in self.weights.items())
         return _with_features(windows, self.devices, self.overall_mean).select(
             *windows.columns,
             sum(terms, F.col("level")).alias("predicted_temperature"),
@@ -89,26 +86,31 @@ def forecast_errors(predictions: DataFrame) -> ForecastErrors:
 
 
 def _with_features(windows: DataFrame, devices: DataFrame, overall_mean: float) -> DataFrame:
-    """Add `level` and `features`. However much a device sends, it has at most 288 windows a day."""
+    """Add `level` and `_FEATURES`. However much a device sends, it has only 288 windows a day."""
     in_order = Window.partitionBy("device_id").orderBy("window_start")
     seen = F.avg("avg_temperature").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    level = F.coalesce("usual", seen, F.lit(overall_mean))
-
-    def age(lag: int) -> Column:
-        return micros_between(F.lag("window_start", lag).over(in_order), "window_start")
-
-    features = []
+    past = {"level": F.coalesce("usual", seen, F.lit(overall_mean))}
+    features = {}
     for lag in _LAGS:
-        excess = F.lag("avg_temperature", lag).over(in_order) - level
-        features += [excess * F.exp(-age(lag) / micros(fade)) for fade in _FADE_TIMES]
-        features.append(excess * F.cos(_daily_angle(age(lag))))
-    staleness = 1 - F.zeroifnull(F.exp(-age(1) / micros(_FADE_TIMES[-1])))
+        past[f"mean_{lag}"] = F.lag("avg_temperature", lag).over(in_order)
+        past[f"start_{lag}"] = F.lag("window_start", lag).over(in_order)
+        excess = F.col(f"mean_{lag}") - F.col("level")
+        features[f"fast_{lag}"] = excess * F.exp(-_age(lag) / micros(_FAST_FADE))
+        features[f"slow_{lag}"] = excess * F.exp(-_age(lag) / micros(_SLOW_FADE))
+        features[f"daily_{lag}"] = excess * F.cos(_daily_angle(_age(lag)))
+    swing = F.col("spread") * (1 - F.zeroifnull(F.exp(-_age(1) / micros(_SLOW_FADE))))
     time_of_day = _daily_angle(F.unix_micros("window_start"))
-    features += [staleness * F.col("spread") * wave(time_of_day) for wave in (F.sin, F.cos)]
-    return windows.join(devices, "device_id", "left").withColumns(
-        {"level": level, "features": F.array(*map(F.zeroifnull, features))}
+    features |= {"day_sine": swing * F.sin(time_of_day), "day_cosine": swing * F.cos(time_of_day)}
+    return (
+        windows.join(devices, "device_id", "left")
+        .withColumns(past)
+        .withColumns({name: F.zeroifnull(features[name]) for name in _FEATURES})
     )
 
 
+def _age(lag: int) -> Column:
+    return micros_between(f"start_{lag}", "window_start")
+
+
 def _daily_angle(microseconds: Column) -> Column:
     return 2 * math.pi * F.pmod(microseconds, F.lit(micros(DAY))) / micros(DAY)

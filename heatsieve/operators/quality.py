@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatsieve.functions import json
-from heatsieve.functions.columns import first_label, with_columns_once
+from heatsieve.functions.columns import first_label, in_lanes, with_columns_once
 from heatsieve.functions.text import (
     contains_any,
     decode_utf8,
@@ -214,16 +214,21 @@ def sample_rejects(
 ) -> DataFrame:
     """A uniform sample of `size` rejects per reason that depends on the seed, not on row order.
 
-    Records are drawn by the hash of their identity. Each task passes on only its own best.
+    Records are drawn by the hash of their identity: first the best of each lane, then the best of
+    those, so that no task sees more than a sliver of a common reason.
     """
     rejects = keep_rejects(events, rules).select("validation_reason", *RECORD_ID, "raw_message")
     rejects = materialize(rejects, "rejects")
-    lottery = F.xxhash64(F.lit(seed), *RECORD_ID)
-    by_lot = Window.partitionBy("validation_reason").orderBy(lottery, *RECORD_ID)
-    drawn = rejects.withColumn("sample_no", F.row_number().over(by_lot))
+    lot = F.xxhash64(F.lit(seed), *RECORD_ID)
+
+    def best(candidates: DataFrame, *group: str) -> DataFrame:
+        by_lot = Window.partitionBy("validation_reason", *group).orderBy(lot, *RECORD_ID)
+        ranked = candidates.withColumn("sample_no", F.row_number().over(by_lot))
+        return ranked.where(F.col("sample_no") <= size)
+
     counts = rejects.groupBy("validation_reason").agg(F.count("*").alias("reason_count"))
     return (
-        drawn.where(F.col("sample_no") <= size)
+        best(best(in_lanes(rejects), "lane"))
         .join(counts, "validation_reason")
         .select("validation_reason", "sample_no", "reason_count", *RECORD_ID, "raw_message")
     )

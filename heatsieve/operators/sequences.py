@@ -32,14 +32,14 @@ def in_slices(rows: DataFrame, key: str, time: str, max_rows: int = SLICE_ROWS)
     """Store the rows and add `slice`, a period that holds at most about `max_rows` of a key.
 
     Each busy key gets the longest period that none of its bursts overfills, down to one second.
-    Evenly scattered probes measure the bursts. They only place the cuts, so no result depends on
-    them.
+    As in Spark's own range partitioning, random probes measure the bursts. They only place the
+    cuts: every row is kept, and no result depends on them.
     """
     stored = materialize(rows, "sequences")
     period = F.call_function("div", F.unix_micros(time), F.col("width"))
     rows_per_probe = max(1, max_rows // _PROBES_PER_SLICE)
     widths = (
-        stored.where(F.xxhash64(*rows.columns) % rows_per_probe == 0)
+        stored.where(F.rand(seed=0) * rows_per_probe < 1)
         .withColumn("width", F.explode(F.lit(_WIDTHS)))
         .groupBy(key, "width", period)
         .agg((F.count("*") * rows_per_probe).alias("rows"))

@@ -1,7 +1,7 @@
 """Approximate summaries from one pass, with a bounded amount of memory and shuffle per group.
 
-Every input task makes a sketch per group. These are merged in `MERGE_LANES` lanes first and only
-then into one, so that no single task has to merge the sketches of all input tasks.
+Every input task makes a sketch per group. These are merged within lanes first and only then into
+one, so that no single task has to merge the sketches of all input tasks.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatsieve.functions.columns import in_lanes
 from heatsieve.functions.times import HOUR, micros_between, period_start, utc_date
 from heatsieve.operators.validation import validate
 from heatsieve.rules import STRICT_RULES, Rules
 
-MERGE_LANES = 256
-
 # The text that is to blame for a reason.
 _OFFENDING_COLUMNS = {
     "malformed_json": "raw_message",
@@ -34,7 +33,7 @@ def quantiles(
     Each quantile is a value that occurs in the group. It is exact in groups of up to `k` rows, and
     beyond that off by a rank of about 2.5 / `k` at most, which may differ from run to run.
     """
-    values = _in_lanes(rows.withColumns({**keys, "value": value}).select(*keys, "value"))
+    values = in_lanes(rows.withColumns({**keys, "value": value}).select(*keys, "value"))
     kind = values.schema["value"].dataType.simpleString()
     lanes = values.groupBy(*keys, "lane").agg(
         F.count("*").alias("event_count"),
@@ -74,7 +73,7 @@ def frequent_bad_values(
     values = validate(events, rules).select(reason, F.coalesce(*blamed).alias("bad_value"))
     tracked, listed = F.lit(math.ceil(16 / min_share)), F.lit(math.ceil(2 / min_share))
     lanes = (
-        _in_lanes(values.where(F.col("bad_value").isNotNull()))
+        in_lanes(values.where(F.col("bad_value").isNotNull()))
         .groupBy(reason, "lane")
         .agg(
             F.count("*").alias("records"),
@@ -89,7 +88,3 @@ def frequent_bad_values(
         .select(reason, F.inline("top").alias("bad_value", "approx_count"), "reason_count")
         .where(F.col("approx_count") >= 0.75 * min_share * F.col("reason_count"))
     )
-
-
-def _in_lanes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)

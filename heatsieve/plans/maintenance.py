@@ -73,7 +73,7 @@ def backfill_from_files(
     folder = work_folder(spark, work_dir)
     events = AppendTable(spark, folder / "events")
     if not events.next_batch_id():
-        events.append(data.readings().select(*READING_COLUMNS))
+        events.insert(data.readings().select(*READING_COLUMNS))
     rejected = SnapshotTable(spark, folder / "rejected_lines")
     return upkeep.backfill(data.table("event_file_lines"), events, rejected)
 

@@ -67,12 +67,14 @@ class _Table:
                 current.append(part)
         return current
 
+    def _has_reached(self, batch_id: int) -> bool:
+        return batch_id < self.next_batch_id()
+
     def _is_retry(self, rows: DataFrame, batch_id: int) -> bool:
         """Whether the batch is stored already. Its rows are then computed and thrown away."""
-        last = self.next_batch_id() - 1
-        if batch_id > last:
+        if not self._has_reached(batch_id):
             return False
-        if batch_id < last:
+        if batch_id < (last := self.next_batch_id() - 1):
             raise StaleBatch(f"{self.path} holds batches up to {last}, but was given {batch_id}")
         # A stateful query saves its state only as its output is consumed.
         rows.write.format("noop").mode("append").save()
@@ -119,26 +121,33 @@ class _Table:
 class AppendTable(_Table):
     """A table that only grows. Any Parquet reader can read its folder."""
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add the rows as the given batch, or as the next one."""
-        batch_id = self.next_batch_id() if batch_id is None else batch_id
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows as the given batch."""
         if not self._is_retry(rows, batch_id):
             self._write(rows, _Part(batch_id, batch_id))
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows whose keys no stored row has, and give those rows as they were stored."""
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Add the rows as the next batch, and give them as they were stored."""
         batch_id = self.next_batch_id()
-        if batch_id:
-            stored = self.read().select(*keys).distinct()
-            rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
         part = _Part(batch_id, batch_id)
         self._write(rows, part)
         return self._spark.read.schema(rows.schema).parquet(self._folder / part.name)
 
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`insert` the rows whose keys no stored row has."""
+        if self.next_batch_id():
+            stored = self.read().select(*keys).distinct()
+            rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+        return self.insert(rows)
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._read(self._parts())
 
+    def _has_reached(self, batch_id: int) -> bool:
+        """The parts only ever grow in number, so a stream must not list them for each batch."""
+        return self._folder.has(_Part(batch_id, batch_id).name)
+
 
 class SnapshotTable(_Table):
     """A table that is replaced as a whole. Old rows stay readable until the new are complete."""

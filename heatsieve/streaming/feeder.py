@@ -79,12 +79,12 @@ def feed_folder(
     `send_order`, which consumers ignore.
     """
     messages = number_messages(lines, partitions)
-    offset, before = F.col("position"), 0
+    offset = F.col("position")
     if table.next_batch_id():
         ends = table.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end"))
         messages = lookup(messages, materialize(ends, "topic-ends"), ["msg_partition"], "left")
-        offset, before = offset + F.zeroifnull("end"), table.read().count()
-    table.append(
+        offset += F.zeroifnull("end")
+    published = table.insert(
         messages.select(
             "msg_partition",
             offset.alias("msg_offset"),
@@ -98,7 +98,7 @@ def feed_folder(
             "send_order",
         )
     )
-    return FeedReport(sent=table.read().count() - before, failed=0)
+    return FeedReport(sent=published.count(), failed=0)
 
 
 def feed_broker(

@@ -50,9 +50,9 @@ def add_late_capture(
     """Have a job store the readings whose window the watermark has closed, and give their table.
 
     Spark drops such rows from an aggregation without showing them, so this query keeps the same
-    watermark in its checkpoint. Run batch by batch with `catch_up`, it captures exactly what the
-    windows drop. When batches follow each other without pause, Spark applies a watermark one batch
-    later, so the capture may also hold readings that were still counted.
+    watermark in its checkpoint. If each run is a single batch, it captures exactly what the windows
+    drop. Otherwise the two can differ about readings that are late by a batch or two, because each
+    query cuts its own batches and Spark applies a watermark one batch after it has moved.
     """
     marks = _HighWaterMarks(Folder(job.spark, job.checkpoint / "high_water_marks"))
     candidates = readings.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,26 +39,38 @@ class ProgressLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._table = AppendTable(spark, path, from_arrow_schema(_SCHEMA))
+        self._batch_ids = count(self._table.next_batch_id())
         self._logged_up_to: dict[str, int] = {}
 
     def record(self, queries: Mapping[str, StreamingQuery]) -> None:
         """Log the batches that have finished since the last call."""
         entries = []
         for name, query in queries.items():
-            for progress in query.recentProgress:
-                did_work = "addBatch" in progress.durationMs
-                if did_work and progress.batchId > self._logged_up_to.get(name, -1):
-                    self._logged_up_to[name] = progress.batchId
-                    entries.append(_entry(name, progress))
+            for progress in _batches_after(query, self._logged_up_to.get(name, -1)):
+                self._logged_up_to[name] = progress.batchId
+                entries.append(_entry(name, progress))
         if entries:
             rows = self._spark.createDataFrame(pa.Table.from_pylist(entries, _SCHEMA))
-            self._table.append(rows.coalesce(1))
+            self._table.append(rows.coalesce(1), next(self._batch_ids))
 
     def read(self) -> DataFrame:
         """The log so far."""
         return self._table.read()
 
 
+def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """Fetching all recent reports is slow, so the last one is asked first whether any is new."""
+
+    def last_finished(progress: StreamingQueryProgress) -> int:
+        is_idle = "addBatch" not in progress.durationMs
+        return progress.batchId - is_idle
+
+    latest = query.lastProgress
+    if latest is None or last_finished(latest) <= batch_id:
+        return []
+    return [one for one in query.recentProgress if batch_id < one.batchId == last_finished(one)]
+
+
 def _entry(name: str, progress: StreamingQueryProgress) -> dict:
     watermark = progress.eventTime.get("watermark")
     operators = progress.stateOperators

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from heatsieve import STRICT_RULES, decode_records, keep_rejects, parse_records
+from heatsieve import STRICT_RULES, decode_records, keep_rejects, parse_messages, parse_records
 from heatsieve.operators import quality, topic_health
 from heatsieve.operators.repair import repair
 from heatsieve.schemas import RECORD_SCHEMA
@@ -63,6 +63,23 @@ def test_member_profile_of_edited_messages_equals_that_of_the_standard_library(s
     assert found == sorted((*member, count) for member, count in expected.items())
 
 
+def test_monstrous_messages_break_no_audit(spark):
+    monsters = [
+        "[" * 100_000 + "}",
+        '{"a":' * 5000 + "1" + "}" * 5000,
+        '{"temperature": ' + "9" * 5000 + "}",
+        '{"temperature": 1e99999999999, "\\ud800": "NaN"}',
+        "\"'" * 50_000 + "}",
+        message(temperature="7", note="\\" * 50_000),
+        message(**{f"member{n}": n for n in range(5000)}) + "!",
+    ]
+    decoded = decode_records(records(spark, monsters))
+    assert tuples_of(quality.lenient_readings(decoded)) == [(0, 6, True, False, False)]
+    assert ("note",) in tuples_of(quality.member_profile(decoded), "member_name")
+    repaired = repair(keep_rejects(parse_messages(decoded), STRICT_RULES))
+    assert tuples_of(repaired, "msg_offset", "is_valid") == [(n, n == 5) for n in range(6)]
+
+
 def test_where_a_row_by_row_validator_would_differ(spark):
     odd = [{"device_id": "\u00a0\x1f"}, {"temperature": "NaN"}, {"country": "F²"}]
     agreed = [{"device_id": "\u200b"}, {"temperature": "Infinity"}, {"country": "F½"}]

@@ -26,7 +26,7 @@ def test_a_retried_batch_is_ignored_and_an_older_one_refused(spark, tmp_path):
 
 def test_only_missing_rows_are_inserted(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
-    table.append(frame(spark, [("a", 1), ("a", 1)], SCHEMA))
+    table.insert(frame(spark, [("a", 1), ("a", 1)], SCHEMA))
     offered = frame(spark, [("a", 2), ("b", 2)], SCHEMA)
     assert tuples_of(table.insert_missing(offered, ["key"])) == [("b", 2)]
     assert tuples_of(table.insert_missing(offered, ["key"])) == []

@@ -46,7 +46,7 @@ def test_increments_correct_stored_windows_once(spark, tmp_path):
 def test_backfill_adds_first_occurrences_and_isolates_bad_lines(spark, tmp_path):
     events = AppendTable(spark, str(tmp_path / "events"))
     rejected = SnapshotTable(spark, str(tmp_path / "rejected"))
-    events.append(readings(spark, [("d1", at(), 20.0)] * 2))
+    events.insert(readings(spark, [("d1", at(), 20.0)] * 2))
     lines = [(2, 1, message(at(1))), (1, 9, message(at(1))), (1, 1, message()), (1, 2, " broken")]
     files = frame(spark, lines, TABLE_SCHEMAS["event_file_lines"])
     inserted = upkeep.backfill(files, events, rejected)
