@@ -45,8 +45,3 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = [name for name in rows.columns if name not in columns]
     return rows.select(*kept, F.inline(F.array(values)))
-
-
-def in_lanes(rows: DataFrame, lanes: int = 256) -> DataFrame:
-    """Add `lane`, a salt that all rows of a task share, for reducing a huge group in two steps."""
-    return rows.withColumn("lane", F.spark_partition_id() % lanes)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatsieve.functions.times import HOUR, period_start
-from heatsieve.operators.joins import lookup
+from heatsieve.operators.skew import lookup
 from heatsieve.schemas import RECORD_ID
 from heatsieve.storage.scratch import materialize
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatsieve.operators.joins import lookup
+from heatsieve.operators.skew import lookup
 from heatsieve.storage.scratch import materialize
 
 

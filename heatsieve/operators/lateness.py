@@ -23,8 +23,8 @@ from heatsieve.functions.times import (
     period_start,
     shifted,
 )
-from heatsieve.operators.joins import lookup
 from heatsieve.operators.sequences import in_slices, lower_medians, with_max_before
+from heatsieve.operators.skew import broadcast_if_few, lookup
 from heatsieve.operators.windows import TRIGGER_INTERVAL, WATERMARK_DELAY, WINDOW_SIZE
 from heatsieve.storage.scratch import materialize
 
@@ -128,4 +128,4 @@ def _with_high_water(slotted: DataFrame) -> DataFrame:
     slots = slotted.groupBy("slot").agg(F.max("event_timestamp").alias("latest"))
     by_day = slots.withColumn("slice", period_start("slot", DAY))
     marks = with_max_before(by_day, "high_water", F.col("latest"), [], "slot")
-    return lookup(slotted, materialize(marks.select("slot", "high_water"), "high-water"), ["slot"])
+    return lookup(slotted, broadcast_if_few(marks.select("slot", "high_water")), ["slot"])

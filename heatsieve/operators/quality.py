@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatsieve.functions import json
-from heatsieve.functions.columns import first_label, in_lanes, with_columns_once
+from heatsieve.functions.columns import first_label, with_columns_once
 from heatsieve.functions.text import (
     contains_any,
     decode_utf8,
@@ -22,6 +22,7 @@ from heatsieve.functions.text import (
 )
 from heatsieve.functions.times import TIME_FORMATS
 from heatsieve.operators.parsing import parse_messages
+from heatsieve.operators.skew import in_lanes
 from heatsieve.operators.validation import (
     faults,
     keep_readings,

@@ -14,12 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatsieve.operators.joins import lookup
+from heatsieve.operators.skew import HOT_ROWS, broadcast_if_few, lookup, probes
 from heatsieve.storage.scratch import materialize
 
-SLICE_ROWS = 50_000
-
-_PROBES_PER_SLICE = 50
 _WIDENING = 8
 
 # The lengths of time tried for a slice, in microseconds: from 8 seconds to beyond any date.
@@ -28,35 +25,43 @@ _WIDTHS = [1_000_000 * _WIDENING**power for power in range(1, 14)]
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def in_slices(rows: DataFrame, key: str, time: str, max_rows: int = SLICE_ROWS) -> DataFrame:
+def in_slices(rows: DataFrame, key: str, time: str, max_rows: int = HOT_ROWS) -> DataFrame:
     """Store the rows and add `slice`, a period that holds at most about `max_rows` of a key.
 
     Each busy key gets the longest period that none of its bursts overfills, down to one second.
-    As in Spark's own range partitioning, random probes measure the bursts. They only place the
-    cuts: every row is kept, and no result depends on them.
     """
     stored = materialize(rows, "sequences")
     period = F.call_function("div", F.unix_micros(time), F.col("width"))
-    rows_per_probe = max(1, max_rows // _PROBES_PER_SLICE)
     widths = (
-        stored.where(F.rand(seed=0) * rows_per_probe < 1)
+        probes(stored.select(key, time), max_rows)
         .withColumn("width", F.explode(F.lit(_WIDTHS)))
         .groupBy(key, "width", period)
-        .agg((F.count("*") * rows_per_probe).alias("rows"))
+        .agg(F.sum("weight").alias("rows"))
         .where(F.col("rows") > max_rows)
         .groupBy(key)
         .agg((F.min("width") / _WIDENING).cast("long").alias("width"))
     )
-    measured = lookup(stored, materialize(widths, "slice-widths"), [key], "left")
+    measured = lookup(stored, broadcast_if_few(widths), [key], "left")
     return measured.select(*rows.columns, period.alias("slice"))
 
 
-def with_previous(sliced: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
-    """Add `previous`: the time and values of the key's previous row. A key has each time once."""
-    point = F.struct(time, *values)
-    inside = F.lag(point).over(Window.partitionBy(key, "slice").orderBy(time))
-    both = _with_carried(sliced, inside, [key], F.max, point)
-    return both.select(*sliced.columns, F.coalesce("_inside", "_carried").alias("previous"))
+def with_previous(sliced: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Add `previous_at` and `previous_value`, from the key's last earlier row that has a value.
+
+    A key has each time once.
+    """
+    valued_at = F.when(F.col(value).isNotNull(), F.col(time))
+    earlier = Window.partitionBy(key, "slice").orderBy(time).rowsBetween(*_BEFORE)
+    inside = {
+        "_at": F.max(valued_at).over(earlier),
+        "_value": F.last(value, ignorenulls=True).over(earlier),
+    }
+    last = F.struct(F.max(valued_at).alias("at"), F.max_by(value, valued_at).alias("value"))
+    return _with_carried(sliced, [key], inside, last, F.max).select(
+        *sliced.columns,
+        F.coalesce("_at", "_carried.at").alias("previous_at"),
+        F.coalesce("_value", "_carried.value").alias("previous_value"),
+    )
 
 
 def with_max_before(
@@ -64,7 +69,7 @@ def with_max_before(
 ) -> DataFrame:
     """Add the greatest `value` among the key's rows with a strictly earlier time, or null."""
     earlier = Window.partitionBy(*keys, "slice").orderBy(F.unix_micros(time)).rangeBetween(*_BEFORE)
-    both = _with_carried(sliced, F.max(value).over(earlier), keys, F.max, value)
+    both = _with_carried(sliced, keys, {"_inside": F.max(value).over(earlier)}, F.max(value), F.max)
     return both.select(*sliced.columns, F.greatest("_inside", "_carried").alias(name))
 
 
@@ -73,7 +78,7 @@ def with_sum_before(
 ) -> DataFrame:
     """Add the sum of `value` over the key's earlier rows. `order` has no ties within a slice."""
     earlier = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(*_BEFORE)
-    both = _with_carried(sliced, F.sum(value).over(earlier), keys, F.sum, value)
+    both = _with_carried(sliced, keys, {"_inside": F.sum(value).over(earlier)}, F.sum(value), F.sum)
     total = F.zeroifnull("_inside") + F.zeroifnull("_carried")
     return both.select(*sliced.columns, total.alias(name))
 
@@ -139,20 +144,23 @@ def lower_medians(rows: DataFrame, key: str, value: str, bucket_bits: int = 20)
 
 def _with_carried(
     sliced: DataFrame,
-    inside: Column,
     keys: Sequence[str],
-    aggregate: Callable[[Column], Column],
-    value: Column,
+    inside: dict[str, Column],
+    summary: Column,
+    merge: Callable[[str], Column],
 ) -> DataFrame:
-    """Add `_inside`, a window over the row's slice, and `_carried` from the earlier slices."""
+    """Add windows `inside` the row's slice, and `_carried`: the earlier slices' merged `summary`.
+
+    The join needs no shuffle of the rows, since the windows have left them grouped by slice.
+    """
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(*_BEFORE)
     carried = (
         sliced.where(F.col("slice").isNotNull())
         .groupBy(*keys, "slice")
-        .agg(aggregate(value).alias("_whole"))
-        .select(*keys, "slice", aggregate(F.col("_whole")).over(earlier_slices).alias("_carried"))
+        .agg(summary.alias("summary"))
+        .select(*keys, "slice", merge("summary").over(earlier_slices).alias("_carried"))
     )
-    return sliced.withColumn("_inside", inside).join(carried, [*keys, "slice"], "left")
+    return sliced.withColumns(inside).join(carried, [*keys, "slice"], "left")
 
 
 def _join_pieces(pieces: DataFrame, key: str, value: str) -> DataFrame:

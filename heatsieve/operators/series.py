@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatsieve.functions.times import HOUR, MINUTE, micros, micros_between
-from heatsieve.operators.joins import lookup
-from heatsieve.operators.sequences import in_slices, runs, with_max_before, with_previous
+from heatsieve.operators.sequences import in_slices, runs, with_previous
+from heatsieve.operators.skew import hot_keys, salted_lookup
 from heatsieve.operators.validation import keep_readings
 from heatsieve.operators.windows import WINDOW_SIZE
 from heatsieve.rules import BASIC_RULES, Rules
@@ -26,12 +26,8 @@ def points(readings: DataFrame) -> DataFrame:
 
 def steps(readings: DataFrame) -> DataFrame:
     """Each point with `previous_at` and `previous_temperature` of its device's previous point."""
-    return with_previous(points(readings), *_POINT, ["temperature"]).select(
-        *_POINT,
-        "temperature",
-        F.col("previous.event_timestamp").alias("previous_at"),
-        F.col("previous.temperature").alias("previous_temperature"),
-    )
+    paired = with_previous(points(readings), *_POINT, "temperature").drop("slice")
+    return paired.withColumnRenamed("previous_value", "previous_temperature")
 
 
 def stuck_runs(readings: DataFrame, min_points: int = 6) -> DataFrame:
@@ -87,21 +83,17 @@ def impute_temperatures(
         .groupBy(*_POINT)
         .agg(F.max(temperature).alias("temperature"), F.max(temperature.isNull()).alias("wanted"))
     )
-
-    as_donor = F.when(temperature.isNotNull(), F.struct("event_timestamp", temperature))
-    donor = F.coalesce(as_donor, "earlier")
-    sliced = in_slices(instants, *_POINT)
     matches = (
-        with_max_before(sliced, "earlier", as_donor, ["device_id"], "event_timestamp")
+        with_previous(in_slices(instants, *_POINT), *_POINT, "temperature")
         .where("wanted")
         .select(
             *_POINT,
-            donor["temperature"].alias("filled_temperature"),
-            donor["event_timestamp"].alias("donor_at"),
+            F.coalesce(temperature, "previous_value").alias("filled_temperature"),
+            F.nvl2(temperature, "event_timestamp", "previous_at").alias("donor_at"),
         )
         .where(micros_between("donor_at", "event_timestamp") <= micros(within))
     )
-    return lookup(targets, matches, _POINT, "left")
+    return salted_lookup(targets, matches, _POINT, hot_keys(targets, _POINT))
 
 
 def fill_gaps(

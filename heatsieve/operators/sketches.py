@@ -12,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatsieve.functions.columns import in_lanes
 from heatsieve.functions.times import HOUR, micros_between, period_start, utc_date
+from heatsieve.operators.skew import in_lanes
 from heatsieve.operators.validation import validate
 from heatsieve.rules import STRICT_RULES, Rules
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatsieve.functions.times import DAY, HOUR, period_start, utc_date
-from heatsieve.operators.joins import lookup
+from heatsieve.operators.skew import lookup
 from heatsieve.operators.windows import WINDOW_SIZE
 
 ALL_COUNTRIES = "*"

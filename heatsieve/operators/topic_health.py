@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heatsieve.functions.text import digest, strip
 from heatsieve.functions.times import HOUR, period_start
-from heatsieve.operators.joins import lookup
+from heatsieve.operators.skew import hot_keys, salted_lookup
 from heatsieve.operators.windows import TRIGGER_INTERVAL
 
 
@@ -67,7 +67,8 @@ def reconcile_files(lines: DataFrame, records: DataFrame) -> DataFrame:
     on_topic = records.where(F.length("msg_value") > 0).select(
         digest(F.col("msg_value")).alias("digest")
     )
-    matched = lookup(sent, on_topic.distinct().withColumn("found", F.lit(True)), ["digest"], "left")
+    found = on_topic.distinct().withColumn("found", F.lit(True))
+    matched = salted_lookup(sent, found, ["digest"], hot_keys(sent, ["digest"]))
     missing = ~F.col("blank") & F.col("found").isNull()
     return matched.groupBy("file_id").agg(
         F.count("*").alias("line_count"),

@@ -9,8 +9,12 @@ KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__versio
 
 
 def session_settings(kafka: bool = False) -> dict[str, str]:
-    """Times shown in UTC and, if asked for, the Kafka connector. The launcher sets the master."""
-    settings = {"spark.sql.session.timeZone": "UTC"}
+    """Everything but the master, which the launcher sets. The Kafka connector is optional."""
+    settings = {
+        "spark.sql.session.timeZone": "UTC",
+        # Unlike the default encoding, this lets a filter on time skip parts of a file.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
     if kafka:
         settings["spark.jars.packages"] = KAFKA_CONNECTOR
     return settings

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatsieve.functions.text import decode_utf8, strip
-from heatsieve.operators.joins import lookup
+from heatsieve.operators.skew import lookup
 from heatsieve.sources.topics import file_stream
 from heatsieve.storage.scratch import materialize
 

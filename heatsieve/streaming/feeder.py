@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatsieve.operators.joins import lookup
 from heatsieve.operators.sequences import with_sum_before
+from heatsieve.operators.skew import broadcast_if_few, lookup
 from heatsieve.schemas import RAW_TOPIC
 from heatsieve.sources.text_files import line_messages
 from heatsieve.storage.scratch import materialize
@@ -82,7 +82,7 @@ def feed_folder(
     offset = F.col("position")
     if table.next_batch_id():
         ends = table.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end"))
-        messages = lookup(messages, materialize(ends, "topic-ends"), ["msg_partition"], "left")
+        messages = lookup(messages, broadcast_if_few(ends), ["msg_partition"], "left")
         offset += F.zeroifnull("end")
     published = table.insert(
         messages.select(

@@ -20,14 +20,16 @@ Watcher = Callable[[Mapping[str, StreamingQuery]], bool | None]
 
 _POLL_SECONDS = 1
 
-# State lives outside the heap, each batch uploads only what it changed, and each task merges its
-# own pieces of a session before they are shuffled.
-_STATE_STORE = {
+_TUNING = {
+    # State lives outside the heap, and each batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each task merges its own pieces of a session before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A cached batch lives for seconds, too short for compressing it to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # On a mounted file system, the default manager starts several processes for every file it writes.
@@ -103,7 +105,7 @@ class StreamJob:
         cores = self.spark.sparkContext.defaultParallelism
         local = self.spark.sparkContext.master.startswith("local")
         partitions = {"spark.sql.shuffle.partitions": str(cores if local else max(200, cores))}
-        return _STATE_STORE | partitions | (_LOCAL_CHECKPOINTS if self.checkpoint.is_local else {})
+        return _TUNING | partitions | (_LOCAL_CHECKPOINTS if self.checkpoint.is_local else {})
 
 
 def _any_running(queries: Collection[StreamingQuery]) -> bool:

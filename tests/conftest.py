@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 pytest.register_assert_rewrite("tests.support")
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -17,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .appName("heatsieve-tests")
         .config("spark.driver.memory", "6g")
+        # The queries are so short that the optimizing compiler would only slow them down.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from heatsieve import FolderTopic, device_windows, keep_readings, parse_records
 from heatsieve.operators import summaries
-from heatsieve.operators.joins import lookup
+from heatsieve.operators.skew import broadcast_if_few, hot_keys, lookup, salted_lookup
+from tests.support.compare import tuples_of
 from tests.support.plans import plan_of, settings
 
 
@@ -45,3 +46,29 @@ def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(spark):
         regrouped = joined.groupBy("key").agg(F.max("load"), F.max("count"))
         regrouped.collect()
         assert "skew=true" in plan_of(regrouped)
+
+
+@pytest.mark.parametrize("only_hot_keys", [True, False])
+def test_salting_spreads_copies_without_help_from_adaptive_execution(spark, only_hot_keys):
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(30_000, numPartitions=16).select(key)
+    summary = spark.range(100).select(F.col("id").alias("key"), F.lit(1).alias("found"))
+    with settings(spark, unaided):
+        hot = hot_keys(rows, ["key"], hot_rows=1000) if only_hot_keys else None
+        joined = salted_lookup(rows, summary, ["key"], hot)
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+        _, sizes, found = zip(*tuples_of(tasks.agg(F.count("*"), F.count("found"))))
+    assert (sum(sizes), sum(found)) == (30_000, 10_000 + 66)
+    assert max(sizes) < 3000
+
+
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
+def test_a_side_is_broadcast_only_up_to_its_limit_and_stays_whole(spark, size, is_broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup(spark.range(99), broadcast_if_few(spark.range(size), max_rows=10), ["id"])
+        assert ("BroadcastHashJoin" in plan_of(joined), joined.count()) == (is_broadcast, size)

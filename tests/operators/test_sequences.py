@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatsieve.operators import sequences
+from heatsieve.operators.skew import HOT_ROWS
 from tests.support.brute_force import grouped
 from tests.support.builders import at, frame
 from tests.support.compare import tuples_of
@@ -33,7 +34,7 @@ def series() -> dict[str, list[tuple]]:
     return {key: [(time, value(n)) for n, time in enumerate(own)] for key, own in times.items()}
 
 
-@pytest.fixture(scope="module", params=[20, sequences.SLICE_ROWS], ids=["cut", "whole"])
+@pytest.fixture(scope="module", params=[20, HOT_ROWS], ids=["cut", "whole"])
 def sliced(request, spark, series):
     rows = [(key, *point) for key, points in series.items() for point in points]
     points = frame(spark, rows, "key string, time timestamp, value bigint")
@@ -46,9 +47,15 @@ def test_previous_row(sliced, series):
         for key, points in series.items()
         for before, (time, _) in zip([(None, None), *points], points)
     ]
-    paired = sequences.with_previous(sliced, "key", "time", ["value"])
-    found = paired.select("key", F.col("time").alias("own"), "previous.*")
-    assert tuples_of(found) == sorted(expected)
+    paired = sequences.with_previous(sliced, "key", "time", "value")
+    assert tuples_of(paired, "key", "time", "previous_at", "previous_value") == sorted(expected)
+
+
+def test_the_previous_value_is_carried_across_slices_that_have_none(sliced, series):
+    holes = sliced.withColumn("value", F.nullif("value", F.lit(7)))
+    in_hole = sequences.with_previous(holes, "key", "time", "value").where("key = 'busy'")
+    found = tuples_of(in_hole, "time", "previous_at", "previous_value")
+    assert {row[1:] for row in found[201:501]} == {series["busy"][200]}
 
 
 def test_running_maximum_and_sum(sliced, series):

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from heatsieve import device_windows
 from heatsieve.operators import countries, lateness, series
-from heatsieve.operators.sequences import SLICE_ROWS
+from heatsieve.operators.skew import HOT_ROWS
 from heatsieve.schemas import EVENT_SCHEMA
 from tests.support.builders import at, frame, readings
 from tests.support.compare import tuples_of
@@ -57,7 +57,7 @@ def test_a_changed_spelling_is_no_move(spark):
 
 
 def test_clock_report_of_a_device_too_busy_for_one_slice(spark):
-    count, number = 3 * SLICE_ROWS, F.col("id")
+    count, number = 3 * HOT_ROWS, F.col("id")
     delay = F.when(number == count // 2, -(10**12)).otherwise(number % 1000)
     sent = spark.range(count).select(
         F.lit("busy").alias("device_id"),
