@@ -1,4 +1,4 @@
-"""The command line: the application, the routing service, the feeder and the ready-made queries."""
+"""The command line: the streaming services, the jobs around them, and the ready-made queries."""
 
 from __future__ import annotations
 
@@ -19,11 +19,12 @@ from heatsieve.operators.parsing import decode_records
 from heatsieve.operators.windows import TRIGGER_INTERVAL, WATERMARK_DELAY, WINDOW_SIZE, Windowing
 from heatsieve.plans.catalog import QUERIES, keeps_outputs
 from heatsieve.rules import STRICT_RULES, Rules
-from heatsieve.schemas import RAW_TOPIC
+from heatsieve.schemas import RAW_TOPIC, READING_SCHEMA
 from heatsieve.session import build_session
 from heatsieve.sources.text_files import read_lines, stream_messages
 from heatsieve.sources.topics import FolderTopic, KafkaTopic, Start, Topic
-from heatsieve.storage.tables import AppendTable
+from heatsieve.storage import upkeep
+from heatsieve.storage.tables import AppendTable, SnapshotTable
 from heatsieve.streaming import sinks
 from heatsieve.streaming.app import Destination, SensorStore, add_sensor_app, on_topics
 from heatsieve.streaming.feeder import TOPIC_PARTITIONS, feed_broker, feed_folder
@@ -31,6 +32,7 @@ from heatsieve.streaming.progress import ProgressLog
 from heatsieve.streaming.routing import add_routing
 from heatsieve.streaming.runner import StreamJob
 
+_MODES = ("update", "append", "complete")
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -53,9 +55,14 @@ def run(options: Namespace) -> None:
     else:
         records = _topic(options).subscribe(spark, options.checkpoint, options.start)
         messages = decode_records(records)
-    windowing = Windowing(options.window, options.slide, options.watermark)
-    destinations = list(_destinations(spark, options))
-    add_sensor_app(job, messages, destinations, rules=_rules(options), windowing=windowing)
+    add_sensor_app(
+        job,
+        messages,
+        list(_destinations(spark, options)),
+        rules=_rules(options),
+        windowing=Windowing(options.window, options.slide, options.watermark),
+        mode=options.mode,
+    )
     _keep_running(job, options)
 
 
@@ -85,6 +92,25 @@ def feed(options: Namespace) -> None:
     print(f"sent {report.sent} messages, {report.failed} failed")
 
 
+def backfill(options: Namespace) -> None:
+    """Add to stored readings those of JSON-lines files that they lack."""
+    spark = build_session()
+    readings = AppendTable(spark, options.readings, READING_SCHEMA)
+    rejected = SnapshotTable(spark, options.rejected)
+    lines = read_lines(spark, options.files)
+    inserted = upkeep.backfill(lines, readings, rejected, _rules(options))
+    print(f"inserted {inserted.count()} readings, rejected {rejected.read().count()} lines")
+
+
+def compact(options: Namespace) -> None:
+    """Copy stored readings into few files per event date, and check that no row has changed."""
+    spark = build_session()
+    readings = spark.read.schema(READING_SCHEMA).parquet(options.readings)
+    compacted = SnapshotTable(spark, options.output)
+    upkeep.compact_readings(readings, compacted)
+    print(f"copied {len(readings.inputFiles())} files into {len(compacted.read().inputFiles())}")
+
+
 def query(options: Namespace) -> None:
     """Run a ready-made query on a dataset, and print or store its result."""
     chosen = QUERIES[options.name]
@@ -118,6 +144,7 @@ def parser() -> ArgumentParser:
     add("--console", action="store_true", help="print the first 50 rows of each batch")
     add("--publish-to", metavar="HOSTS", help="publish each output to its topic on these brokers")
     add("--jdbc-url", metavar="URL", help="append each output to its table in this database")
+    add("--mode", choices=_MODES, default="update", help="emit changed, closed or all windows")
     add("--window", type=duration, default=WINDOW_SIZE, help="length of a window (default 5m)")
     add("--slide", type=duration, help="distance between sliding windows (default: they tumble)")
     add("--watermark", type=duration, default=WATERMARK_DELAY, help="allowed delay (default 10m)")
@@ -129,6 +156,15 @@ def parser() -> ArgumentParser:
     add("--files", metavar="PATH", required=True, help="a text file or a folder of them")
     add("--partitions", type=int, default=TOPIC_PARTITIONS, help="of the topic (default 3)")
 
+    add = _rule_options(command(backfill)).add_argument
+    add("--files", metavar="PATH", required=True, help="a text file or a folder of them")
+    add("--readings", metavar="DIR", required=True, help="a table such as valid_events")
+    add("--rejected", metavar="DIR", required=True, help="the table for lines without a reading")
+
+    add = command(compact).add_argument
+    add("--readings", metavar="DIR", required=True, help="a Parquet folder such as valid_events")
+    add("--output", metavar="DIR", required=True, help="the table that the copy replaces")
+
     add = command(query).add_argument
     add("name", choices=QUERIES, metavar="NAME", help="as listed by the command 'queries'")
     add("--data", metavar="DIR", required=True, help="the folder of the dataset's tables")
@@ -181,7 +217,10 @@ def _streaming_options(command: ArgumentParser, text_files: bool = False) -> Arg
     add("--max-records-per-batch", type=int, metavar="N", help="when reading from brokers")
     add("--max-files-per-batch", type=int, metavar="N", help="when reading from a folder")
     add("--skip-lost-offsets", action="store_true", help="go on if records have expired unread")
+    return _rule_options(command)
+
 
+def _rule_options(command: ArgumentParser) -> ArgumentParser:
     add = command.add_argument_group("validation").add_argument
     add("--basic-rules", action="store_true", help="don't name broken JSON and unusable times")
     add("--min-temperature", type=float, default=STRICT_RULES.min_temperature, metavar="DEGREES")
@@ -190,6 +229,7 @@ def _streaming_options(command: ArgumentParser, text_files: bool = False) -> Arg
     add("--forbidden", default=STRICT_RULES.forbidden_country_characters, metavar="CHARACTERS")
     add("--countries", nargs="+", metavar="COUNTRY", help="reject all other countries")
     add("--time-formats", nargs="+", choices=TIME_FORMATS, default=STRICT_RULES.time_formats)
+    add("--max-clock-lead", type=duration, help="reject events timed further ahead, such as 10m")
     return command
 
 
@@ -202,6 +242,7 @@ def _rules(options: Namespace) -> Rules:
         allowed_countries=options.countries and tuple(options.countries),
         time_formats=tuple(options.time_formats),
         strict=not options.basic_rules,
+        max_clock_lead=options.max_clock_lead,
     )
 
 

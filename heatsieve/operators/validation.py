@@ -1,19 +1,23 @@
 """Judging events, and splitting them into readings and rejects.
 
-A reading is a valid event with a usable event time. All rules live in `faults`, so the flag, the
-reason and the quality reports cannot drift apart.
+A reading is a valid event with a usable event time. The rules on its fields live in `faults`, so
+the flag, the reason and the quality reports cannot drift apart.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatsieve.functions.columns import built_once, first_label, with_columns_once
 from heatsieve.functions.text import contains_any, is_blank
-from heatsieve.functions.times import parse_time
+from heatsieve.functions.times import MINUTE, parse_time, shifted
 from heatsieve.rules import BASIC_RULES, VALID, Rules
 
+CLOCK_TOLERANCE = 10 * MINUTE
+
 
 def faults(rules: Rules) -> dict[str, Column]:
     """Each reason to reject an event's fields, with its condition, most important first."""
@@ -37,6 +41,13 @@ def faults(rules: Rules) -> dict[str, Column]:
     return ladder
 
 
+def is_from_the_future(
+    tolerance: timedelta = CLOCK_TOLERANCE, arrival: Column | str = "arrived_at"
+) -> Column:
+    """Whether an event is timed over `tolerance` after its own arrival."""
+    return F.col("event_timestamp") > shifted(arrival, tolerance)
+
+
 def with_event_timestamp(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
     """Add `event_timestamp`: the instant that `event_time` names, or null."""
     return with_columns_once(events, {"event_timestamp": _instant(rules.time_formats)})
@@ -50,7 +61,7 @@ def validate(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
     """
     if rules.strict:
         events = with_event_timestamp(events, rules)
-    reason = _reason(rules, "is_malformed" in events.columns)
+    reason = _reason(rules, "is_malformed" in events.columns, "arrived_at" in events.columns)
     labelled = events.withColumn("validation_reason", reason)
     return labelled.withColumn("is_valid", F.col("validation_reason") == VALID)
 
@@ -74,8 +85,11 @@ def _instant(time_formats: tuple[str, ...]) -> Column:
 
 
 @built_once
-def _reason(rules: Rules, from_messages: bool) -> Column:
+def _reason(rules: Rules, from_messages: bool, from_topic: bool) -> Column:
     ladder = faults(rules)
     if rules.strict and from_messages:
         ladder = {"malformed_json": F.col("is_malformed")} | ladder
+    if rules.max_clock_lead is not None:
+        arrival = F.col("arrived_at") if from_topic else F.current_timestamp()
+        ladder["event_time_in_future"] = is_from_the_future(rules.max_clock_lead, arrival)
     return first_label(ladder, otherwise=VALID)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatsieve.functions.times import HOUR, period_start, utc_date
+from heatsieve.functions.times import HOUR, period_start
 from heatsieve.operators.countries import with_allowed
 from heatsieve.operators.validation import keep_rejects
 from heatsieve.operators.windows import DEVICE_WINDOW_KEY
@@ -72,7 +72,7 @@ def backfill_from_files(
     data = Dataset(spark, data_dir)
     folder = work_folder(spark, work_dir)
     events = AppendTable(spark, folder / "events")
-    if not events.next_batch_id():
+    if not events.exists():
         events.insert(data.readings().select(*READING_COLUMNS))
     rejected = SnapshotTable(spark, folder / "rejected_lines")
     return upkeep.backfill(data.table("event_file_lines"), events, rejected)
@@ -89,8 +89,7 @@ def compact_event_folder(
     landed.replace(readings.hint("rebalance", "arrival_hour"), partition_by=["arrival_hour"])
 
     compacted = SnapshotTable(spark, folder / "compacted")
-    dated = landed.read().select(*READING_COLUMNS, utc_date("event_timestamp").alias("event_date"))
-    upkeep.compact(dated, compacted, partition_by=["event_date"])
+    upkeep.compact_readings(landed.read(), compacted)
     return (
         compacted.read()
         .groupBy("event_date")

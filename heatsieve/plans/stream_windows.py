@@ -9,11 +9,12 @@ from heatsieve.functions.times import HOUR, MINUTE, utc_date
 from heatsieve.operators import windows
 from heatsieve.operators.countries import UNKNOWN_COUNTRY, with_country_code
 from heatsieve.operators.quality import reason_windows, with_reason_shares
+from heatsieve.operators.validation import is_from_the_future
 from heatsieve.operators.windows import COUNTRY_WINDOW_KEY, DEVICE_WINDOW_KEY, Windowing
 from heatsieve.plans.replay import Replay
 from heatsieve.storage.tables import AppendTable
 from heatsieve.streaming.heat import heat_alarms
-from heatsieve.streaming.late_data import add_late_capture, guard_against_future, is_from_the_future
+from heatsieve.streaming.late_data import add_late_capture, guard_against_future
 from heatsieve.streaming.sinks import file_sink
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from heatsieve.functions.times import TIME_FORMATS
 
@@ -26,6 +27,8 @@ class Rules:
         strict: also reject malformed JSON and unusable event times under their own names, so
             that every record is either a reading or a reject. Without it, broken JSON counts
             as a missing device and an unusable time is valid yet never becomes a reading.
+        max_clock_lead: if given, strict rules reject an event that is timed longer than this after
+            its arrival, before it can move a watermark. Without a broker, it arrives now.
     """
 
     min_temperature: float = -50.0
@@ -35,12 +38,15 @@ class Rules:
     allowed_countries: tuple[str, ...] | None = None
     time_formats: tuple[str, ...] = ("standard",)
     strict: bool = False
+    max_clock_lead: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.min_temperature > self.max_temperature:
             raise ValueError("min_temperature must not exceed max_temperature")
         if not self.time_formats or not set(self.time_formats) <= TIME_FORMATS.keys():
             raise ValueError(f"time_formats must name one or more of {', '.join(TIME_FORMATS)}")
+        if self.max_clock_lead is not None and not self.strict:
+            raise ValueError("only strict rules can have a max_clock_lead")
         for name in ("allowed_countries", "time_formats"):
             if not isinstance(getattr(self, name), tuple | None):
                 raise TypeError(f"{name} must be a tuple")

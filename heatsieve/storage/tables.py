@@ -8,8 +8,9 @@ overwritten. Like Spark's own checkpoints, they need one writer and an atomic re
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,103 +19,69 @@ from pyspark.sql.types import StructType
 from heatsieve.storage.files import Draft, Folder
 
 Schema = StructType | str
+Check = Callable[[DataFrame], None]
 
+_PREFIX = "batch="
+_OWNER_FILE = "_streaming_query"
 
-class StaleBatch(RuntimeError):
-    """A batch is too old to be a retry, as when a job with a new checkpoint meets an old table."""
 
-
-class _Part(NamedTuple):
-    """A folder with the outcome of the batches `first` to `last`."""
-
-    first: int
-    last: int
-
-    @property
-    def name(self) -> str:
-        return f"batches={self.first}-to-{self.last}"
-
-
-_PART_NAME = re.compile(r"batches=(\d+)-to-(\d+)")
+class ForeignWriter(RuntimeError):
+    """A table's batches are numbered by another streaming query, or by one that started over."""
 
 
 class _Table:
-    """A folder of parts, in which a part supersedes all parts whose batches it covers."""
+    """A folder with one subfolder per write."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._written: dict[_Part, Draft] = {}
-
-    @property
-    def path(self) -> str:
-        """The table's folder."""
-        return self._folder.path
 
-    def next_batch_id(self) -> int:
-        """The number after the last stored batch; 0 for a new table."""
-        parts = self._parts()
-        return parts[-1].last + 1 if parts else 0
-
-    def _parts(self) -> list[_Part]:
-        """The parts that are not superseded, oldest first."""
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        found = [_Part(int(match[1]), int(match[2])) for match in matches]
-        current: list[_Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last)):
-            if not current or part.last > current[-1].last:
-                current.append(part)
-        return current
-
-    def _has_reached(self, batch_id: int) -> bool:
-        return batch_id < self.next_batch_id()
-
-    def _is_retry(self, rows: DataFrame, batch_id: int) -> bool:
-        """Whether the batch is stored already. Its rows are then computed and thrown away."""
-        if not self._has_reached(batch_id):
-            return False
-        if batch_id < (last := self.next_batch_id() - 1):
-            raise StaleBatch(f"{self.path} holds batches up to {last}, but was given {batch_id}")
-        # A stateful query saves its state only as its output is consumed.
-        rows.write.format("noop").mode("append").save()
-        return True
+    def exists(self) -> bool:
+        """Whether anything has been written, if only an empty batch."""
+        return bool(self._names())
+
+    def _names(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith(_PREFIX)]
+
+    def _accepts(self, rows: DataFrame, is_stored: bool) -> bool:
+        """Whether a numbered batch has to be written. Only one query's numbers can tell that."""
+        query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if self._folder.has(_OWNER_FILE):
+            if self._folder.read_text(_OWNER_FILE) != query_id:
+                raise ForeignWriter(f"{self._folder.path} belongs to another checkpoint")
+        elif query_id:
+            self._folder.write_text(_OWNER_FILE, query_id)
+        if is_stored and query_id:
+            # A stateful query saves its state only as its output is consumed.
+            rows.write.format("noop").mode("append").save()
+        return not is_stored
 
     def _write(
         self,
         rows: DataFrame,
-        part: _Part,
+        name: str,
         partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+        check: Check | None = None,
+    ) -> Draft:
         self._schema = self._schema or rows.schema
         draft = self._folder.draft()
         try:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
             if check:
-                check(self._load([draft.path]))
+                check(self._load([draft.name]))
         except Exception:
             draft.discard()
             raise
-        draft.publish(part.name)
-        self._written[part] = draft
+        draft.publish(name)
+        return draft
 
-    def _discard_superseded(self) -> None:
-        """Remove superseded parts that this run wrote.
-
-        It is called just before parts are superseded anew, so readers have until then to finish.
-        """
-        for part in self._written.keys() - set(self._parts()):
-            self._written.pop(part).discard()
-
-    def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._load([self._folder / part.name for part in parts])
-
-    def _load(self, paths: Sequence[str]) -> DataFrame:
+    def _load(self, names: Iterable[str]) -> DataFrame:
+        paths = [self._folder / name for name in names]
         if self._schema is not None:
             return self._spark.read.schema(self._schema).parquet(*paths)
         if not paths:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
         return self._spark.read.parquet(*paths)
 
 
@@ -123,33 +90,72 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows as the given batch."""
-        if not self._is_retry(rows, batch_id):
-            self._write(rows, _Part(batch_id, batch_id))
+        name = f"{_PREFIX}{batch_id}"
+        if self._accepts(rows, is_stored=self._folder.has(name)):
+            self._write(rows, name)
 
     def insert(self, rows: DataFrame) -> DataFrame:
-        """Add the rows as the next batch, and give them as they were stored."""
-        batch_id = self.next_batch_id()
-        part = _Part(batch_id, batch_id)
-        self._write(rows, part)
-        return self._spark.read.schema(rows.schema).parquet(self._folder / part.name)
+        """Add rows apart from the numbered batches, and give them as they were stored."""
+        written = self._write(rows, f"{_PREFIX}inserted-{uuid4().hex}")
+        return self._spark.read.schema(rows.schema).parquet(written.path)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`insert` the rows whose keys no stored row has."""
-        if self.next_batch_id():
+        if self.exists():
             stored = self.read().select(*keys).distinct()
             rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
         return self.insert(rows)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read(self._parts())
+        return self._load(self._names())
+
+
+class _Part(NamedTuple):
+    """A subfolder with the outcome of the batches `first` to `last`."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"{_PREFIX}{self.first}-to-{self.last}"
 
-    def _has_reached(self, batch_id: int) -> bool:
-        """The parts only ever grow in number, so a stream must not list them for each batch."""
-        return self._folder.has(_Part(batch_id, batch_id).name)
 
+class _ChangingTable(_Table):
+    """A table of parts, in which a part supersedes all parts whose batches it covers."""
 
-class SnapshotTable(_Table):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None) -> None:
+        super().__init__(spark, path, schema)
+        self._written: dict[_Part, Draft] = {}
+
+    def next_batch_id(self) -> int:
+        """The number after the last stored batch; 0 for a new table."""
+        parts = self._parts()
+        return parts[-1].last + 1 if parts else 0
+
+    def _parts(self) -> list[_Part]:
+        """The parts that are not superseded, oldest first."""
+        found = [_Part(*map(int, re.findall(r"\d+", name))) for name in self._names()]
+        current: list[_Part] = []
+        for part in sorted(found, key=lambda part: (part.first, -part.last)):
+            if not current or part.last > current[-1].last:
+                current.append(part)
+        return current
+
+    def _discard_superseded(self) -> None:
+        """Remove superseded parts that this run wrote.
+
+        It is called just before parts are superseded anew, so readers have until then to finish.
+        """
+        for part in self._written.keys() - set(self._parts()):
+            self._written.pop(part).discard()
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._load(part.name for part in parts)
+
+
+class SnapshotTable(_ChangingTable):
     """A table that is replaced as a whole. Old rows stay readable until the new are complete."""
 
     def replace(
@@ -158,20 +164,21 @@ class SnapshotTable(_Table):
         batch_id: int | None = None,
         *,
         partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
     ) -> None:
         """Publish the rows, unless `check` raises an error on seeing them as they were written."""
-        batch_id = self.next_batch_id() if batch_id is None else batch_id
-        if not self._is_retry(rows, batch_id):
+        upcoming = self.next_batch_id()
+        part = _Part(0, upcoming if batch_id is None else batch_id)
+        if self._accepts(rows, is_stored=part.last < upcoming):
             self._discard_superseded()
-            self._write(rows, _Part(0, batch_id), partition_by, check)
+            self._written[part] = self._write(rows, part.name, partition_by, check)
 
     def read(self) -> DataFrame:
         """The rows that were published last."""
         return self._read(self._parts())
 
 
-class KeyedTable(_Table):
+class KeyedTable(_ChangingTable):
     """A table with one row per key, in which a later batch replaces the rows of earlier ones.
 
     A batch writes only its own rows, however large the table is, and `read` picks the latest row
@@ -195,9 +202,10 @@ class KeyedTable(_Table):
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows. A batch may hold each key once."""
-        if not self._is_retry(rows, batch_id):
-            self._write(rows, _Part(batch_id, batch_id))
-        self._fold(batch_id)
+        part = _Part(batch_id, batch_id)
+        if self._accepts(rows, is_stored=batch_id < self.next_batch_id()):
+            self._written[part] = self._write(rows, part.name)
+            self._fold(batch_id)
 
     def read(self) -> DataFrame:
         """The latest row of each key."""
@@ -207,14 +215,11 @@ class KeyedTable(_Table):
         span = 1
         while (batch_id + 1) % (span * self._fold_at) == 0:
             span *= self._fold_at
-        if span == 1:
-            return
         whole = _Part(batch_id + 1 - span, batch_id)
-        parts = [part for part in self._parts() if whole.first <= part.first <= whole.last]
-        # A part that spanned a batch yet to come would make that batch look like a retry.
-        if len(parts) > 1 and sum(part.last + 1 - part.first for part in parts) == span:
+        parts = [part for part in self._parts() if part.first >= whole.first]
+        if len(parts) > 1:
             self._discard_superseded()
-            self._write(self._latest(parts).hint("rebalance"), whole)
+            self._written[whole] = self._write(self._latest(parts).hint("rebalance"), whole.name)
 
     def _latest(self, parts: Sequence[_Part]) -> DataFrame:
         """The oldest part is the largest as a rule, so it is probed instead of ranked."""

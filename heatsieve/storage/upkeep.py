@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from heatsieve.functions.times import utc_date
 from heatsieve.operators.parsing import parse_messages
 from heatsieve.operators.repair import repair
-from heatsieve.operators.validation import keep_readings, validate
+from heatsieve.operators.validation import validate
 from heatsieve.operators.windows import DEFAULT_WINDOWING, Windowing, device_windows
 from heatsieve.rules import STRICT_RULES, Rules
 from heatsieve.schemas import READING_COLUMNS, RECORD_ID
@@ -40,7 +41,7 @@ class CleanArchive:
             "verdict": F.when(valid, "kept").otherwise("quarantined"),
             "event_date": F.when(valid, utc_date("event_timestamp")),
         }
-        judged = validate(events, rules).withColumns(
+        judged = validate(events, replace(rules, strict=True)).withColumns(
             {"event_time": F.when(~valid, F.col("event_time")), **folders}
         )
         laid_out = judged.drop("is_valid").hint("rebalance", *folders)
@@ -77,6 +78,12 @@ def compact(rows: DataFrame, target: SnapshotTable, partition_by: Sequence[str])
     target.replace(rows.hint("rebalance", *partition_by), partition_by=partition_by, check=check)
 
 
+def compact_readings(readings: DataFrame, target: SnapshotTable) -> None:
+    """`compact` stored readings into one folder per `event_date`."""
+    dated = readings.select(*READING_COLUMNS, utc_date("event_timestamp").alias("event_date"))
+    compact(dated, target, partition_by=["event_date"])
+
+
 def merge_into_windows(
     readings: DataFrame, table: KeyedTable, increment: int, windowing: Windowing = DEFAULT_WINDOWING
 ) -> None:
@@ -91,7 +98,7 @@ def merge_into_windows(
     merged = device_windows(readings, windowing).withColumns(
         {"first_increment": number, "last_increment": number}
     )
-    if table.next_batch_id():
+    if table.exists():
         count, mean = F.col("event_count"), F.col("avg_temperature")
         stored = table.read().select(
             *table.keys,
@@ -110,21 +117,23 @@ def merge_into_windows(
     table.upsert(merged, increment)
 
 
-def backfill(lines: DataFrame, events: AppendTable, rejected: SnapshotTable) -> DataFrame:
+def backfill(
+    lines: DataFrame, events: AppendTable, rejected: SnapshotTable, rules: Rules = STRICT_RULES
+) -> DataFrame:
     """Insert the readings of event files that a table of readings lacks, and give those rows.
 
     Each is inserted once, with the `file_id` and `line_no` of its first occurrence. The lines that
     hold no reading replace the content of `rejected`.
     """
     source = ["file_id", "line_no"]
-    judged = validate(parse_messages(line_messages(lines)), STRICT_RULES)
+    judged = validate(parse_messages(line_messages(lines)), replace(rules, strict=True))
     unusable = ~F.col("is_valid")
     judged = materialize(
         judged.withColumn("raw_message", F.when(unusable, F.col("raw_message"))), "file-events"
     )
     rejected.replace(judged.where(unusable).select(*source, "raw_message", "validation_reason"))
     first_occurrences = (
-        keep_readings(judged)
+        judged.where("is_valid")
         .groupBy(*READING_COLUMNS)
         .agg(F.min(F.struct(*source)).alias("source"))
         .select(*READING_COLUMNS, "source.*")

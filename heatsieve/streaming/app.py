@@ -99,11 +99,13 @@ def add_sensor_app(
     *,
     rules: Rules = STRICT_RULES,
     windowing: Windowing = DEFAULT_WINDOWING,
+    mode: str = "update",
 ) -> StreamJob:
     """Have a job turn a stream of `raw_message` into the four outputs, at each destination.
 
-    One stateless query appends readings and rejects, and one stateful query emits the changed
-    windows of both kinds. Only readings move the watermark, and only windows leave out late ones.
+    One stateless query appends readings and rejects, and one stateful query emits windows of both
+    kinds: the changed ones in update `mode`, the closed ones in append mode and all of them in
+    complete mode. Only readings move the watermark, and only windows leave out late ones.
     """
     if not destinations:
         raise ValueError("the application needs at least one destination")
@@ -116,7 +118,7 @@ def add_sensor_app(
     job.add("sensor_events", _judged(events, rules), rows)
     windows = device_and_country_windows(keep_readings(events, rules), windowing)
     updates = fan_out([branch(DEVICE_WINDOWS, _of_devices), branch(COUNTRY_WINDOWS, _of_countries)])
-    return job.add("sensor_windows", windows, updates, "update")
+    return job.add("sensor_windows", windows, updates, mode)
 
 
 def _judged(events: DataFrame, rules: Rules) -> DataFrame:

@@ -80,7 +80,7 @@ def feed_folder(
     """
     messages = number_messages(lines, partitions)
     offset = F.col("position")
-    if table.next_batch_id():
+    if table.exists():
         ends = table.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end"))
         messages = lookup(messages, broadcast_if_few(ends), ["msg_partition"], "left")
         offset += F.zeroifnull("end")

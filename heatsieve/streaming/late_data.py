@@ -9,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatsieve.functions.times import MINUTE, micros, period_end, shifted
+from heatsieve.functions.times import micros, period_end
+from heatsieve.operators.validation import CLOCK_TOLERANCE, is_from_the_future
 from heatsieve.operators.windows import WATERMARK_DELAY, WINDOW_SIZE
 from heatsieve.schemas import READING_COLUMNS, RECORD_ID
 from heatsieve.storage.files import Draft, Folder
@@ -18,13 +19,6 @@ from heatsieve.storage.tables import AppendTable
 from heatsieve.streaming.runner import StreamJob
 from heatsieve.streaming.sinks import Sink
 
-CLOCK_TOLERANCE = 10 * MINUTE
-
-
-def is_from_the_future(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
-    """Whether a reading is timed over `tolerance` after its own arrival."""
-    return F.col("event_timestamp") > shifted("arrived_at", tolerance)
-
 
 def guard_against_future(
     job: StreamJob, readings: DataFrame, quarantine: Sink, tolerance: timedelta = CLOCK_TOLERANCE

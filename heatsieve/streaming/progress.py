@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +38,6 @@ class ProgressLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._table = AppendTable(spark, path, from_arrow_schema(_SCHEMA))
-        self._batch_ids = count(self._table.next_batch_id())
         self._logged_up_to: dict[str, int] = {}
 
     def record(self, queries: Mapping[str, StreamingQuery]) -> None:
@@ -51,7 +49,7 @@ class ProgressLog:
                 entries.append(_entry(name, progress))
         if entries:
             rows = self._spark.createDataFrame(pa.Table.from_pylist(entries, _SCHEMA))
-            self._table.append(rows.coalesce(1), next(self._batch_ids))
+            self._table.insert(rows.coalesce(1))
 
     def read(self) -> DataFrame:
         """The log so far."""

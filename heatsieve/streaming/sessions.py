@@ -55,7 +55,7 @@ class DeviceSessions:
 
     def all(self) -> DataFrame:
         """The closed sessions and those still open in the state of the stopped job."""
-        if not self._table.next_batch_id():
+        if not self._table.exists():
             return self.closed()
         state = self._job.read_state(_QUERY).select("value.*")
         return self.closed().unionByName(_summary(state))

@@ -70,7 +70,7 @@ class NewestReadings:
 
     def seed(self, readings: DataFrame, origin: str) -> None:
         """Give a new table its starting rows. An existing table is left as it is."""
-        if not self.table.next_batch_id():
+        if not self.table.exists():
             self.table.upsert(newest_readings(readings).withColumn("origin", F.lit(origin)), 0)
 
     def follow(self, job: StreamJob, readings: DataFrame, origin: str) -> StreamJob:
@@ -78,7 +78,7 @@ class NewestReadings:
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
             changes = newest_readings(batch)
-            if self.table.next_batch_id():
+            if self.table.exists():
                 stored = self.table.read().select("device_id", F.struct(*RECENCY).alias("stored"))
                 newer = F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored"))
                 changes = changes.join(stored, "device_id", "left").where(newer).drop("stored")

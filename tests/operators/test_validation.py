@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from heatsieve import (
     validate,
 )
 from heatsieve.functions.times import TIME_FORMATS, parse_time
-from tests.support.builders import ABSENT, frame, message, records
+from tests.support.builders import ABSENT, at, frame, message, records
 from tests.support.compare import tuples_of
 
 # Each message with its reason under the basic rules and, if that differs, under the strict ones.
@@ -83,8 +83,22 @@ def test_every_limit_is_a_setting(spark):
     assert reasons(spark, list(cases), rules) == list(cases.values())
 
 
+def test_clocks_may_lead_the_arrival_or_else_the_present_only_so_far(spark):
+    rules = Rules(strict=True, max_clock_lead=timedelta(minutes=10))
+    messages = [message(at(10)), message(at(10, microseconds=1)), message(datetime(9000, 1, 1))]
+    assert reasons(spark, messages, rules) == ["valid", *["event_time_in_future"] * 2]
+    from_files = parse_records(records(spark, messages)).drop("arrived_at")
+    assert tuples_of(keep_rejects(from_files, rules), "msg_offset") == [(2,)]
+
+
 @pytest.mark.parametrize(
-    "settings", [{"min_temperature": 61}, {"time_formats": ()}, {"time_formats": ("roman",)}]
+    "settings",
+    [
+        {"min_temperature": 61},
+        {"time_formats": ()},
+        {"time_formats": ("roman",)},
+        {"max_clock_lead": timedelta(0)},
+    ],
 )
 def test_senseless_rules_are_refused(settings):
     with pytest.raises(ValueError):

@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from heatsieve import AppendTable, KeyedTable, SnapshotTable
 from heatsieve.storage.scratch import materialize
-from heatsieve.storage.tables import StaleBatch
 from tests.support.builders import frame
 from tests.support.compare import tuples_of
 
 SCHEMA = "key string, value int"
 
 
-def test_a_retried_batch_is_ignored_and_an_older_one_refused(spark, tmp_path):
-    for batch_id in (0, 0, 1, 1):
-        AppendTable(spark, str(tmp_path)).append(frame(spark, [("a", batch_id)], SCHEMA), batch_id)
+def test_a_retried_batch_is_ignored_and_an_insert_takes_no_batch_number(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
-    with pytest.raises(StaleBatch):
-        table.append(table.read(), 0)
-    assert tuples_of(table.read()) == [("a", 0), ("a", 1)]
-    assert spark.read.parquet(str(tmp_path)).count() == 2
+    table.append(frame(spark, [("a", 0)], SCHEMA), 0)
+    table.insert(frame(spark, [("inserted", 9)], SCHEMA))
+    for batch_id in (0, 1, 1):
+        AppendTable(spark, str(tmp_path)).append(frame(spark, [("a", batch_id)], SCHEMA), batch_id)
+    assert tuples_of(table.read()) == [("a", 0), ("a", 1), ("inserted", 9)]
+    assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
 def test_only_missing_rows_are_inserted(spark, tmp_path):
@@ -63,7 +62,7 @@ def test_a_run_removes_its_own_old_snapshots_but_nothing_else(spark, tmp_path):
         table.replace(frame(spark, [("a", value)], SCHEMA))
     assert tuples_of(table.read()) == [("a", 4)]
     left = sorted(entry.name for entry in tmp_path.iterdir())
-    assert left == ["batches=0-to-0", "batches=0-to-3", "batches=0-to-4", "notes.txt"]
+    assert left == ["batch=0-to-0", "batch=0-to-3", "batch=0-to-4", "notes.txt"]
 
 
 def test_a_table_that_was_never_written_is_empty_if_its_schema_is_known(spark, tmp_path):

@@ -48,10 +48,23 @@ def test_a_new_checkpoint_cannot_silently_skip_batches_of_old_outputs(spark, top
     topic.send(message())
     add_sensor_app(job, topic.messages(), destinations).catch_up()
     other = StreamJob(spark, str(tmp_path / "other-checkpoint"))
-    with pytest.raises(StreamingQueryException, match="holds batches up to"):
+    with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
         add_sensor_app(other, topic.messages(), destinations).catch_up()
 
 
+@pytest.mark.parametrize(
+    ("mode", "counts"), [("update", [1, 1]), ("append", [1]), ("complete", [2, 1])]
+)
+def test_open_windows_and_late_readings_in_each_mode(spark, topic, job, output, mode, counts):
+    store = SensorStore(spark, output)
+    add_sensor_app(job, topic.messages(), [store.writer], mode=mode)
+    for times in ([at(0), at(30)], [at(1)]):
+        topic.send(*map(message, times))
+        job.catch_up()
+    windows = tuples_of(store.tables[COUNTRY_WINDOWS].read(), "window_start", "event_count")
+    assert [count for _, count in windows] == counts
+
+
 def test_the_console_alone_shows_fifty_whole_rows_of_each_output(topic, job, capsys):
     long_text = "x" * 300
     topic.send(long_text, *(message(device_id=f"d{n}") for n in range(60)))

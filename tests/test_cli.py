@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from heatsieve import SensorStore, cli
+from heatsieve import SensorStore, SnapshotTable, cli
 from heatsieve.plans.catalog import QUERIES
 from heatsieve.session import session_settings
 from heatsieve.streaming import sinks
@@ -51,6 +51,22 @@ def test_from_files_through_a_topic_to_the_four_outputs(spark, heatsieve, tmp_pa
     assert tuples_of(routed) == [("invalid-events", 3), ("processed-events", 1)]
 
 
+def test_stored_readings_are_backfilled_and_compacted_between_runs(
+    spark, heatsieve, tmp_path, capsys
+):
+    run = "run --files @files --once --checkpoint @saved --output @out"
+    heatsieve(run)
+    (tmp_path / "lost.json").write_text("\n".join([message(), message(at(days=-1)), "broken"]))
+    heatsieve("backfill --files @lost.json --readings @out/valid_events --rejected @rejected")
+    (tmp_path / "files" / "more.json").write_text(message(at(1)))
+    heatsieve(run)
+    heatsieve("compact --readings @out/valid_events --output @compacted")
+    assert "inserted 1 readings, rejected 1 lines" in capsys.readouterr().out
+    compacted = SnapshotTable(spark, f"{tmp_path}/compacted").read()
+    assert tuples_of(compacted, "event_timestamp") == [(at(days=-1),), (at(),), (at(1),)]
+    assert len(compacted.inputFiles()) == 2
+
+
 @pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
 def test_a_signal_ends_the_endless_run_cleanly(spark, heatsieve, monkeypatch, number):
     def signalling(output: str):
