@@ -21,17 +21,22 @@ Watcher = Callable[[Mapping[str, StreamingQuery]], bool | None]
 _POLL_SECONDS = 1
 
 _TUNING = {
-    # State lives outside the heap, and each batch uploads only what it changed.
+    # State lives outside the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Each task merges its own pieces of a session before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A cached batch lives for seconds, too short for compressing it to pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+# A service uploads only each batch's changes, and leaves snapshots and tidying to the background.
+_SERVING = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
+# A run that soon ends would never get round to that, so its batches tidy and close their state.
+_CATCHING_UP = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 # On a mounted file system, the default manager starts several processes for every file it writes.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -71,7 +76,7 @@ class StreamJob:
 
     def catch_up(self, watch: Watcher | None = None) -> None:
         """Process what the sources hold now, then stop."""
-        self._run({"availableNow": True}, watch)
+        self._run({"availableNow": True}, _CATCHING_UP, watch)
 
     def serve(self, trigger: timedelta = TRIGGER_INTERVAL, watch: Watcher | None = None) -> None:
         """Process a batch per trigger interval until interrupted, or until a query fails.
@@ -79,16 +84,18 @@ class StreamJob:
         `watch` is shown the queries by name about once a second, and once more when they have
         stopped. It can end the run by returning True.
         """
-        self._run({"processingTime": interval(trigger)}, watch)
+        self._run({"processingTime": interval(trigger)}, _SERVING, watch)
 
     def read_state(self, name: str) -> DataFrame:
         """What a stateful query remembered after its last batch, as `key` and `value`."""
         return self.spark.read.format("statestore").load(self.checkpoint / name)
 
-    def _run(self, trigger: Mapping[str, str | bool], watch: Watcher | None) -> None:
+    def _run(
+        self, trigger: Mapping[str, str | bool], settings: dict[str, str], watch: Watcher | None
+    ) -> None:
         queries: dict[str, StreamingQuery] = {}
         try:
-            with _defaults(self.spark, self._settings()):
+            with _defaults(self.spark, self._settings() | settings):
                 for name, writer in self._writers.items():
                     queries[name] = writer.trigger(**trigger).start()
             while _any_running(queries.values()):

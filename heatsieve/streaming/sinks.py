@@ -6,6 +6,7 @@ batch and its number, such as the `append`, `upsert` or `replace` method of a st
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -25,6 +26,8 @@ PRODUCER_GUARANTEES = {
     "kafka.max.in.flight.requests.per.connection": "1",
 }
 
+_console_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class NativeSink:
@@ -93,8 +96,10 @@ def console_view(title: str, rows: int = CONSOLE_ROWS) -> BatchWriter:
 
     def show(batch: DataFrame, batch_id: int) -> None:
         # Counting consumes the whole batch, without which a stateful query saves no state.
-        print(f"{title}, batch {batch_id}: {batch.count()} rows")
-        batch.show(rows, truncate=False)
+        count = batch.count()
+        with _console_lock:
+            print(f"{title}, batch {batch_id}: {count} rows")
+            batch.show(rows, truncate=False)
 
     return show
 

@@ -46,7 +46,8 @@ def add_deduplication(
 
     `dropDuplicates` would send every copy of a reading to one task, so a producer that is stuck on
     a message could stall the job. An aggregation merges copies where they are read. A reading is
-    new in the batch that is both the first and the last to have seen it.
+    new in the batch that is both the first and the last to have seen it. One that arrives behind
+    the watermark is dropped, since nothing could tell it from a copy.
     """
     batch_time = F.current_timestamp()
     # Spark's first watermark is 1970, so earlier times are remembered as lying just after that.

@@ -23,6 +23,15 @@ def test_state_is_restored_and_only_changed_devices_are_emitted(spark, topic, ne
     ]
 
 
+def test_catching_up_and_serving_can_take_turns_on_one_checkpoint(spark, topic, job, output):
+    table = KeyedTable(spark, output, ["device_id"])
+    job.add("state", device_state(topic.readings()), table.upsert, "update")
+    for run in (job.catch_up, job.serve) * 2:
+        topic.send(message())
+        run(watch=lambda queries: queries["state"].lastProgress is not None)
+    assert tuples_of(table.read(), "event_count") == [(4,)]
+
+
 def test_copies_are_dropped_across_batches_and_then_forgotten(spark, topic, job, output):
     distinct = AppendTable(spark, output)
     add_deduplication(job, topic.readings(), distinct)
