@@ -67,7 +67,7 @@ def decode_routed(records: DataFrame) -> DataFrame:
 
 def from_payload(value: Column, schema: str) -> Column:
     """The value of an outgoing record as a struct of the given fields."""
-    return F.from_json(value.cast("string"), schema, JSON_OPTIONS)
+    return F.from_json(value.cast("string"), schema)
 
 
 def _as_json(columns: Sequence[str]) -> Column:

@@ -16,7 +16,10 @@ log = logging.getLogger(__name__)
 
 
 def country_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly and daily temperature summaries of the archive, per country and over all of them."""
+    """Hourly and daily temperature summaries of the archive, per country and over all of them.
+
+    `grain` is "hour" or "day", and the country "*" stands for all.
+    """
     return summaries.time_rollup(Dataset(spark, data_dir).archived_readings())
 
 
@@ -26,7 +29,10 @@ def hottest_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_vs_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device window of the topic compared with the other devices in its country."""
+    """Each device window of the topic compared with the other devices in its country.
+
+    A large `deviation` points at the device rather than the weather. It is null without peers.
+    """
     return summaries.compare_with_peers(Dataset(spark, data_dir).readings())
 
 
@@ -36,7 +42,10 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a sensor was frozen on one plausible value."""
+    """The stretches in which a sensor was frozen on one plausible value.
+
+    A stretch needs at least 6 consecutive instants. No rule on single events can catch this fault.
+    """
     return series.stuck_runs(Dataset(spark, data_dir).archived_readings())
 
 
@@ -46,39 +55,62 @@ def temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived events that lack only a temperature, with their device's last good one."""
+    """Archived events that lack only a temperature, with their device's last good one.
+
+    The donor must lie at most 10 minutes back; without one, `filled_temperature` is null.
+    """
     return series.impute_temperatures(Dataset(spark, data_dir).table("archived_events"))
 
 
 def device_window_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's device windows as a regular series, interpolated across gaps up to an hour."""
+    """The archive's device windows as a regular series, interpolated across gaps up to an hour.
+
+    Interpolated windows are marked as `filled` and count no events.
+    """
     return series.fill_gaps(device_windows(Dataset(spark, data_dir).archived_readings()))
 
 
 def device_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods that each device spent in each country, telling moves from changed spellings."""
+    """The periods that each device spent in each country, telling moves from changed spellings.
+
+    `valid_to` is null for the current period. Readings with an unknown spelling are ignored.
+    """
     data = Dataset(spark, data_dir)
     return countries.country_periods(data.archived_readings(), data.table("country_spellings"))
 
 
 def device_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's normal temperature and spread, with outliers discarded until none is left."""
+    """Each device's normal temperature and spread, with outliers discarded until none is left.
+
+    An outlier lies over three standard deviations from the mean of what is still kept. The result
+    is a basis for limits per device.
+    """
     return baselines.clipped_baselines(Dataset(spark, data_dir).archived_readings())
 
 
 def device_bias_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much warmer or colder each device reads than others in the same country and hour."""
+    """How much warmer or colder each device reads than others in the same country and hour.
+
+    Each device's `bias` and the level of each country and hour are fitted in turns, ten times.
+    """
     return baselines.device_biases(Dataset(spark, data_dir).archived_readings())
 
 
 def device_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four learned groups of devices with a similar temperature level and spread."""
+    """Four learned groups of devices with a similar temperature level and spread.
+
+    One pair of limits doesn't suit freezers and boiler rooms alike. A device needs 10 readings.
+    """
     readings = Dataset(spark, data_dir).archived_readings()
     return profiles.cluster_profiles(profiles.device_profiles(readings))
 
 
 def window_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's device windows with the mean that a model trained on the archive predicts."""
+    """The topic's device windows with the mean that a model trained on the archive predicts.
+
+    A prediction uses only the windows before its own. The errors of the model and of simply
+    predicting the device's mean are logged.
+    """
     data = Dataset(spark, data_dir)
     model = forecast.WindowForecaster.fit(data.archived_readings())
     windows = device_windows(data.readings()).select("window_start", "device_id", "avg_temperature")
@@ -89,7 +121,11 @@ def window_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def faulty_device_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived device's likelihood of being faulty, learned from verdicts on the others."""
+    """Every archived device's likelihood of being faulty, learned from verdicts on the others.
+
+    `faulty` is the device's own latest verdict, if any, which its `fault_score` has never seen. The
+    area under the ROC curve is logged.
+    """
     data = Dataset(spark, data_dir)
     symptoms = faults.device_symptoms(data.table("archived_events"))
     verdicts = faults.latest_verdicts(data.table("device_inspections"))

@@ -37,7 +37,11 @@ log = logging.getLogger(__name__)
 
 
 def stream_sensor_app(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """All four outputs of the application after one backlog under the basic rules."""
+    """All four outputs of the application after one backlog under the basic rules.
+
+    `output_name` tells readings, rejects, device windows and country windows apart. Of a window,
+    only the latest version is given.
+    """
     replay = Replay(spark, data_dir, work_dir)
     store = SensorStore(spark, replay.folder / "outputs")
     add_sensor_app(replay.job, replay.messages(), [store.writer], rules=BASIC_RULES)
@@ -48,7 +52,11 @@ def stream_sensor_app(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_sensor_app_durable(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """An account of the stored outputs under the strict rules and daily restarts."""
+    """An account of the stored outputs under the strict rules and daily restarts.
+
+    `row_count` counts stored rows and `event_count` the records behind them. Readings and rejects
+    add up to the input; the windows lack only the readings that came too late.
+    """
     replay = Replay(spark, data_dir, work_dir, daily=True)
     store = SensorStore(spark, replay.folder / "outputs")
     add_sensor_app(replay.job, replay.messages(), [store.writer], rules=STRICT_RULES)
@@ -59,7 +67,10 @@ def stream_sensor_app_durable(
 def stream_progress_log(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Input, duration, watermark, state size and late drops of each batch of the application."""
+    """Input, duration, watermark, state size and late drops of each batch of the application.
+
+    State that keeps growing from batch to batch means that the watermark is not advancing.
+    """
     replay = Replay(spark, data_dir, work_dir, daily=True)
     store = SensorStore(spark, replay.folder / "outputs")
     add_sensor_app(replay.job, replay.messages(), [store.writer])
@@ -88,7 +99,11 @@ def stream_invalid_events(
 def stream_route_to_topics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """What consumers of the processed and the invalid topic decode, one row per input record."""
+    """What consumers of the processed and the invalid topic decode, one row per input record.
+
+    Each row has the `payload` as it was published and the members decoded from it. Folders stand in
+    for the two topics.
+    """
     replay = Replay(spark, data_dir, work_dir)
     topics = replay.folder.subfolder("topics")
     add_routing(replay.job, replay.topic, topic_folders_sink(topics), start="earliest")
@@ -141,7 +156,10 @@ def stream_live_broker_service(
 def stream_start_from_latest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """What a consumer gets per partition if it first starts after day one and restarts daily."""
+    """What a consumer gets per partition if it first starts after day one and restarts daily.
+
+    It skips what the topic held at its first start, but nothing that arrives while it is down.
+    """
     replay = Replay(spark, data_dir, work_dir, daily=True)
     replay.deliveries.deliver_next()
     records = replay.topic.subscribe(spark, replay.job.checkpoint.path, start="latest")
@@ -152,7 +170,11 @@ def stream_start_from_latest(
 def replay_files_to_topic(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The messages that the feeder publishes from the event files, read back from the topic."""
+    """The messages that the feeder publishes from the event files, read back from the topic.
+
+    Lines are stripped and blank ones skipped; `send_order` numbers the others within their file.
+    Like any feeder, it publishes them again when it is run again.
+    """
     topic = AppendTable(spark, work_folder(spark, work_dir) / "topic")
     report = feed_folder(Dataset(spark, data_dir).table("event_file_lines"), topic)
     log.info("sent %d messages, %d failed", report.sent, report.failed)

@@ -9,32 +9,53 @@ from heatsieve.sources.dataset import Dataset
 
 
 def rule_failure_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each combination of field faults occurs, which the first-match reason hides."""
+    """How often each combination of field faults occurs, which the first-match reason hides.
+
+    Each field is "ok" or "missing"; a time or country can also be "invalid", and a temperature
+    "sentinel" or "out_of_range".
+    """
     return quality.fault_combinations(Dataset(spark, data_dir).events())
 
 
 def validator_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records on which a row-by-row Python copy of the rules would disagree with the stream."""
+    """The records on which a row-by-row Python copy of the rules would disagree with the stream.
+
+    Python's built-ins treat white space, digits and NaN differently from Spark's.
+    """
     return quality.validator_disagreements(Dataset(spark, data_dir).events())
 
 
 def event_time_multi_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event time's format and instant, recovering times that the standard format loses."""
+    """Each event time's format and instant, recovering times that the standard format loses.
+
+    The formats are standard, iso, day_first, epoch_seconds and epoch_millis; all else is
+    "unparsed".
+    """
     return quality.time_formats(Dataset(spark, data_dir).events())
 
 
 def lenient_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that pass only because the parser is tolerant, so their senders can be fixed."""
+    """The readings that pass only because the parser is tolerant, so their senders can be fixed.
+
+    `not_strict` marks a message that is no standard JSON, `coerced_field` a device or country that
+    was no string, and `repeated_name` a member that came twice.
+    """
     return quality.lenient_readings(Dataset(spark, data_dir).messages())
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member name and JSON type in the messages, revealing what the fixed schema ignores."""
+    """Every member name and JSON type in the messages, revealing what the fixed schema ignores.
+
+    `first_seen` dates a change such as new firmware, and `expected` marks the four declared fields.
+    """
     return quality.member_profile(Dataset(spark, data_dir).messages())
 
 
 def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected and repeated messages per sender, also those too broken to name a device."""
+    """Rejected and repeated messages per sender, also those too broken to name a device.
+
+    The sender is the record's key; records without one share the empty text.
+    """
     return quality.sender_scores(Dataset(spark, data_dir).events())
 
 
@@ -49,17 +70,28 @@ def approx_frequent_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instants for which a device sent different values, settled by the last arrival."""
+    """The instants for which a device sent different values, settled by the last arrival.
+
+    A version is a pair of temperature and country. Mere copies are no conflict.
+    """
     return series.conflicts(Dataset(spark, data_dir).readings())
 
 
 def country_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country spellings grouped by chains of typos, as proposals for the list of known ones."""
+    """Country spellings grouped by chains of typos, as proposals for the list of known ones.
+
+    A typo inserts, deletes or replaces one character or swaps two. `canonical` is the spelling of a
+    cluster with the most readings.
+    """
     return countries.spelling_clusters(Dataset(spark, data_dir).readings())
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every range of offsets that is missing from the topic."""
+    """Every range of offsets that is missing from the topic.
+
+    These are the records that a consumer which skips lost offsets never sees. `before_at` and
+    `after_at` are the arrivals on either side of a gap.
+    """
     return topic_health.offset_gaps(Dataset(spark, data_dir).table("raw_events"))
 
 
@@ -69,13 +101,20 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each event file, how many of its lines have reached the topic."""
+    """For each event file, how many of its lines have reached the topic.
+
+    A line has reached it if some record holds exactly the bytes of the stripped line.
+    """
     data = Dataset(spark, data_dir)
     return topic_health.reconcile_files(data.table("event_file_lines"), data.table("raw_events"))
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour of arrival, the readings behind the watermark and those that miss their window."""
+    """Per hour of arrival, the readings behind the watermark and those that miss their window.
+
+    The watermark is the one that batches every 15 seconds would have had: 10 minutes behind the
+    latest event time of all earlier batches.
+    """
     return lateness.late_readings_by_hour(Dataset(spark, data_dir).readings())
 
 
@@ -90,5 +129,9 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delays and overtaken readings per device, which betray wrong clocks and slow links."""
+    """Delays and overtaken readings per device, which betray wrong clocks and slow links.
+
+    A delay is arrival minus event time in microseconds, so a negative one means a clock that runs
+    ahead.
+    """
     return lateness.device_clocks(Dataset(spark, data_dir).readings())

@@ -14,22 +14,34 @@ _VERDICT = (*RECORD_ID, "is_valid", "validation_reason")
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with its message as text and the four event fields found in it."""
+    """Every record with its message as text and the four event fields found in it.
+
+    No message can make this fail, and none is lost: what cannot be read gives null fields.
+    """
     return Dataset(spark, data_dir).events().select(*RECORD_ID, "raw_message", *EVENT_COLUMNS)
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's verdict under the basic rules, which look at the field values only."""
+    """Every record's verdict under the basic rules, which look at the field values only.
+
+    Broken JSON shows as a missing device, and the form of the event time is not checked.
+    """
     return validate(Dataset(spark, data_dir).events()).select(*_VERDICT)
 
 
 def validate_events_documented(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's verdict under the strict rules, which name broken JSON and unusable times."""
+    """Every record's verdict under the strict rules, which name broken JSON and unusable times.
+
+    Every record that is valid here is a reading, so none can vanish between the outputs.
+    """
     return validate(Dataset(spark, data_dir).events(), STRICT_RULES).select(*_VERDICT)
 
 
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings: valid records with a usable event time, typed for event-time work."""
+    """The readings: valid records with a usable event time, typed for event-time work.
+
+    Repeated, late and future events stay, and text is left exactly as it was sent.
+    """
     return Dataset(spark, data_dir).readings().select(*RECORD_ID, *READING_COLUMNS)
 
 

@@ -25,7 +25,10 @@ def clean_archive(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def country_allowlist(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Readings and devices per country, after storing allowed and other countries apart."""
+    """Readings and devices per country, after storing allowed and other countries apart.
+
+    It shows what enforcing the list would cost, since entries must match exactly.
+    """
     table = SnapshotTable(spark, work_folder(spark, work_dir) / "readings")
     readings = Dataset(spark, data_dir).readings().select(*READING_COLUMNS)
     table.replace(with_allowed(readings), partition_by=["allowed"])
@@ -39,7 +42,11 @@ def country_allowlist(spark: SparkSession, data_dir: str, work_dir: str | None =
 def dead_letter_repair(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Every reject's reason before and after the safe repairs, and the events that they recover."""
+    """Every reject's reason before and after the safe repairs, and the events that they recover.
+
+    The repairs take a missing device from the record's key, accept other time formats and unquote a
+    number. A recovered event is released only once, however often the job runs.
+    """
     folder = work_folder(spark, work_dir)
     recovered = AppendTable(spark, folder / "recovered")
     quarantine = SnapshotTable(spark, folder / "quarantine")
@@ -52,7 +59,10 @@ def dead_letter_repair(
 def merge_late_into_windows(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The archive's stored device windows after the topic's readings have been merged into them."""
+    """The archive's stored device windows after the topic's readings have been merged into them.
+
+    `merge_action` says whether the merge left a window unchanged, updated it or inserted it.
+    """
     data = Dataset(spark, data_dir)
     table = KeyedTable(spark, work_folder(spark, work_dir) / "device_windows", DEVICE_WINDOW_KEY)
     upkeep.merge_into_windows(data.archived_readings(), table, increment=0)
@@ -68,7 +78,10 @@ def merge_late_into_windows(
 def backfill_from_files(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The readings of the event files that the stored events lacked and have now been given."""
+    """The readings of the event files that the stored events lacked and have now been given.
+
+    Each names the file and line of its first occurrence. A second run finds nothing to insert.
+    """
     data = Dataset(spark, data_dir)
     folder = work_folder(spark, work_dir)
     events = AppendTable(spark, folder / "events")
@@ -81,7 +94,11 @@ def backfill_from_files(
 def compact_event_folder(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rows, devices, time span and files per event date after compacting hourly small files."""
+    """Rows, devices, time span and files per event date after compacting hourly small files.
+
+    The readings are first stored as a streaming sink leaves them. Their copy by date is published
+    only once it is known to hold the same rows, and the small files stay untouched.
+    """
     folder = work_folder(spark, work_dir)
     landed = SnapshotTable(spark, folder / "small_files")
     hour = F.unix_seconds(period_start("arrived_at", HOUR)).alias("arrival_hour")

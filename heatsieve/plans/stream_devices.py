@@ -25,7 +25,10 @@ def stream_device_state(
 def stream_dedup_readings(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The distinct readings, without the copies that retries and repeated replays leave."""
+    """The distinct readings, without the copies that retries and repeated replays leave.
+
+    Copies agree in device, time, temperature and country, however their JSON was laid out.
+    """
     replay = Replay(spark, data_dir, work_dir)
     distinct = AppendTable(spark, replay.folder / "distinct_readings", READING_SCHEMA)
     add_deduplication(replay.job, replay.readings(), distinct)
@@ -36,7 +39,10 @@ def stream_dedup_readings(
 def stream_device_sessions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each device's reporting sessions, which end after more than 10 minutes without a reading."""
+    """Each device's reporting sessions, which end after more than 10 minutes without a reading.
+
+    Sessions that are still open are included as they stand.
+    """
     replay = Replay(spark, data_dir, work_dir)
     sessions = DeviceSessions(replay.job, replay.readings(), replay.folder / "sessions")
     replay.run()
@@ -46,7 +52,10 @@ def stream_device_sessions(
 def stream_silent_devices(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Every pause of over an hour in a device's readings, and when the device came back."""
+    """Every pause of over an hour in a device's readings, and when the device came back.
+
+    Times are those of arrival. `resumed_at` is null for a device that is still silent.
+    """
     replay = Replay(spark, data_dir, work_dir, daily=True)
     watch = SilenceWatch(replay.job, replay.readings(), replay.folder / "pauses")
     replay.run()
@@ -56,7 +65,11 @@ def stream_silent_devices(
 def stream_baseline_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The streamed readings that lie over three deviations from their device's archived mean."""
+    """The streamed readings that lie over three deviations from their device's archived mean.
+
+    This catches what the fixed limits cannot, such as a thawing freezer. A device needs 30 archived
+    readings to have a baseline.
+    """
     replay = Replay(spark, data_dir, work_dir)
     baselines = materialize(plain_baselines(replay.data.archived_readings()), "baselines")
     return replay.appended("alerts", outliers(replay.readings(), baselines))
@@ -65,7 +78,10 @@ def stream_baseline_alerts(
 def stream_latest_reading_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """A serving table of each device's newest reading, seeded from the archive, updated daily."""
+    """A serving table of each device's newest reading, seeded from the archive, updated daily.
+
+    Late and repeated readings change nothing. `origin` says whether the archive's row still stands.
+    """
     replay = Replay(spark, data_dir, work_dir, daily=True)
     newest = NewestReadings(KeyedTable(spark, replay.folder / "newest_readings", ["device_id"]))
     newest.seed(replay.data.archived_readings(), origin="archive")

@@ -58,7 +58,10 @@ def stream_device_temp_sliding(
 def stream_country_normalized(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Windows per country code, with all known spellings of a country counted together."""
+    """Windows per country code, with all known spellings of a country counted together.
+
+    Case and padding don't matter. Countries that the list lacks are counted under "unknown".
+    """
     replay = Replay(spark, data_dir, work_dir)
     coded = with_country_code(replay.readings(), replay.data.table("country_spellings"))
     coded = coded.fillna({"country_code": UNKNOWN_COUNTRY})
@@ -79,7 +82,11 @@ def approx_active_devices(
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The count and share of each validation reason per 5 minutes of arrival."""
+    """The count and share of each validation reason per 5 minutes of arrival.
+
+    It goes by arrival because a rejected record may have no event time. The rules are the strict
+    ones.
+    """
     replay = Replay(spark, data_dir, work_dir)
     keys = ["window_start", "validation_reason"]
     return with_reason_shares(replay.upserted("reasons", reason_windows(replay.events()), keys))
@@ -88,7 +95,10 @@ def stream_quality_monitor(
 def stream_device_temp_append(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The device windows that the watermark has closed, each written once to a Parquet folder."""
+    """The device windows that the watermark has closed, each written once to a Parquet folder.
+
+    Windows that are still open stay in the state and are absent from the result.
+    """
     replay = Replay(spark, data_dir, work_dir)
     return replay.appended("closed_windows", windows.device_windows(replay.readings()))
 
@@ -112,7 +122,11 @@ def stream_hourly_from_windows(
 def stream_future_guard(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Closed country windows, with readings from clocks that run ahead kept off the watermark."""
+    """Closed country windows, with readings from clocks that run ahead kept off the watermark.
+
+    A reading timed over 10 minutes after its arrival goes to a quarantine folder instead, so that
+    it cannot close the windows of all other devices early.
+    """
     replay = Replay(spark, data_dir, work_dir)
     quarantine = file_sink(replay.folder / "future_readings")
     credible = guard_against_future(replay.job, replay.readings(), quarantine)
@@ -122,7 +136,10 @@ def stream_future_guard(
 def stream_country_complete(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """All country windows, republished whole after each daily delivery; no reading is too late."""
+    """All country windows, republished whole after each daily delivery; no reading is too late.
+
+    The price is state that is never released.
+    """
     replay = Replay(spark, data_dir, work_dir, daily=True)
     totals = windows.country_windows(replay.readings(), Windowing(delay=None))
     return replay.republished("country_windows", totals)
@@ -140,7 +157,10 @@ def stream_device_temp_complete(
 def stream_country_changelog(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Every version of every country window, dated by the daily delivery that brought it about."""
+    """Every version of every country window, dated by the daily delivery that brought it about.
+
+    A row holds the window's totals so far. Readings behind the watermark change nothing.
+    """
     replay = Replay(spark, data_dir, work_dir, daily=True)
     measures = windows.count_and_mean()
     dated = measures | {"delivery_date": utc_date(F.max("arrived_at"))}
@@ -156,7 +176,11 @@ def stream_country_changelog(
 def stream_late_drop_restart(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Closed device windows across daily restarts, without the readings that came too late."""
+    """Closed device windows across daily restarts, without the readings that came too late.
+
+    A reading is too late if its window ended at least 10 minutes before the latest reading of
+    earlier deliveries. A closed window is written once and never reopens.
+    """
     replay = Replay(spark, data_dir, work_dir, daily=True)
     return replay.appended("closed_windows", windows.device_windows(replay.readings()))
 
@@ -164,7 +188,10 @@ def stream_late_drop_restart(
 def stream_late_side_output(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The readings that daily runs drop from their windows, kept for inspection and merging."""
+    """The readings that daily runs drop from their windows, kept for inspection and merging.
+
+    Each comes with its `window_end` and with `watermark_at`, the watermark that had passed it.
+    """
     replay = Replay(spark, data_dir, work_dir, daily=True)
     late_readings = add_late_capture(replay.job, replay.readings(), replay.folder / "late_readings")
     replay.run()
