@@ -175,20 +175,6 @@ def device_hours(
     )
 
 
-def corrected(on_time: DataFrame, late: DataFrame, key: str) -> DataFrame:
-    """Stored windows combined with the windows of their late readings, counted in `late_count`."""
-    count = F.col("event_count")
-    return (
-        on_time.unionByName(late.withColumn("late_count", count), allowMissingColumns=True)
-        .groupBy("window_start", "window_end", key)
-        .agg(
-            (F.sum(count * F.col("avg_temperature")) / F.sum(count)).alias("avg_temperature"),
-            F.sum(count).alias("event_count"),
-            F.zeroifnull(F.sum("late_count")).alias("late_count"),
-        )
-    )
-
-
 def _with_window(
     rows: DataFrame, time: str, windowing: Windowing, within: timedelta | None = None
 ) -> DataFrame:

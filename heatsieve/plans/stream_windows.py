@@ -14,7 +14,7 @@ from heatsieve.operators.windows import COUNTRY_WINDOW_KEY, DEVICE_WINDOW_KEY, W
 from heatsieve.plans.replay import Replay
 from heatsieve.storage.tables import AppendTable
 from heatsieve.streaming.heat import heat_alarms
-from heatsieve.streaming.late_data import add_late_capture, guard_against_future
+from heatsieve.streaming.late_data import WholeWindows, add_late_capture, guard_against_future
 from heatsieve.streaming.sinks import file_sink
 
 
@@ -203,10 +203,9 @@ def stream_late_corrected_windows(
 ) -> DataFrame:
     """Device windows from bounded state, made whole again with the captured late readings."""
     replay = Replay(spark, data_dir, work_dir, daily=True)
-    late_readings = add_late_capture(replay.job, replay.readings(), replay.folder / "late_readings")
-    updates = windows.device_windows(replay.readings())
-    on_time = replay.upserted("device_windows", updates, DEVICE_WINDOW_KEY)
-    return windows.corrected(on_time, windows.device_windows(late_readings.read()), "device_id")
+    whole = WholeWindows(replay.job, replay.readings(), replay.folder / "device_windows")
+    replay.run()
+    return whole.read()
 
 
 def stream_country_heat_alarms(

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from heatsieve.functions.times import micros, period_end
 from heatsieve.operators.validation import CLOCK_TOLERANCE, is_from_the_future
-from heatsieve.operators.windows import WATERMARK_DELAY, WINDOW_SIZE
-from heatsieve.schemas import READING_COLUMNS, RECORD_ID
+from heatsieve.operators.windows import (
+    DEVICE_WINDOW_KEY,
+    WATERMARK_DELAY,
+    WINDOW_SIZE,
+    Windowing,
+    device_windows,
+)
+from heatsieve.schemas import READING_COLUMNS, READING_SCHEMA, RECORD_ID
 from heatsieve.storage.files import Draft, Folder
 from heatsieve.storage.scratch import cached
-from heatsieve.storage.tables import AppendTable
+from heatsieve.storage.tables import AppendTable, KeyedTable
 from heatsieve.streaming.runner import StreamJob
 from heatsieve.streaming.sinks import Sink
 
@@ -34,6 +40,54 @@ def guard_against_future(
     return readings.where(~ahead)
 
 
+class WholeWindows:
+    """Device windows from bounded state, and beside them the readings that came too late.
+
+    One query gives both a batch's readings and the windows that they changed. Every reading that
+    counts changes its window, so those before the oldest changed window are exactly the ones that
+    Spark dropped, however the stream is cut into batches.
+    """
+
+    def __init__(
+        self,
+        job: StreamJob,
+        readings: DataFrame,
+        path: str,
+        size: timedelta = WINDOW_SIZE,
+        delay: timedelta = WATERMARK_DELAY,
+    ) -> None:
+        self._windowing = Windowing(size, delay=delay)
+        updates = device_windows(readings, self._windowing)
+        self._columns = updates.columns
+        self.on_time = KeyedTable(job.spark, f"{path}/on_time", DEVICE_WINDOW_KEY, updates.schema)
+        self.late = AppendTable(job.spark, f"{path}/late", READING_SCHEMA)
+        both = updates.unionByName(readings.select(*READING_COLUMNS), allowMissingColumns=True)
+        job.add("whole_windows", both, self._store, "update")
+
+    def read(self) -> DataFrame:
+        """The windows over all readings, with the number of late ones as `late_count`."""
+        count = F.col("event_count")
+        late = device_windows(self.late.read(), self._windowing).withColumn("late_count", count)
+        return (
+            late.unionByName(self.on_time.read(), allowMissingColumns=True)
+            .groupBy("window_start", "window_end", "device_id")
+            .agg(
+                (F.sum(count * F.col("avg_temperature")) / F.sum(count)).alias("avg_temperature"),
+                F.sum(count).alias("event_count"),
+                F.zeroifnull(F.sum("late_count")).alias("late_count"),
+            )
+        )
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            oldest_open = batch.agg(F.unix_micros(F.min("window_start"))).first()[0]
+            dropped = batch.dropna(subset="event_timestamp").select(*READING_COLUMNS)
+            if oldest_open is not None:
+                dropped = dropped.where(F.unix_micros("event_timestamp") < oldest_open)
+            self.late.append(dropped, batch_id)
+            self.on_time.upsert(batch.dropna(subset="window_start").select(self._columns), batch_id)
+
+
 def add_late_capture(
     job: StreamJob,
     readings: DataFrame,
@@ -46,7 +100,7 @@ def add_late_capture(
     Spark drops such rows from an aggregation without showing them, so this query keeps the same
     watermark in its checkpoint. If each run is a single batch, it captures exactly what the windows
     drop. Otherwise the two can differ about readings that are late by a batch or two, because each
-    query cuts its own batches and Spark applies a watermark one batch after it has moved.
+    query cuts its own batches. `WholeWindows` is exact then too.
     """
     marks = _HighWaterMarks(Folder(job.spark, job.checkpoint / "high_water_marks"))
     candidates = readings.select(

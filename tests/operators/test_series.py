@@ -68,3 +68,14 @@ def test_clock_report_of_a_device_too_busy_for_one_slice(spark):
     assert tuples_of(lateness.device_clocks(sent)) == [
         ("busy", count, -(10**12), 499, 999, overtaken_by_the_one_far_ahead)
     ]
+
+
+def test_clock_report_counts_every_copy_of_a_flood(spark):
+    flood = spark.range(3 * HOT_ROWS).select(
+        F.lit("stuck").alias("device_id"),
+        F.timestamp_seconds(F.least("id", F.lit(1))).alias("arrived_at"),
+        F.timestamp_seconds(-F.least("id", F.lit(1))).alias("event_timestamp"),
+    )
+    assert tuples_of(lateness.device_clocks(flood)) == [
+        ("stuck", 3 * HOT_ROWS, 0, 2_000_000, 2_000_000, 3 * HOT_ROWS - 1)
+    ]

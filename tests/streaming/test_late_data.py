@@ -7,8 +7,8 @@ import pytest
 from heatsieve import AppendTable, KeyedTable, Windowing, device_windows, file_sink
 from heatsieve.functions.times import MINUTE
 from heatsieve.operators.windows import DEVICE_WINDOW_KEY
-from heatsieve.streaming.late_data import add_late_capture, guard_against_future
-from tests.support.builders import at, message, readings
+from heatsieve.streaming.late_data import WholeWindows, add_late_capture, guard_against_future
+from tests.support.builders import GrowingTopic, at, message, readings
 from tests.support.compare import assert_same_rows, tuples_of
 
 
@@ -35,6 +35,26 @@ def test_a_window_takes_late_readings_until_it_closes_and_the_rest_are_captured(
     assert new_job().read_state("windows").count() == 1
 
 
+def test_windows_and_late_readings_add_up_when_batches_follow_without_pause(
+    spark, tmp_path, job, output
+):
+    topic = GrowingTopic(spark, tmp_path / "topic", max_files_per_batch=1)
+    # Spark drops by the watermark of the batch before, so minute 1 still counts but minute 2 not.
+    for minutes in ([0], [20], [1, 21], [2], [9, 10, 50], [-1e8, 12]):
+        topic.send(*(message(at(minute)) for minute in minutes))
+    whole = WholeWindows(job, topic.readings(), output)
+    job.catch_up()
+    assert tuples_of(whole.late.read(), "event_timestamp") == [(at(-1e8),), (at(2),), (at(9),)]
+    assert tuples_of(whole.read(), "window_start", "event_count", "late_count") == [
+        (at(-1e8), 1, 1),
+        (at(0), 3, 1),
+        (at(5), 1, 1),
+        (at(10), 2, 0),
+        (at(20), 2, 0),
+        (at(50), 1, 0),
+    ]
+
+
 def test_a_clock_far_ahead_is_quarantined_and_closes_no_window(spark, topic, job, output):
     closed = AppendTable(spark, f"{output}/closed")
     credible = guard_against_future(job, topic.readings(), file_sink(f"{output}/future"))

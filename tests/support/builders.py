@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -76,18 +77,22 @@ def write_dataset(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> Pat
 class GrowingTopic:
     """A topic folder to which a test sends one file of records at a time."""
 
-    def __init__(self, spark: SparkSession, folder: Path) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: Path, max_files_per_batch: int | None = None
+    ) -> None:
         folder.mkdir()
         self._spark = spark
         self._folder = folder
         self._next_offset = 0
-        self.topic = FolderTopic(str(folder))
+        self.topic = FolderTopic(str(folder), max_files_per_batch)
 
     def send(self, *values: str | bytes | None, arrived_at: datetime = START) -> None:
         """Put the messages on the topic together."""
         rows = [record(self._next_offset + n, value, arrived_at) for n, value in enumerate(values)]
         hidden = self._folder / "_incomplete"
         pq.write_table(_arrow(rows, RECORD_SCHEMA), hidden)
+        # Spark takes files in the order of their modification times, which must not tie.
+        os.utime(hidden, (0, START.timestamp() + self._next_offset))
         hidden.rename(self._folder / f"{self._next_offset}.parquet")
         self._next_offset += len(rows)
 
