@@ -11,11 +11,13 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heatsieve.functions.times import DAY, HOUR, MINUTE, micros, micros_between
 from heatsieve.models.fitting import least_squares
+from heatsieve.operators.sequences import with_look_back
+from heatsieve.operators.skew import lookup
 from heatsieve.operators.windows import device_windows
 from heatsieve.storage.scratch import materialize
 
@@ -58,6 +60,7 @@ class WindowForecaster:
         devices = windows.groupBy("device_id").agg(
             mean.alias("usual"), F.stddev_pop("avg_temperature").alias("spread")
         )
+        devices = materialize(devices, "device-levels")
         overall_mean = windows.agg(F.zeroifnull(mean)).first()[0]
         examples = _with_features(windows, devices, overall_mean)
         weights = least_squares(examples, _FEATURES, F.col("avg_temperature") - F.col("level"))
@@ -86,14 +89,9 @@ def forecast_errors(predictions: DataFrame) -> ForecastErrors:
 
 
 def _with_features(windows: DataFrame, devices: DataFrame, overall_mean: float) -> DataFrame:
-    """Add `level` and `_FEATURES`. However much a device sends, it has only 288 windows a day."""
-    in_order = Window.partitionBy("device_id").orderBy("window_start")
-    seen = F.avg("avg_temperature").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    past = {"level": F.coalesce("usual", seen, F.lit(overall_mean))}
+    """Add `level` and `_FEATURES`. A device without a history takes its level from its windows."""
     features = {}
     for lag in _LAGS:
-        past[f"mean_{lag}"] = F.lag("avg_temperature", lag).over(in_order)
-        past[f"start_{lag}"] = F.lag("window_start", lag).over(in_order)
         excess = F.col(f"mean_{lag}") - F.col("level")
         features[f"fast_{lag}"] = excess * F.exp(-_age(lag) / micros(_FAST_FADE))
         features[f"slow_{lag}"] = excess * F.exp(-_age(lag) / micros(_SLOW_FADE))
@@ -101,13 +99,23 @@ def _with_features(windows: DataFrame, devices: DataFrame, overall_mean: float)
     swing = F.col("spread") * (1 - F.zeroifnull(F.exp(-_age(1) / micros(_SLOW_FADE))))
     time_of_day = _daily_angle(F.unix_micros("window_start"))
     features |= {"day_sine": swing * F.sin(time_of_day), "day_cosine": swing * F.cos(time_of_day)}
+    with_past = with_look_back(windows, "device_id", "window_start", DAY, _past)
     return (
-        windows.join(devices, "device_id", "left")
-        .withColumns(past)
+        lookup(with_past, devices, ["device_id"], "left")
+        .withColumn("level", F.coalesce("usual", "mean_so_far", F.lit(overall_mean)))
         .withColumns({name: F.zeroifnull(features[name]) for name in _FEATURES})
     )
 
 
+def _past(in_order: WindowSpec) -> dict[str, Column]:
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    past = {"mean_so_far": F.avg("avg_temperature").over(earlier)}
+    for lag in _LAGS:
+        past[f"mean_{lag}"] = F.lag("avg_temperature", lag).over(in_order)
+        past[f"start_{lag}"] = F.lag("window_start", lag).over(in_order)
+    return past
+
+
 def _age(lag: int) -> Column:
     return micros_between(f"start_{lag}", "window_start")
 

@@ -1,22 +1,25 @@
 """Order-dependent work on sequences too long for one task.
 
-A window over a key sorts all of that key's rows in a single task. The operators here take rows
-with a `slice` column that cuts long sequences into consecutive stretches, and is null for keys
-that need no cut. They work within the slices in parallel and pass only a row or two per slice
-across the cuts. They read their input twice, so it should be cheap to read, as that of
-`in_slices` is.
+A window over a key sorts all of that key's rows in a single task. Here, long sequences are cut into
+consecutive slices that are worked on in parallel, and only a row or two per slice crosses a cut.
+
+An argument named `sliced` has a `slice` column, which is null for keys that need no cut. It is read
+twice, so it should be cheap to read, as the result of `in_slices` is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from heatsieve.functions.times import period_start, shifted
 from heatsieve.operators.skew import HOT_ROWS, broadcast_if_few, lookup, probes
 from heatsieve.storage.scratch import materialize
 
+_REACHES_PER_SLICE = 32
 _WIDENING = 8
 
 # The lengths of time tried for a slice, in microseconds: from 8 seconds to beyond any date.
@@ -114,34 +117,55 @@ def runs(sliced: DataFrame, key: str, time: str, value: str) -> DataFrame:
     return _join_pieces(pieces.where(at_cut), key, value).unionByName(inner)
 
 
-def lower_medians(rows: DataFrame, key: str, value: str, bucket_bits: int = 20) -> DataFrame:
-    """Per key, the exact lower `median` of a non-null integer column. The rows need no slices.
+def with_look_back(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    reach: timedelta,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+) -> DataFrame:
+    """Add `columns` over a window in which a row sees at least its key's rows up to `reach` back.
 
-    A histogram with buckets of 2**`bucket_bits` values finds the bucket that holds the median, and
-    only the distinct values of that bucket are ranked.
+    This is for rows of limited density, such as one per key and 5 minutes. For them slices of a
+    fixed length will do, each with copies of the rows just before it, and they are read only once.
     """
-    size, rank, whole = F.col("size"), F.col("rank"), Window.partitionBy(key)
-    bucketed = rows.select(key, value, F.shiftright(value, bucket_bits).alias("bucket"))
-
-    def below(order: str) -> Column:
-        return F.sum(size).over(whole.orderBy(order)) - size
-
-    middle = (
-        bucketed.groupBy(key, "bucket")
-        .agg(F.count("*").alias("size"))
-        .withColumn("rank", F.shiftright(F.sum(size).over(whole) + 1, 1) - below("bucket"))
-        .where(rank.between(1, size))
-    )
+    width = _REACHES_PER_SLICE * reach
+    own, reached = period_start(time, width), period_start(shifted(time, reach), width)
+    slices = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
     return (
-        lookup(bucketed, middle.drop("size"), [key, "bucket"])
-        .groupBy(key, "rank", value)
-        .agg(F.count("*").alias("size"))
-        .withColumn("rank", rank - below(value))
-        .where(rank.between(1, size))
-        .select(key, F.col(value).alias("median"))
+        rows.withColumn("slice", F.explode(slices))
+        .withColumns(columns(Window.partitionBy(key, "slice").orderBy(time)))
+        .where(F.col("slice") == own)
+        .drop("slice")
     )
 
 
+def lower_medians(rows: DataFrame, key: str, value: str, bucket_bits: int = 18) -> DataFrame:
+    """Per key, the exact lower `median` of a non-null integer column, in three passes.
+
+    Nothing is sorted but histograms. Each finds the bucket that holds the median, and the next one
+    divides only that bucket into 2**`bucket_bits` parts, until these are single values.
+    """
+    size, rank, whole = F.col("size"), F.col("rank"), Window.partitionBy(key)
+    halfway = F.shiftright(F.sum(size).over(whole) + 1, 1)
+    below = F.sum(size).over(whole.orderBy("bucket")) - size
+
+    def middle(candidates: DataFrame, bits: int) -> DataFrame:
+        """Each key's bucket with the median, and the `rank` of the median within it."""
+        return (
+            candidates.groupBy(key, "rank", F.shiftright(value, bits).alias("bucket"))
+            .agg(F.count("*").alias("size"))
+            .withColumn("rank", F.coalesce(rank, halfway) - below)
+            .where(rank.between(1, size))
+        )
+
+    candidates = rows.withColumn("rank", F.lit(None).cast("long"))
+    for bits in (2 * bucket_bits, bucket_bits):
+        bucketed = rows.select(key, value, F.shiftright(value, bits).alias("bucket"))
+        candidates = lookup(bucketed, broadcast_if_few(middle(candidates, bits)), [key, "bucket"])
+    return middle(candidates, 0).select(key, F.col("bucket").alias("median"))
+
+
 def _with_carried(
     sliced: DataFrame,
     keys: Sequence[str],

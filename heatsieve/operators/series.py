@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from heatsieve.functions.times import HOUR, MINUTE, micros, micros_between
-from heatsieve.operators.sequences import in_slices, runs, with_previous
+from heatsieve.operators.sequences import in_slices, runs, with_look_back, with_previous
 from heatsieve.operators.skew import hot_keys, salted_lookup
 from heatsieve.operators.validation import keep_readings
 from heatsieve.operators.windows import WINDOW_SIZE
@@ -99,17 +99,14 @@ def impute_temperatures(
 def fill_gaps(
     windows: DataFrame, size: timedelta = WINDOW_SIZE, max_gap: timedelta = HOUR
 ) -> DataFrame:
-    """Device windows plus interpolated ones wherever two of them start at most `max_gap` apart.
+    """Device windows plus interpolated ones wherever two of them start at most `max_gap` apart."""
 
-    However much a device sends, it has only so many windows a day, so they need no slices.
-    """
-    in_order = Window.partitionBy("device_id").orderBy("window_start")
-    distance = micros_between(F.lag("window_start").over(in_order), "window_start")
-    bridged = F.when(distance <= micros(max_gap), (distance / micros(size)).cast("long"))
-    paired = windows.withColumns(
-        {"span": bridged.otherwise(1), "previous_avg": F.lag("avg_temperature").over(in_order)}
-    )
+    def bridge(in_order: WindowSpec) -> dict[str, Column]:
+        distance = micros_between(F.lag("window_start").over(in_order), "window_start")
+        span = F.when(distance <= micros(max_gap), (distance / micros(size)).cast("long"))
+        return {"span": span.otherwise(1), "previous_avg": F.lag("avg_temperature").over(in_order)}
 
+    paired = with_look_back(windows, "device_id", "window_start", max_gap, bridge)
     span, back, mean = F.col("span"), F.col("back"), F.col("avg_temperature")
     filled = back > 0
     interpolated = mean + (F.col("previous_avg") - mean) * back / span

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import timedelta
 from itertools import groupby
 from statistics import median_low
 
@@ -80,6 +81,16 @@ def test_runs(sliced, series):
     assert tuples_of(sequences.runs(sliced, "key", "time", "value")) == sorted(expected)
 
 
+def test_looking_back_reaches_across_the_cuts(spark):
+    def count_recent(in_order):
+        recent = in_order.orderBy(F.unix_seconds("time")).rangeBetween(-180, -1)
+        return {"recent": F.count("*").over(recent)}
+
+    rows = frame(spark, [("a", at(minute)) for minute in range(500)], "key string, time timestamp")
+    seen = sequences.with_look_back(rows, "key", "time", timedelta(minutes=3), count_recent)
+    assert tuples_of(seen) == [("a", at(minute), min(minute, 3)) for minute in range(500)]
+
+
 def test_a_third_of_all_rows_within_one_key_and_minute_is_spread_over_many_slices(spark):
     busy = F.col("id") % 3 == 0
     rows = spark.range(90_000).select(
@@ -91,7 +102,7 @@ def test_a_third_of_all_rows_within_one_key_and_minute_is_spread_over_many_slice
     assert {key for key, cut in sizes if cut is not None} == {-1}
 
 
-@pytest.mark.parametrize("bucket_bits", [0, 3, 40])
+@pytest.mark.parametrize("bucket_bits", [0, 2, 3, 18, 31])
 def test_lower_medians(spark, bucket_bits):
     chance = random.Random(4)
     rows = [(size, chance.randrange(-20, 20)) for size in range(1, 30) for _ in range(size)]
