@@ -43,6 +43,32 @@ def test_a_crash_between_two_outputs_loses_and_doubles_nothing(
     ]
 
 
+@pytest.mark.parametrize("run", [StreamJob.catch_up, StreamJob.serve])
+def test_a_batch_that_is_lost_from_the_cache_is_recomputed_without_counting_twice(
+    spark, topic, job, output, run
+):
+    store = SensorStore(spark, output)
+
+    def losing_executors(_name: str):
+        return lambda _rows, _batch_id: spark.catalog.clearCache()
+
+    def both_had_input(queries) -> bool:
+        return all(
+            any(progress.numInputRows for progress in query.recentProgress)
+            for query in queries.values()
+        )
+
+    add_sensor_app(job, topic.messages(), [store.writer, losing_executors])
+    for temperature in (10, 20, 60):
+        topic.send(*(message(device_id=f"d{n}", temperature=temperature) for n in range(20)))
+        run(job, watch=both_had_input)
+    assert tuples_of(store.account()) == [
+        ("country_agg", "valid", 1, 60, 30.0),
+        ("device_temp_agg", "valid", 20, 60, 30.0),
+        ("valid_events", "valid", 60, 60, 30.0),
+    ]
+
+
 def test_a_new_checkpoint_cannot_silently_skip_batches_of_old_outputs(spark, topic, job, tmp_path):
     destinations = [SensorStore(spark, str(tmp_path / "output")).writer]
     topic.send(message())
