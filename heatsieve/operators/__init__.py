@@ -1,5 +1,5 @@
 """Transformations from DataFrames to DataFrames.
 
 `parsing`, `validation`, `windows` and `payloads` take batch and streaming input alike; the other
-modules are batch analyses.
+modules are batch analyses, except where a function says otherwise.
 """

@@ -26,7 +26,8 @@ def with_allowed(readings: DataFrame, allowed: Sequence[str] = ALLOWED_COUNTRIES
 def with_country_code(readings: DataFrame, spellings: DataFrame) -> DataFrame:
     """Add `country_code` from the known spellings, or null. The readings may be a stream.
 
-    Case and padding don't matter. Where spellings then disagree, the smallest code counts.
+    Case and padding don't matter. Where spellings then disagree, the smallest code counts. The
+    spellings are read once, so a stream sees changes to them only after a restart.
     """
     codes = spellings.groupBy(fold_spelling(F.col("spelling")).alias("folded")).agg(
         F.min("country_code").alias("country_code")

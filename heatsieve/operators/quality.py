@@ -1,6 +1,6 @@
 """What is wrong with the messages, how often, and who sends them.
 
-Unless a function says otherwise, it takes records as `parsing.parse_records` gives them.
+The functions take records as `parsing.parse_records` gives them.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatsieve.functions import json
-from heatsieve.functions.columns import first_label, with_columns_once
+from heatsieve.functions.columns import first_label
 from heatsieve.functions.text import (
     contains_any,
     decode_utf8,
@@ -21,31 +20,13 @@ from heatsieve.functions.text import (
     unicode_digits,
 )
 from heatsieve.functions.times import TIME_FORMATS
-from heatsieve.operators.parsing import parse_messages
 from heatsieve.operators.skew import in_lanes
-from heatsieve.operators.validation import (
-    faults,
-    keep_readings,
-    keep_rejects,
-    validate,
-    with_event_timestamp,
-)
+from heatsieve.operators.validation import faults, keep_rejects, validate, with_event_timestamp
 from heatsieve.operators.windows import DEFAULT_WINDOWING, Windowing, windowed
 from heatsieve.rules import BASIC_RULES, STRICT_RULES, VALID, Rules
 from heatsieve.schemas import RECORD_ID
 from heatsieve.storage.scratch import materialize
 
-EXPECTED_TYPES = {
-    "device_id": "string",
-    "event_time": "string",
-    "temperature": "number",
-    "country": "string",
-}
-
-# Four members without escapes, all text but the temperature. Such a reading needs no tolerance.
-_ORDINARY_MEMBER = r'(?:"\w++": ?"[^"\\]*+"|"temperature": ?[-.\d]++)'
-_ORDINARY_EVENT = rf"\A\{{{_ORDINARY_MEMBER}(?:, ?{_ORDINARY_MEMBER}){{3}}\}}\z"
-
 # The status of each field, by the rejection reason that it stands for.
 _FIELD_STATUSES = {
     "device_status": {"missing": "missing_device_id"},
@@ -90,7 +71,7 @@ def validator_disagreements(events: DataFrame, rules: Rules = BASIC_RULES) -> Da
     A row-by-row validator sees white space of any script as blank, finds digits in any script, and
     lets NaN through because every comparison with it is false.
     """
-    stream_ladder = faults(replace(rules, strict=False))
+    stream_ladder = faults(replace(rules, strict=False, max_clock_lead=None))
     forbidden = rules.forbidden_country_characters + unicode_digits()
     out_of_range = stream_ladder["temperature_out_of_range"] & ~F.isnan("temperature")
     row_ladder = stream_ladder | {
@@ -109,74 +90,18 @@ def validator_disagreements(events: DataFrame, rules: Rules = BASIC_RULES) -> Da
 
 def time_formats(events: DataFrame) -> DataFrame:
     """For each record with an event time, the first `time_format` that fits, and the instant."""
-    text = F.col("event_time")
-    instants = {name: form.parse(text) for name, form in TIME_FORMATS.items()}
-    readable = {name: F.col(name).isNotNull() for name in instants}
-    return (
-        events.where(~is_blank(text))
-        .withColumns(instants)
-        .select(
-            *RECORD_ID,
-            first_label(readable, "unparsed").alias("time_format"),
-            F.coalesce(*instants).alias("event_timestamp"),
-        )
-    )
-
+    text, instant = F.col("event_time"), F.col("event_timestamp")
 
-def lenient_readings(decoded: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
-    """The readings that owe their acceptance to the parser's tolerance, and in which ways.
+    def unless_read(name: str) -> Column:
+        return F.when(instant.isNull(), name).otherwise(F.col("time_format"))
 
-    Takes records as `parsing.decode_records` gives them, since most need not be parsed at all.
-    """
-    message, members = F.col("raw_message"), F.col("members")
-    unusual = parse_messages(decoded.where(~message.rlike(_ORDINARY_EVENT)))
-    readings = keep_readings(unusual, rules).select(*RECORD_ID, "raw_message")
-    described = readings.withColumn("strict", json.strict_members(message)).withColumn(
-        "members", F.coalesce("strict", json.members(message))
-    )
-    device, country = json.last_member(members, "device_id"), json.last_member(members, "country")
-    flags = {
-        "not_strict": F.col("strict").isNull(),
-        "coerced_field": (device["json_type"] != "string") | (country["json_type"] != "string"),
-        "repeated_name": F.size(F.array_distinct(members["name"])) < F.size(members),
-    }
-    return with_columns_once(described, flags).where(F.greatest(*flags)).select(*RECORD_ID, *flags)
-
-
-def member_profile(decoded: DataFrame) -> DataFrame:
-    """Which member names occur with which JSON types in strictly valid objects, and when.
-
-    Takes records as `parsing.decode_records` gives them. Messages are counted by their skeleton
-    first, so only the few distinct skeletons are taken apart.
-    """
-
-    def is_last_of_its_name(member: Column, index: Column) -> Column:
-        later = F.slice("names", index + 2, F.size("names"))
-        return ~F.array_contains(later, member["name"])
-
-    merge = {"record_count": F.sum, "first_seen": F.min, "last_seen": F.max}
-    measures = [combine(name).alias(name) for name, combine in merge.items()]
-    message, arrival = F.col("raw_message"), F.col("arrived_at")
-    skeletons = (
-        decoded.where(message.contains("}"))
-        .withColumns({"record_count": F.lit(1), "first_seen": arrival, "last_seen": arrival})
-        .groupBy(json.skeleton(message).alias("skeleton"))
-        .agg(*measures)
-    )
-    described = with_columns_once(skeletons, {"members": json.strict_members(F.col("skeleton"))})
-    has_repeats = F.size(F.array_distinct("names")) < F.size("names")
-    taken = F.when(has_repeats, F.filter("members", is_last_of_its_name)).otherwise(
-        F.col("members")
-    )
-    expected_type = F.create_map(*(F.lit(part) for pair in EXPECTED_TYPES.items() for part in pair))
-    expected = F.try_element_at(expected_type, "member_name").eqNullSafe(F.col("json_type"))
-    return (
-        described.withColumn("names", F.col("members.name"))
-        .select(*merge, F.inline(taken))
-        .groupBy(F.col("name").alias("member_name"), "json_type")
-        .agg(*measures)
-        .select("member_name", "json_type", expected.alias("expected"), *merge)
+    tried = events.where(~is_blank(text)).withColumns(
+        {"time_format": F.lit(None), "event_timestamp": F.lit(None)}
     )
+    for name, form in TIME_FORMATS.items():
+        read = F.coalesce(instant, form.parse(text))
+        tried = tried.withColumns({"time_format": unless_read(name), "event_timestamp": read})
+    return tried.select(*RECORD_ID, unless_read("unparsed").alias("time_format"), instant)
 
 
 def sender_scores(events: DataFrame, rules: Rules = STRICT_RULES) -> DataFrame:

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatsieve.operators import countries, lateness, quality, series, sketches, topic_health
+from heatsieve.operators import (
+    countries,
+    lateness,
+    message_shapes,
+    quality,
+    series,
+    sketches,
+    topic_health,
+)
 from heatsieve.sources.dataset import Dataset
 
 
@@ -40,7 +48,7 @@ def lenient_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     `not_strict` marks a message that is no standard JSON, `coerced_field` a device or country that
     was no string, and `repeated_name` a member that came twice.
     """
-    return quality.lenient_readings(Dataset(spark, data_dir).messages())
+    return message_shapes.lenient_readings(Dataset(spark, data_dir).messages())
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +56,7 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `first_seen` dates a change such as new firmware, and `expected` marks the four declared fields.
     """
-    return quality.member_profile(Dataset(spark, data_dir).messages())
+    return message_shapes.member_profile(Dataset(spark, data_dir).messages())
 
 
 def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

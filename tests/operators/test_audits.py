@@ -10,6 +10,7 @@ import pytest
 
 from heatsieve import STRICT_RULES, decode_records, keep_rejects, parse_messages, parse_records
 from heatsieve.operators import quality, topic_health
+from heatsieve.operators.message_shapes import lenient_readings, member_profile
 from heatsieve.operators.repair import repair
 from heatsieve.schemas import RECORD_SCHEMA
 from tests.support.builders import at, frame, message, record, records
@@ -37,7 +38,7 @@ def test_tolerance_is_named_by_its_kind(spark):
         '{"x": 1, "\\u0078": 2, ' + message()[1:]: (False, False, True),
     }
     fine = [message(), f" {message()}\r\n", message(device_id="7", a={"b": 1}, c={"b": 1})]
-    found = quality.lenient_readings(decode_records(records(spark, [*flagged, *fine])))
+    found = lenient_readings(decode_records(records(spark, [*flagged, *fine])))
     assert tuples_of(found) == [(0, n, *flags) for n, flags in enumerate(flagged.values())]
 
 
@@ -58,7 +59,7 @@ def test_member_profile_of_edited_messages_equals_that_of_the_standard_library(s
             return []
 
     expected = Counter(member for text in texts for member in members(text))
-    profile = quality.member_profile(decode_records(records(spark, texts)))
+    profile = member_profile(decode_records(records(spark, texts)))
     found = tuples_of(profile, "member_name", "json_type", "record_count")
     assert found == sorted((*member, count) for member, count in expected.items())
 
@@ -74,8 +75,8 @@ def test_monstrous_messages_break_no_audit(spark):
         message(**{f"member{n}": n for n in range(5000)}) + "!",
     ]
     decoded = decode_records(records(spark, monsters))
-    assert tuples_of(quality.lenient_readings(decoded)) == [(0, 6, True, False, False)]
-    assert ("note",) in tuples_of(quality.member_profile(decoded), "member_name")
+    assert tuples_of(lenient_readings(decoded)) == [(0, 6, True, False, False)]
+    assert ("note",) in tuples_of(member_profile(decoded), "member_name")
     repaired = repair(keep_rejects(parse_messages(decoded), STRICT_RULES))
     assert tuples_of(repaired, "msg_offset", "is_valid") == [(n, n == 5) for n in range(6)]
 
