@@ -100,10 +100,16 @@ class AppendTable(_Table):
         return self._spark.read.schema(rows.schema).parquet(written.path)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`insert` the rows whose keys no stored row has."""
+        """`insert` the rows whose keys no stored row has. The rows may hold each key once.
+
+        One aggregation over both sides shuffles the stored keys only once, with copies merged.
+        """
         if self.exists():
-            stored = self.read().select(*keys).distinct()
-            rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+            stored = self.read().select(*keys, F.lit(True).alias("_is_stored"))
+            both = rows.unionByName(stored, allowMissingColumns=True)
+            others = [F.max(name).alias(name) for name in both.columns if name not in keys]
+            merged = both.groupBy(*keys).agg(*others)
+            rows = merged.where(F.col("_is_stored").isNull()).select(*rows.columns)
         return self.insert(rows)
 
     def read(self) -> DataFrame:

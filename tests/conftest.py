@@ -21,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "6g")
         # The queries are so short that the optimizing compiler would only slow them down.
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")

@@ -6,8 +6,10 @@ import pytest
 
 from heatsieve import AppendTable, KafkaTopic, kafka_sink
 from heatsieve.schemas import RECORD_SCHEMA
+from heatsieve.sources.deliveries import Deliveries
 from heatsieve.sources.text_files import read_lines, stream_messages, write_lines
 from heatsieve.sources.topics import from_kafka_columns
+from heatsieve.streaming.sinks import NativeSink, database_sink
 from tests.support.builders import at, frame, record
 from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.plans import settings
@@ -28,6 +30,20 @@ def test_the_start_position_counts_only_at_the_first_start(
     assert [offset for (offset,) in tuples_of(table.read(), "msg_offset")] == consumed
 
 
+def test_resumed_deliveries_bring_only_the_records_that_the_topic_lacks(spark, output):
+    def offsets_after_each_step(days: list[int], steps: int) -> list[list[int]]:
+        recording = [record(offset, None, at(days=day)) for offset, day in enumerate(days)]
+        deliveries = Deliveries(frame(spark, recording, RECORD_SCHEMA), output)
+        return [
+            [offset for (offset,) in tuples_of(deliveries.topic.read(spark), "msg_offset")]
+            for _ in range(steps)
+            if deliveries.deliver_next()
+        ]
+
+    assert offsets_after_each_step([9, 0], steps=1) == [[1]]
+    assert offsets_after_each_step([9, 0, 0], steps=5) == [[1, 2], [0, 1, 2]]
+
+
 def test_a_broker_is_consumed_from_its_end_without_hiding_lost_records():
     assert KafkaTopic("broker.invalid:9092").options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
@@ -60,6 +76,16 @@ def test_publishing_waits_for_all_replicas_retries_and_keeps_order():
     }
 
 
+def test_a_database_gets_numbered_batches_over_a_bounded_number_of_connections(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(NativeSink, "write", lambda sink, rows: written.append((sink, rows)))
+    database_sink("jdbc:made-up", "windows", {"batchsize": "500"})(spark.range(1), 7)
+    [(sink, rows)] = written
+    options = {"url": "jdbc:made-up", "dbtable": "windows", "numPartitions": "32"}
+    assert (sink.format, sink.options) == ("jdbc", options | {"batchsize": "500"})
+    assert tuples_of(rows, "id", "batch_id") == [(0, 7)]
+
+
 def test_rows_of_the_kafka_source_become_records(spark):
     source_schema = (
         "key binary, value binary, topic string, partition int, offset bigint, "

@@ -100,6 +100,16 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == QUERIES.keys()
 
 
+def test_the_manual_names_every_query(pytestconfig):
+    manual = (pytestconfig.rootpath / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}`" not in manual] == []
+
+
+def test_the_kafka_connector_is_fetched_only_if_needed_and_fits_the_spark_version(spark):
+    assert "spark.jars.packages" not in session_settings()
+    assert session_settings(kafka=True)["spark.jars.packages"].endswith(f"_2.13:{spark.version}")
+
+
 def test_defaults_of_the_application():
     options = cli.parser().parse_args("run --brokers b --checkpoint c".split())
     assert (options.topic, options.start, options.once) == ("raw-events", "latest", False)
