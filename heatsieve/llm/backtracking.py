@@ -12,7 +12,10 @@ from collections.abc import Mapping
 
 import ahocorasick
 
-_REMEMBERED_PAIRS = 500_000
+from heatsieve.llm.memo import Memo
+
+# The pair-compatibility table is filled as pairs are asked for, up to so many.
+_KNOWN_PAIRS = 500_000
 
 
 class BacktrackingEncoder:
@@ -25,7 +28,6 @@ class BacktrackingEncoder:
     def __init__(self, alphabet: Mapping[str, int], merges: Mapping[tuple[int, int], int]) -> None:
         self._merges: dict[tuple[int, int], int] = {}
         self._parts: dict[int, tuple[int, int]] = {}
-        self._compatibility: dict[int, bool] = {}
         spellings = {token: symbol for symbol, token in alphabet.items()}
         for (left, right), token in merges.items():
             # If earlier merges cut the text of a pair in another way, its merge can never apply.
@@ -33,23 +35,23 @@ class BacktrackingEncoder:
                 self._merges[left, right], self._parts[token] = token, (left, right)
                 spellings[token] = spellings[left] + spellings[right]
 
-        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
+        self._compatible = Memo(lambda pair: self._stay_apart(*divmod(pair, 2**32)), _KNOWN_PAIRS)
         self._automaton = ahocorasick.Automaton()
-        for token, spelling in spellings.items():
-            self._automaton.add_word(spelling, (token, len(spelling) - 1))
-        self._automaton.make_automaton()
-
+        self._lengths = [0] * (max(spellings) + 1)
+        self._next_shorter: list[int | None] = [None] * len(self._lengths)
         tokens = {spelling: token for token, spelling in spellings.items()}
-        self._next_shorter = {}
-        for token in self._parts:
-            prefix = spellings[token][:-1]
-            while prefix not in tokens:
+        for spelling, token in tokens.items():
+            self._automaton.add_word(spelling, (token, len(spelling) - 1))
+            prefix = spelling[:-1]
+            while prefix and prefix not in tokens:
                 prefix = prefix[:-1]
-            self._next_shorter[token] = tokens[prefix]
+            self._lengths[token], self._next_shorter[token] = len(spelling), tokens.get(prefix)
+        self._automaton.make_automaton()
 
     def encode(self, symbols: str) -> list[int]:
         """The tokens of a string that isn't empty."""
-        longest = [0] * len(symbols)
+        lengths, compatible, size = self._lengths, self._compatible, len(symbols)
+        longest = [0] * size
         for last, (token, reach) in self._automaton.iter(symbols):
             longest[last - reach] = token
 
@@ -57,28 +59,16 @@ class BacktrackingEncoder:
         dead_ends = set()
         position, token = 0, longest[0]
         while True:
-            end = position + self._lengths[token]
-            if end not in dead_ends and (not tokens or self.compatible(tokens[-1], token)):
+            end = position + lengths[token]
+            if end not in dead_ends and (not tokens or compatible[tokens[-1] << 32 | token]):
                 tokens.append(token)
-                if end == len(symbols):
+                if end == size:
                     return tokens
                 position, token = end, longest[end]
-            elif token in self._next_shorter:
-                token = self._next_shorter[token]
-            else:
+            elif (token := self._next_shorter[token]) is None:
                 dead_ends.add(position)
                 token = tokens.pop()
-                position -= self._lengths[token]
-
-    def compatible(self, left: int, right: int) -> bool:
-        """An entry of the pair-compatibility table, which is filled as pairs are asked for."""
-        key = left << 32 | right
-        known = self._compatibility.get(key)
-        if known is None:
-            if len(self._compatibility) >= _REMEMBERED_PAIRS:
-                self._compatibility.clear()
-            known = self._compatibility[key] = self._stay_apart(left, right)
-        return known
+                position -= lengths[token]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges of both tokens, latest first, watching the two pieces at the seam.

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from heatsieve.llm.backtracking import BacktrackingEncoder
 from heatsieve.llm.documents import text_bytes
-from heatsieve.llm.stages import python_texts, use_small_batches
+from heatsieve.llm.memo import Memo
+from heatsieve.llm.stages import use_small_batches
 from heatsieve.llm.vocabulary import Vocabulary
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_CHARACTERS = 4_000_000
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -38,7 +38,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TextEncoder(vocabulary)
-        return (encoder.encode_all(python_texts(texts)) for texts in batches)
+        return (encoder.encode_all(texts.to_pylist()) for texts in batches)
 
     use_small_batches(docs.sparkSession)
     return docs.withColumn("token_ids", encode(text_bytes()))
@@ -61,42 +61,37 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class TextEncoder:
-    """Encodes texts word by word."""
+    """Encodes texts in UTF-8, and remembers the packed ids of recent chunks and words."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary, self._words = vocabulary, _EncodedWords(vocabulary)
-        longest_first = sorted(vocabulary.special_tokens, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        encoder = BacktrackingEncoder(vocabulary.alphabet, vocabulary.merges)
+        self._splitter = vocabulary.splitter
 
-    def encode_all(self, texts: list[str]) -> pa.ListArray:
+        def encode_word(word: str) -> bytes:
+            return _packed(encoder.encode(vocabulary.symbols(word)))
+
+        def encode_chunk(chunk: bytes) -> bytes:
+            return b"".join(map(words.__getitem__, vocabulary.splitter.words(chunk)))
+
+        words = Memo(encode_word, _REMEMBERED_CHARACTERS, len)
+        self._chunks = Memo(encode_chunk, _REMEMBERED_CHARACTERS, len)
+        self._special_ids = {text.encode(): n for text, n in vocabulary.special_tokens.items()}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._special = re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
+
+    def encode_all(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each text."""
         packed = [b"".join(self._pieces(text)) for text in texts]
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = [0, *accumulate(len(own) // ids.itemsize for own in packed)]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
-    def _pieces(self, text: str) -> Iterator[bytes]:
+    def _pieces(self, text: bytes) -> Iterator[bytes]:
         for index, part in enumerate(self._special.split(text)):
             if index % 2:
-                yield _packed([self._vocabulary.special_tokens[part]])
+                yield _packed([self._special_ids[part]])
             else:
-                yield b"".join(map(self._words.__getitem__, self._vocabulary.splitter(part)))
-
-
-class _EncodedWords(dict):
-    """The packed ids of any word. A bounded number of short words is remembered."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._symbols = vocabulary.symbols
-        self._encoder = BacktrackingEncoder(vocabulary.alphabet, vocabulary.merges)
-
-    def __missing__(self, word: str) -> bytes:
-        packed = _packed(self._encoder.encode(self._symbols(word)))
-        if len(word) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+                yield b"".join(map(self._chunks.__getitem__, self._splitter.chunks(part)))
 
 
 def _packed(ids: list[int]) -> bytes:

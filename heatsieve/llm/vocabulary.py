@@ -12,8 +12,11 @@ from pathlib import Path
 import regex
 import tokenizers
 
-# Where a file's ByteLevel step cuts a text, unless the file has a pattern of its own.
-_BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The two ways in which the files cut words: with the space before them, and without white space.
+_SPACED_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BARE_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_BEFORE_SPACED_WORD = re.compile(rb"(?= [!-~])")
+_COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 # The files write a printable byte as itself, and the others as the characters from U+0100 on.
 _PRINTABLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
@@ -24,7 +27,7 @@ _BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(
 # A symbol is a byte as a character, raised by this much if it ends a word and the file marks that.
 _WORD_END = 256
 
-_BEYOND_LATIN = re.compile(r"[^\x00-ſ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u017f]")
 
 
 class Vocabulary:
@@ -71,24 +74,33 @@ class Vocabulary:
 class WordSplitter:
     """Normalizes a text and cuts it into the words within which merges apply.
 
+    It first makes cheap cuts, at white space, into chunks whose words don't depend on each other.
+
     Python and the `tokenizers` library know different versions of Unicode. They agree on all that
-    version 3.2 had, so only a text with a newer character is cut by the library's slower steps.
+    version 3.2 had, so only a chunk with a newer character goes through the library's slower steps.
     """
 
     def __init__(self, normalizer: dict | None, pre_tokenizer: dict | None) -> None:
-        self._normalizers = [_normalizer(step) for step in _steps(normalizer, "normalizers")]
         self._word = regex.compile(_word_pattern(_steps(pre_tokenizer, "pretokenizers")))
+        drops_spaces = self._word.pattern == _BARE_WORD
+        self.chunks = bytes.split if drops_spaces else _BEFORE_SPACED_WORD.split
+        self._normalizers = [
+            _normalizer(step["type"])
+            for step in _steps(normalizer, "normalizers")
+            if not (drops_spaces and step == _COLLAPSE_SPACES)
+        ]
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         steps = {"normalizer": normalizer, "pre_tokenizer": pre_tokenizer, "model": no_model}
         self._library = tokenizers.Tokenizer.from_str(json.dumps(steps))
 
-    def __call__(self, text: str) -> list[str]:
-        rare = () if text.isascii() else set(_BEYOND_LATIN.findall(text))
-        if any(unicodedata.ucd_3_2_0.category(character) == "Cn" for character in rare):
+    def words(self, chunk: bytes) -> list[str]:
+        """The normalized words of one of the `chunks` of a text in UTF-8."""
+        text = chunk.decode(errors="replace")
+        if _BEYOND_LATIN.search(text) and "Cn" in map(unicodedata.ucd_3_2_0.category, text):
             return self._cut_by_library(text)
         for normalize in self._normalizers:
             text = normalize(text)
-        return self._word.findall(text)
+        return [text] if text.isalpha() else self._word.findall(text)
 
     def _cut_by_library(self, text: str) -> list[str]:
         if self._normalizers:
@@ -105,26 +117,22 @@ def _steps(step: dict | None, members: str) -> list[dict]:
     return step.get(members, [step]) if step else []
 
 
-def _normalizer(step: dict) -> Callable[[str], str]:
-    kind = step["type"]
+def _normalizer(kind: str) -> Callable[[str], str]:
     if kind == "Lowercase":
         # Letters are lowered one by one, so there is no final sigma.
         return lambda text: text.replace("Σ", "σ").lower()
-    if kind == "Replace":
-        pattern = step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"])
-        return partial(regex.compile(pattern).sub, step["content"].replace("\\", r"\\"))
-    _require(kind in ("NFC", "NFD"), f"the normalizer {kind}")
+    _require(kind == "NFC", f"the normalizer {kind}")
     return partial(unicodedata.normalize, kind)
 
 
 def _word_pattern(steps: list[dict]) -> str:
     match steps:
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return _BYTE_LEVEL_WORD
+            return _SPACED_WORD
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if pattern == _BARE_WORD:
             return pattern
     raise ValueError("tokenizer files with this pre-tokenizer are not supported")
 
