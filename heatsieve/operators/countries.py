@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heatsieve.functions.text import fold_spelling
 from heatsieve.operators.components import connected_components
 from heatsieve.operators.sequences import in_slices, runs
-from heatsieve.operators.skew import broadcast_if_few, lookup, salted_lookup
+from heatsieve.operators.skew import lookup, static_lookup
 from heatsieve.operators.typos import typo_links
 from heatsieve.rules import ALLOWED_COUNTRIES
 from heatsieve.storage.scratch import materialize
@@ -33,7 +33,7 @@ def with_country_code(readings: DataFrame, spellings: DataFrame) -> DataFrame:
         F.min("country_code").alias("country_code")
     )
     folded = readings.withColumn("folded", fold_spelling(F.col("country")))
-    return salted_lookup(folded, broadcast_if_few(codes), ["folded"]).drop("folded")
+    return static_lookup(folded, codes, ["folded"]).drop("folded")
 
 
 def country_periods(readings: DataFrame, spellings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatsieve.storage.scratch import materialize
+from heatsieve.storage.scratch import cached, materialize
 
 LANES = 256
 
@@ -15,6 +15,7 @@ LANES = 256
 HOT_ROWS = 50_000
 
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 * 2**20
 
 _PROBES_PER_HOT_GROUP = 50
 
@@ -40,12 +41,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) ->
     return broadcast_if_few(sizes.where(F.col("rows") > hot_rows).drop("rows"))
 
 
+def as_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+    """The rows as a table to broadcast, or None if there are too many rows or bytes of them."""
+    size = F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))
+    count, size = rows.agg(F.count("*"), size).first()
+    if count > max_rows or size > BROADCAST_BYTES:
+        return None
+    local = (rows if count else rows.limit(0)).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(local, rows.schema))
+
+
 def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute narrow rows now: as a table to broadcast if they are few, else as a stored one."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(rows, "join-side")
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    """Compute rows now, and once: as a table to broadcast if it is small, else as a stored one."""
+    with cached(rows):
+        small = as_broadcast(rows, max_rows)
+        return materialize(rows, "join-side") if small is None else small
 
 
 def lookup(
@@ -82,3 +92,12 @@ def salted_lookup(
     salted = in_lanes(with_lanes(rows)).withColumn("lane", F.col("lane") % lanes)
     copies = with_lanes(summary).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return lookup(salted.drop("lanes"), copies.drop("lanes"), [*keys, "lane"], "left").drop("lane")
+
+
+def static_lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a batch or a stream to a summary as it is now: broadcast if small, else salted."""
+    with cached(summary):
+        small = as_broadcast(summary)
+        if small is None:
+            return salted_lookup(rows, materialize(summary, "join-side"), keys)
+    return lookup(rows, small, keys, "left")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from heatsieve import FolderTopic, device_windows, keep_readings, parse_records
 from heatsieve.operators import summaries
+from heatsieve.operators.countries import with_country_code
 from heatsieve.operators.skew import broadcast_if_few, hot_keys, lookup, salted_lookup
+from tests.support.builders import frame
 from tests.support.compare import tuples_of
 from tests.support.plans import plan_of, settings
 
@@ -72,3 +74,14 @@ def test_a_side_is_broadcast_only_up_to_its_limit_and_stays_whole(spark, size, i
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = lookup(spark.range(99), broadcast_if_few(spark.range(size), max_rows=10), ["id"])
         assert ("BroadcastHashJoin" in plan_of(joined), joined.count()) == (is_broadcast, size)
+
+
+def test_a_few_rows_of_many_bytes_are_not_broadcast(spark):
+    heavy = spark.range(40).withColumn("load", F.repeat(F.hex("id"), 10**6))
+    assert "FileScan" in plan_of(broadcast_if_few(heavy))
+
+
+def test_known_spellings_are_broadcast_as_they_are(spark, topic_readings):
+    spellings = frame(spark, [("France", "FR")], "spelling string, country_code string")
+    plan = plan_of(with_country_code(topic_readings, spellings))
+    assert "BroadcastExchange" in plan and "explode" not in plan
