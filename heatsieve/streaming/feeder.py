@@ -1,7 +1,8 @@
 """The feeder: publishes every non-blank line of event files to the input topic, broken or not.
 
 Messages go out as UTF-8 bytes without a key. All lines of a file go to one topic partition, in
-their order. The work is divided by blocks of lines, so a huge file never lands in one task.
+their order. Lines are numbered in blocks, so that a huge file is spread over many tasks. A broker
+keeps order only for one producer, so there each file has a single sender at a time.
 """
 
 from __future__ import annotations
@@ -21,9 +22,6 @@ from heatsieve.storage.tables import AppendTable
 
 TOPIC_PARTITIONS = 3
 
-# A broker refuses records above one mebibyte by default; this leaves room for their framing.
-MAX_MESSAGE_BYTES = 1_048_000
-
 _FILE_GROUPS = 4096
 _SET_BY_BROKER = 1
 
@@ -35,6 +33,20 @@ class FeedReport(NamedTuple):
     failed: int
 
 
+class FeedFailed(RuntimeError):
+    """The broker refused a message or could not be reached.
+
+    In `report`, the whole wave that it happened in counts as failed, as do the later ones.
+    """
+
+    def __init__(self, report: FeedReport, first_unsure: int) -> None:
+        super().__init__(
+            f"sent {report.sent} messages, {report.failed} failed or are unconfirmed: "
+            f"those of each file from its message number {first_unsure} on"
+        )
+        self.report = report
+
+
 def number_messages(
     lines: DataFrame, partitions: int = TOPIC_PARTITIONS, block_bits: int = 15
 ) -> DataFrame:
@@ -106,24 +118,20 @@ def feed_broker(
     send: Callable[[DataFrame], None],
     topic: str = RAW_TOPIC,
     partitions: int = TOPIC_PARTITIONS,
-    max_message_bytes: int = MAX_MESSAGE_BYTES,
     wave_size: int = 10_000_000,
 ) -> FeedReport:
-    """Publish the messages at least once through `send`, such as `kafka_sink(servers).write`.
+    """Publish every message at least once through `send`, such as `kafka_sink(servers).write`.
 
-    A broker keeps order only for one producer, so files go out side by side and in waves: each wave
-    sends the next `wave_size` messages of every file. Messages that the broker would refuse for
-    their size are counted as failed instead of ending the job.
+    Files go out side by side and in waves: each wave sends, and reads, only the next `wave_size`
+    messages of every file. A message that the broker refuses, as for its size, raises `FeedFailed`.
     """
     wave = F.floor((F.col("send_order") - 1) / wave_size)
-    messages = materialize(number_messages(lines, partitions).withColumn("wave", wave), "messages")
-    fits = F.octet_length("raw_message") <= max_message_bytes
-    sent, failed, waves = messages.agg(
-        F.count_if(fits), F.count_if(~fits), F.zeroifnull(F.max("wave") + 1)
-    ).first()
-    for number in range(waves):
-        send(
-            messages.where(fits & (F.col("wave") == number))
+    numbered = number_messages(lines, partitions).withColumn("wave", wave)
+    messages = materialize(numbered, "messages", partition_by=["wave"])
+    sizes = [size for _, size in sorted(messages.groupBy("wave").count().collect())]
+    for number in range(len(sizes)):
+        records = (
+            messages.where(F.col("wave") == number)
             .repartition("file_id")
             .sortWithinPartitions("file_id", "send_order")
             .select(
@@ -132,7 +140,12 @@ def feed_broker(
                 F.col("raw_message").cast("binary").alias("value"),
             )
         )
-    return FeedReport(sent, failed)
+        try:
+            send(records)
+        except Exception as refusal:
+            report = FeedReport(sum(sizes[:number]), sum(sizes[number:]))
+            raise FeedFailed(report, number * wave_size + 1) from refusal
+    return FeedReport(sent=sum(sizes), failed=0)
 
 
 def _deal_files(hands: int) -> Column:

@@ -4,10 +4,11 @@ import pytest
 
 from heatsieve import AppendTable, FolderTopic
 from heatsieve.sources.dataset import TABLE_SCHEMAS
-from heatsieve.streaming.feeder import feed_broker, feed_folder, number_messages
+from heatsieve.streaming.feeder import FeedFailed, feed_broker, feed_folder, number_messages
 from tests.support.brute_force import grouped
 from tests.support.builders import frame
 from tests.support.compare import rows_of, tuples_of
+from tests.support.plans import plan_of
 
 FILES, LINES = range(7), range(1, 41)
 IN_FILE_ORDER = {f"{file}": [f"{file} {line}" for line in LINES if line % 4] for file in FILES}
@@ -43,11 +44,24 @@ def test_a_second_feed_goes_on_from_the_last_offsets(spark, lines, output):
         assert offsets == list(range(len(offsets)))
 
 
-def test_waves_keep_the_order_of_each_file_and_oversized_messages_count_as_failed(spark, lines):
-    huge = frame(spark, [(99, 1, "x" * 11)], TABLE_SCHEMAS["event_file_lines"])
+def test_waves_keep_the_order_of_each_file_and_read_only_their_own_messages(lines):
     waves = []
-    report = feed_broker(lines.union(huge), waves.append, max_message_bytes=10, wave_size=12)
-    assert (report, len(waves)) == ((MESSAGES, 1), 3)
+    assert (feed_broker(lines, waves.append, wave_size=12), len(waves)) == ((MESSAGES, 0), 3)
     sent = [row for wave in waves for row in rows_of(wave)]
     assert by_file(row["value"].decode() for row in sent) == IN_FILE_ORDER
     assert len({(row["value"].split()[0], row["partition"]) for row in sent}) == len(FILES)
+    assert "PartitionFilters: [isnotnull(wave" in plan_of(waves[1])
+
+
+def test_a_message_of_any_size_reaches_the_sender(spark):
+    huge = frame(spark, [(99, 1, "x" * 2_000_000)], TABLE_SCHEMAS["event_file_lines"])
+    waves = []
+    assert feed_broker(huge, waves.append) == (1, 0)
+    assert [len(row["value"]) for row in rows_of(*waves)] == [2_000_000]
+
+
+def test_a_refusal_ends_the_feed_and_says_where(lines):
+    accepted = iter([None])
+    with pytest.raises(FeedFailed, match="from its message number 13 on") as failure:
+        feed_broker(lines, lambda _wave: next(accepted), wave_size=12)
+    assert failure.value.report == (12 * len(FILES), MESSAGES - 12 * len(FILES))
