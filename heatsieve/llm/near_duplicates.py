@@ -15,7 +15,7 @@ then only those nodes get their texts and are compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 from itertools import groupby
 from operator import attrgetter
@@ -64,12 +64,11 @@ def _verdicts(docs: DataFrame, minhash: MinHash) -> DataFrame:
     texts = docs.select(doc_key(), F.col("doc_id").cast("long"), text_bytes())
     sketches = stored(map_rows(texts, sketched, _SKETCHES), "sketches")
     nodes = _distinct_sets(sketches)
-    linked = nodes.select("node", "set_hash", "keeper").join(_roots(nodes, texts, minhash), "node")
-    linked = stored(linked, "linked")
-    keepers = linked.groupBy("root").agg(F.min("keeper").alias("keeper"))
-    joined = skewed_lookup(linked.drop("keeper"), keepers, ["root"]).select("set_hash", "keeper")
-    by_set = joined.unionByName(nodes.where("copied").select("set_hash", "keeper"))
-    by_set = by_set.groupBy("set_hash").agg(F.min("keeper").alias("keeper"))
+    placed = nodes.join(_roots(nodes, texts, minhash), "node", "left")
+    root = F.coalesce("root", "node").alias("root")
+    placed = stored(placed.select("set_hash", "keeper", root), "components")
+    keepers = placed.groupBy("root").agg(F.min("keeper").alias("keeper"))
+    by_set = skewed_lookup(placed.drop("keeper"), keepers, ["root"])
 
     # Documents without words get keys of their own, or they would all meet in one task.
     set_hash = F.coalesce("set_hash", F.hex("doc.content").cast("binary")).alias("set_hash")
@@ -89,7 +88,6 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     sets = sketches.where("n_shingles > 0").groupBy("set_hash", "n_shingles")
     nodes = sets.agg(
         F.min(F.struct("doc", "doc_id")).alias("keeper"),
-        (F.count("*") > 1).alias("copied"),
         F.first("bands").alias("bands"),
         F.first("signature").alias("signature"),
     )
@@ -97,7 +95,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """`node` and the `root` of its component, for every node that has a link."""
+    """`node` and the `root` of its component, for every node that is not that root."""
     members = _shared_buckets(nodes)
     candidates = nodes.join(members.select("node").distinct(), "node", "semi")
     candidates = candidates.select("keeper.doc", "node", "n_shingles", "bands", "signature")
@@ -107,15 +105,16 @@ def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     followers = members.where("node != first_node")
     stars = connected_components(_links(_around_first_nodes(followers), candidates, minhash))
     bridges = _links(_in_divided_buckets(followers, stars), candidates, minhash)
-    roots = connected_components(stars.union(bridges))
-    return roots.union(roots.select("root", "root").distinct())
+    return connected_components(stars.union(bridges))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each with its bucket's `first_node`."""
     members = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("first_node"), F.count("*"))
-    shared = buckets.toDF("bucket", "first_node", "members").where("members > 1").drop("members")
+    buckets = members.groupBy("bucket").agg(
+        F.min("node").alias("first_node"), F.count("*").alias("members")
+    )
+    shared = buckets.where("members > 1").drop("members")
     return stored(skewed_lookup(members, shared, ["bucket"]).dropna(subset="first_node"), "buckets")
 
 
@@ -148,7 +147,7 @@ def _in_divided_buckets(followers: DataFrame, stars: DataFrame) -> DataFrame:
 def _links(parties: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """Enough confirmed links to join the components that a host and any node of its party join."""
 
-    def meet(seats: DataFrame, nodes: DataFrame, task, schema: str) -> DataFrame:
+    def meet(seats: DataFrame, nodes: DataFrame, task: Callable, schema: str) -> DataFrame:
         tasks = shuffle_partitions(seats.sparkSession)
         seated = lookup(seats, nodes, ["node"]).repartition(tasks, "meeting")
         in_order = seated.sortWithinPartitions("meeting", "visiting")
