@@ -38,6 +38,11 @@ class CharacterModel:
     def __init__(self) -> None:
         self._levels: dict[int, tuple[SortedHashes, SortedHashes]] = {}
 
+    @property
+    def is_uniform(self) -> bool:
+        """Whether nothing has been learned."""
+        return not self._levels
+
     def add_level(self, grams: np.ndarray, probabilities: np.ndarray) -> None:
         """Take all grams of one length, as rows of code points."""
         contexts, context_of = np.unique(hash_grams(grams[:, :-1]), return_inverse=True)

@@ -54,7 +54,7 @@ def train_language_identifier(
     that knows no language. `max_grams` bounds what is collected and later sent to the tasks. A
     language with too few texts to calibrate, about forty, rejects nothing.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull())
     named = usable.select("lang").distinct().limit(_MOST_LANGUAGES + 1)
     languages = sorted(row.lang for row in named.collect())
     if len(languages) > _MOST_LANGUAGES:
@@ -72,8 +72,9 @@ def train_language_identifier(
     models = fit_models(trial.union(final), 2 * n, order, max_grams)
 
     unseen = usable.where(held_back).select(language.cast("int").alias("language"), "text")
-    means, spreads = _calibrate(unseen, models[:n], order)
-    return LanguageIdentifier(order, languages, models[n:], means, spreads)
+    described = zip(languages, models[n:], *_calibrate(unseen, models[:n], order))
+    learned = [one for one, model in zip(described, models[n:]) if not model.is_uniform]
+    return LanguageIdentifier(order, *map(list, zip(*learned)))
 
 
 def identify_languages(
