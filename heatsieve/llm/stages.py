@@ -26,12 +26,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     rather than that of all its steps together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    if settings.get(_FREE_SHUFFLES, None) is not None:
+        return materialize(rows, purpose)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows, purpose)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        settings.unset(_FREE_SHUFFLES)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
