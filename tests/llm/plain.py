@@ -58,7 +58,7 @@ def words_left(corpus: Corpus, window: int) -> dict[int, list[str]]:
 
 
 def secret_shapes(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
     found = [("assign", m) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
