@@ -11,12 +11,12 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatsieve.functions.times import DAY, HOUR, MINUTE, micros, micros_between
 from heatsieve.models.fitting import least_squares
-from heatsieve.operators.sequences import with_look_back
+from heatsieve.operators.sequences import in_slices, with_history
 from heatsieve.operators.skew import lookup
 from heatsieve.operators.windows import device_windows
 from heatsieve.storage.scratch import materialize
@@ -92,32 +92,29 @@ def _with_features(windows: DataFrame, devices: DataFrame, overall_mean: float)
     """Add `level` and `_FEATURES`. A device without a history takes its level from its windows."""
     features = {}
     for lag in _LAGS:
-        excess = F.col(f"mean_{lag}") - F.col("level")
+        excess = _earlier(lag).value - F.col("level")
         features[f"fast_{lag}"] = excess * F.exp(-_age(lag) / micros(_FAST_FADE))
         features[f"slow_{lag}"] = excess * F.exp(-_age(lag) / micros(_SLOW_FADE))
         features[f"daily_{lag}"] = excess * F.cos(_daily_angle(_age(lag)))
     swing = F.col("spread") * (1 - F.zeroifnull(F.exp(-_age(1) / micros(_SLOW_FADE))))
     time_of_day = _daily_angle(F.unix_micros("window_start"))
     features |= {"day_sine": swing * F.sin(time_of_day), "day_cosine": swing * F.cos(time_of_day)}
-    with_past = with_look_back(windows, "device_id", "window_start", DAY, _past)
+    point = ("device_id", "window_start")
+    with_past = with_history(in_slices(windows, *point), *point, "avg_temperature", max(_LAGS))
     return (
         lookup(with_past, devices, ["device_id"], "left")
-        .withColumn("level", F.coalesce("usual", "mean_so_far", F.lit(overall_mean)))
+        .withColumn("level", F.coalesce("usual", "mean_before", F.lit(overall_mean)))
         .withColumns({name: F.zeroifnull(features[name]) for name in _FEATURES})
     )
 
 
-def _past(in_order: WindowSpec) -> dict[str, Column]:
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    past = {"mean_so_far": F.avg("avg_temperature").over(earlier)}
-    for lag in _LAGS:
-        past[f"mean_{lag}"] = F.lag("avg_temperature", lag).over(in_order)
-        past[f"start_{lag}"] = F.lag("window_start", lag).over(in_order)
-    return past
+def _earlier(lag: int) -> Column:
+    """The start `at` and the mean `value` of the device's window so many back; null if none."""
+    return F.get("latest", lag - 1)
 
 
 def _age(lag: int) -> Column:
-    return micros_between(f"start_{lag}", "window_start")
+    return micros_between(_earlier(lag).at, "window_start")
 
 
 def _daily_angle(microseconds: Column) -> Column:

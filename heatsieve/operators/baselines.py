@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +18,6 @@ from heatsieve.storage.scratch import materialize
 # Added to every limit, so that arithmetic noise never makes an outlier of a constant value.
 TOLERANCE = 1e-6
 
-_CLIPPED_SCHEMA = (
-    "device_id string, event_count bigint, kept_count bigint, clip_rounds int, "
-    "baseline_mean double, baseline_stddev double"
-)
 _ITERATIONS_PER_JOB = 2
 
 
@@ -51,27 +46,19 @@ def outliers(readings: DataFrame, baselines: DataFrame, sigmas: float = 3.0) ->
     )
 
 
-def clipped_baselines(
-    readings: DataFrame, sigmas: float = 3.0, max_values_in_task: int = 50_000
-) -> DataFrame:
+def clipped_baselines(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Each device's mean and deviation after discarding outliers until none is left.
 
-    Readings are reduced to a histogram per device. Sensors have a finite resolution, so nearly all
-    histograms are small, and these are clipped to the end in one go. Those with more than
-    `max_values_in_task` values stay spread out and take one aggregation per pass instead.
+    Readings are reduced to a histogram per device. Each pass is one aggregation of the histograms
+    of the devices that have not yet settled, so no device is ever gathered in one task.
     """
     counts = readings.groupBy("device_id", "temperature").agg(F.count("*").alias("weight"))
     histograms = materialize(counts, "histograms")
-    sizes = histograms.groupBy("device_id").agg(
-        F.count("*").alias("values"),
+    devices = histograms.groupBy("device_id").agg(
         F.sum("weight").alias("event_count"),
         (F.sum(F.col("weight") * F.col("temperature")) / F.sum("weight")).alias("center"),
     )
-    large = materialize(sizes.where(F.col("values") > max_values_in_task), "large-histograms")
-    marked = lookup(histograms, large.select("device_id", "values"), ["device_id"], "left")
-    results = [_clip_in_tasks(marked.where(F.col("values").isNull()), sigmas)]
-    results += _clip_across_tasks(histograms, large, sigmas)
-    return reduce(DataFrame.unionByName, results)
+    return reduce(DataFrame.unionByName, _settled_devices(histograms, devices, sigmas))
 
 
 def device_biases(readings: DataFrame, iterations: int = 10) -> DataFrame:
@@ -102,43 +89,7 @@ def device_biases(readings: DataFrame, iterations: int = 10) -> DataFrame:
     return biases
 
 
-def _clip_in_tasks(histograms: DataFrame, sigmas: float) -> DataFrame:
-    def clip(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Clip all devices of a frame at once, their histograms laid end to end."""
-        for frame in frames:
-            device = np.repeat(np.arange(len(frame)), frame["values"].map(len))
-            values, weights = (np.concatenate(frame[name].values) for name in ("values", "weights"))
-            event_count = np.bincount(device, weights)
-            passes = np.zeros(len(frame), dtype="int32")
-            while True:
-                kept = np.bincount(device, weights)
-                mean = np.bincount(device, weights * values) / kept
-                distance = np.abs(values - mean[device])
-                squares = np.bincount(device, weights * distance**2)
-                stddev = np.sqrt(squares / np.where(kept > 1, kept - 1, np.nan))
-                outside = (weights > 0) & (distance > sigmas * stddev[device] + TOLERANCE)
-                if not outside.any():
-                    break
-                passes += np.bincount(device, outside) > 0
-                weights[outside] = 0
-            yield frame[["device_id"]].assign(
-                event_count=event_count.astype("int64"),
-                kept_count=kept.astype("int64"),
-                clip_rounds=passes,
-                baseline_mean=mean,
-                baseline_stddev=stddev,
-            )
-
-    bins = F.sort_array(F.collect_list(F.struct("temperature", "weight")))
-    packed = histograms.groupBy("device_id").agg(bins.alias("bins"))
-    return packed.select(
-        "device_id",
-        F.col("bins.temperature").alias("values"),
-        F.col("bins.weight").alias("weights"),
-    ).mapInPandas(clip, _CLIPPED_SCHEMA)
-
-
-def _clip_across_tasks(
+def _settled_devices(
     histograms: DataFrame, devices: DataFrame, sigmas: float
 ) -> Iterator[DataFrame]:
     """Yield, pass by pass, the devices that have nothing left to discard.
@@ -154,10 +105,8 @@ def _clip_across_tasks(
     reach = sigmas * F.zeroifnull("baseline_stddev") + TOLERANCE
     settled = (F.col("low") >= mean - reach) & (F.col("high") <= mean + reach)
 
-    active = devices.withColumns({"low": F.lit(-np.inf), "high": F.lit(np.inf)})
+    active = devices.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     for passes in count():
-        if active.isEmpty():
-            return
         remaining = lookup(histograms, active, ["device_id"]).where(
             temperature.between(F.col("low"), F.col("high"))
         )
@@ -178,3 +127,5 @@ def _clip_across_tasks(
             F.greatest("low", mean - reach).alias("low"),
             F.least("high", mean + reach).alias("high"),
         )
+        if active.isEmpty():
+            return

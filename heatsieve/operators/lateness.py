@@ -90,42 +90,26 @@ def loss_by_setting(
 def device_clocks(readings: DataFrame) -> DataFrame:
     """Per device, the least, median and greatest delay, and how many readings were overtaken.
 
-    A reading is overtaken if one with a later event time arrived strictly before it. A device that
-    is small enough to need no slices gets its median along the way. That of a busy one is sought
-    apart, and its identical readings, which no cut in time can separate, are merged first.
+    A reading is overtaken if one with a later event time arrived strictly before it. Identical
+    readings, which no cut in time can separate, are merged first.
     """
-    times = readings.select("device_id", "arrived_at", "event_timestamp")
     event_time, delay, copies = F.col("event_timestamp"), F.col("delay"), F.col("copies")
-    sliced = in_slices(times, "device_id", "arrived_at").withColumn(
-        "delay", micros_between(event_time, "arrived_at")
+    merged = readings.groupBy("device_id", "arrived_at", event_time).agg(
+        F.count("*").alias("copies"), micros_between(event_time, "arrived_at").alias("delay")
     )
-    is_small = F.col("slice").isNull()
-    small, busy = sliced.where(is_small), sliced.where(~is_small)
-    merged = busy.groupBy(*busy.columns).agg(F.count("*").alias("copies"))
-    counted = small.withColumn("copies", F.lit(1)).unionByName(merged)
-
-    middle = F.shiftright(F.count("*") - 1, 1).cast("int")
-    slices = (
-        with_max_before(counted, "high_water", event_time, ["device_id"], "arrived_at")
-        .groupBy("device_id", "slice")
-        .agg(
-            F.sum(copies).alias("readings"),
-            F.min(delay).alias("least"),
-            F.get(F.sort_array(F.collect_list(F.when(is_small, delay))), middle).alias("median"),
-            F.max(delay).alias("greatest"),
-            F.sum(F.when(event_time < F.col("high_water"), copies).otherwise(0)).alias("overtaken"),
-        )
-    )
-    busy_medians = lower_medians(busy, "device_id", "delay")
+    sliced = in_slices(merged, "device_id", "arrived_at")
+    overtaken = F.when(event_time < F.col("high_water"), copies).otherwise(0)
+    medians = lower_medians(sliced, "device_id", "delay", "copies")
     return (
-        slices.unionByName(busy_medians, allowMissingColumns=True)
+        with_max_before(sliced, "high_water", event_time, ["device_id"], "arrived_at")
+        .unionByName(medians, allowMissingColumns=True)
         .groupBy("device_id")
         .agg(
-            F.sum("readings").alias("event_count"),
-            F.min("least").alias("min_delay_us"),
+            F.sum(copies).alias("event_count"),
+            F.min(delay).alias("min_delay_us"),
             F.max("median").alias("median_delay_us"),
-            F.max("greatest").alias("max_delay_us"),
-            F.sum("overtaken").alias("out_of_order_count"),
+            F.max(delay).alias("max_delay_us"),
+            F.sum(overtaken).alias("out_of_order_count"),
         )
     )
 

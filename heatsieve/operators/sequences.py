@@ -20,32 +20,40 @@ from heatsieve.operators.skew import HOT_ROWS, broadcast_if_few, lookup, probes
 from heatsieve.storage.scratch import materialize
 
 _REACHES_PER_SLICE = 32
-_WIDENING = 8
 
-# The lengths of time tried for a slice, in microseconds: from 8 seconds to beyond any date.
-_WIDTHS = [1_000_000 * _WIDENING**power for power in range(1, 14)]
+# Slices last a power of two of microseconds: from 4 of them, by way of a second, beyond any date.
+_SECOND_BITS, _WIDENING_BITS = 20, 3
+_TRIED_BITS = list(range(5, 60, _WIDENING_BITS))
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
 def in_slices(rows: DataFrame, key: str, time: str, max_rows: int = HOT_ROWS) -> DataFrame:
-    """Store the rows and add `slice`, a period that holds at most about `max_rows` of a key.
+    """Store the rows and add `slice`, the start of a period with at most about `max_rows` of a key.
 
-    Each busy key gets the longest period that none of its bursts overfills, down to one second.
+    Each busy key gets the longest period, down to a second, that none of its bursts overfills. A
+    second that is still too full is cut finer on its own, so one burst doesn't shatter the rest.
     """
-    stored = materialize(rows, "sequences")
-    period = F.call_function("div", F.unix_micros(time), F.col("width"))
-    widths = (
-        probes(stored.select(key, time), max_rows)
-        .withColumn("width", F.explode(F.lit(_WIDTHS)))
-        .groupBy(key, "width", period)
+
+    def start(bits: Column) -> Column:
+        whole_periods = F.call_function("shiftright", F.unix_micros(time), bits)
+        return F.call_function("shiftleft", whole_periods, bits)
+
+    stored = materialize(rows, "sequences").withColumn("second", start(F.lit(_SECOND_BITS)))
+    bits, second = F.col("bits"), F.col("second")
+    widths = broadcast_if_few(
+        probes(stored.select(key, time, second), max_rows)
+        .withColumn("bits", F.explode(F.lit(_TRIED_BITS)))
+        .groupBy(key, F.when(bits <= _SECOND_BITS, second).alias("second"), bits, start(bits))
         .agg(F.sum("weight").alias("rows"))
         .where(F.col("rows") > max_rows)
-        .groupBy(key)
-        .agg((F.min("width") / _WIDENING).cast("long").alias("width"))
+        .groupBy(key, second)
+        .agg((F.min(bits) - _WIDENING_BITS).alias("bits"))
     )
-    measured = lookup(stored, broadcast_if_few(widths), [key], "left")
-    return measured.select(*rows.columns, period.alias("slice"))
+    of_keys = widths.where(second.isNull()).drop("second")
+    of_seconds = widths.where(second.isNotNull()).withColumnRenamed("bits", "finer_bits")
+    measured = lookup(lookup(stored, of_keys, [key], "left"), of_seconds, [key, "second"], "left")
+    return measured.select(*rows.columns, start(F.coalesce("finer_bits", bits)).alias("slice"))
 
 
 def with_previous(sliced: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -86,6 +94,48 @@ def with_sum_before(
     return both.select(*sliced.columns, total.alias(name))
 
 
+def with_history(sliced: DataFrame, key: str, time: str, value: str, depth: int) -> DataFrame:
+    """Add `mean_before`, over all the key's earlier rows, and `latest`, the last `depth` of them.
+
+    `latest` is an array of `at` and `value`, newest first. A key has each time once.
+    """
+
+    def lagged(column: Column, in_order: WindowSpec) -> Column:
+        lags = (F.lag(column, lag).over(in_order) for lag in range(1, depth + 1))
+        return F.array_compact(F.array(*lags))
+
+    def past(total: Column, count: Column, latest: Column, in_order: WindowSpec) -> Column:
+        earlier = in_order.rowsBetween(*_BEFORE)
+        return F.struct(
+            F.sum(total).over(earlier).alias("total"),
+            F.sum(count).over(earlier).alias("rows"),
+            F.flatten(lagged(latest, in_order)).alias("latest"),
+        )
+
+    point = F.struct(F.col(time).alias("at"), F.col(value).alias("value"))
+    newest = F.slice(F.sort_array(F.collect_list(point), asc=False), 1, depth)
+    by_slice = Window.partitionBy(key).orderBy("slice")
+    of_slices = past(F.col("total"), F.col("rows"), F.col("latest"), by_slice)
+    carried = (
+        sliced.where(F.col("slice").isNotNull())
+        .groupBy(key, "slice")
+        .agg(F.sum(value).alias("total"), F.count("*").alias("rows"), newest.alias("latest"))
+        .select(key, "slice", of_slices.alias("_carried"))
+    )
+    in_slice = Window.partitionBy(key, "slice").orderBy(time)
+    both = sliced.withColumn("_inside", past(F.col(value), F.lit(1), F.array(point), in_slice))
+    total, rows = (
+        F.zeroifnull(f"_inside.{name}") + F.zeroifnull(f"_carried.{name}")
+        for name in ("total", "rows")
+    )
+    latest = F.concat("_inside.latest", F.coalesce("_carried.latest", F.array()))
+    return both.join(carried, [key, "slice"], "left").select(
+        *sliced.columns,
+        F.try_divide(total, rows).alias("mean_before"),
+        F.slice(latest, 1, depth).alias("latest"),
+    )
+
+
 def runs(sliced: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """The longest stretches of a key's consecutive rows that have the same non-null value.
 
@@ -126,6 +176,8 @@ def with_look_back(
 ) -> DataFrame:
     """Add `columns` over a window in which a row sees at least its key's rows up to `reach` back.
 
+    It may or may not see older rows, so the columns must not depend on those.
+
     This is for rows of limited density, such as one per key and 5 minutes. For them slices of a
     fixed length will do, each with copies of the rows just before it, and they are read only once.
     """
@@ -140,10 +192,12 @@ def with_look_back(
     )
 
 
-def lower_medians(rows: DataFrame, key: str, value: str, bucket_bits: int = 18) -> DataFrame:
-    """Per key, the exact lower `median` of a non-null integer column, in three passes.
+def lower_medians(
+    rows: DataFrame, key: str, value: str, copies: str, bucket_bits: int = 18
+) -> DataFrame:
+    """Per key, the exact lower `median` of non-null integers that each count `copies` times.
 
-    Nothing is sorted but histograms. Each finds the bucket that holds the median, and the next one
+    Nothing is sorted but three histograms. Each finds the bucket with the median, and the next one
     divides only that bucket into 2**`bucket_bits` parts, until these are single values.
     """
     size, rank, whole = F.col("size"), F.col("rank"), Window.partitionBy(key)
@@ -154,14 +208,14 @@ def lower_medians(rows: DataFrame, key: str, value: str, bucket_bits: int = 18)
         """Each key's bucket with the median, and the `rank` of the median within it."""
         return (
             candidates.groupBy(key, "rank", F.shiftright(value, bits).alias("bucket"))
-            .agg(F.count("*").alias("size"))
+            .agg(F.sum(copies).alias("size"))
             .withColumn("rank", F.coalesce(rank, halfway) - below)
             .where(rank.between(1, size))
         )
 
     candidates = rows.withColumn("rank", F.lit(None).cast("long"))
     for bits in (2 * bucket_bits, bucket_bits):
-        bucketed = rows.select(key, value, F.shiftright(value, bits).alias("bucket"))
+        bucketed = rows.select(key, value, copies, F.shiftright(value, bits).alias("bucket"))
         candidates = lookup(bucketed, broadcast_if_few(middle(candidates, bits)), [key, "bucket"])
     return middle(candidates, 0).select(key, F.col("bucket").alias("median"))
 

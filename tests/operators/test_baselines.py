@@ -2,16 +2,13 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
 from heatsieve.operators import baselines
 from tests.support import brute_force
 from tests.support.builders import at, readings
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 
 
-@pytest.mark.parametrize("max_values_in_task", [0, 30, 50_000])
-def test_clipping_is_the_same_within_and_across_tasks(spark, max_values_in_task):
+def test_each_device_is_clipped_for_as_long_as_it_needs(spark):
     chance = random.Random(8)
     temperatures = {
         "spiky": [round(chance.gauss(4, 0.2), 2) for _ in range(200)] + [5, 7, 12, 20, 58, -45],
@@ -23,7 +20,7 @@ def test_clipping_is_the_same_within_and_across_tasks(spark, max_values_in_task)
     measured = readings(spark, rows)
     expected = brute_force.clipped_baselines(rows_of(measured))
     assert max(row["clip_rounds"] for row in expected) > 2
-    assert_same_rows(baselines.clipped_baselines(measured, 3, max_values_in_task), expected)
+    assert_same_rows(baselines.clipped_baselines(measured), expected)
 
 
 def test_bias_is_measured_against_devices_that_share_a_country_and_hour(spark):

@@ -6,7 +6,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from itertools import groupby
-from statistics import median_low
+from statistics import fmean, median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from heatsieve.operators import sequences
 from heatsieve.operators.skew import HOT_ROWS
 from tests.support.brute_force import grouped
 from tests.support.builders import at, frame
-from tests.support.compare import tuples_of
+from tests.support.compare import rows_of, tuples_of
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +71,16 @@ def test_running_maximum_and_sum(sliced, series):
     assert tuples_of(both, "key", "time", "max", "sum") == sorted(expected)
 
 
+def test_history(sliced, series):
+    found = rows_of(sequences.with_history(sliced, "key", "time", "value", depth=3))
+    assert len(found) == sum(map(len, series.values()))
+    for row in found:
+        earlier = [point for point in series[row["key"]] if point[0] < row["time"]]
+        latest = [(one["at"].replace(tzinfo=None), one["value"]) for one in row["latest"]]
+        assert latest == earlier[:-4:-1]
+        assert row["mean_before"] == (fmean(value for _, value in earlier) if earlier else None)
+
+
 def test_runs(sliced, series):
     expected = []
     for key, points in series.items():
@@ -102,11 +112,20 @@ def test_a_third_of_all_rows_within_one_key_and_minute_is_spread_over_many_slice
     assert {key for key, cut in sizes if cut is not None} == {-1}
 
 
+def test_a_burst_within_one_second_is_cut_finer_than_the_rest_of_its_key(spark):
+    burst, trickle = spark.range(0, 800_000, 2), spark.range(10**7, 10**8, 10**4)
+    rows = burst.union(trickle).select(F.lit(1).alias("key"), F.timestamp_micros("id").alias("at"))
+    slices = sequences.in_slices(rows, "key", "at").groupBy("slice").count()
+    sizes = [size for _, size in tuples_of(slices)]
+    assert (sum(sizes), max(sizes) <= HOT_ROWS, len(sizes) < 200) == (409_000, True, True)
+
+
 @pytest.mark.parametrize("bucket_bits", [0, 2, 3, 18, 31])
 def test_lower_medians(spark, bucket_bits):
     chance = random.Random(4)
     rows = [(size, chance.randrange(-20, 20)) for size in range(1, 30) for _ in range(size)]
     rows += [(0, -(2**62)), (0, 2**62)]
-    medians = sequences.lower_medians(frame(spark, rows, "k int, v bigint"), "k", "v", bucket_bits)
+    counted = frame(spark, rows, "k int, v bigint").groupBy("k", "v").count()
+    medians = sequences.lower_medians(counted, "k", "v", "count", bucket_bits)
     values = grouped(rows, lambda row: row[0], lambda row: row[1])
     assert dict(tuples_of(medians)) == {key: median_low(own) for key, own in values.items()}

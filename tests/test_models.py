@@ -28,6 +28,15 @@ def test_a_forecast_sees_neither_its_own_window_nor_later_ones(spark):
     assert all(one != other for one, other in zip(calm[6:], upset[6:]))
 
 
+def test_equal_histories_give_equal_forecasts_on_every_date(spark):
+    history = [("a", at(-5 * n), 20 + 5 * math.sin(n / 20)) for n in range(1, 400)]
+    model = forecast.WindowForecaster.fit(readings(spark, history))
+    rows = [(f"new{n}", at(days=n, hours=hours), -20.0) for n in range(70) for hours in (0, 26)]
+    predicted = rows_of(model.predict(device_windows(readings(spark, rows))))
+    second = [row["predicted_temperature"] for row in predicted if row["window_start"].hour == 12]
+    assert second == [-20.0] * 70
+
+
 def test_a_verdict_has_no_bearing_on_the_score_of_its_own_device(spark):
     number = F.col("id")
     symptoms = spark.range(80, numPartitions=1).select(
