@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatsieve.storage.scratch import cached, materialize
+from heatsieve.storage.scratch import materialize
 
 LANES = 256
 
@@ -41,21 +41,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) ->
     return broadcast_if_few(sizes.where(F.col("rows") > hot_rows).drop("rows"))
 
 
-def as_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """The rows as a table to broadcast, or None if there are too many rows or bytes of them."""
+def is_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether stored or cached rows are few enough, in number and in bytes, to be broadcast."""
     size = F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))
-    count, size = rows.agg(F.count("*"), size).first()
-    if count > max_rows or size > BROADCAST_BYTES:
-        return None
-    local = (rows if count else rows.limit(0)).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(local, rows.schema))
+    return rows.agg((F.count("*") <= max_rows) & (size <= BROADCAST_BYTES)).first()[0]
 
 
 def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute rows now, and once: as a table to broadcast if it is small, else as a stored one."""
-    with cached(rows):
-        small = as_broadcast(rows, max_rows)
-        return materialize(rows, "join-side") if small is None else small
+    """Store the rows now, and mark them to be broadcast if they turn out to be small."""
+    stored = materialize(rows, "join-side")
+    return F.broadcast(stored) if is_small(stored, max_rows) else stored
 
 
 def lookup(
@@ -96,8 +91,7 @@ def salted_lookup(
 
 def static_lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a batch or a stream to a summary as it is now: broadcast if small, else salted."""
-    with cached(summary):
-        small = as_broadcast(summary)
-        if small is None:
-            return salted_lookup(rows, materialize(summary, "join-side"), keys)
-    return lookup(rows, small, keys, "left")
+    stored = materialize(summary, "join-side")
+    if is_small(stored):
+        return lookup(rows, F.broadcast(stored), keys, "left")
+    return salted_lookup(rows, stored, keys)
