@@ -10,6 +10,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
+from operator import itemgetter
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,14 +20,24 @@ from heatsieve.operators.parsing import decode_records
 from heatsieve.operators.windows import TRIGGER_INTERVAL, WATERMARK_DELAY, WINDOW_SIZE, Windowing
 from heatsieve.plans.catalog import QUERIES, keeps_outputs
 from heatsieve.rules import STRICT_RULES, Rules
-from heatsieve.schemas import RAW_TOPIC, READING_SCHEMA
+from heatsieve.schemas import RAW_TOPIC
 from heatsieve.session import build_session
 from heatsieve.sources.text_files import read_lines, stream_messages
 from heatsieve.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from heatsieve.storage import upkeep
-from heatsieve.storage.tables import AppendTable, SnapshotTable
+from heatsieve.storage.tables import AppendTable, SnapshotTable, Table
 from heatsieve.streaming import sinks
-from heatsieve.streaming.app import Destination, SensorStore, add_sensor_app, on_topics
+from heatsieve.streaming.app import (
+    INVALID_EVENTS,
+    OUTPUT_TOPICS,
+    VALID_EVENTS,
+    Destination,
+    SensorStore,
+    add_sensor_app,
+    in_database,
+    on_topics,
+)
+from heatsieve.streaming.database import Database
 from heatsieve.streaming.feeder import TOPIC_PARTITIONS, feed_broker, feed_folder
 from heatsieve.streaming.progress import ProgressLog
 from heatsieve.streaming.routing import add_routing
@@ -51,7 +62,8 @@ def run(options: Namespace) -> None:
     spark = build_session(kafka=bool(options.brokers or options.publish_to))
     job = StreamJob(spark, options.checkpoint)
     if options.files:
-        messages = stream_messages(spark, options.files, options.max_files_per_batch)
+        limits = options.max_files_per_batch, options.max_file_age
+        messages = stream_messages(spark, options.files, *limits)
     else:
         records = _topic(options).subscribe(spark, options.checkpoint, options.start)
         messages = decode_records(records)
@@ -75,7 +87,8 @@ def route(options: Namespace) -> None:
         broker = sinks.topic_folders_sink(options.output)
     else:
         broker = sinks.kafka_sink(options.brokers, dict(options.kafka_option))
-    add_routing(job, _topic(options), broker, options.start, _rules(options))
+    names = itemgetter(VALID_EVENTS, INVALID_EVENTS)(_output_topics(options))
+    add_routing(job, _topic(options), broker, options.start, _rules(options), *names)
     _keep_running(job, options)
 
 
@@ -95,7 +108,7 @@ def feed(options: Namespace) -> None:
 def backfill(options: Namespace) -> None:
     """Add to stored readings those of JSON-lines files that they lack."""
     spark = build_session()
-    readings = AppendTable(spark, options.readings, READING_SCHEMA)
+    readings = upkeep.reading_table(spark, options.readings)
     rejected = SnapshotTable(spark, options.rejected)
     lines = read_lines(spark, options.files)
     inserted = upkeep.backfill(lines, readings, rejected, _rules(options))
@@ -103,12 +116,21 @@ def backfill(options: Namespace) -> None:
 
 
 def compact(options: Namespace) -> None:
-    """Copy stored readings into few files per event date, and check that no row has changed."""
+    """Fold the small batches of the application's readings and rejects into few files, in place."""
+    store = SensorStore(build_session(), options.output)
+    for name, table in store.tables.items():
+        if isinstance(table, AppendTable):
+            before = len(table.read().inputFiles())
+            table.compact()
+            print(f"{name}: {before} files are now {len(table.read().inputFiles())}")
+
+
+def superseded(options: Namespace) -> None:
+    """Print the folders of tables that are no longer read, and that their owner may remove."""
     spark = build_session()
-    readings = spark.read.schema(READING_SCHEMA).parquet(options.readings)
-    compacted = SnapshotTable(spark, options.output)
-    upkeep.compact_readings(readings, compacted)
-    print(f"copied {len(readings.inputFiles())} files into {len(compacted.read().inputFiles())}")
+    for path in options.tables:
+        for folder in Table(spark, path).superseded():
+            print(folder)
 
 
 def query(options: Namespace) -> None:
@@ -143,7 +165,8 @@ def parser() -> ArgumentParser:
     add("--output", metavar="DIR", help="store the four outputs as tables in this folder")
     add("--console", action="store_true", help="print the first 50 rows of each batch")
     add("--publish-to", metavar="HOSTS", help="publish each output to its topic on these brokers")
-    add("--jdbc-url", metavar="URL", help="append each output to its table in this database")
+    add("--jdbc-url", metavar="URL", help="keep each output in its table in this database")
+    add("--jdbc-option", type=setting, action="append", default=[], metavar="NAME=VALUE")
     add("--mode", choices=_MODES, default="update", help="emit changed, closed or all windows")
     add("--window", type=duration, default=WINDOW_SIZE, help="length of a window (default 5m)")
     add("--slide", type=duration, help="distance between sliding windows (default: they tumble)")
@@ -162,8 +185,9 @@ def parser() -> ArgumentParser:
     add("--rejected", metavar="DIR", required=True, help="the table for lines without a reading")
 
     add = command(compact).add_argument
-    add("--readings", metavar="DIR", required=True, help="a Parquet folder such as valid_events")
-    add("--output", metavar="DIR", required=True, help="the table that the copy replaces")
+    add("--output", metavar="DIR", required=True, help="the folder that 'run' stores outputs in")
+
+    command(superseded).add_argument("tables", nargs="+", metavar="DIR", help="a stored table")
 
     add = command(query).add_argument
     add("name", choices=QUERIES, metavar="NAME", help="as listed by the command 'queries'")
@@ -195,6 +219,14 @@ def setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def output_topic(text: str) -> tuple[str, str]:
+    """One of the four outputs and its topic, with = between them."""
+    output, topic = setting(text)
+    if output not in OUTPUT_TOPICS:
+        raise ValueError(text)
+    return output, topic
+
+
 def _topic_options(command: ArgumentParser, text_files: bool = False) -> ArgumentParser:
     one_of = command.add_mutually_exclusive_group(required=True).add_argument
     one_of("--brokers", metavar="HOSTS", help="the input topic lies on these Kafka brokers")
@@ -216,7 +248,16 @@ def _streaming_options(command: ArgumentParser, text_files: bool = False) -> Arg
     add("--progress-log", metavar="DIR", help="record the figures of each batch in this table")
     add("--max-records-per-batch", type=int, metavar="N", help="when reading from brokers")
     add("--max-files-per-batch", type=int, metavar="N", help="when reading from a folder")
+    add("--max-file-age", type=duration, help="forget and skip files so much older than the newest")
     add("--skip-lost-offsets", action="store_true", help="go on if records have expired unread")
+    command.add_argument(
+        "--output-topic",
+        type=output_topic,
+        action="append",
+        default=[],
+        metavar="OUTPUT=TOPIC",
+        help=f"by default {', '.join(map('='.join, OUTPUT_TOPICS.items()))}",
+    )
     return _rule_options(command)
 
 
@@ -248,7 +289,9 @@ def _rules(options: Namespace) -> Rules:
 
 def _topic(options: Namespace) -> Topic:
     if options.topic_folder:
-        return FolderTopic(options.topic_folder, options.max_files_per_batch)
+        return FolderTopic(
+            options.topic_folder, options.max_files_per_batch, max_file_age=options.max_file_age
+        )
     return KafkaTopic(
         options.brokers,
         options.topic,
@@ -258,13 +301,18 @@ def _topic(options: Namespace) -> Topic:
     )
 
 
+def _output_topics(options: Namespace) -> dict[str, str]:
+    return OUTPUT_TOPICS | dict(options.output_topic)
+
+
 def _destinations(spark: SparkSession, options: Namespace) -> Iterator[Destination]:
     if options.output:
         yield SensorStore(spark, options.output).writer
     if options.publish_to:
-        yield on_topics(sinks.kafka_sink(options.publish_to, dict(options.kafka_option)))
+        broker = sinks.kafka_sink(options.publish_to, dict(options.kafka_option))
+        yield on_topics(broker, _output_topics(options))
     if options.jdbc_url:
-        yield lambda output: sinks.database_sink(options.jdbc_url, output)
+        yield in_database(Database(options.jdbc_url, dict(options.jdbc_option)))
     if options.console:
         yield sinks.console_view
 

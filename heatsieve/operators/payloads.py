@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,32 +37,38 @@ def route(
     """
     valid = F.col("is_valid")
     payload = F.when(valid, _as_json(READING_COLUMNS)).otherwise(_as_json(REJECT_COLUMNS))
-    headers = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in RECORD_ID
-    ]
     return validated.select(
         F.when(valid, processed_topic).otherwise(invalid_topic).alias("topic"),
         F.lit(None).cast("binary").alias("key"),
         payload.alias("value"),
-        F.array(*headers).alias("headers"),
+        _headers({name: F.col(name) for name in RECORD_ID}),
     )
 
 
-def to_topic(rows: DataFrame, topic: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Any rows as outgoing JSON records. With `keys`, a compacted topic keeps each row's latest."""
+def to_topic(rows: DataFrame, topic: str, batch_id: int, keys: Sequence[str] = ()) -> DataFrame:
+    """A batch as outgoing JSON records. With `keys`, a compacted topic keeps each row's latest.
+
+    The header `batch_id` lets a consumer order a key's versions, and spot a retried batch.
+    """
     key = _as_json(keys) if keys else F.lit(None).cast("binary")
     return rows.select(
-        F.lit(topic).alias("topic"), key.alias("key"), _as_json(rows.columns).alias("value")
+        F.lit(topic).alias("topic"),
+        key.alias("key"),
+        _as_json(rows.columns).alias("value"),
+        _headers({"batch_id": F.lit(batch_id)}),
     )
 
 
+def header(name: str) -> Column:
+    """The number in the named header of an outgoing record."""
+    return F.map_from_entries("headers")[name].cast("string").cast("long").alias(name)
+
+
 def decode_routed(records: DataFrame) -> DataFrame:
     """Records made by `route` as their source record, `topic`, `payload` and its members."""
-    headers = F.map_from_entries("headers")
-    source = [headers[name].cast("string").cast("long").alias(name) for name in RECORD_ID]
+    payload = F.col("value").cast("string").alias("payload")
     decoded = F.inline(F.array(from_payload(F.col("value"), PAYLOAD_SCHEMA)))
-    return records.select(*source, "topic", F.col("value").cast("string").alias("payload"), decoded)
+    return records.select(*map(header, RECORD_ID), "topic", payload, decoded)
 
 
 def from_payload(value: Column, schema: str) -> Column:
@@ -70,5 +76,13 @@ def from_payload(value: Column, schema: str) -> Column:
     return F.from_json(value.cast("string"), schema)
 
 
+def _headers(numbers: Mapping[str, Column]) -> Column:
+    entries = [
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in numbers.items()
+    ]
+    return F.array(*entries).alias("headers")
+
+
 def _as_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), JSON_OPTIONS).cast("binary")

@@ -6,6 +6,7 @@ the flag, the reason and the quality reports cannot drift apart.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -66,6 +67,21 @@ def validate(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
     return labelled.withColumn("is_valid", F.col("validation_reason") == VALID)
 
 
+def sort_out(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
+    """`validate`, such that the valid events are exactly those of `keep_readings`.
+
+    All others get their reason from the strict rules, so every event is a reading or a reject, and
+    none is both.
+    """
+    strict = replace(rules, strict=True)
+    judged = validate(events, strict)
+    if rules.strict:
+        return judged
+    is_reading = _reason(strict, False, "arrived_at" in events.columns) == VALID
+    reason = F.when(is_reading, VALID).otherwise(F.col("validation_reason"))
+    return judged.withColumns({"validation_reason": reason, "is_valid": is_reading})
+
+
 def keep_readings(events: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
     """The valid events that have a usable time, with that time as `event_timestamp`."""
     valid = validate(events, rules).where("is_valid").drop("is_valid", "validation_reason")

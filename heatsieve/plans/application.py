@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from heatsieve.operators.parsing import parse_messages, parse_records
-from heatsieve.operators.payloads import ROUTED_SCHEMA, decode_routed, from_payload
-from heatsieve.operators.validation import keep_readings, keep_rejects, validate
+from heatsieve.operators.payloads import ROUTED_SCHEMA, decode_routed, from_payload, header
+from heatsieve.operators.validation import keep_rejects, sort_out, validate
 from heatsieve.operators.windows import COUNTRY_WINDOW_KEY, country_windows
 from heatsieve.plans.replay import Replay
 from heatsieve.rules import BASIC_RULES, STRICT_RULES
@@ -19,18 +17,21 @@ from heatsieve.schemas import READING_COLUMNS, REJECT_COLUMNS
 from heatsieve.sources.dataset import Dataset
 from heatsieve.sources.text_files import stream_messages, write_lines
 from heatsieve.storage.scratch import work_folder
-from heatsieve.storage.tables import AppendTable
+from heatsieve.storage.tables import AppendTable, KeyedTable
 from heatsieve.streaming.app import (
     COUNTRY_WINDOWS,
+    EVENTS_QUERY,
     OUTPUT_SCHEMAS,
+    WINDOWS_QUERY,
     SensorStore,
     add_sensor_app,
+    add_sorting,
     on_topics,
 )
 from heatsieve.streaming.feeder import feed_folder
 from heatsieve.streaming.progress import ProgressLog
 from heatsieve.streaming.routing import add_routing
-from heatsieve.streaming.sinks import file_sink, topic_folders_sink
+from heatsieve.streaming.sinks import topic_folders_sink
 from heatsieve.streaming.state import partition_progress
 
 log = logging.getLogger(__name__)
@@ -121,38 +122,12 @@ def stream_windows_to_topic(
     replay.job.add("country_windows", country_windows(replay.readings()), publish, "update")
     replay.run()
     window = from_payload(F.col("value"), OUTPUT_SCHEMAS[COUNTRY_WINDOWS]).alias("window")
-    versions = spark.read.schema(ROUTED_SCHEMA).parquet(topics).select("key", window)
-    latest = F.max_by("window", "window.event_count").alias("window")
+    published = spark.read.schema(ROUTED_SCHEMA).parquet(topics)
+    versions = published.select("key", window, header("batch_id"))
+    latest = F.max_by("window", "batch_id").alias("window")
     return versions.groupBy("key").agg(latest).select("window.*")
 
 
-def stream_live_broker_service(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """A rehearsal of the endless routing service, giving the records and bytes sent per topic.
-
-    Folders stand in for the broker. The service subscribes at the end of an empty topic, which then
-    receives the recording. It runs on its usual trigger and is stopped after the batch that takes
-    the recording. `heatsieve route --brokers ...` runs the same job against Kafka.
-    """
-
-    def has_run(queries: Mapping[str, StreamingQuery]) -> bool:
-        return all(query.lastProgress for query in queries.values())
-
-    replay = Replay(spark, data_dir, work_dir, daily=True)
-    topics = replay.folder.subfolder("topics")
-    add_routing(replay.job, replay.topic, topic_folders_sink(topics), start="latest")
-    while replay.deliveries.deliver_next():
-        log.info("another day of records is on the topic")
-    replay.job.serve(watch=has_run)
-    return (
-        spark.read.schema(ROUTED_SCHEMA)
-        .parquet(topics)
-        .groupBy("topic")
-        .agg(F.count("*").alias("record_count"), F.sum(F.length("value")).alias("byte_count"))
-    )
-
-
 def stream_start_from_latest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -185,14 +160,16 @@ def replay_files_to_topic(
 def stream_files_to_windows(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Country windows streamed straight from text files, with the rejected lines set aside."""
+    """Country windows streamed straight from text files, with all other lines set aside."""
     replay = Replay(spark, data_dir, work_dir)
     if not replay.folder.has("files"):
         files = replay.folder.draft()
         write_lines(replay.data.table("event_file_lines"), files.path)
         files.publish("files")
-    events = parse_messages(stream_messages(spark, replay.folder / "files"))
-    rejects = keep_rejects(events, STRICT_RULES).select(*REJECT_COLUMNS)
-    replay.job.add("rejected_lines", rejects, file_sink(replay.folder / "rejected_lines"))
-    windows = country_windows(keep_readings(events))
-    return replay.upserted("country_windows", windows, COUNTRY_WINDOW_KEY)
+    judged = sort_out(parse_messages(stream_messages(spark, replay.folder / "files")))
+    rejected = AppendTable(spark, replay.folder / "rejected_lines")
+    windows = country_windows(add_sorting(replay.job, judged, [], [rejected.append]))
+    table = KeyedTable(spark, replay.folder / "windows", COUNTRY_WINDOW_KEY, windows.schema)
+    replay.job.add(WINDOWS_QUERY, windows, table.upsert, "update", after=EVENTS_QUERY)
+    replay.run()
+    return table.read()

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from heatsieve.functions.times import HOUR, period_start
 from heatsieve.operators.countries import with_allowed
 from heatsieve.operators.validation import keep_rejects
-from heatsieve.operators.windows import DEVICE_WINDOW_KEY
 from heatsieve.rules import STRICT_RULES
 from heatsieve.schemas import READING_COLUMNS
 from heatsieve.sources.dataset import Dataset
 from heatsieve.storage import upkeep
 from heatsieve.storage.scratch import work_folder
-from heatsieve.storage.tables import AppendTable, KeyedTable, SnapshotTable
+from heatsieve.storage.tables import AppendTable, SnapshotTable
 
 
 def clean_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -64,7 +63,7 @@ def merge_late_into_windows(
     `merge_action` says whether the merge left a window unchanged, updated it or inserted it.
     """
     data = Dataset(spark, data_dir)
-    table = KeyedTable(spark, work_folder(spark, work_dir) / "device_windows", DEVICE_WINDOW_KEY)
+    table = upkeep.window_table(spark, work_folder(spark, work_dir) / "device_windows")
     upkeep.merge_into_windows(data.archived_readings(), table, increment=0)
     upkeep.merge_into_windows(data.readings(), table, increment=1)
     action = (
@@ -84,7 +83,7 @@ def backfill_from_files(
     """
     data = Dataset(spark, data_dir)
     folder = work_folder(spark, work_dir)
-    events = AppendTable(spark, folder / "events")
+    events = upkeep.reading_table(spark, folder / "events")
     if not events.exists():
         events.insert(data.readings().select(*READING_COLUMNS))
     rejected = SnapshotTable(spark, folder / "rejected_lines")

@@ -9,12 +9,13 @@ from heatsieve.functions.times import HOUR, MINUTE, utc_date
 from heatsieve.operators import windows
 from heatsieve.operators.countries import UNKNOWN_COUNTRY, with_country_code
 from heatsieve.operators.quality import reason_windows, with_reason_shares
-from heatsieve.operators.validation import is_from_the_future
 from heatsieve.operators.windows import COUNTRY_WINDOW_KEY, DEVICE_WINDOW_KEY, Windowing
 from heatsieve.plans.replay import Replay
+from heatsieve.schemas import READING_COLUMNS
 from heatsieve.storage.tables import AppendTable
+from heatsieve.storage.upkeep import merge_into_windows, window_table
 from heatsieve.streaming.heat import heat_alarms
-from heatsieve.streaming.late_data import WholeWindows, add_late_capture, guard_against_future
+from heatsieve.streaming.late_data import WholeWindows, guard_against_future
 from heatsieve.streaming.sinks import file_sink
 
 
@@ -148,10 +149,19 @@ def stream_country_complete(
 def stream_device_temp_complete(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """All device windows, republished whole after each daily delivery; no reading is too late."""
+    """Device windows with complete counts after each daily delivery; no reading is too late.
+
+    There are too many of them to hold as state, so each batch is merged into the stored table.
+    """
     replay = Replay(spark, data_dir, work_dir, daily=True)
-    totals = windows.device_windows(replay.readings(), Windowing(delay=None))
-    return replay.republished("device_windows", totals)
+    table = window_table(spark, replay.folder / "device_windows")
+
+    def merge(readings: DataFrame, batch_id: int) -> None:
+        merge_into_windows(readings, table, batch_id)
+
+    replay.job.add("device_windows", replay.readings().select(*READING_COLUMNS), merge)
+    replay.run()
+    return table.read().drop("first_increment", "last_increment")
 
 
 def stream_country_changelog(
@@ -193,9 +203,9 @@ def stream_late_side_output(
     Each comes with its `window_end` and with `watermark_at`, the watermark that had passed it.
     """
     replay = Replay(spark, data_dir, work_dir, daily=True)
-    late_readings = add_late_capture(replay.job, replay.readings(), replay.folder / "late_readings")
+    whole = WholeWindows(replay.job, replay.readings(), replay.folder / "device_windows")
     replay.run()
-    return late_readings.read()
+    return whole.late.read()
 
 
 def stream_late_corrected_windows(
@@ -211,7 +221,12 @@ def stream_late_corrected_windows(
 def stream_country_heat_alarms(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The hours in which a country's mean reaches 30 degrees, or then falls back to 25."""
+    """The hours in which a country's mean reaches 30 degrees, or then falls back to 25.
+
+    An hour is judged 10 minutes after its end. A reading timed over 10 minutes after its arrival
+    goes to a quarantine folder instead, so that it cannot end everyone's hours early.
+    """
     replay = Replay(spark, data_dir, work_dir)
-    credible = replay.readings().where(~is_from_the_future())
+    quarantine = file_sink(replay.folder / "future_readings")
+    credible = guard_against_future(replay.job, replay.readings(), quarantine)
     return replay.appended("heat_alarms", heat_alarms(credible))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,13 @@ def line_messages(lines: DataFrame) -> DataFrame:
 
 
 def stream_messages(
-    spark: SparkSession, path: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    max_files_per_batch: int | None = None,
+    max_file_age: timedelta | None = None,
 ) -> DataFrame:
     """The messages of the text files in a folder, as a stream that picks up new files."""
-    lines = file_stream(spark, max_files_per_batch).text(path)
+    lines = file_stream(spark, max_files_per_batch, max_file_age).text(path)
     return line_messages(lines.select(_line_text()))
 
 

@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from heatsieve.storage.files import Folder
 Start = str | Mapping[int, int]
 
 _POSITION_FILE = "start_position.json"
+_ANY_AGE = timedelta(days=36_500)
 
 
 class Topic(Protocol):
@@ -93,11 +95,13 @@ class FolderTopic:
         path: the file or folder.
         max_files_per_batch: bounds a batch while the consumer catches up.
         spread_over: deals the records out to this many tasks, for files too few to keep them busy.
+        max_file_age: bounds the file names that a consumer remembers, as in `file_stream`.
     """
 
     path: str
     max_files_per_batch: int | None = None
     spread_over: int | None = None
+    max_file_age: timedelta | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that are there now."""
@@ -106,10 +110,10 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records, from the earliest on."""
-        reader = file_stream(spark, self.max_files_per_batch).schema(RECORD_SCHEMA)
+        reader = file_stream(spark, self.max_files_per_batch, self.max_file_age)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         pattern = re.sub(r"([^/]+\.parquet)$", r"{\1}", self.path)
-        return self._spread(reader.parquet(pattern))
+        return self._spread(reader.schema(RECORD_SCHEMA).parquet(pattern))
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
         """The records from `start` on, which is fixed under `checkpoint` at the first call.
@@ -140,9 +144,17 @@ class FolderTopic:
         return records.repartition(self.spread_over, *RECORD_ID) if self.spread_over else records
 
 
-def file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
-    """A reader of every file in a tree. By default Spark would skip old files that are moved in."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+def file_stream(
+    spark: SparkSession, max_files_per_batch: int | None, max_file_age: timedelta | None
+) -> DataStreamReader:
+    """A reader of the files in a tree.
+
+    Spark remembers the names of the files that are at most `max_file_age` older than the newest,
+    and skips older ones even if they have just been moved in. With None it skips nothing, and so
+    remembers every name.
+    """
+    age_ms = (max_file_age or _ANY_AGE) // timedelta(milliseconds=1)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{age_ms}ms")
     if max_files_per_batch:
         return reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader
@@ -156,11 +168,18 @@ def _check_start(start: Start) -> None:
 def _is_from(offsets: Mapping[str, int], arrived_after: int | None) -> Column:
     """Whether a record lies at or after a position.
 
-    No broker orders the offsets of a folder, so a later arrival is new whatever its offset is.
+    No broker orders the offsets of a folder, so a later arrival is new whatever its offset is. Bare
+    columns are compared with literals, so Parquet skips the older row groups unread.
     """
-    first_offsets = F.from_json(F.lit(json.dumps(offsets)), "map<string,bigint>")
-    first = F.try_element_at(first_offsets, F.col("msg_partition").cast("string"))
-    reached = F.coalesce(F.col("msg_offset") >= first, F.lit(True))
-    if arrived_after is None:
-        return reached
-    return (F.unix_micros("arrived_at") > arrived_after) | reached
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    cases = [(partition == int(number)) & (offset >= first) for number, first in offsets.items()]
+    cases.append(~partition.isin(*map(int, offsets)))
+    if arrived_after is not None:
+        cases.append(F.col("arrived_at") > F.timestamp_micros(F.lit(arrived_after)))
+    return _any_of(cases)
+
+
+def _any_of(cases: list[Column]) -> Column:
+    """A balanced tree, since a chain over thousands of partitions would overflow Spark's stack."""
+    half = len(cases) // 2
+    return _any_of(cases[:half]) | _any_of(cases[half:]) if half else cases[0]

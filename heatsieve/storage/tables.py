@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,12 +17,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from heatsieve.functions.times import utc_date
+from heatsieve.operators.skew import is_small
 from heatsieve.storage.files import Draft, Folder
+from heatsieve.storage.scratch import cached
 
 Schema = StructType | str
 Check = Callable[[DataFrame], None]
+Days = Sequence[int] | None
 
 _PREFIX = "batch="
+_PART_NAME = re.compile(rf"{_PREFIX}(\d+)-to-(\d+)")
+_DATE = "event_date"
 _OWNER_FILE = "_streaming_query"
 
 
@@ -29,22 +36,97 @@ class ForeignWriter(RuntimeError):
     """A table's batches are numbered by another streaming query, or by one that started over."""
 
 
-class _Table:
-    """A folder with one subfolder per write."""
+class _Part(NamedTuple):
+    """A subfolder with the outcome of the batches `first` to `last`."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"{_PREFIX}{self.first}-to-{self.last}"
+
+
+class Table:
+    """A folder of parts, in which a part supersedes all parts whose batches it covers.
+
+    With `dated_by`, the name of a timestamp column, each part has a subfolder per UTC date.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema | None = None,
+        *,
+        dated_by: str | None = None,
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._dated_by = dated_by
+        self._written: dict[_Part, Draft] = {}
+        self._last_offered: int | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written, if only an empty batch."""
         return bool(self._names())
 
+    def next_batch_id(self) -> int:
+        """The number after the last stored batch; 0 for a new table."""
+        parts = self._parts()
+        return parts[-1].last + 1 if parts else 0
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows(days=None)
+
+    def read_for(self, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the current rows that agree with a row of the increment in the keys.
+
+        Only the dates that the increment touches are read, if the keys tell the date. While the
+        increment is small, rows with other keys are dropped where they are read. It is computed
+        several times, so it should be cached.
+        """
+        days = None
+        if self._dated_by in keys:
+            # There are fewer than four million dates with a year of four digits.
+            dates = increment.select(F.unix_date(utc_date(self._dated_by))).distinct()
+            days = [day for (day,) in dates.collect()]
+        rows = self._rows(days)
+        wanted = increment.select(F.xxhash64(*keys).alias("_wanted"))
+        if not is_small(wanted):
+            return rows
+        return rows.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+
+    def superseded(self) -> list[str]:
+        """The paths of the parts that are no longer read, and that the table's owner may remove.
+
+        A run removes the parts that it wrote itself, but never those of other runs.
+        """
+        return [self._folder / name for name in sorted(set(self._names()) - set(self._current()))]
+
     def _names(self) -> list[str]:
         return [name for name in self._folder.names() if name.startswith(_PREFIX)]
 
-    def _accepts(self, rows: DataFrame, is_stored: bool) -> bool:
+    def _parts(self) -> list[_Part]:
+        """The numbered parts that are not superseded, oldest first."""
+        numbered = filter(None, map(_PART_NAME.fullmatch, self._names()))
+        found = [_Part(*map(int, name.groups())) for name in numbered]
+        current: list[_Part] = []
+        for part in sorted(found, key=lambda part: (part.first, -part.last)):
+            if not current or part.last > current[-1].last:
+                current.append(part)
+        return current
+
+    def _current(self) -> list[str]:
+        unnumbered = [name for name in self._names() if not _PART_NAME.fullmatch(name)]
+        return [part.name for part in self._parts()] + unnumbered
+
+    def _rows(self, days: Days) -> DataFrame:
+        return self._load(self._current(), days)
+
+    def _accepts(self, rows: DataFrame, part: _Part) -> bool:
         """Whether a numbered batch has to be written. Only one query's numbers can tell that."""
         query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if self._folder.has(_OWNER_FILE):
@@ -52,6 +134,10 @@ class _Table:
                 raise ForeignWriter(f"{self._folder.path} belongs to another checkpoint")
         elif query_id:
             self._folder.write_text(_OWNER_FILE, query_id)
+        # While a stream's batches follow each other, none needs the whole folder to be listed.
+        follows = query_id and self._last_offered == part.last - 1
+        is_stored = self._folder.has(part.name) if follows else part.last < self.next_batch_id()
+        self._last_offered = part.last
         if is_stored and query_id:
             # A stateful query saves its state only as its output is consumed.
             rows.write.format("noop").mode("append").save()
@@ -63,8 +149,14 @@ class _Table:
         name: str,
         partition_by: Sequence[str] = (),
         check: Check | None = None,
+        few_files: bool = False,
     ) -> Draft:
         self._schema = self._schema or rows.schema
+        if self._dated_by:
+            rows = rows.withColumn(_DATE, utc_date(self._dated_by))
+            partition_by = [_DATE, *partition_by]
+        if few_files:
+            rows = rows.hint("rebalance", *partition_by)
         draft = self._folder.draft()
         try:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
@@ -76,93 +168,89 @@ class _Table:
         draft.publish(name)
         return draft
 
-    def _load(self, names: Iterable[str]) -> DataFrame:
-        paths = [self._folder / name for name in names]
+    def _load(self, names: Iterable[str], days: Days = None) -> DataFrame:
+        paths, reader = [self._folder / name for name in names], self._spark.read
         if self._schema is not None:
-            return self._spark.read.schema(self._schema).parquet(*paths)
-        if not paths:
+            reader = reader.schema(self._schema)
+        elif not paths:
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        return self._spark.read.parquet(*paths)
+        if not (self._dated_by and paths):
+            return reader.parquet(*paths)
+        rows = reader.option("basePath", self._folder.path).parquet(*paths)
+        if days is not None and _DATE in rows.columns:
+            rows = rows.where(F.unix_date(F.col(_DATE).cast("date")).isin(days))
+        return rows.drop(_PREFIX.rstrip("="), _DATE)
+
+    def _discard_superseded(self) -> None:
+        """Remove superseded parts that this run wrote."""
+        for part in self._written.keys() - set(self._parts()):
+            self._written.pop(part).discard()
+
+
+class AppendTable(Table):
+    """A table that only grows.
 
+    Every `fold_at` batches that a run has appended are replaced by one part with few files, so a
+    service leaves a folder per hour rather than one per trigger.
+    """
 
-class AppendTable(_Table):
-    """A table that only grows. Any Parquet reader can read its folder."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema | None = None,
+        *,
+        dated_by: str | None = None,
+        fold_at: int = 240,
+    ) -> None:
+        super().__init__(spark, path, schema, dated_by=dated_by)
+        self._fold_at = fold_at
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows as the given batch."""
-        name = f"{_PREFIX}{batch_id}"
-        if self._accepts(rows, is_stored=self._folder.has(name)):
-            self._write(rows, name)
+        part = _Part(batch_id, batch_id)
+        if self._accepts(rows, part):
+            self._written[part] = self._write(rows, part.name)
+            if len(self._written) >= self._fold_at:
+                self._fold(self._written.__contains__)
 
     def insert(self, rows: DataFrame) -> DataFrame:
         """Add rows apart from the numbered batches, and give them as they were stored."""
-        written = self._write(rows, f"{_PREFIX}inserted-{uuid4().hex}")
-        return self._spark.read.schema(rows.schema).parquet(written.path)
+        name = f"{_PREFIX}inserted-{uuid4().hex}"
+        written = self._write(rows, name, few_files=bool(self._dated_by))
+        return self._spark.read.schema(rows.schema).parquet(written.path).select(*rows.columns)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`insert` the rows whose keys no stored row has. The rows may hold each key once.
 
-        One aggregation over both sides shuffles the stored keys only once, with copies merged.
+        What `read_for` leaves of the stored keys is shuffled once, with copies merged.
         """
-        if self.exists():
-            stored = self.read().select(*keys, F.lit(True).alias("_is_stored"))
+        if not self.exists():
+            return self.insert(rows)
+        with cached(rows):
+            stored = self.read_for(rows, keys).select(*keys, F.lit(True).alias("_is_stored"))
             both = rows.unionByName(stored, allowMissingColumns=True)
             others = [F.max(name).alias(name) for name in both.columns if name not in keys]
             merged = both.groupBy(*keys).agg(*others)
-            rows = merged.where(F.col("_is_stored").isNull()).select(*rows.columns)
-        return self.insert(rows)
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._load(self._names())
-
-
-class _Part(NamedTuple):
-    """A subfolder with the outcome of the batches `first` to `last`."""
-
-    first: int
-    last: int
-
-    @property
-    def name(self) -> str:
-        return f"{_PREFIX}{self.first}-to-{self.last}"
+            return self.insert(merged.where(F.col("_is_stored").isNull()).select(*rows.columns))
 
+    def compact(self) -> None:
+        """Fold the single batches that earlier runs have left. Folded ones are not touched again.
 
-class _ChangingTable(_Table):
-    """A table of parts, in which a part supersedes all parts whose batches it covers."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None) -> None:
-        super().__init__(spark, path, schema)
-        self._written: dict[_Part, Draft] = {}
-
-    def next_batch_id(self) -> int:
-        """The number after the last stored batch; 0 for a new table."""
-        parts = self._parts()
-        return parts[-1].last + 1 if parts else 0
-
-    def _parts(self) -> list[_Part]:
-        """The parts that are not superseded, oldest first."""
-        found = [_Part(*map(int, re.findall(r"\d+", name))) for name in self._names()]
-        current: list[_Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last)):
-            if not current or part.last > current[-1].last:
-                current.append(part)
-        return current
-
-    def _discard_superseded(self) -> None:
-        """Remove superseded parts that this run wrote.
-
-        It is called just before parts are superseded anew, so readers have until then to finish.
+        Their folders stay, as `superseded`, so until they are removed only `read` is right.
         """
-        for part in self._written.keys() - set(self._parts()):
-            self._written.pop(part).discard()
+        self._fold(lambda part: part.first == part.last)
 
-    def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._load(part.name for part in parts)
+    def _fold(self, is_small: Callable[[_Part], bool]) -> None:
+        for small, neighbours in groupby(self._parts(), is_small):
+            if small and len(parts := list(neighbours)) > 1:
+                whole = _Part(parts[0].first, parts[-1].last)
+                self._write(self._load(part.name for part in parts), whole.name, few_files=True)
+        self._discard_superseded()
 
 
-class SnapshotTable(_ChangingTable):
-    """A table that is replaced as a whole. Old rows stay readable until the new are complete."""
+class SnapshotTable(Table):
+    """A table that is replaced as a whole. Old rows stay readable until the next replacement."""
 
     def replace(
         self,
@@ -173,23 +261,19 @@ class SnapshotTable(_ChangingTable):
         check: Check | None = None,
     ) -> None:
         """Publish the rows, unless `check` raises an error on seeing them as they were written."""
-        upcoming = self.next_batch_id()
-        part = _Part(0, upcoming if batch_id is None else batch_id)
-        if self._accepts(rows, is_stored=part.last < upcoming):
+        part = _Part(0, self.next_batch_id() if batch_id is None else batch_id)
+        if self._accepts(rows, part):
             self._discard_superseded()
             self._written[part] = self._write(rows, part.name, partition_by, check)
 
-    def read(self) -> DataFrame:
-        """The rows that were published last."""
-        return self._read(self._parts())
-
 
-class KeyedTable(_ChangingTable):
+class KeyedTable(Table):
     """A table with one row per key, in which a later batch replaces the rows of earlier ones.
 
     A batch writes only its own rows, however large the table is, and `read` picks the latest row
     of each key. Every `fold_at` batches are folded into one part, every `fold_at` of those into
-    one again, and so on: parts stay few and a row is rewritten only a handful of times.
+    one again, and so on: parts stay few and a row is rewritten only a handful of times. Folded
+    parts stay readable until the next fold. A table can be dated only by one of its keys.
     """
 
     def __init__(
@@ -198,24 +282,25 @@ class KeyedTable(_ChangingTable):
         path: str,
         keys: Sequence[str],
         schema: Schema | None = None,
+        *,
+        dated_by: str | None = None,
         fold_at: int = 16,
     ) -> None:
-        if fold_at < 2:
-            raise ValueError("fold_at must be at least 2")
-        super().__init__(spark, path, schema)
+        if fold_at < 2 or dated_by not in (None, *keys):
+            raise ValueError("fold_at must be at least 2, and dated_by one of the keys")
+        super().__init__(spark, path, schema, dated_by=dated_by)
         self.keys = list(keys)
         self._fold_at = fold_at
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows. A batch may hold each key once."""
         part = _Part(batch_id, batch_id)
-        if self._accepts(rows, is_stored=batch_id < self.next_batch_id()):
+        if self._accepts(rows, part):
             self._written[part] = self._write(rows, part.name)
             self._fold(batch_id)
 
-    def read(self) -> DataFrame:
-        """The latest row of each key."""
-        return self._latest(self._parts())
+    def _rows(self, days: Days) -> DataFrame:
+        return self._latest(self._parts(), days)
 
     def _fold(self, batch_id: int) -> None:
         span = 1
@@ -225,17 +310,18 @@ class KeyedTable(_ChangingTable):
         parts = [part for part in self._parts() if part.first >= whole.first]
         if len(parts) > 1:
             self._discard_superseded()
-            self._written[whole] = self._write(self._latest(parts).hint("rebalance"), whole.name)
+            self._written[whole] = self._write(self._latest(parts), whole.name, few_files=True)
 
-    def _latest(self, parts: Sequence[_Part]) -> DataFrame:
+    def _latest(self, parts: Sequence[_Part], days: Days = None) -> DataFrame:
         """The oldest part is the largest as a rule, so it is probed instead of ranked."""
-        if len(parts) < 2:
-            return self._read(parts)
-        base, changes = self._read(parts[:1]), self._read(parts[1:])
+        names = [part.name for part in parts]
+        if len(names) < 2:
+            return self._load(names, days)
+        base, changes = self._load(names[:1], days), self._load(names[1:], days)
         same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
         untouched = base.join(changes, same_key, "left_anti")
-        if len(parts) > 2:
-            last_batch = F.regexp_extract("_metadata.file_path", r"-to-(\d+)/[^/]+$", 1)
+        if len(names) > 2:
+            last_batch = F.regexp_extract("_metadata.file_path", f".*/{_PART_NAME.pattern}/", 2)
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
             changes = (
                 changes.withColumn("_batch", last_batch.cast("long"))

@@ -5,20 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatsieve.functions.times import utc_date
 from heatsieve.operators.parsing import parse_messages
 from heatsieve.operators.repair import repair
-from heatsieve.operators.validation import validate
-from heatsieve.operators.windows import DEFAULT_WINDOWING, Windowing, device_windows
-from heatsieve.rules import STRICT_RULES, Rules
-from heatsieve.schemas import READING_COLUMNS, RECORD_ID
+from heatsieve.operators.validation import sort_out, validate
+from heatsieve.operators.windows import (
+    DEFAULT_WINDOWING,
+    DEVICE_WINDOW_KEY,
+    Windowing,
+    device_windows,
+)
+from heatsieve.rules import BASIC_RULES, STRICT_RULES, Rules
+from heatsieve.schemas import READING_COLUMNS, READING_SCHEMA, RECORD_ID
 from heatsieve.sources.text_files import line_messages
-from heatsieve.storage.scratch import materialize
+from heatsieve.storage.scratch import cached, materialize
 from heatsieve.storage.tables import AppendTable, KeyedTable, SnapshotTable
 
+_MERGED_WINDOWS = (
+    "window_start timestamp, window_end timestamp, device_id string, avg_temperature double, "
+    "event_count bigint, first_increment bigint, last_increment bigint"
+)
+
 
 class ContentChanged(RuntimeError):
     """Rewritten files don't hold the rows of the originals."""
@@ -84,23 +94,30 @@ def compact_readings(readings: DataFrame, target: SnapshotTable) -> None:
     compact(dated, target, partition_by=["event_date"])
 
 
+def window_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `merge_into_windows` keeps, laid out by date."""
+    return KeyedTable(spark, path, DEVICE_WINDOW_KEY, _MERGED_WINDOWS, dated_by="window_start")
+
+
 def merge_into_windows(
     readings: DataFrame, table: KeyedTable, increment: int, windowing: Windowing = DEFAULT_WINDOWING
 ) -> None:
-    """Add readings, however late, to stored device windows, writing only the windows they touch.
+    """Add readings, however late, to a `window_table`.
 
+    Only the dates that they touch are read, and only the windows that they touch are written.
     Increments are numbered upwards from 0, and a number that the table has seen is ignored. Each
     window records the `first_increment` and `last_increment` that contributed to it.
     """
-    if increment < table.next_batch_id():
-        return
     number = F.lit(increment).cast("long")
-    merged = device_windows(readings, windowing).withColumns(
+    added = device_windows(readings, windowing).withColumns(
         {"first_increment": number, "last_increment": number}
     )
-    if table.exists():
+    if increment < table.next_batch_id() or not table.exists():
+        table.upsert(added, increment)
+        return
+    with cached(added):
         count, mean = F.col("event_count"), F.col("avg_temperature")
-        stored = table.read().select(
+        stored = table.read_for(added, table.keys).select(
             *table.keys,
             count.alias("stored_count"),
             (count * mean).alias("stored_total"),
@@ -112,21 +129,26 @@ def merge_into_windows(
             "event_count": F.coalesce(together, count),
             "first_increment": F.coalesce("stored_first", number),
         }
-        joined = merged.join(stored, table.keys, "left")
-        merged = joined.withColumns(corrected).select(*merged.columns)
-    table.upsert(merged, increment)
+        joined = added.join(stored, table.keys, "left")
+        table.upsert(joined.withColumns(corrected).select(*added.columns), increment)
+
+
+def reading_table(spark: SparkSession, path: str) -> AppendTable:
+    """A table of readings, laid out by date, as the application keeps and `backfill` completes."""
+    return AppendTable(spark, path, READING_SCHEMA, dated_by="event_timestamp")
 
 
 def backfill(
-    lines: DataFrame, events: AppendTable, rejected: SnapshotTable, rules: Rules = STRICT_RULES
+    lines: DataFrame, events: AppendTable, rejected: SnapshotTable, rules: Rules = BASIC_RULES
 ) -> DataFrame:
     """Insert the readings of event files that a table of readings lacks, and give those rows.
 
-    Each is inserted once, with the `file_id` and `line_no` of its first occurrence. The lines that
-    hold no reading replace the content of `rejected`.
+    The rules should be those that filled the table. Each reading is inserted once, with the
+    `file_id` and `line_no` of its first occurrence, and only the dates of these readings are read.
+    All other lines that aren't blank replace the content of `rejected`.
     """
     source = ["file_id", "line_no"]
-    judged = validate(parse_messages(line_messages(lines)), replace(rules, strict=True))
+    judged = sort_out(parse_messages(line_messages(lines)), rules)
     unusable = ~F.col("is_valid")
     judged = materialize(
         judged.withColumn("raw_message", F.when(unusable, F.col("raw_message"))), "file-events"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heatsieve.operators.parsing import parse_messages
 from heatsieve.operators.payloads import to_topic
-from heatsieve.operators.validation import keep_readings, validate, with_event_timestamp
+from heatsieve.operators.validation import validate, with_event_timestamp
 from heatsieve.operators.windows import (
     COUNTRY_WINDOW_KEY,
     DEFAULT_WINDOWING,
@@ -19,11 +19,22 @@ from heatsieve.operators.windows import (
     device_and_country_windows,
 )
 from heatsieve.rules import STRICT_RULES, VALID, Rules
-from heatsieve.schemas import READING_COLUMNS, READING_SCHEMA, REJECT_COLUMNS
+from heatsieve.schemas import (
+    INVALID_TOPIC,
+    PROCESSED_TOPIC,
+    READING_COLUMNS,
+    READING_SCHEMA,
+    REJECT_COLUMNS,
+)
 from heatsieve.storage.tables import AppendTable, KeyedTable
+from heatsieve.storage.upkeep import reading_table
+from heatsieve.streaming.database import Database
+from heatsieve.streaming.relay import Relay
 from heatsieve.streaming.runner import StreamJob
 from heatsieve.streaming.sinks import BatchWriter, Branch, NativeSink, fan_out
 
+EVENTS_QUERY, WINDOWS_QUERY = "sensor_events", "sensor_windows"
+
 VALID_EVENTS = "valid_events"
 INVALID_EVENTS = "invalid_events"
 DEVICE_WINDOWS = "device_temp_agg"
@@ -37,6 +48,12 @@ OUTPUT_SCHEMAS = {
     COUNTRY_WINDOWS: f"{_WINDOW}, country string, event_count bigint, avg_temperature double",
 }
 OUTPUT_KEYS = {DEVICE_WINDOWS: DEVICE_WINDOW_KEY, COUNTRY_WINDOWS: COUNTRY_WINDOW_KEY}
+OUTPUT_TOPICS = {
+    VALID_EVENTS: PROCESSED_TOPIC,
+    INVALID_EVENTS: INVALID_TOPIC,
+    DEVICE_WINDOWS: DEVICE_WINDOWS,
+    COUNTRY_WINDOWS: COUNTRY_WINDOWS,
+}
 
 # Gives the writer of a named output, as `SensorStore.writer`, `console_view` and `on_topics` do.
 Destination = Callable[[str], BatchWriter]
@@ -50,6 +67,8 @@ class SensorStore:
         for name, schema in OUTPUT_SCHEMAS.items():
             if name in OUTPUT_KEYS:
                 self.tables[name] = KeyedTable(spark, f"{path}/{name}", OUTPUT_KEYS[name], schema)
+            elif name == VALID_EVENTS:
+                self.tables[name] = reading_table(spark, f"{path}/{name}")
             else:
                 self.tables[name] = AppendTable(spark, f"{path}/{name}", schema)
 
@@ -82,12 +101,22 @@ class SensorStore:
         )
 
 
-def on_topics(broker: NativeSink) -> Destination:
-    """Publish each output as JSON to the topic of its name. Windows are keyed, for compaction."""
+def on_topics(broker: NativeSink, topics: Mapping[str, str] = OUTPUT_TOPICS) -> Destination:
+    """Publish each output as JSON to its topic. Windows are keyed, for compaction."""
 
     def writer(output: str) -> BatchWriter:
-        keys = OUTPUT_KEYS.get(output, ())
-        return lambda rows, _batch_id: broker.write(to_topic(rows, output, keys))
+        topic, keys = topics[output], OUTPUT_KEYS.get(output, ())
+        return lambda rows, batch_id: broker.write(to_topic(rows, topic, batch_id, keys))
+
+    return writer
+
+
+def in_database(database: Database) -> Destination:
+    """Keep each output in the table of its name. Rows are appended, and windows upserted."""
+
+    def writer(output: str) -> BatchWriter:
+        keys = OUTPUT_KEYS.get(output)
+        return database.upserter(output, keys) if keys else database.appender(output)
 
     return writer
 
@@ -103,31 +132,45 @@ def add_sensor_app(
 ) -> StreamJob:
     """Have a job turn a stream of `raw_message` into the four outputs, at each destination.
 
-    One stateless query appends readings and rejects, and one stateful query emits windows of both
-    kinds: the changed ones in update `mode`, the closed ones in append mode and all of them in
-    complete mode. Only readings move the watermark, and only windows leave out late ones.
+    One query reads and parses the messages, appends readings and rejects, and relays the readings
+    to a second. That one emits windows of both kinds: the changed ones in update `mode`, the closed
+    ones in append mode and all of them in complete mode. So rows and windows rest on the same
+    records. Only readings move the watermark, and only windows leave out late ones.
     """
     if not destinations:
         raise ValueError("the application needs at least one destination")
 
-    def branch(output: str, select: Callable[[DataFrame], DataFrame]) -> Branch:
-        return Branch(select, [destination(output) for destination in destinations])
-
-    events = parse_messages(messages)
-    rows = fan_out([branch(VALID_EVENTS, _readings), branch(INVALID_EVENTS, _rejects)])
-    job.add("sensor_events", _judged(events, rules), rows)
-    windows = device_and_country_windows(keep_readings(events, rules), windowing)
-    updates = fan_out([branch(DEVICE_WINDOWS, _of_devices), branch(COUNTRY_WINDOWS, _of_countries)])
-    return job.add("sensor_windows", windows, updates, mode)
+    def writers(output: str) -> list[BatchWriter]:
+        return [destination(output) for destination in destinations]
 
-
-def _judged(events: DataFrame, rules: Rules) -> DataFrame:
-    """Only what the two row outputs need, since each batch is held while they are written."""
-    judged = validate(events, rules)
+    judged = validate(parse_messages(messages), rules)
     if not rules.strict:
         judged = with_event_timestamp(judged, rules)
+    readings = add_sorting(job, judged, writers(VALID_EVENTS), writers(INVALID_EVENTS))
+    updates = fan_out(
+        [
+            Branch(_of_devices, writers(DEVICE_WINDOWS)),
+            Branch(_of_countries, writers(COUNTRY_WINDOWS)),
+        ]
+    )
+    windows = device_and_country_windows(readings, windowing)
+    return job.add(WINDOWS_QUERY, windows, updates, mode, after=EVENTS_QUERY)
+
+
+def add_sorting(
+    job: StreamJob,
+    judged: DataFrame,
+    readings_to: Sequence[BatchWriter],
+    rejects_to: Sequence[BatchWriter],
+) -> DataFrame:
+    """Add `EVENTS_QUERY`, which writes judged events, and give the readings for `WINDOWS_QUERY`."""
+    relay = Relay(job, EVENTS_QUERY, WINDOWS_QUERY, READING_SCHEMA)
+    # Each batch is held while it is written, so it keeps only the messages of rejects.
     message = F.when(~F.col("is_valid"), F.col("raw_message")).alias("raw_message")
-    return judged.select("is_valid", *READING_COLUMNS, message, "validation_reason")
+    needed = judged.select("is_valid", *READING_COLUMNS, message, "validation_reason")
+    branches = [Branch(_readings, [*readings_to, relay.write]), Branch(_rejects, rejects_to)]
+    job.add(EVENTS_QUERY, needed, fan_out(branches))
+    return relay.stream()
 
 
 def _readings(judged: DataFrame) -> DataFrame:

@@ -6,17 +6,18 @@ a window changes anything thus depends on all windows before it, which no aggreg
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from datetime import timedelta
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from heatsieve.functions.times import HOUR, interval, period_end
+from heatsieve.functions.times import HOUR, period_end
 from heatsieve.operators.windows import WATERMARK_DELAY
+from heatsieve.streaming.custom_state import combined_per_task
 
 _STATE = "is_raised boolean, ends array<bigint>, readings array<bigint>, totals array<double>"
 _CHANGES = "country string, end_ms bigint, up boolean, readings bigint, total double"
@@ -31,8 +32,8 @@ def heat_alarms(
 ) -> DataFrame:
     """The windows whose mean has `alarm` "raised" or "cleared" for a country, in append mode.
 
-    A window is judged, and leaves the state, once a window has been seen that starts at least
-    `delay` after its end. Readings that come after that are left out.
+    A window is judged, and leaves the state, once a reading has been seen that is timed at least
+    `delay` after its end. Until then it takes every reading; later ones are left out.
     """
     if clear_at >= raise_at:
         raise ValueError("clear_at must lie below raise_at")
@@ -40,15 +41,19 @@ def heat_alarms(
     def judge(
         key: tuple, sums: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
+        if key == (None,):
+            return
+        # Spark's watermark is 1970 until there is one, which must not close earlier windows.
+        watermark = state.getCurrentWatermarkMs() or -math.inf
         is_raised, ends, counts, totals = state.get if state.exists else (False, [], [], [])
         windows = dict(zip(ends, zip(counts, totals)))
-        for part in sums:
+        for part in (part[part["end_ms"] > watermark] for part in sums):
             for end, count, total in zip(part["end_ms"], part["readings"], part["total"]):
                 count_so_far, total_so_far = windows.get(end, (0, 0.0))
                 windows[end] = (count_so_far + count, total_so_far + total)
 
         changes = []
-        for end in sorted(end for end in windows if end <= state.getCurrentWatermarkMs()):
+        for end in sorted(end for end in windows if end <= watermark):
             count, total = windows.pop(end)
             level = round(total / count, 6)
             if (level <= clear_at) if is_raised else (level >= raise_at):
@@ -57,7 +62,7 @@ def heat_alarms(
 
         if windows:
             state.update((is_raised, list(windows), *map(list, zip(*windows.values()))))
-            state.setTimeoutTimestamp(min(windows) - 1)
+            state.setTimeoutTimestamp(max(min(windows) - 1, 1))
         elif is_raised:
             state.update((is_raised, [], [], []))
         else:
@@ -65,12 +70,15 @@ def heat_alarms(
         if changes:
             yield pd.DataFrame(changes, columns=["country", "end_ms", "up", "readings", "total"])
 
-    # Spark's first watermark is 1970, so earlier windows pass as ending just after that.
-    closes_at = F.timestamp_millis(F.greatest("end_ms", F.lit(1)))
+    shares = readings.select(
+        "country",
+        F.unix_millis(period_end("event_timestamp", size)).alias("end_ms"),
+        F.lit(1).cast("long").alias("readings"),
+        F.col("temperature").alias("total"),
+        "event_timestamp",
+    )
     return (
-        _sums_per_task(readings, size)
-        .withColumn("closes_at", closes_at)
-        .withWatermark("closes_at", interval(size + delay))
+        combined_per_task(shares, {"readings": "sum", "total": "sum"}, "event_timestamp", delay)
         .groupBy("country")
         .applyInPandasWithState(
             judge, _CHANGES, _STATE, "append", GroupStateTimeout.EventTimeTimeout
@@ -83,29 +91,3 @@ def heat_alarms(
             (F.col("total") / F.col("readings")).alias("avg_temperature"),
         )
     )
-
-
-def _sums_per_task(readings: DataFrame, size: timedelta) -> DataFrame:
-    """The number and total of each task's readings per country and window.
-
-    Spark allows no aggregation before custom state, so this is done within the tasks. It keeps a
-    large country from flooding the task that holds its state.
-    """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def summed(table: pa.Table) -> pa.Table:
-            groups = table.group_by(["country", "end_ms"], use_threads=False)
-            sums = groups.aggregate([("readings", "sum"), ("total", "sum")])
-            named = sums.rename_columns({"readings_sum": "readings", "total_sum": "total"})
-            return named.select(table.column_names)
-
-        partial = [summed(pa.Table.from_batches([batch])) for batch in batches]
-        if partial:
-            yield from summed(pa.concat_tables(partial)).to_batches()
-
-    return readings.select(
-        "country",
-        F.unix_millis(period_end("event_timestamp", size)).alias("end_ms"),
-        F.lit(1).alias("readings"),
-        F.col("temperature").alias("total"),
-    ).mapInArrow(combine, "country string, end_ms bigint, readings bigint, total double")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import json
-from collections import deque
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatsieve.functions.times import micros, period_end
+from heatsieve.functions.times import period_end
 from heatsieve.operators.validation import CLOCK_TOLERANCE, is_from_the_future
 from heatsieve.operators.windows import (
     DEVICE_WINDOW_KEY,
@@ -18,13 +16,14 @@ from heatsieve.operators.windows import (
     Windowing,
     device_windows,
 )
-from heatsieve.schemas import READING_COLUMNS, READING_SCHEMA, RECORD_ID
-from heatsieve.storage.files import Draft, Folder
+from heatsieve.schemas import READING_COLUMNS, RECORD_ID
 from heatsieve.storage.scratch import cached
 from heatsieve.storage.tables import AppendTable, KeyedTable
 from heatsieve.streaming.runner import StreamJob
 from heatsieve.streaming.sinks import Sink
 
+_QUERY = "whole_windows"
+
 
 def guard_against_future(
     job: StreamJob, readings: DataFrame, quarantine: Sink, tolerance: timedelta = CLOCK_TOLERANCE
@@ -45,7 +44,8 @@ class WholeWindows:
 
     One query gives both a batch's readings and the windows that they changed. Every reading that
     counts changes its window, so those before the oldest changed window are exactly the ones that
-    Spark dropped, however the stream is cut into batches.
+    Spark dropped, however the stream is cut into batches. The table `late` has each of them with
+    its `window_end` and with `watermark_at`, the watermark that had passed it.
     """
 
     def __init__(
@@ -56,13 +56,14 @@ class WholeWindows:
         size: timedelta = WINDOW_SIZE,
         delay: timedelta = WATERMARK_DELAY,
     ) -> None:
-        self._windowing = Windowing(size, delay=delay)
+        self._job, self._windowing = job, Windowing(size, delay=delay)
         updates = device_windows(readings, self._windowing)
         self._columns = updates.columns
+        self._kept = [*(name for name in RECORD_ID if name in readings.columns), *READING_COLUMNS]
         self.on_time = KeyedTable(job.spark, f"{path}/on_time", DEVICE_WINDOW_KEY, updates.schema)
-        self.late = AppendTable(job.spark, f"{path}/late", READING_SCHEMA)
-        both = updates.unionByName(readings.select(*READING_COLUMNS), allowMissingColumns=True)
-        job.add("whole_windows", both, self._store, "update")
+        self.late = AppendTable(job.spark, f"{path}/late", self._as_late(readings, 0).schema)
+        both = updates.unionByName(readings.select(*self._kept), allowMissingColumns=True)
+        job.add(_QUERY, both, self._store, "update")
 
     def read(self) -> DataFrame:
         """The windows over all readings, with the number of late ones as `late_count`."""
@@ -81,68 +82,13 @@ class WholeWindows:
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             oldest_open = batch.agg(F.unix_micros(F.min("window_start"))).first()[0]
-            dropped = batch.dropna(subset="event_timestamp").select(*READING_COLUMNS)
+            dropped = batch.dropna(subset="event_timestamp")
             if oldest_open is not None:
                 dropped = dropped.where(F.unix_micros("event_timestamp") < oldest_open)
-            self.late.append(dropped, batch_id)
+            self.late.append(self._as_late(dropped, batch_id), batch_id)
             self.on_time.upsert(batch.dropna(subset="window_start").select(self._columns), batch_id)
 
-
-def add_late_capture(
-    job: StreamJob,
-    readings: DataFrame,
-    path: str,
-    size: timedelta = WINDOW_SIZE,
-    delay: timedelta = WATERMARK_DELAY,
-) -> AppendTable:
-    """Have a job store the readings whose window the watermark has closed, and give their table.
-
-    Spark drops such rows from an aggregation without showing them, so this query keeps the same
-    watermark in its checkpoint. If each run is a single batch, it captures exactly what the windows
-    drop. Otherwise the two can differ about readings that are late by a batch or two, because each
-    query cuts its own batches. `WholeWindows` is exact then too.
-    """
-    marks = _HighWaterMarks(Folder(job.spark, job.checkpoint / "high_water_marks"))
-    candidates = readings.select(
-        *RECORD_ID, *READING_COLUMNS, period_end("event_timestamp", size).alias("window_end")
-    )
-
-    def late(rows: DataFrame, high_water: int | None) -> DataFrame:
-        judged = rows.withColumn("watermark_at", _watermark(high_water, delay))
-        return judged.where(F.col("window_end") <= F.col("watermark_at"))
-
-    table = AppendTable(job.spark, path, late(candidates, None).schema)
-
-    def capture(batch: DataFrame, batch_id: int) -> None:
-        before = marks.before(batch_id)
-        with cached(batch):
-            latest = F.greatest(F.unix_micros(F.max("event_timestamp")), F.lit(before))
-            marks.save(batch_id, batch.agg(latest).first()[0])
-            table.append(late(batch, before), batch_id)
-
-    job.add("late_readings", candidates, capture)
-    return table
-
-
-def _watermark(high_water: int | None, delay: timedelta) -> Column:
-    """The watermark in whole milliseconds, as Spark keeps it; null before the first reading."""
-    millis = None if high_water is None else (high_water - micros(delay)) // 1000
-    return F.timestamp_millis(F.lit(millis).cast("long"))
-
-
-class _HighWaterMarks:
-    """The greatest event time up to each batch, in microseconds, as one small file per batch."""
-
-    def __init__(self, folder: Folder) -> None:
-        self._folder = folder
-        self._written: deque[Draft] = deque()
-
-    def before(self, batch_id: int) -> int | None:
-        return json.loads(self._folder.read_text(str(batch_id - 1))) if batch_id else None
-
-    def save(self, batch_id: int, high_water: int | None) -> None:
-        if not self._folder.has(str(batch_id)):
-            self._written.append(self._folder.write_text(str(batch_id), json.dumps(high_water)))
-        # A retry of this batch needs the mark before it, and nothing older.
-        if len(self._written) > 2:
-            self._written.popleft().discard()
+    def _as_late(self, readings: DataFrame, batch_id: int) -> DataFrame:
+        watermark = F.timestamp_millis(F.lit(self._job.late_watermark(_QUERY, batch_id)))
+        end = period_end("event_timestamp", self._windowing.size).alias("window_end")
+        return readings.select(*self._kept, end, watermark.alias("watermark_at"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 
 import pyarrow as pa
@@ -38,15 +38,11 @@ class ProgressLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._table = AppendTable(spark, path, from_arrow_schema(_SCHEMA))
-        self._logged_up_to: dict[str, int] = {}
+        self._finished = FinishedBatches()
 
     def record(self, queries: Mapping[str, StreamingQuery]) -> None:
         """Log the batches that have finished since the last call."""
-        entries = []
-        for name, query in queries.items():
-            for progress in _batches_after(query, self._logged_up_to.get(name, -1)):
-                self._logged_up_to[name] = progress.batchId
-                entries.append(_entry(name, progress))
+        entries = [_entry(name, progress) for name, progress in self._finished.new(queries)]
         if entries:
             rows = self._spark.createDataFrame(pa.Table.from_pylist(entries, _SCHEMA))
             self._table.insert(rows.coalesce(1))
@@ -56,6 +52,24 @@ class ProgressLog:
         return self._table.read()
 
 
+class FinishedBatches:
+    """Follows the queries of a job, and tells of each committed batch once."""
+
+    def __init__(self) -> None:
+        self._last: dict[str, int] = {}
+
+    def new(self, queries: Mapping[str, StreamingQuery]) -> Iterator[tuple]:
+        """The query's name and the report of each batch that has finished since the last call."""
+        for name, query in queries.items():
+            for progress in _batches_after(query, self.last(name)):
+                self._last[name] = progress.batchId
+                yield name, progress
+
+    def last(self, name: str) -> int:
+        """The number of the query's last batch that has been told of; -1 before the first."""
+        return self._last.get(name, -1)
+
+
 def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
     """Fetching all recent reports is slow, so the last one is asked first whether any is new."""
 

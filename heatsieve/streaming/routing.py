@@ -8,13 +8,20 @@ from heatsieve.operators.parsing import parse_records
 from heatsieve.operators.payloads import route
 from heatsieve.operators.validation import validate
 from heatsieve.rules import STRICT_RULES, Rules
+from heatsieve.schemas import INVALID_TOPIC, PROCESSED_TOPIC
 from heatsieve.sources.topics import Start, Topic
 from heatsieve.streaming.runner import StreamJob
 from heatsieve.streaming.sinks import Sink
 
 
 def add_routing(
-    job: StreamJob, topic: Topic, broker: Sink, start: Start = "latest", rules: Rules = STRICT_RULES
+    job: StreamJob,
+    topic: Topic,
+    broker: Sink,
+    start: Start = "latest",
+    rules: Rules = STRICT_RULES,
+    processed_topic: str = PROCESSED_TOPIC,
+    invalid_topic: str = INVALID_TOPIC,
 ) -> StreamJob:
     """Have a job publish one JSON record per record of the topic.
 
@@ -23,4 +30,4 @@ def add_routing(
     """
     records = topic.subscribe(job.spark, job.checkpoint.path, start)
     validated = validate(parse_records(records), replace(rules, strict=True))
-    return job.add("routing", route(validated), broker)
+    return job.add("routing", route(validated, processed_topic, invalid_topic), broker)

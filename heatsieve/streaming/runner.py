@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import threading
 import zlib
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,16 +51,24 @@ _LOCAL_CHECKPOINTS = {
 class StreamJob:
     """Named streaming queries that share a checkpoint folder, and start and stop together.
 
-    Every run resumes where the last one under the same folder stopped.
+    Every run resumes where the last one under the same folder stopped. `watchers` are shown the
+    queries of every run, as the one that is passed to `serve` is.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str) -> None:
         self.spark = spark
         self.checkpoint = Folder(spark, checkpoint)
+        self.watchers: list[Watcher] = []
         self._writers: dict[str, DataStreamWriter] = {}
+        self._turns: dict[str, int] = {}
 
-    def add(self, name: str, rows: DataFrame, sink: Sink, mode: str = "append") -> StreamJob:
-        """Add a query that writes the stream in append, update or complete mode."""
+    def add(
+        self, name: str, rows: DataFrame, sink: Sink, mode: str = "append", after: str | None = None
+    ) -> StreamJob:
+        """Add a query that writes the stream in append, update or complete mode.
+
+        If it reads what the query `after` writes, it catches up only once that one has.
+        """
         if name in self._writers:
             raise ValueError(f"the job already has a query named {name}")
         # Running queries need distinct names, also when one session runs the same job twice.
@@ -72,11 +82,14 @@ class StreamJob:
         else:
             writer = writer.foreachBatch(sink)
         self._writers[name] = writer
+        self._turns[name] = self._turns[after] + 1 if after else 0
         return self
 
     def catch_up(self, watch: Watcher | None = None) -> None:
         """Process what the sources hold now, then stop."""
-        self._run({"availableNow": True}, _CATCHING_UP, watch)
+        in_order = sorted(self._turns, key=self._turns.get)
+        turns = [list(names) for _, names in groupby(in_order, self._turns.get)]
+        self._run(turns, {"availableNow": True}, _CATCHING_UP, watch)
 
     def serve(self, trigger: timedelta = TRIGGER_INTERVAL, watch: Watcher | None = None) -> None:
         """Process a batch per trigger interval until interrupted, or until a query fails.
@@ -84,28 +97,47 @@ class StreamJob:
         `watch` is shown the queries by name about once a second, and once more when they have
         stopped. It can end the run by returning True.
         """
-        self._run({"processingTime": interval(trigger)}, _SERVING, watch)
+        self._run([list(self._writers)], {"processingTime": interval(trigger)}, _SERVING, watch)
 
     def read_state(self, name: str) -> DataFrame:
         """What a stateful query remembered after its last batch, as `key` and `value`."""
         return self.spark.read.format("statestore").load(self.checkpoint / name)
 
+    def late_watermark(self, name: str, batch_id: int) -> int:
+        """The watermark, in milliseconds, by which a batch drops rows: that of the batch before."""
+        if not batch_id:
+            return 0
+        offsets = self.checkpoint.read_text(f"{name}/offsets/{batch_id - 1}")
+        return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
+
     def _run(
-        self, trigger: Mapping[str, str | bool], settings: dict[str, str], watch: Watcher | None
+        self,
+        turns: list[list[str]],
+        trigger: Mapping[str, str | bool],
+        settings: dict[str, str],
+        watch: Watcher | None,
     ) -> None:
         queries: dict[str, StreamingQuery] = {}
+
+        def told_to_stop() -> bool:
+            answers = [watcher(queries) for watcher in (*self.watchers, watch) if watcher]
+            return any(answers)
+
+        def run_turns() -> None:
+            for names in turns:
+                with _defaults(self.spark, self._settings() | settings):
+                    for name in names:
+                        queries[name] = self._writers[name].trigger(**trigger).start()
+                while _any_running(queries.values()):
+                    if told_to_stop():
+                        return
+
         try:
-            with _defaults(self.spark, self._settings() | settings):
-                for name, writer in self._writers.items():
-                    queries[name] = writer.trigger(**trigger).start()
-            while _any_running(queries.values()):
-                if watch and watch(queries):
-                    break
+            run_turns()
         finally:
             for query in queries.values():
                 query.stop()
-        if watch:
-            watch(queries)
+        told_to_stop()
 
     def _settings(self) -> dict[str, str]:
         # Nothing coalesces state partitions, and the first run fixes their number for good.

@@ -1,66 +1,104 @@
-"""Alerts for devices that have stopped delivering."""
+"""Alerts for devices that have stopped delivering, from custom state with timers."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from heatsieve.functions.times import HOUR, micros, period_start
-from heatsieve.storage.scratch import cached
+from heatsieve.functions.times import DAY, HOUR, micros, period_start
 from heatsieve.storage.tables import KeyedTable
+from heatsieve.streaming.custom_state import combined_per_task
 from heatsieve.streaming.runner import StreamJob
 
-_PAUSES = "device_id string, silent_since timestamp, resumed_at timestamp, is_alert boolean"
+_STATE = "firsts array<bigint>, lasts array<bigint>, is_silent boolean"
+_CHANGES = "device_id string, since bigint, until bigint, is_alert boolean"
 
 
 class SilenceWatch:
-    """Watches a stream of readings for pauses longer than `limit`.
+    """Keeps a table of the pauses in each device's readings that are longer than `limit`.
 
-    Time is that of arrival, since device clocks may be wrong. Besides the long pauses that have
-    ended, the table holds each device's current pause, which began with its last arrival and has
-    no `resumed_at`. That row is all there is to remember about a device, and it turns into an
-    alert as soon as the arrivals of any device show that the limit has passed.
+    A batch writes only the `pause_changes` of the devices that were heard from or have fallen due,
+    and never reads the table.
     """
 
     def __init__(
         self, job: StreamJob, readings: DataFrame, path: str, limit: timedelta = HOUR
     ) -> None:
-        self._limit = limit
-        self._pauses = KeyedTable(job.spark, path, ["device_id", "resumed_at"], _PAUSES)
-        job.add("silences", readings.select("device_id", "arrived_at"), self._track)
+        changes = pause_changes(readings, limit)
+        self._pauses = KeyedTable(job.spark, path, ["device_id", "silent_since"], changes.schema)
+        job.add("silences", changes, self._pauses.upsert, "update")
 
     def alerts(self) -> DataFrame:
         """Each long pause: `device_id`, `silent_since` and `resumed_at`, null while it lasts."""
         return self._pauses.read().where("is_alert").drop("is_alert")
 
-    def _track(self, arrivals: DataFrame, batch_id: int) -> None:
-        # No long pause fits inside a period of the limit's length, so its two ends stand for it.
-        spans = arrivals.groupBy("device_id", period_start("arrived_at", self._limit)).agg(
-            F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
-        )
-        with cached(spans.select("device_id", "first", "last")) as spans:
-            now = spans.agg(F.unix_micros(F.max("last"))).first()[0]
-            self._pauses.upsert(self._changes(spans, now), batch_id)
-
-    def _changes(self, spans: DataFrame, now: int | None) -> DataFrame:
-        """The long pauses that the spans end, the pauses they begin, and those now overdue."""
-        current = self._pauses.read().where(F.col("resumed_at").isNull())
-        remembered = current.select(
-            "device_id", F.col("silent_since").alias("last"), F.col("is_alert").alias("was_alert")
-        )
-        in_order = Window.partitionBy("device_id").orderBy(F.asc_nulls_first("first"))
-        pauses = spans.unionByName(remembered, allowMissingColumns=True).withColumns(
-            {
-                "silent_since": F.max("last").over(in_order),
-                "resumed_at": F.lead("first").over(in_order),
-            }
+
+def pause_changes(
+    readings: DataFrame, limit: timedelta = HOUR, memory: timedelta = 30 * DAY
+) -> DataFrame:
+    """The long pauses that begin, end or turn out not to be any, in update mode.
+
+    Time is that of arrival, since device clocks may be wrong. A pause becomes an alert as soon as
+    the arrivals of any device show that the limit has passed. A lagging partition may bring an
+    arrival from inside a reported pause, which then is shortened, split or withdrawn with
+    `is_alert` false. For that, a device's state is its spans of activity, as far back as `memory`
+    before its last arrival. Older pauses are final.
+    """
+    longest, remembered = micros(limit), micros(memory)
+
+    def pauses(spans: list, is_silent: bool) -> dict[int, int | None]:
+        ended = {earlier[1]: later[0] for earlier, later in pairwise(spans)}
+        return ended | {spans[-1][1]: None} if is_silent else ended
+
+    def track(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        if key == (None,):
+            return
+        firsts, lasts, was_silent = state.get if state.exists else ([], [], False)
+        known = list(zip(firsts, lasts))
+        heard = [span for part in parts for span in zip(part["first"], part["last"])]
+        spans = []
+        for first, last in sorted(known + heard):
+            if spans and first - spans[-1][1] <= longest:
+                spans[-1][1] = max(last, spans[-1][1])
+            else:
+                spans.append([first, last])
+        due_ms = (spans[-1][1] + longest) // 1000
+        is_silent = due_ms < state.getCurrentWatermarkMs()
+        before, after = pauses(known, was_silent), pauses(spans, is_silent)
+
+        while len(spans) > 1 and spans[1][0] < spans[-1][1] - remembered:
+            spans[:2] = [[spans[0][0], spans[1][1]]]
+        state.update((*map(list, zip(*spans)), is_silent))
+        if not is_silent:
+            state.setTimeoutTimestamp(max(due_ms, 1))
+
+        changes = [(*key, *pause, True) for pause in after.items() - before.items()]
+        changes += [(*key, since, None, False) for since in before.keys() - after.keys()]
+        if changes:
+            yield pd.DataFrame(changes, None, ["device_id", "since", "until", "is_alert"], object)
+
+    # No long pause fits inside a period of the limit's length, so its two ends stand for it.
+    arrival = F.unix_micros("arrived_at")
+    period = F.unix_micros(period_start("arrived_at", limit)).alias("period")
+    arrivals = readings.select(
+        "device_id", period, arrival.alias("first"), arrival.alias("last"), "arrived_at"
+    )
+    return (
+        combined_per_task(arrivals, {"first": "min", "last": "max"}, "arrived_at", timedelta(0))
+        .groupBy("device_id")
+        .applyInPandasWithState(
+            track, _CHANGES, _STATE, "update", GroupStateTimeout.EventTimeTimeout
         )
-        until = F.coalesce(F.unix_micros("resumed_at"), F.lit(now))
-        too_long = until - F.unix_micros("silent_since") > micros(self._limit)
-        ended, just_begun = F.col("resumed_at").isNotNull(), F.col("first").isNotNull()
-        changed = F.when(ended, too_long).otherwise(just_begun | (too_long & ~F.col("was_alert")))
-        return pauses.where(changed).select(
-            "device_id", "silent_since", "resumed_at", too_long.alias("is_alert")
+        .select(
+            "device_id",
+            F.timestamp_micros("since").alias("silent_since"),
+            F.timestamp_micros("until").alias("resumed_at"),
+            "is_alert",
         )
+    )

@@ -17,7 +17,6 @@ from heatsieve.operators.payloads import JSON_OPTIONS
 from heatsieve.storage.scratch import cached
 
 CONSOLE_ROWS = 50
-DATABASE_CONNECTIONS = 32
 
 # Wait for all replicas, try three more times, and never let a retry overtake a later message.
 PRODUCER_GUARANTEES = {
@@ -71,14 +70,6 @@ def topic_folders_sink(path: str) -> NativeSink:
     return file_sink(path, partition_by=["topic"])
 
 
-def database_sink(
-    url: str, table: str, extra_options: Mapping[str, str] | None = None
-) -> BatchWriter:
-    """Append to a table through JDBC, as `with_batch_ids` does. The session needs the JDBC jar."""
-    options = {"url": url, "dbtable": table, "numPartitions": str(DATABASE_CONNECTIONS)}
-    return with_batch_ids(NativeSink("jdbc", options | dict(extra_options or {})))
-
-
 def with_batch_ids(destination: NativeSink) -> BatchWriter:
     """Append, at least once, to a destination that takes only batches.
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from heatsieve.functions.times import interval
 from heatsieve.operators.summaries import RECENCY, newest_readings
 from heatsieve.operators.windows import WATERMARK_DELAY
-from heatsieve.schemas import READING_COLUMNS
+from heatsieve.schemas import READING_COLUMNS, READING_SCHEMA
 from heatsieve.storage.tables import AppendTable, KeyedTable
 from heatsieve.streaming.runner import StreamJob
 
+_NEWEST_QUERY, _STARTING_ROWS = "newest_readings", "starting_readings"
+
 
 def device_state(readings: DataFrame) -> DataFrame:
     """Each device's running count, latest event time and mean temperature.
@@ -75,15 +77,39 @@ class NewestReadings:
             self.table.upsert(newest_readings(readings).withColumn("origin", F.lit(origin)), 0)
 
     def follow(self, job: StreamJob, readings: DataFrame, origin: str) -> StreamJob:
-        """Have a job upsert the readings that are strictly newer than their device's stored row."""
+        """Have a job upsert the readings that are strictly newer than their device's stored row.
+
+        Each device's newest reading is kept in the state store, so a batch never reads the table.
+        The rows that the table holds at the job's first start enter that state as a stream too.
+        """
+        offers = readings.select(*READING_COLUMNS, F.lit(False).alias("is_stored"))
+        if self.table.exists() and not job.checkpoint.has(_NEWEST_QUERY):
+            self._copy_starting_rows(job)
+        if job.checkpoint.has(_STARTING_ROWS):
+            stored = job.spark.readStream.schema(READING_SCHEMA)
+            stored = stored.parquet(job.checkpoint / _STARTING_ROWS)
+            offers = offers.unionByName(stored.withColumn("is_stored", F.lit(True)))
+
+        # Of equal readings a stored one wins, and then the one of the earliest batch.
+        age = -F.unix_micros(F.current_timestamp())
+        newest = F.max(F.struct(*RECENCY, "is_stored", "age")).alias("newest")
+        changes = (
+            offers.withColumn("age", age)
+            .groupBy("device_id")
+            .agg(newest, F.min("age").alias("age_of_batch"))
+            .where(~F.col("newest.is_stored") & (F.col("newest.age") == F.col("age_of_batch")))
+            .select("device_id", *(f"newest.{name}" for name in RECENCY))
+            .withColumn("origin", F.lit(origin))
+        )
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            changes = newest_readings(batch)
-            if self.table.exists():
-                stored = self.table.read().select("device_id", F.struct(*RECENCY).alias("stored"))
-                newer = F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored"))
-                changes = changes.join(stored, "device_id", "left").where(newer).drop("stored")
             # Batch 0 of the table is reserved for the seed.
-            self.table.upsert(changes.withColumn("origin", F.lit(origin)), batch_id + 1)
+            self.table.upsert(batch, batch_id + 1)
+
+        return job.add(_NEWEST_QUERY, changes, upsert, "update")
 
-        return job.add("newest_readings", readings.select(*READING_COLUMNS), upsert)
+    def _copy_starting_rows(self, job: StreamJob) -> None:
+        if not job.checkpoint.has(_STARTING_ROWS):
+            copy = job.checkpoint.draft()
+            self.table.read().write.parquet(copy.path)
+            copy.publish(_STARTING_ROWS)

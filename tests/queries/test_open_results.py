@@ -43,20 +43,16 @@ def test_routed_payloads_decode_to_the_original_values(rows, folder):
             assert payload.get(name) == row[name]
 
 
-@of("stream_live_broker_service")
-def test_service_passes_on_every_record_that_arrives_after_its_start(rows, folder):
-    expected = Counter(row["topic"] for row in sql_rows("routed_records", folder))
-    assert {row["topic"]: row["record_count"] for row in rows} == expected
-
-
 @of("stream_progress_log")
 def test_progress_log_accounts_for_all_input_and_shows_bounded_state(rows, folder):
     records = len(sql_rows("decoded_records", folder))
+    rejects = sql_rows("invalid_events_documented", folder)
     batches = grouped(rows, lambda row: row["query_name"], lambda row: row)
     assert len(batches) == (2 if records else 0)
-    for logged in batches.values():
+    inputs = {"sensor_events": records, "sensor_windows": records - len(rejects)}
+    for name, logged in batches.items():
         assert sorted(row["batch_id"] for row in logged) == list(range(len(logged)))
-        assert sum(row["input_rows"] for row in logged) == records
+        assert sum(row["input_rows"] for row in logged) == inputs[name]
     if records:
         windows = batches["sensor_windows"]
         last = max(windows, key=lambda row: row["batch_id"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heatsieve import AppendTable, KeyedTable, SnapshotTable
 from heatsieve.storage.scratch import materialize
-from tests.support.builders import frame
+from tests.support.builders import at, frame
 from tests.support.compare import tuples_of
 
 SCHEMA = "key string, value int"
@@ -32,6 +32,27 @@ def test_only_missing_rows_are_inserted(spark, tmp_path):
     assert tuples_of(table.read()) == [("a", 1), ("a", 1), ("b", 2)]
 
 
+def test_appended_batches_are_folded_in_place_and_only_once(spark, tmp_path):
+    def append(batch_ids: range) -> AppendTable:
+        table = AppendTable(spark, str(tmp_path), dated_by="time", fold_at=3)
+        for batch_id in batch_ids:
+            rows = [(at(days=day), batch_id) for day in (0, 1)]
+            table.append(frame(spark, rows, "time timestamp, value int"), batch_id)
+        return table
+
+    def folders() -> list[str]:
+        return sorted(entry.name.removeprefix("batch=") for entry in tmp_path.iterdir())
+
+    append(range(4))
+    assert folders() == ["0-to-2", "3-to-3"]
+    later_run = append(range(5))
+    later_run.compact()
+    assert folders() == ["0-to-2", "3-to-3", "3-to-4"]
+    assert later_run.superseded() == [f"{tmp_path}/batch=3-to-3"]
+    assert tuples_of(later_run.read()) == [(at(days=d), n) for d in (0, 1) for n in range(5)]
+    assert len(later_run.read().inputFiles()) == 4
+
+
 def test_upserts_act_like_a_dictionary_while_parts_are_folded(spark, tmp_path):
     chance, expected = random.Random(11), {}
     table = KeyedTable(spark, str(tmp_path), ["key"], fold_at=3)
@@ -63,6 +84,7 @@ def test_a_run_removes_its_own_old_snapshots_but_nothing_else(spark, tmp_path):
     assert tuples_of(table.read()) == [("a", 4)]
     left = sorted(entry.name for entry in tmp_path.iterdir())
     assert left == ["batch=0-to-0", "batch=0-to-3", "batch=0-to-4", "notes.txt"]
+    assert table.superseded() == [f"{tmp_path}/{name}" for name in left[:2]]
 
 
 def test_a_table_that_was_never_written_is_empty_if_its_schema_is_known(spark, tmp_path):

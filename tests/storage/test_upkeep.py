@@ -1,16 +1,20 @@
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from heatsieve import STRICT_RULES, keep_rejects, parse_records
-from heatsieve.operators.windows import DEVICE_WINDOW_KEY
+from heatsieve.plans.application import stream_files_to_windows
+from heatsieve.plans.maintenance import backfill_from_files
 from heatsieve.schemas import EVENT_SCHEMA
 from heatsieve.sources.dataset import TABLE_SCHEMAS
 from heatsieve.storage import upkeep
-from heatsieve.storage.tables import AppendTable, KeyedTable, SnapshotTable
-from tests.support.builders import at, frame, message, readings, records
+from heatsieve.storage.tables import AppendTable, SnapshotTable
+from tests.support.builders import at, frame, message, readings, records, write_dataset
 from tests.support.compare import tuples_of
+from tests.support.plans import unreadable
 
 
 def test_kept_and_quarantined_rows_add_up_to_the_archive(spark, tmp_path):
@@ -32,7 +36,7 @@ def test_increments_correct_stored_windows_once(spark, tmp_path):
         [("a", at(2), 60.0)],
         [("a", at(3), 10.0), ("a", at(5), 1.0)],
     ]
-    table = KeyedTable(spark, str(tmp_path), DEVICE_WINDOW_KEY)
+    table = upkeep.window_table(spark, str(tmp_path))
     for number in (0, 1, 1, 2, 0):
         upkeep.merge_into_windows(readings(spark, increments[number]), table, number)
     columns = ("device_id", "window_start", "avg_temperature", "event_count")
@@ -44,7 +48,7 @@ def test_increments_correct_stored_windows_once(spark, tmp_path):
 
 
 def test_backfill_adds_first_occurrences_and_isolates_bad_lines(spark, tmp_path):
-    events = AppendTable(spark, str(tmp_path / "events"))
+    events = upkeep.reading_table(spark, str(tmp_path / "events"))
     rejected = SnapshotTable(spark, str(tmp_path / "rejected"))
     events.insert(readings(spark, [("d1", at(), 20.0)] * 2))
     lines = [(2, 1, message(at(1))), (1, 9, message(at(1))), (1, 1, message()), (1, 2, " broken")]
@@ -55,6 +59,35 @@ def test_backfill_adds_first_occurrences_and_isolates_bad_lines(spark, tmp_path)
     assert tuples_of(rejected.read()) == [(1, 2, "broken", "malformed_json")]
 
 
+@pytest.mark.parametrize("query", [backfill_from_files, stream_files_to_windows])
+def test_every_line_is_either_a_reading_or_a_reject(spark, tmp_path, query):
+    texts = [message(battery=math.nan), message(event_time="noon"), message(temperature=math.nan)]
+    lines = [(1, number, text) for number, text in enumerate([*texts, " "], start=1)]
+    data = write_dataset(tmp_path / "data", {"event_file_lines": lines})
+    assert query(spark, str(data), str(tmp_path / "work")).count() == 1
+    rejected = spark.read.parquet(str(tmp_path / "work" / "rejected_lines"))
+    assert tuples_of(rejected, "validation_reason", "raw_message") == [
+        ("invalid_event_time", texts[1]),
+        ("malformed_json", texts[2]),
+    ]
+
+
+def test_an_increment_reads_only_the_dates_that_it_touches(spark, tmp_path):
+    windows = upkeep.window_table(spark, str(tmp_path / "windows"))
+    events = upkeep.reading_table(spark, str(tmp_path / "events"))
+    history = readings(spark, [(name, at(days=n), 10.0) for n in (-9000, 0, 1) for name in "ab"])
+    upkeep.merge_into_windows(history, windows, 0)
+    events.insert(history)
+
+    increment = readings(spark, [("a", at(days=-9000), 10.0), ("a", at(days=1), 20.0)])
+    with unreadable(tmp_path.glob("*/*/event_date=2024-01-01/*.parquet")):
+        upkeep.merge_into_windows(increment, windows, 1)
+        assert events.read_for(increment, increment.columns).count() == 1
+        inserted = events.insert_missing(increment, increment.columns)
+    assert tuples_of(inserted, "temperature") == [(20.0,)]
+    assert tuples_of(windows.read(), "event_count") == [(1,)] * 4 + [(2,)] * 2
+
+
 def test_unrepaired_rejects_keep_their_message_and_get_the_new_reason(spark, tmp_path):
     hopeless = message(temperature="99")
     events = parse_records(records(spark, [message(temperature="9"), hopeless]))

@@ -2,16 +2,21 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from heatsieve import SensorStore, StreamJob, add_sensor_app, console_sink, file_sink
 from heatsieve.streaming.app import COUNTRY_WINDOWS, INVALID_EVENTS, OUTPUT_SCHEMAS, on_topics
+from heatsieve.streaming.progress import ProgressLog
 from heatsieve.streaming.sinks import console_view, topic_folders_sink, with_batch_ids
 from tests.support.builders import at, message
 from tests.support.compare import tuples_of
 
+SECOND = timedelta(seconds=1)
+
 
 class Outage(RuntimeError):
     pass
@@ -43,7 +48,7 @@ def test_a_crash_between_two_outputs_loses_and_doubles_nothing(
     ]
 
 
-@pytest.mark.parametrize("run", [StreamJob.catch_up, StreamJob.serve])
+@pytest.mark.parametrize("run", [StreamJob.catch_up, partial(StreamJob.serve, trigger=SECOND)])
 def test_a_batch_that_is_lost_from_the_cache_is_recomputed_without_counting_twice(
     spark, topic, job, output, run
 ):
@@ -53,7 +58,7 @@ def test_a_batch_that_is_lost_from_the_cache_is_recomputed_without_counting_twic
         return lambda _rows, _batch_id: spark.catalog.clearCache()
 
     def both_had_input(queries) -> bool:
-        return all(
+        return len(queries) == 2 and all(
             any(progress.numInputRows for progress in query.recentProgress)
             for query in queries.values()
         )
@@ -69,6 +74,16 @@ def test_a_batch_that_is_lost_from_the_cache_is_recomputed_without_counting_twic
     ]
 
 
+def test_messages_are_read_once_and_relayed_readings_are_not_kept(spark, topic, job, output):
+    topic.send(message(), message(), "broken")
+    progress = ProgressLog(spark, f"{output}/progress")
+    add_sensor_app(job, topic.messages(), [SensorStore(spark, output).writer])
+    job.catch_up(progress.record)
+    read = tuples_of(progress.read().groupBy("query_name").sum("input_rows"))
+    assert read == [("sensor_events", 3), ("sensor_windows", 2)]
+    assert not list(Path(job.checkpoint.path).rglob("*.parquet"))
+
+
 def test_a_new_checkpoint_cannot_silently_skip_batches_of_old_outputs(spark, topic, job, tmp_path):
     destinations = [SensorStore(spark, str(tmp_path / "output")).writer]
     topic.send(message())
@@ -122,7 +137,7 @@ def test_one_failing_query_stops_the_others(spark, topic, job):
     topic.send(message())
     job.add("healthy", topic.messages(), console_sink()).add("failing", topic.messages(), fail)
     with pytest.raises(StreamingQueryException, match="destination is down"):
-        job.serve(timedelta(seconds=1))
+        job.serve(SECOND)
     assert spark.streams.active == []
 
 

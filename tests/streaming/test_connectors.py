@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import re
+from datetime import timedelta
 
 import pytest
 
@@ -9,7 +11,8 @@ from heatsieve.schemas import RECORD_SCHEMA
 from heatsieve.sources.deliveries import Deliveries
 from heatsieve.sources.text_files import read_lines, stream_messages, write_lines
 from heatsieve.sources.topics import from_kafka_columns
-from heatsieve.streaming.sinks import NativeSink, database_sink
+from heatsieve.streaming.database import Database
+from heatsieve.streaming.sinks import NativeSink
 from tests.support.builders import at, frame, record
 from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.plans import settings
@@ -30,6 +33,15 @@ def test_the_start_position_counts_only_at_the_first_start(
     assert [offset for (offset,) in tuples_of(table.read(), "msg_offset")] == consumed
 
 
+def test_the_start_position_is_pushed_down_to_the_files(spark, topic, job, capsys):
+    topic.send("a", "b")
+    job.add("copy", topic.topic.subscribe(spark, job.checkpoint.path), NativeSink("noop"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job.catch_up(lambda queries: queries["copy"].explain())
+    pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", capsys.readouterr().out)[1]
+    assert "GreaterThanOrEqual(msg_offset,2)" in pushed and "GreaterThan(arrived_at" in pushed
+
+
 def test_resumed_deliveries_bring_only_the_records_that_the_topic_lacks(spark, output):
     def offsets_after_each_step(days: list[int], steps: int) -> list[list[int]]:
         recording = [record(offset, None, at(days=day)) for offset, day in enumerate(days)]
@@ -79,13 +91,32 @@ def test_publishing_waits_for_all_replicas_retries_and_keeps_order():
 def test_a_database_gets_numbered_batches_over_a_bounded_number_of_connections(spark, monkeypatch):
     written = []
     monkeypatch.setattr(NativeSink, "write", lambda sink, rows: written.append((sink, rows)))
-    database_sink("jdbc:made-up", "windows", {"batchsize": "500"})(spark.range(1), 7)
+    Database("jdbc:made-up", {"batchsize": "500"}).appender("events")(spark.range(1), 7)
     [(sink, rows)] = written
-    options = {"url": "jdbc:made-up", "dbtable": "windows", "numPartitions": "32"}
+    options = {"url": "jdbc:made-up", "dbtable": "events", "numPartitions": "32"}
     assert (sink.format, sink.options) == ("jdbc", options | {"batchsize": "500"})
     assert tuples_of(rows, "id", "batch_id") == [(0, 7)]
 
 
+def test_an_upsert_loads_a_table_of_its_own_merges_it_and_drops_it(spark, monkeypatch):
+    def write(sink: NativeSink, rows) -> None:
+        steps.append(f"{rows.count()} rows to {sink.options['dbtable']}")
+
+    steps = []
+    monkeypatch.setattr(NativeSink, "write", write)
+    monkeypatch.setattr(Database, "execute", lambda *call: steps.append(call[-1]))
+    rows = frame(spark, [(1, "a", 2.0)], "w int, k string, v double")
+    Database("jdbc:made-up").upserter("windows", ["w", "k"])(rows, 7)
+    assert [re.sub("windows_[0-9a-f]+", "new", step) for step in steps] == [
+        "0 rows to windows",
+        "1 rows to new",
+        'MERGE INTO windows t USING new s ON (t."w" = s."w" AND t."k" = s."k") '
+        'WHEN MATCHED THEN UPDATE SET "v" = s."v" '
+        'WHEN NOT MATCHED THEN INSERT ("w", "k", "v") VALUES (s."w", s."k", s."v")',
+        "DROP TABLE new",
+    ]
+
+
 def test_rows_of_the_kafka_source_become_records(spark):
     source_schema = (
         "key binary, value binary, topic string, partition int, offset bigint, "
@@ -98,17 +129,18 @@ def test_rows_of_the_kafka_source_become_records(spark):
     assert_same_rows(converted, expected)
 
 
-def test_text_files_are_read_once_each_however_old_they_are(spark, job, output, tmp_path):
+@pytest.mark.parametrize(("age", "old"), [(None, [("three",)]), (timedelta(days=7), [])])
+def test_text_files_are_read_once_each_unless_too_old(spark, job, output, tmp_path, age, old):
     files = tmp_path / "files"
     files.mkdir()
     table = AppendTable(spark, output)
-    job.add("lines", stream_messages(spark, str(files)), table.append)
+    job.add("lines", stream_messages(spark, str(files), max_file_age=age), table.append)
     (files / "new.json").write_bytes(" one\u3000\r\n\n\t\ntwo".encode() + b"\xff")
     job.catch_up()
     (files / "old.json").write_text("three\n")
     os.utime(files / "old.json", (1e9, 1e9))
     job.catch_up()
-    assert tuples_of(table.read()) == [("one",), ("three",), ("two\ufffd",)]
+    assert tuples_of(table.read()) == [("one",), *old, ("two\ufffd",)]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):

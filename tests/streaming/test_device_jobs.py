@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import random
+from itertools import pairwise
+from pathlib import Path
+
 from heatsieve import AppendTable, KeyedTable
 from heatsieve.streaming.heat import heat_alarms
 from heatsieve.streaming.sessions import DeviceSessions
 from heatsieve.streaming.silence import SilenceWatch
 from heatsieve.streaming.state import NewestReadings, add_deduplication, device_state
-from tests.support.builders import at, message, readings
+from tests.support.brute_force import grouped
+from tests.support.builders import GrowingTopic, at, message, readings
 from tests.support.compare import tuples_of
+from tests.support.plans import unreadable
 
 
 def test_state_is_restored_and_only_changed_devices_are_emitted(spark, topic, new_job, output):
@@ -67,10 +73,39 @@ def test_silence_is_reported_before_the_device_returns_and_completed_after(topic
     assert hear("d1", 90) == [("d1", at(0), at(90))]
 
 
-def test_only_a_strictly_newer_reading_replaces_the_stored_one(spark, topic, job, output):
+def test_an_arrival_from_a_lagging_partition_withdraws_the_alert_unread(topic, job, output):
+    watch = SilenceWatch(job, topic.readings(), output)
+    for minutes in (0, 100):
+        topic.send(message(), arrived_at=at(minutes))
+    job.catch_up()
+    assert tuples_of(watch.alerts()) == [("d1", at(0), at(100))]
+    topic.send(message(), arrived_at=at(50))
+    with unreadable(Path(output).rglob("*.parquet")):
+        job.catch_up()
+    assert tuples_of(watch.alerts()) == []
+
+
+def test_silences_are_the_same_in_whatever_order_batches_come(spark, tmp_path, job, output):
+    chance = random.Random(5)
+    topic = GrowingTopic(spark, tmp_path / "topic", max_files_per_batch=1)
+    heard = {minute: chance.sample(range(30), 12) for minute in (200, 0, 320, 61, 130, 260, 70)}
+    for minute, devices in heard.items():
+        topic.send(*(message(device_id=f"d{n}") for n in devices), arrived_at=at(minute))
+    watch = SilenceWatch(job, topic.readings(), output)
+    job.catch_up()
+
+    arrivals = [(f"d{n}", minute) for minute in sorted(heard) for n in heard[minute]]
+    expected = []
+    for device, own in grouped(arrivals, lambda row: row[0], lambda row: row[1]).items():
+        expected += [(device, at(one), at(then)) for one, then in pairwise(own) if then - one > 60]
+        expected += [(device, at(own[-1]), None)] * (max(heard) - own[-1] > 60)
+    assert tuples_of(watch.alerts()) == sorted(expected)
+
+
+def test_only_a_strictly_newer_reading_replaces_the_stored_one(spark, topic, new_job, output):
     newest = NewestReadings(KeyedTable(spark, output, ["device_id"]))
     newest.seed(readings(spark, [(name, at(), 20.0) for name in ("same", "late", "warmer")]), "old")
-    newest.follow(job, topic.readings(), "new")
+    job = newest.follow(new_job(), topic.readings(), "new")
     topic.send(
         message(device_id="same"),
         message(at(-1), device_id="late", temperature=50),
@@ -81,6 +116,22 @@ def test_only_a_strictly_newer_reading_replaces_the_stored_one(spark, topic, job
     origins = dict(tuples_of(newest.table.read(), "device_id", "origin"))
     assert origins == {"same": "old", "late": "old", "warmer": "new", "unknown": "new"}
 
+    topic.send(message(device_id="warmer", temperature=21), message(at(1), device_id="late"))
+    with unreadable(Path(output).rglob("*.parquet")):
+        newest.follow(new_job(), topic.readings(), "new").catch_up()
+    assert tuples_of(spark.read.parquet(f"{output}/batch=2-to-2"), "device_id") == [("late",)]
+
+
+def test_an_hour_is_judged_ten_minutes_after_its_end_and_open_until_then(spark, topic, job, output):
+    alarms = AppendTable(spark, output)
+    job.add("alarms", heat_alarms(topic.readings()), alarms.append)
+    topic.send(message(at(5), temperature=45), message(at(69)))
+    job.catch_up()
+    assert tuples_of(alarms.read()) == []
+    topic.send(message(at(6), temperature=35), message(at(71)))
+    job.catch_up()
+    assert tuples_of(alarms.read()) == [("France", at(60), "raised", 2, 40.0)]
+
 
 def test_an_alarm_outlasts_restarts_and_clears_only_at_the_lower_limit(spark, topic, job, output):
     alarms = AppendTable(spark, output)

@@ -7,7 +7,7 @@ import pytest
 from heatsieve import AppendTable, KeyedTable, Windowing, device_windows, file_sink
 from heatsieve.functions.times import MINUTE
 from heatsieve.operators.windows import DEVICE_WINDOW_KEY
-from heatsieve.streaming.late_data import WholeWindows, add_late_capture, guard_against_future
+from heatsieve.streaming.late_data import WholeWindows, guard_against_future
 from tests.support.builders import GrowingTopic, at, message, readings
 from tests.support.compare import assert_same_rows, tuples_of
 
@@ -20,7 +20,7 @@ def test_a_window_takes_late_readings_until_it_closes_and_the_rest_are_captured(
     def deliver(*values: str) -> tuple[list, list]:
         topic.send(*values)
         job = new_job().add("windows", device_windows(topic.readings()), closed.append)
-        late = add_late_capture(job, topic.readings(), f"{output}/late")
+        late = WholeWindows(job, topic.readings(), f"{output}/whole").late
         job.catch_up()
         windows = tuples_of(closed.read(), "window_start", "event_count")
         return windows, tuples_of(late.read(), "event_timestamp", "watermark_at")
@@ -55,6 +55,17 @@ def test_windows_and_late_readings_add_up_when_batches_follow_without_pause(
     ]
 
 
+def test_a_reading_that_still_reached_its_window_is_not_captured(spark, tmp_path, job, output):
+    topic = GrowingTopic(spark, tmp_path / "topic", max_files_per_batch=1)
+    for minute in (30, 1, 40, 2):
+        topic.send(message(at(minute)))
+    whole = WholeWindows(job, topic.readings(), output)
+    job.catch_up()
+    on_time = tuples_of(whole.on_time.read(), "window_start", "event_count")
+    assert on_time == [(at(0), 1), (at(30), 1), (at(40), 1)]
+    assert tuples_of(whole.late.read(), "msg_offset", "watermark_at") == [(3, at(20))]
+
+
 def test_a_clock_far_ahead_is_quarantined_and_closes_no_window(spark, topic, job, output):
     closed = AppendTable(spark, f"{output}/closed")
     credible = guard_against_future(job, topic.readings(), file_sink(f"{output}/future"))

@@ -43,7 +43,7 @@ OLD_TIMES = [
     datetime(101, 1, 1),
 ]
 
-ODD_TEXTS = [
+_ODD_SHAPES = [
     "",
     "  ",
     "null",
@@ -74,6 +74,8 @@ ODD_TEXTS = [
     message(note='}] "NaN" \\', flags=[], battery=None, **{"": 1, "a.b`c": False}),
     message(country="x" * 70_000),
 ]
+# Each has a device of its own, so that no equal reading can stand in for one that goes missing.
+ODD_TEXTS = [text.replace("d1", f"odd{number}") for number, text in enumerate(_ODD_SHAPES)]
 ODD_BYTES = [None, b"\xff\xfe", message(country="Per?").encode().replace(b"?", b"\xe2\x82")]
 
 SPELLINGS = [
@@ -93,6 +95,7 @@ def tables() -> dict[str, list[tuple]]:
     texts = [value for value, _ in sent if isinstance(value, str)]
     unsent = [_as_json(_event(chance, at(chance.randrange(600)))) for _ in range(60)]
     lines = chance.choices(texts + unsent * 4, k=200) + ODD_TEXTS
+    lines += [text.replace("odd", "unsent") for text in ODD_TEXTS]
     times = [at(5 * chance.randrange(-300, 6)) for _ in range(700)] + OLD_TIMES * 2
     archive = [_event(chance, time) for time in times]
     return {

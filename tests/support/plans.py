@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +31,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt files on purpose for the length of a block, to prove that it doesn't read them."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    try:
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

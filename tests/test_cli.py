@@ -1,18 +1,19 @@
 from __future__ import annotations
 
+import json
 import os
 import signal
 from datetime import timedelta
 
 import pytest
 
-from heatsieve import SensorStore, SnapshotTable, cli
+from heatsieve import SensorStore, cli
 from heatsieve.plans.catalog import QUERIES
 from heatsieve.session import session_settings
 from heatsieve.streaming import sinks
 from heatsieve.streaming.progress import ProgressLog
-from tests.support.builders import at, message
-from tests.support.compare import tuples_of
+from tests.support.builders import GrowingTopic, at, message
+from tests.support.compare import rows_of, tuples_of
 from tests.support.plans import settings
 
 
@@ -43,7 +44,7 @@ def test_from_files_through_a_topic_to_the_four_outputs(spark, heatsieve, tmp_pa
     progress = ProgressLog(spark, f"{tmp_path}/progress").read().where("input_rows > 0")
     assert tuples_of(progress, "query_name", "input_rows") == [
         ("sensor_events", 4),
-        ("sensor_windows", 4),
+        ("sensor_windows", 2),
     ]
 
     heatsieve("route --topic-folder @topic --start earliest --once --checkpoint @at --output @on")
@@ -60,9 +61,11 @@ def test_stored_readings_are_backfilled_and_compacted_between_runs(
     heatsieve("backfill --files @lost.json --readings @out/valid_events --rejected @rejected")
     (tmp_path / "files" / "more.json").write_text(message(at(1)))
     heatsieve(run)
-    heatsieve("compact --readings @out/valid_events --output @compacted")
+    heatsieve("compact --output @out")
     assert "inserted 1 readings, rejected 1 lines" in capsys.readouterr().out
-    compacted = SnapshotTable(spark, f"{tmp_path}/compacted").read()
+    heatsieve("superseded @out/valid_events")
+    assert [path[-6:] for path in capsys.readouterr().out.split()] == ["0-to-0", "1-to-1"]
+    compacted = SensorStore(spark, f"{tmp_path}/out").tables["valid_events"].read()
     assert tuples_of(compacted, "event_timestamp") == [(at(days=-1),), (at(),), (at(1),)]
     assert len(compacted.inputFiles()) == 2
 
@@ -83,6 +86,35 @@ def test_a_signal_ends_the_endless_run_cleanly(spark, heatsieve, monkeypatch, nu
     assert signal.getsignal(number) is handler
 
 
+def test_the_endless_run_publishes_what_arrives_after_its_start(
+    spark, heatsieve, tmp_path, monkeypatch
+):
+    topic = GrowingTopic(spark, tmp_path / "topic")
+    topic.send(message(device_id="before the start"))
+    arrivals = [[message(temperature=10), "broken"], [message(at(1), temperature=30)]]
+    published = {"processed-events": [], "invalid-events": [], "devices": [], "country_agg": []}
+
+    def broker(_sink, records) -> None:
+        """Each batch that gets through to the end makes the next records arrive."""
+        for record in rows_of(records):
+            published[record["topic"]].append(json.loads(record["value"]))
+        if len(published["country_agg"]) == 2:
+            os.kill(os.getpid(), signal.SIGTERM)
+        elif len(published["country_agg"]) + len(arrivals) == 2:
+            topic.send(*arrivals.pop(0))
+
+    monkeypatch.setattr(cli, "build_session", lambda kafka: spark)
+    monkeypatch.setattr(sinks.NativeSink, "write", broker)
+    heatsieve(
+        "run --topic-folder @topic --checkpoint @saved --trigger 1s"
+        " --publish-to broker.invalid --output-topic device_temp_agg=devices"
+    )
+    assert [row["temperature"] for row in published["processed-events"]] == [10, 30]
+    assert [row["raw_message"] for row in published["invalid-events"]] == ["broken"]
+    for windows in (published["devices"], published["country_agg"]):
+        assert [row["avg_temperature"] for row in windows] == [10, 20]
+
+
 def test_a_query_is_stored_or_printed(spark, heatsieve, datasets, tmp_path, capsys):
     heatsieve(f"query country_allowlist --data {datasets}/sf0.001 --work @work --output @result")
     assert spark.read.parquet(f"{tmp_path}/result").where("allowed").count() > 0
@@ -125,6 +157,7 @@ def test_defaults_of_the_application():
         "run --brokers b --files f --checkpoint c --console",
         "run --brokers b --checkpoint c --console --trigger 15",
         "run --brokers b --checkpoint c --console --start yesterday",
+        "run --brokers b --checkpoint c --console --output-topic nothing=t",
         "route --topic-folder t --checkpoint c",
         "query nothing --data d",
     ],
