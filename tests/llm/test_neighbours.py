@@ -25,13 +25,14 @@ def test_a_query_reaches_a_row_with_just_the_leaves_that_it_needs():
         assert reached.tolist() == rows[needed <= leaves].tolist()
 
 
-def test_a_forest_offers_little_more_than_the_own_cluster():
+def test_a_forest_offers_the_own_cluster_and_few_other_rows():
+    """The ascent ends near depth 10, where 16 trees add 16 * 5000 / 2**10 rows by chance."""
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(100, 32)).repeat(50, axis=0) + chance.normal(0, 0.1, (5000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     offers = list(PrefixForest(vectors, 16, seed=0).candidates(vectors[::50], 500, distinct=21))
     assert all((rows // 50 == cluster).sum() >= 48 for cluster, rows in enumerate(offers))
-    assert np.mean([len(rows) for rows in offers]) < 100
+    assert np.mean([len(rows) for rows in offers]) < 50 + 16 * 5000 / 2**10
 
 
 def test_recall_holds_across_shards_and_blocks_for_vectors_of_any_length(spark):
