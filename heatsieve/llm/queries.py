@@ -23,7 +23,7 @@ from heatsieve.llm.neighbours import nearest_neighbours
 from heatsieve.llm.repeated_passages import remove_repeated_passages
 from heatsieve.llm.secret_scan import SHAPE_KINDS, find_secrets
 from heatsieve.llm.tokens import decode_tokens, encode_texts
-from heatsieve.llm.url_filter import judge_urls, label_by_rules, train_url_classifier
+from heatsieve.llm.url_filter import judge_urls, label_by_host_words, train_url_classifier
 from heatsieve.llm.urls import ALLOW, BLOCK, UrlRule
 from heatsieve.llm.vocabulary import Vocabulary
 
@@ -34,6 +34,10 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/es/"),
     UrlRule(BLOCK, "net", "/fr/"),
 )
+
+# Words that give away the hosts of advertising, adult content, gambling and spam.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "warez")
+
 MIXTURE = Mixture(repeating_weights(5, 2, 1), volume=1.0, max_copies=3)
 
 
@@ -60,9 +64,9 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block each page: by `URL_RULES`, or else by trees that learned from those rules."""
+    """Allow or block each page: by `URL_RULES`, or else by trees that know unwanted hosts."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
-    classifier = train_url_classifier(label_by_rules(pages, URL_RULES))
+    classifier = train_url_classifier(label_by_host_words(pages, UNWANTED_HOST_WORDS))
     return judge_urls(pages, classifier, URL_RULES).drop("url")
 
 

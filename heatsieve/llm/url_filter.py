@@ -50,10 +50,14 @@ class UrlClassifier:
     block_rate: float
 
 
-def label_by_rules(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """`url` and `blocked` of the rows that a rule fits, to train on when no other labels exist."""
-    rule = fitting_rule(F.col("host"), F.col("path"), rules)
-    return _parsed(rows).select("url", (rule.verdict == BLOCK).alias("blocked")).dropna()
+def label_by_host_words(rows: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Each `url`, as `blocked` if its host has one of the lower-case words.
+
+    These are weak labels to start from. The trees never see words, so what they learn about such
+    URLs carries over to ones that the list would miss.
+    """
+    host_words = F.split(host_of(F.col("url")), "[^a-z]+")
+    return rows.select("url", F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked"))
 
 
 def train_url_classifier(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlClassifier:

@@ -91,11 +91,11 @@ def test_neighbours_have_the_promised_recall(rows, sample):
 
 
 @of(queries.url_verdicts)
-def test_the_trees_have_learned_what_the_rules_say(rows, sample):
+def test_the_trees_suspect_the_unwanted_hosts_and_no_others(rows, sample):
     assert len(rows) == pq.read_metadata(sample / "pages.parquet").num_rows
-    ruled = [row for row in rows if row["rule"]]
-    agreeing = [(row["block_probability"] > 0.5) == (row["verdict"] == "block") for row in ruled]
-    assert fmean(agreeing) > 0.95
+    hosts = {row["host"] for row in rows}
+    unwanted = {host for host in hosts for word in queries.UNWANTED_HOST_WORDS if word in host}
+    assert {row["host"] for row in rows if row["block_probability"] > 0.5} == unwanted != set()
 
 
 @of(queries.secret_spans)
