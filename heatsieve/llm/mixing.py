@@ -55,12 +55,15 @@ class Mixture:
     nothing. The sources share `volume` times the words of the corpus. No target exceeds
     `max_copies` times its source, and the excess is shared out again by weight. Within a source,
     the chance of one more copy is in proportion to a document's size to the power `size_bias`.
+    If the document at which a sample is full leaves it off by more than `tolerance` of the target,
+    it is passed over for smaller ones further down the ranking, provided that those come nearer.
     """
 
     weights: Weights
     volume: float = 1.0
     max_copies: int = 3
     size_bias: float = 1.0
+    tolerance: float = 0.01
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -122,11 +125,29 @@ def _rank(lot: Column, quota: Column) -> Column:
 
 
 def _copies(lot: Column, quota: Column) -> Column:
-    return quota.whole_copies + (_rank(lot, quota) <= quota.last_rank).cast("int")
+    rank, top_up = _rank(lot, quota), quota.top_up
+    tops_up = rank.between(top_up.low, top_up.high) & (lot.size <= top_up.largest)
+    return quota.whole_copies + F.when((rank <= quota.last_rank) | tops_up, 1).otherwise(0)
 
 
 def _quotas(lots: DataFrame, mixture: Mixture) -> DataFrame:
     """One struct `quota` per source, from which a document's copies follow without any shuffle."""
+    quota, cut, wanted = F.col("quota"), F.col("cut"), F.col("wanted")
+    samples = _filled(lots, _remainders(lots, mixture), F.lit(0), largest=quota.source_size)
+    far_off = samples.where(F.col("miss") > mixture.tolerance * quota.target)
+    top_ups = _filled(lots, far_off, cut + 1, largest=wanted).select(
+        "quota.stratum", F.col("miss").alias("new_miss"), F.col("last_rank").alias("high")
+    )
+    is_nearer = F.col("new_miss") < F.col("miss")
+    last_rank = F.when(is_nearer, cut - 1).otherwise(F.col("last_rank"))
+    top_up = F.when(is_nearer, F.struct((cut + 1).alias("low"), "high", wanted.alias("largest")))
+    settled = quota.withField("last_rank", last_rank).withField("top_up", top_up)
+    both = samples.join(top_ups, quota.stratum == F.col("stratum"), "left")
+    return broadcast_if_few(both.select(settled.alias("quota")))
+
+
+def _remainders(lots: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each source's `quota` of whole copies, and the words that are `wanted` beyond them."""
     lot = F.col("lot")
     sources = lots.groupBy("lot.stratum").agg(
         F.sum(lot.size).alias("source_size"),
@@ -142,18 +163,7 @@ def _quotas(lots: DataFrame, mixture: Mixture) -> DataFrame:
         F.floor(ratio).cast("int").alias("whole_copies"),
         F.coalesce(F.try_divide(remainder, "mass"), F.lit(0)).alias("chance_per_importance"),
     )
-    search = _with_targets(sources, mixture).select(
-        quota.alias("quota"),
-        F.lit(0).alias("low"),
-        F.lit(_RANKS).alias("high"),
-        remainder.alias("wanted"),
-    )
-    search = _narrowed(lots, broadcast_if_few(search))
-    while not search.where("low < high").isEmpty():
-        search = _narrowed(lots, search)
-    last_rank = F.when(2 * F.col("wanted") > F.col("words"), F.col("high"))
-    settled = F.col("quota").withField("last_rank", last_rank.otherwise(F.col("low") - 1))
-    return search.select(settled.alias("quota"))
+    return _with_targets(sources, mixture).select(quota.alias("quota"), remainder.alias("wanted"))
 
 
 def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -181,14 +191,35 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     return levels.withColumn("target", F.least(limit, level * weight))
 
 
+def _filled(lots: DataFrame, needs: DataFrame, first_rank: Column, largest: Column) -> DataFrame:
+    """Go up each source's ranks, among documents of at most `largest` words, until it has enough.
+
+    Gives the `quota`, the rank `cut` at which that happens, what is still `wanted` just before it,
+    the `last_rank` to take so as to come nearest, and the words by which that would `miss`.
+    """
+    start = {"low": first_rank, "high": F.lit(_RANKS + 2), "largest": largest, "words": F.lit(0)}
+    search = broadcast_if_few(needs.withColumns(start))
+    while not search.where("low < high").isEmpty():
+        search = broadcast_if_few(_narrowed(lots, search))
+    cut, wanted, surplus = F.col("low"), F.col("wanted"), F.abs(F.col("words") - F.col("wanted"))
+    return search.select(
+        "quota",
+        cut.alias("cut"),
+        wanted,
+        F.when(surplus < wanted, cut).otherwise(cut - 1).alias("last_rank"),
+        F.least(surplus, wanted).alias("miss"),
+    )
+
+
 def _narrowed(lots: DataFrame, search: DataFrame) -> DataFrame:
     """Shrink each source's range of ranks to the bin in which its `wanted` words are reached."""
     lot, quota, rank = F.col("lot"), F.col("quota"), F.col("rank")
     low, high = F.col("low"), F.col("high")
     ranked = lots.join(search, lot.stratum == quota.stratum).withColumn("rank", _rank(lot, quota))
     bins = (
-        ranked.where(rank.between(low, high))
-        .groupBy("quota", "wanted", F.floor((rank - low) * _BINS / (high - low + 1)).alias("bin"))
+        ranked.where(rank.between(low, high) & (lot.size <= F.col("largest")))
+        .withColumn("bin", F.floor((rank - low) * _BINS / (high - low + 1)))
+        .groupBy("quota", "wanted", "largest", "bin")
         .agg(F.min(rank).alias("low"), F.max(rank).alias("high"), F.sum(lot.size).alias("words"))
     )
     in_order = Window.partitionBy("quota.stratum").orderBy("bin")
@@ -197,4 +228,4 @@ def _narrowed(lots: DataFrame, search: DataFrame) -> DataFrame:
     filled = (F.col("left") <= 0) | F.lead("bin").over(in_order).isNull()
     last = left.withColumn("last", begun & filled).where("last")
     wanted = (F.col("left") + F.col("words")).alias("wanted")
-    return broadcast_if_few(last.select("quota", "low", "high", wanted, "words"))
+    return last.select("quota", "low", "high", wanted, "largest", "words")

@@ -64,6 +64,16 @@ def test_documents_are_included_with_their_stated_chances(spark, size_bias, chan
     assert [fmean(copies[1]), fmean(copies[3])] == pytest.approx(chances, abs=0.012)
 
 
+def test_a_bulky_document_is_passed_over_for_smaller_ones(spark):
+    sizes = [300, *[3] * 100]
+    rows = [(n, "w " * size, None, f"source {n // 101}") for n, size in enumerate(sizes * 10)]
+    mixture = Mixture(repeating_weights(1), volume=0.3)
+    taken = Counter()
+    for row in rows_of(allocate_copies(documents(spark, rows), mixture)):
+        taken[row["source"]] += row["size"] * row["copies"]
+    assert list(taken.values()) == [180] * 10
+
+
 def test_odd_rows_are_mixed_as_allocated_under_any_partitioning(spark):
     rows = [
         *[(1, None, "en", "wordless"), (2, " ", None, "wordless")],
