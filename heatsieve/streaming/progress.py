@@ -45,7 +45,7 @@ class ProgressLog:
         entries = [_entry(name, progress) for name, progress in self._finished.new(queries)]
         if entries:
             rows = self._spark.createDataFrame(pa.Table.from_pylist(entries, _SCHEMA))
-            self._table.insert(rows.coalesce(1))
+            self._table.append(rows.coalesce(1), self._table.next_batch_id())
 
     def read(self) -> DataFrame:
         """The log so far."""
