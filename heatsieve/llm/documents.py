@@ -56,10 +56,22 @@ def with_fields(rows: DataFrame, fields: Column, names: Iterable[str]) -> DataFr
     return others.select("*", F.inline(F.array(packed))).drop(packed)
 
 
+def join_to_texts(
+    texts: DataFrame, findings: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join texts to a narrow table with at most one row per key.
+
+    Findings grow with the corpus, so they are never broadcast. But a task's share of them is small
+    beside its texts, which can therefore stream past it without being sorted.
+    """
+    return texts.join(findings.hint("shuffle_hash"), keys, how)
+
+
 def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add a column `name` from a table of `doc` and one value; null where that has no row."""
     key = unused_name(docs, "_doc")
-    return docs.withColumn(key, doc_key()).join(findings.toDF(key, name), key, "left").drop(key)
+    keyed = docs.withColumn(key, doc_key())
+    return join_to_texts(keyed, findings.toDF(key, name), key, "left").drop(key)
 
 
 def keep_only(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from heatsieve.llm.documents import (
     DOC,
     doc_key,
+    join_to_texts,
     text_bytes,
     unused_name,
     with_fields,
@@ -111,7 +112,7 @@ def _narrowed(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
         .toDF("doc", "offset", "runs")
         .withColumn("runs", F.flatten(F.sort_array("runs")))
     )
-    joined = texts.join(wanted, ["doc", "offset"])
+    joined = join_to_texts(texts, wanted, ["doc", "offset"])
     return stored(map_rows(joined, partial(_cut, window=window), _STRETCHES), "stretches")
 
 
