@@ -42,6 +42,9 @@ from heatsieve.llm.stages import map_rows, shuffle_partitions, skewed_lookup, st
 _SHARD_WORDS = 2048
 _COMMON_ANCHOR = 64
 
+# Of a common passage every part may occur on its own, so its shards are far shorter.
+_COMMON_SHARD_WORDS = 32
+
 _STRETCHES = f"doc {DOC}, offset int, shard long, common boolean, text binary"
 _ANCHORS = f"doc {DOC}, offset int, anchor array<long>, start array<int>, end array<int>"
 
@@ -84,13 +87,17 @@ def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
     whole_texts = docs.select(doc_key(), F.lit(0).alias("offset"), text_bytes())
-    stretches = _narrowed(whole_texts, window, anchor_words=max(1, window * 2 // 5))
+    stretches = _narrowed(whole_texts, window, max(1, window * 2 // 5), _SHARD_WORDS)
     common = stretches.where("common").select("doc", "offset", "text")
-    return stretches.where("not common").union(_narrowed(common, window, anchor_words=window))
+    passages = _narrowed(common, window, window, _COMMON_SHARD_WORDS)
+    return stretches.where("not common").union(passages)
+
 
+def _narrowed(texts: DataFrame, window: int, anchor_words: int, shard_words: int) -> DataFrame:
+    """Of texts that begin at word `offset` of `doc`, the stretches whose anchors recur.
 
-def _narrowed(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """Of texts that begin at word `offset` of `doc`, the stretches whose anchors recur."""
+    Those of common anchors are dealt over many lanes, each of which gets its own automaton.
+    """
     anchored = map_rows(texts, partial(_anchor, window=window, width=anchor_words), _ANCHORS)
     runs = stored(anchored, "anchors").select(
         "doc", "offset", F.inline(F.arrays_zip("anchor", "start", "end"))
@@ -99,7 +106,7 @@ def _narrowed(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     anchors = runs.groupBy("anchor").agg(
         F.min("doc.rank").alias("first_id"),
         F.max("doc.rank").alias("last_id"),
-        F.min_by((place / _SHARD_WORDS).cast("int"), "doc.rank").alias("part"),
+        F.min_by((place / shard_words).cast("int"), "doc.rank").alias("part"),
         (F.count("*") > _COMMON_ANCHOR).alias("common"),
     )
     shard = F.xxhash64(F.lit(anchor_words), "first_id", "part").alias("shard")
@@ -113,7 +120,10 @@ def _narrowed(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
         .withColumn("runs", F.flatten(F.sort_array("runs")))
     )
     joined = join_to_texts(texts, wanted, ["doc", "offset"])
-    return stored(map_rows(joined, partial(_cut, window=window), _STRETCHES), "stretches")
+    stretches = map_rows(joined, partial(_cut, window=window), _STRETCHES)
+    dealt = F.xxhash64(F.monotonically_increasing_id()) % shuffle_partitions(texts.sparkSession)
+    lane = F.when(F.col("common"), F.abs(dealt)).otherwise(0)
+    return stored(stretches.withColumn("lane", lane), "stretches")
 
 
 def _anchor(texts: Iterator, window: int, width: int) -> Iterator[tuple]:
@@ -173,15 +183,10 @@ def _confirm(stretches: Iterator, window: int) -> Iterator[tuple]:
 
 
 def _occurrences(stretches: DataFrame, phrases: DataFrame) -> DataFrame:
-    """`doc`, `start` and `end` of the words that phrases of earlier documents cover.
-
-    The copies of a common passage are dealt over many lanes, each with its own automaton.
-    """
+    """`doc`, `start` and `end` of the words that phrases of earlier documents cover."""
     tasks = shuffle_partitions(stretches.sparkSession)
-    lane = F.when(F.col("common"), F.pmod(F.xxhash64("doc"), tasks)).otherwise(0)
-    streams = stretches.withColumn("lane", lane).drop("common")
-    patterns = phrases.join(streams.select("shard", "lane").distinct(), "shard")
-    together = patterns.unionByName(streams, allowMissingColumns=True)
+    patterns = phrases.join(stretches.select("shard", "lane").distinct(), "shard")
+    together = patterns.unionByName(stretches, allowMissingColumns=True)
     patterns_first = together.repartition(tasks, "shard", "lane").sortWithinPartitions(
         "shard", "lane", F.col("first_id").isNull()
     )
