@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatsieve.functions.columns import with_columns_once
-from heatsieve.llm.documents import WORD, doc_key, unused_name, with_fields, with_finding
+from heatsieve.llm.documents import (
+    WORD,
+    doc_key,
+    join_to_texts,
+    unused_name,
+    with_fields,
+    with_finding,
+)
 from heatsieve.llm.stages import skewed_lookup, stored
 
 
@@ -67,7 +74,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """
     suspects = _suspects(docs, stored(line_chunks(docs, chunking), "chunks"))
     firsts = suspects.groupBy("hash", "bytes").agg(F.min("place").alias("place"))
-    repeats = suspects.select("place").join(firsts.select("place"), "place", "anti")
+    repeats = suspects.select("place").distinct().join(firsts.select("place"), "place", "anti")
     ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
     found = unused_name(docs, "_ranges")
     marked = with_finding(docs, repeats.select("place.*").groupBy("doc").agg(ranges), found)
@@ -123,7 +130,7 @@ def _suspects(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     def with_lines(chunk: Column) -> Column:
         return chunk.withField("lines", F.slice("lines", chunk.start + 1, chunk.end - chunk.start))
 
-    texts = docs.select(doc_key(), "text").join(wanted.toDF("doc", "chunks"), "doc")
+    texts = join_to_texts(docs.select(doc_key(), "text"), wanted.toDF("doc", "chunks"), "doc")
     cut = with_columns_once(texts, {"lines": _lines()}).select(
         "doc", F.inline(F.transform("chunks", with_lines))
     )

@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatsieve.llm.documents import DOC, doc_key, keep_only, text_bytes
+from heatsieve.llm.documents import DOC, doc_key, join_to_texts, keep_only, text_bytes
 from heatsieve.llm.minhash import MinHash
 from heatsieve.llm.stages import map_rows, shuffle_partitions, skewed_lookup, stored
 from heatsieve.operators.components import connected_components
@@ -99,8 +99,8 @@ def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     members = _shared_buckets(nodes)
     candidates = nodes.join(members.select("node").distinct(), "node", "semi")
     candidates = candidates.select("keeper.doc", "node", "n_shingles", "bands", "signature")
-    with_texts = texts.select("doc", "text").join(candidates, "doc").dropDuplicates(["doc"])
-    candidates = stored(with_texts.drop("doc"), "candidates")
+    with_texts = join_to_texts(texts.select("doc", "text"), candidates, "doc")
+    candidates = stored(with_texts.drop("doc").dropDuplicates(["node"]), "candidates")
 
     followers = members.where("node != first_node")
     stars = connected_components(_links(_around_first_nodes(followers), candidates, minhash))
