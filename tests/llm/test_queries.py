@@ -53,7 +53,7 @@ def docs(sample) -> dict[int, dict]:
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, sample, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+def started(request, spark, sample, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """Starts the queries that the selected tests ask for, several at a time."""
     folders = {"sample": sample, "empty": tmp_path_factory.mktemp("empty")}
     for table in ("documents.parquet", "embeddings.parquet", "pages.parquet"):
@@ -70,8 +70,8 @@ def runs(request, spark, sample, tmp_path_factory) -> Iterator[dict[tuple, Futur
 
 
 @pytest.fixture
-def rows(runs, query, corpus) -> Rows:
-    return runs[query, corpus].result()
+def rows(started, query, corpus) -> Rows:
+    return started[query, corpus].result()
 
 
 @of(*STATED)
