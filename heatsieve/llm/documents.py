@@ -77,5 +77,6 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
 def keep_only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row for each `doc` of `chosen`. The texts are shuffled once."""
     key = unused_name(docs, "_doc")
-    single = docs.withColumn(key, doc_key()).dropDuplicates([key])
+    # With the same nullable type as a stored key, the join can reuse the shuffle of the grouping.
+    single = docs.withColumn(key, doc_key().cast(DOC)).dropDuplicates([key])
     return single.join(chosen.select(F.col("doc").alias(key)), key, "semi").drop(key)
