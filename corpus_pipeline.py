@@ -15,7 +15,7 @@ from heatsieve.llm.mixing import mix_sources
 from heatsieve.llm.near_duplicates import drop_near_duplicates
 from heatsieve.llm.queries import MIXTURE, read_table, word_vocabulary
 from heatsieve.llm.stages import stored
-from heatsieve.llm.tokens import decode_tokens, encode_texts
+from heatsieve.llm.tokens import encode_and_decode
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens. Columns named like the new ones are replaced.
     """
-    vocabulary = word_vocabulary()
-    decoded = decode_tokens(encode_texts(docs, vocabulary).drop("text"), vocabulary)
+    decoded = encode_and_decode(docs, word_vocabulary()).drop("text")
     counted = decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
     return counted.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 

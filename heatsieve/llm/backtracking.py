@@ -26,16 +26,15 @@ class BacktrackingEncoder:
     """
 
     def __init__(self, alphabet: Mapping[str, int], merges: Mapping[tuple[int, int], int]) -> None:
-        self._merges: dict[tuple[int, int], int] = {}
-        self._parts: dict[int, tuple[int, int]] = {}
+        order = _MergeOrder()
         spellings = {token: symbol for symbol, token in alphabet.items()}
         for (left, right), token in merges.items():
             # If earlier merges cut the text of a pair in another way, its merge can never apply.
-            if left in spellings and right in spellings and self._stay_apart(left, right):
-                self._merges[left, right], self._parts[token] = token, (left, right)
+            if left in spellings and right in spellings and order.stay_apart(left, right):
+                order.add(left, right, token)
                 spellings[token] = spellings[left] + spellings[right]
 
-        self._compatible = Memo(lambda pair: self._stay_apart(*divmod(pair, 2**32)), _KNOWN_PAIRS)
+        self._compatible = Memo(lambda pair: order.stay_apart(*divmod(pair, 2**32)), _KNOWN_PAIRS)
         self._automaton = ahocorasick.Automaton()
         self._lengths = [0] * (max(spellings) + 1)
         self._next_shorter: list[int | None] = [None] * len(self._lengths)
@@ -70,7 +69,19 @@ class BacktrackingEncoder:
                 token = tokens.pop()
                 position -= lengths[token]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
+
+class _MergeOrder:
+    """The merges that can apply, from which the compatibility of any two tokens follows."""
+
+    def __init__(self) -> None:
+        self._merges: dict[tuple[int, int], int] = {}
+        self._parts: dict[int, tuple[int, int]] = {}
+
+    def add(self, left: int, right: int, token: int) -> None:
+        """Add a merge with a lower priority than all so far."""
+        self._merges[left, right], self._parts[token] = token, (left, right)
+
+    def stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges of both tokens, latest first, watching the two pieces at the seam.
 
         If those could ever have merged before the merge just undone, the seam would have closed. Of

@@ -22,7 +22,7 @@ from heatsieve.llm.near_duplicates import near_duplicates
 from heatsieve.llm.neighbours import nearest_neighbours
 from heatsieve.llm.repeated_passages import remove_repeated_passages
 from heatsieve.llm.secret_scan import SHAPE_KINDS, find_secrets
-from heatsieve.llm.tokens import decode_tokens, encode_texts
+from heatsieve.llm.tokens import encode_and_decode
 from heatsieve.llm.url_filter import judge_urls, label_by_host_words, train_url_classifier
 from heatsieve.llm.urls import ALLOW, BLOCK, UrlRule
 from heatsieve.llm.vocabulary import Vocabulary
@@ -90,10 +90,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    vocabulary = word_vocabulary()
-    encoded = encode_texts(read_table(spark, sf_dir, "documents"), vocabulary)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_and_decode(read_table(spark, sf_dir, "documents"), word_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

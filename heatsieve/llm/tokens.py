@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatsieve.llm.backtracking import BacktrackingEncoder
-from heatsieve.llm.documents import text_bytes
+from heatsieve.llm.documents import text_bytes, with_fields
 from heatsieve.llm.memo import Memo
 from heatsieve.llm.stages import use_small_batches
 from heatsieve.llm.vocabulary import Vocabulary
@@ -60,6 +60,22 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(decode("token_ids").cast("string")))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, with one Python process per task instead of two."""
+    names = ["token_ids", "decoded"]
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, table = TextEncoder(vocabulary), OffsetTable(vocabulary)
+        for texts in batches:
+            token_ids = encoder.encode_all(texts.to_pylist())
+            decoded = table.decode_all(token_ids).cast(pa.string())
+            yield pa.StructArray.from_arrays([token_ids, decoded], names)
+
+    use_small_batches(docs.sparkSession)
+    return with_fields(docs, both(text_bytes()), names)
+
+
 class TextEncoder:
     """Encodes texts in UTF-8, and remembers the packed ids of recent chunks and words."""
 

@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from heatsieve.llm.backtracking import BacktrackingEncoder
-from heatsieve.llm.tokens import OffsetTable, TextEncoder, decode_tokens, encode_texts
+from heatsieve.llm.tokens import (
+    OffsetTable,
+    TextEncoder,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+)
 from heatsieve.llm.vocabulary import Vocabulary
 from tests.llm.corpora import cluttered, documents, keeps_clutter
 from tests.support.builders import frame
@@ -82,6 +88,7 @@ def test_odd_rows_make_an_exact_round_trip(spark):
     rows = rows_of(decode_tokens(encode_texts(docs, vocabulary), vocabulary))
     assert [row["decoded"] for row in rows] == [row["text"] or "" for row in rows]
     assert len(rows) == len(texts) and keeps_clutter(rows)
+    assert rows_of(encode_and_decode(docs, vocabulary)) == rows
 
 
 def test_unknown_ids_are_skipped_and_broken_bytes_replaced(spark):
