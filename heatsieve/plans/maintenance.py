@@ -1,18 +1,22 @@
-"""Batch jobs on stored tables: cleaning, repairing, merging, backfilling and compacting."""
+"""Batch jobs on stored tables: cleaning, repairing, merging, backfilling, compacting, expiring."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatsieve.functions.times import HOUR, period_start
+from heatsieve.functions.times import HOUR, period_start, utc_date
 from heatsieve.operators.countries import with_allowed
 from heatsieve.operators.validation import keep_rejects
-from heatsieve.rules import STRICT_RULES
+from heatsieve.rules import STRICT_RULES, Rules
 from heatsieve.schemas import READING_COLUMNS
 from heatsieve.sources.dataset import Dataset
 from heatsieve.storage import upkeep
-from heatsieve.storage.scratch import work_folder
+from heatsieve.storage.retention import RetainedReadings, hourly_summaries
+from heatsieve.storage.revalidation import JudgedHistory
+from heatsieve.storage.scratch import materialize, work_folder
 from heatsieve.storage.tables import AppendTable, SnapshotTable
 
 
@@ -23,6 +27,53 @@ def clean_archive(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return archive.readings()
 
 
+def revalidate_stored_events(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    min_temperature: float = -30.0,
+    max_temperature: float = 85.0,
+) -> DataFrame:
+    """The archive's stored device windows after the temperature limits have been changed.
+
+    Quarantined rows that now pass are released and readings that now fail are withdrawn. Each
+    window counts both, and one that has lost all its rows is gone.
+    """
+    history = JudgedHistory(spark, work_folder(spark, work_dir).path)
+    history.start_with(Dataset(spark, data_dir).table("archived_events"))
+    history.revalidate(Rules(min_temperature, max_temperature))
+    return history.windows()
+
+
+def expire_old_readings(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    retention: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """Each device's hours, from stored readings or from the summaries that old ones have become.
+
+    The store starts with the archive and gets the topic's readings one date of arrival at a time.
+    After each, what is dated over `retention` earlier expires, so no device's clock has a say.
+    """
+    data = Dataset(spark, data_dir)
+    store = RetainedReadings(spark, work_folder(spark, work_dir).path)
+    store.append(data.archived_readings(), 0)
+    arrival = utc_date("arrived_at").alias("arrival")
+    arrived = materialize(data.readings().select(*READING_COLUMNS, arrival), "dates", ["arrival"])
+    dates = sorted(day for (day,) in data.table("raw_events").select(arrival).distinct().collect())
+    for batch_id, day in enumerate(dates, start=1):
+        store.append(arrived.where(F.col("arrival") == day), batch_id)
+        store.expire(before=day - retention)
+
+    def stored_as(form: str, hours: DataFrame) -> DataFrame:
+        keys, measures = hours.columns[:2], hours.columns[2:]
+        return hours.select(*keys, F.lit(form).alias("stored_as"), *measures)
+
+    recent = stored_as("readings", hourly_summaries(store.readings()))
+    return stored_as("summary", store.summaries()).unionByName(recent)
+
+
 def country_allowlist(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Readings and devices per country, after storing allowed and other countries apart.
 

@@ -105,3 +105,7 @@ class Draft:
     def discard(self) -> None:
         """Remove the entry."""
         self._folder._system.delete(self._folder._entry(self.name), True)
+
+    def discard_within(self, name: str) -> None:
+        """Remove one of the subfolders that were written as part of the entry."""
+        self._folder._system.delete(self._folder._entry(f"{self.name}/{name}"), True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
@@ -32,6 +33,11 @@ _DATE = "event_date"
 _OWNER_FILE = "_streaming_query"
 
 
+def day_number(day: date) -> int:
+    """The days since the start of 1970, which is how dated tables are asked for dates."""
+    return (day - date(1970, 1, 1)).days
+
+
 class ForeignWriter(RuntimeError):
     """A table's batches are numbered by another streaming query, or by one that started over."""
 
@@ -178,7 +184,11 @@ class Table:
             return reader.parquet(*paths)
         rows = reader.option("basePath", self._folder.path).parquet(*paths)
         if days is not None and _DATE in rows.columns:
-            rows = rows.where(F.unix_date(F.col(_DATE).cast("date")).isin(days))
+            day = F.unix_date(F.col(_DATE).cast("date"))
+            if isinstance(days, range):
+                rows = rows.where(day.between(days.start, days.stop - 1))
+            else:
+                rows = rows.where(day.isin(days))
         return rows.drop(_PREFIX.rstrip("="), _DATE)
 
     def _discard_superseded(self) -> None:
@@ -234,6 +244,24 @@ class AppendTable(Table):
             merged = both.groupBy(*keys).agg(*others)
             return self.insert(merged.where(F.col("_is_stored").isNull()).select(*rows.columns))
 
+    def read_section(self, batches: range, days: range) -> DataFrame:
+        """The rows on some dates, of the parts that end with one of the batches."""
+        return self._load([part.name for part in self._parts() if part.last in batches], days)
+
+    def free(self, batches: range, days: range) -> list[str]:
+        """Remove the folders of such a section that this run wrote, and give the others' paths."""
+        left = []
+        for part in (part for part in self._parts() if part.last in batches):
+            folder = Folder(self._spark, self._folder / part.name)
+            for name in folder.names():
+                if day_number(date.fromisoformat(name.removeprefix(f"{_DATE}="))) not in days:
+                    continue
+                if part in self._written:
+                    self._written[part].discard_within(name)
+                else:
+                    left.append(folder / name)
+        return left
+
     def compact(self) -> None:
         """Fold the single batches that earlier runs have left. Folded ones are not touched again.
 

@@ -38,7 +38,8 @@ class CleanArchive:
     """Unvalidated events sorted into readings by date and a quarantine.
 
     The two are the folders `verdict=kept` and `verdict=quarantined` of one snapshot, so they come
-    from one pass, appear together and always add up to the input.
+    from one pass, appear together and always add up to the input. All rows keep their fields as
+    they were sent, so that they can be judged again.
     """
 
     def __init__(self, table: SnapshotTable) -> None:
@@ -51,9 +52,7 @@ class CleanArchive:
             "verdict": F.when(valid, "kept").otherwise("quarantined"),
             "event_date": F.when(valid, utc_date("event_timestamp")),
         }
-        judged = validate(events, replace(rules, strict=True)).withColumns(
-            {"event_time": F.when(~valid, F.col("event_time")), **folders}
-        )
+        judged = validate(events, replace(rules, strict=True)).withColumns(folders)
         laid_out = judged.drop("is_valid").hint("rebalance", *folders)
         self._table.replace(laid_out, partition_by=list(folders))
 
