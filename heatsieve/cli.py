@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 from operator import itemgetter
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from heatsieve.functions.times import TIME_FORMATS
@@ -36,6 +36,7 @@ from heatsieve.streaming.app import (
     add_sensor_app,
     in_database,
     on_topics,
+    open_windows,
 )
 from heatsieve.streaming.database import Database
 from heatsieve.streaming.feeder import TOPIC_PARTITIONS, feed_broker, feed_folder
@@ -133,15 +134,16 @@ def superseded(options: Namespace) -> None:
             print(folder)
 
 
+def state(options: Namespace) -> None:
+    """Print or store the open windows that a stopped application has saved, changing nothing."""
+    _show_or_store(open_windows(build_session(), options.checkpoint), options.output)
+
+
 def query(options: Namespace) -> None:
     """Run a ready-made query on a dataset, and print or store its result."""
     chosen = QUERIES[options.name]
     folders = [options.data, options.work] if keeps_outputs(chosen) else [options.data]
-    result = chosen(build_session(), *folders)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(sinks.CONSOLE_ROWS, truncate=False)
+    _show_or_store(chosen(build_session(), *folders), options.output)
 
 
 def queries(options: Namespace) -> None:
@@ -167,6 +169,7 @@ def parser() -> ArgumentParser:
     add("--publish-to", metavar="HOSTS", help="publish each output to its topic on these brokers")
     add("--jdbc-url", metavar="URL", help="keep each output in its table in this database")
     add("--jdbc-option", type=setting, action="append", default=[], metavar="NAME=VALUE")
+    add("--output-table", type=output_name, action="append", default=[], metavar="OUTPUT=TABLE")
     add("--mode", choices=_MODES, default="update", help="emit changed, closed or all windows")
     add("--window", type=duration, default=WINDOW_SIZE, help="length of a window (default 5m)")
     add("--slide", type=duration, help="distance between sliding windows (default: they tumble)")
@@ -189,6 +192,10 @@ def parser() -> ArgumentParser:
 
     command(superseded).add_argument("tables", nargs="+", metavar="DIR", help="a stored table")
 
+    add = command(state).add_argument
+    add("--checkpoint", metavar="DIR", required=True, help="the folder that 'run' was given")
+    add("--output", metavar="DIR", help="write all windows to this new Parquet folder")
+
     add = command(query).add_argument
     add("name", choices=QUERIES, metavar="NAME", help="as listed by the command 'queries'")
     add("--data", metavar="DIR", required=True, help="the folder of the dataset's tables")
@@ -219,12 +226,12 @@ def setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def output_topic(text: str) -> tuple[str, str]:
-    """One of the four outputs and its topic, with = between them."""
-    output, topic = setting(text)
+def output_name(text: str) -> tuple[str, str]:
+    """One of the four outputs and its topic or table, with = between them."""
+    output, name = setting(text)
     if output not in OUTPUT_TOPICS:
         raise ValueError(text)
-    return output, topic
+    return output, name
 
 
 def _topic_options(command: ArgumentParser, text_files: bool = False) -> ArgumentParser:
@@ -252,7 +259,7 @@ def _streaming_options(command: ArgumentParser, text_files: bool = False) -> Arg
     add("--skip-lost-offsets", action="store_true", help="go on if records have expired unread")
     command.add_argument(
         "--output-topic",
-        type=output_topic,
+        type=output_name,
         action="append",
         default=[],
         metavar="OUTPUT=TOPIC",
@@ -312,11 +319,19 @@ def _destinations(spark: SparkSession, options: Namespace) -> Iterator[Destinati
         broker = sinks.kafka_sink(options.publish_to, dict(options.kafka_option))
         yield on_topics(broker, _output_topics(options))
     if options.jdbc_url:
-        yield in_database(Database(options.jdbc_url, dict(options.jdbc_option)))
+        database = Database(options.jdbc_url, dict(options.jdbc_option))
+        yield in_database(database, dict(options.output_table))
     if options.console:
         yield sinks.console_view
 
 
+def _show_or_store(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(sinks.CONSOLE_ROWS, truncate=False)
+
+
 def _keep_running(job: StreamJob, options: Namespace) -> None:
     progress = ProgressLog(job.spark, options.progress_log) if options.progress_log else None
     with _stop_request() as stop:

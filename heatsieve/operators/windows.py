@@ -105,6 +105,15 @@ def device_and_country_windows(
     )
 
 
+def saved_windows(state: DataFrame) -> DataFrame:
+    """The open rows of `device_and_country_windows`, from the `key` and `value` of its state."""
+    running = F.col("value").cast("struct<event_count: bigint, total: double, terms: bigint>")
+    mean = (F.col("running.total") / F.col("running.terms")).alias("avg_temperature")
+    return state.select("key.*", running.alias("running")).select(
+        _bound("start"), _bound("end"), "subject.*", mean, "running.event_count"
+    )
+
+
 def device_window_stats(readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING) -> DataFrame:
     """Count, extremes, mean and sample standard deviation per window and device."""
     measures = {

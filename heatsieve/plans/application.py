@@ -7,8 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatsieve.operators.parsing import parse_messages, parse_records
-from heatsieve.operators.payloads import ROUTED_SCHEMA, decode_routed, from_payload, header
+from heatsieve.operators.parsing import decode_records, parse_messages, parse_records
+from heatsieve.operators.payloads import (
+    PAYLOAD_SCHEMA,
+    ROUTED_SCHEMA,
+    decode_routed,
+    from_payload,
+    header,
+)
 from heatsieve.operators.validation import keep_rejects, sort_out, validate
 from heatsieve.operators.windows import COUNTRY_WINDOW_KEY, country_windows
 from heatsieve.plans.replay import Replay
@@ -21,12 +27,16 @@ from heatsieve.storage.tables import AppendTable, KeyedTable
 from heatsieve.streaming.app import (
     COUNTRY_WINDOWS,
     EVENTS_QUERY,
+    OPEN_WINDOW_SCHEMA,
     OUTPUT_SCHEMAS,
     WINDOWS_QUERY,
     SensorStore,
     add_sensor_app,
     add_sorting,
+    add_windows,
+    by_kind,
     on_topics,
+    open_windows,
 )
 from heatsieve.streaming.feeder import feed_folder
 from heatsieve.streaming.progress import ProgressLog
@@ -65,6 +75,69 @@ def stream_sensor_app_durable(
     return store.account()
 
 
+def stream_app_to_topics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The two topics and two tables of windows of a service that runs while records arrive daily.
+
+    It starts at the end of an empty topic and is never restarted. Readings and rejects are decoded
+    from what it published, and `output_name` is their topic. Folders stand in for the topics.
+    """
+    replay = Replay(spark, data_dir, work_dir, daily=True)
+    topics, store = replay.folder.subfolder("topics"), SensorStore(spark, replay.folder / "outputs")
+    destination = by_kind(on_topics(topic_folders_sink(topics)), store.writer)
+    records = replay.topic.subscribe(spark, replay.job.checkpoint.path, start="latest")
+    add_sensor_app(replay.job, decode_records(records), [destination])
+    replay.serve()
+    members = F.inline(F.array(from_payload(F.col("value"), PAYLOAD_SCHEMA)))
+    published = spark.read.schema(ROUTED_SCHEMA).parquet(topics)
+    decoded = published.select(F.col("topic").alias("output_name"), members)
+    return decoded.unionByName(store.contents(), allowMissingColumns=True)
+
+
+def stream_windows_to_database(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The tables of device and country windows after daily upserts, with one row per window.
+
+    `group_key` is the device or the country. Keyed tables on files stand in for the database that
+    `in_database` would send the same changed windows to.
+    """
+    replay = Replay(spark, data_dir, work_dir, daily=True)
+    store = SensorStore(spark, replay.folder / "outputs")
+    add_windows(replay.job, replay.readings(), [store.writer])
+    replay.run()
+    return store.contents().select(
+        F.col("output_name").alias("table_name"),
+        "window_start",
+        "window_end",
+        F.coalesce("device_id", "country").alias("group_key"),
+        "event_count",
+        "avg_temperature",
+    )
+
+
+def inspect_saved_state(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The device windows that the saved state holds at each daily stop, with their values so far.
+
+    A window is listed at every stop until the watermark closes it, so the rows per stop show
+    whether state stays bounded.
+    """
+    replay = Replay(spark, data_dir, work_dir, daily=True)
+    store = SensorStore(spark, replay.folder / "outputs")
+    add_windows(replay.job, replay.readings(), [store.writer], mode="append")
+    stops = AppendTable(spark, replay.folder / "stops", f"delivery_date date, {OPEN_WINDOW_SCHEMA}")
+    if replay.deliveries.is_resumed:
+        replay.job.catch_up()
+    while delivered := replay.deliveries.deliver_next():
+        replay.job.catch_up()
+        held = open_windows(spark, replay.job.checkpoint.path)
+        stops.insert(held.withColumn("delivery_date", F.lit(delivered)))
+    return stops.read().where(F.col("device_id").isNotNull()).drop("country")
+
+
 def stream_progress_log(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

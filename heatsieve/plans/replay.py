@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from heatsieve.operators.parsing import decode_records, parse_messages
 from heatsieve.operators.validation import keep_readings
@@ -15,6 +17,9 @@ from heatsieve.storage.tables import KeyedTable, SnapshotTable
 from heatsieve.streaming.runner import StreamJob, Watcher
 from heatsieve.streaming.sinks import file_sink
 
+# A recording need not be waited for.
+_TRIGGER = timedelta(milliseconds=100)
+
 
 class Replay:
     """A dataset's topic as a stream, with a job to consume it and a folder for the outputs.
@@ -55,6 +60,16 @@ class Replay:
         while self.deliveries and self.deliveries.deliver_next():
             self.job.catch_up(watch)
 
+    def serve(self) -> None:
+        """Keep the job running, and make each daily delivery once it has finished the last."""
+
+        def nothing_left(queries: Mapping[str, StreamingQuery]) -> bool:
+            for query in queries.values():
+                query.processAllAvailable()
+            return not self.deliveries.deliver_next()
+
+        self.job.serve(_TRIGGER, nothing_left)
+
     def upserted(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run with the stream's changed rows upserted into a table, and give that table."""
         table = KeyedTable(self.spark, self.folder / name, keys, updates.schema)

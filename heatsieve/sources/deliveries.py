@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from heatsieve.functions.times import utc_date
@@ -35,10 +37,10 @@ class Deliveries:
             self._pending.path, partitionBy="arrival_date"
         )
 
-    def deliver_next(self) -> bool:
-        """Put the oldest remaining date on the topic, and say whether there was one."""
-        remaining = self._pending.names()
-        if remaining:
-            number = len(self._delivered.names())
-            self._pending.move(remaining[0], self._delivered / f"delivery-{number}")
-        return bool(remaining)
+    def deliver_next(self) -> date | None:
+        """Put the oldest remaining date on the topic, and give that date if there was one."""
+        if not (remaining := self._pending.names()):
+            return None
+        number = len(self._delivered.names())
+        self._pending.move(remaining[0], self._delivered / f"delivery-{number}")
+        return date.fromisoformat(remaining[0].removeprefix("arrival_date="))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from heatsieve.operators.windows import (
     DEVICE_WINDOW_KEY,
     Windowing,
     device_and_country_windows,
+    saved_windows,
 )
 from heatsieve.rules import STRICT_RULES, VALID, Rules
 from heatsieve.schemas import (
@@ -54,6 +55,10 @@ OUTPUT_TOPICS = {
     DEVICE_WINDOWS: DEVICE_WINDOWS,
     COUNTRY_WINDOWS: COUNTRY_WINDOWS,
 }
+OPEN_WINDOW_SCHEMA = (
+    f"{_WINDOW}, device_id string, country string, avg_temperature double, event_count bigint, "
+    "watermark_at timestamp"
+)
 
 # Gives the writer of a named output, as `SensorStore.writer`, `console_view` and `on_topics` do.
 Destination = Callable[[str], BatchWriter]
@@ -111,16 +116,21 @@ def on_topics(broker: NativeSink, topics: Mapping[str, str] = OUTPUT_TOPICS) ->
     return writer
 
 
-def in_database(database: Database) -> Destination:
-    """Keep each output in the table of its name. Rows are appended, and windows upserted."""
+def in_database(database: Database, tables: Mapping[str, str] | None = None) -> Destination:
+    """Append rows and upsert windows, to the `tables` given or else to those named like them."""
 
     def writer(output: str) -> BatchWriter:
-        keys = OUTPUT_KEYS.get(output)
-        return database.upserter(output, keys) if keys else database.appender(output)
+        table, keys = (tables or {}).get(output, output), OUTPUT_KEYS.get(output)
+        return database.upserter(table, keys) if keys else database.appender(table)
 
     return writer
 
 
+def by_kind(events: Destination, windows: Destination) -> Destination:
+    """Send readings and rejects to one destination, and the windows to another."""
+    return lambda output: (windows if output in OUTPUT_KEYS else events)(output)
+
+
 def add_sensor_app(
     job: StreamJob,
     messages: DataFrame,
@@ -147,14 +157,40 @@ def add_sensor_app(
     if not rules.strict:
         judged = with_event_timestamp(judged, rules)
     readings = add_sorting(job, judged, writers(VALID_EVENTS), writers(INVALID_EVENTS))
-    updates = fan_out(
-        [
-            Branch(_of_devices, writers(DEVICE_WINDOWS)),
-            Branch(_of_countries, writers(COUNTRY_WINDOWS)),
-        ]
-    )
+    return add_windows(job, readings, destinations, windowing, mode, after=EVENTS_QUERY)
+
+
+def add_windows(
+    job: StreamJob,
+    readings: DataFrame,
+    destinations: Sequence[Destination],
+    windowing: Windowing = DEFAULT_WINDOWING,
+    mode: str = "update",
+    after: str | None = None,
+) -> StreamJob:
+    """Add `WINDOWS_QUERY`, which writes device and country windows to each destination."""
+    kinds = {DEVICE_WINDOWS: _of_devices, COUNTRY_WINDOWS: _of_countries}
+    branches = [
+        Branch(select, [destination(output) for destination in destinations])
+        for output, select in kinds.items()
+    ]
     windows = device_and_country_windows(readings, windowing)
-    return job.add(WINDOWS_QUERY, windows, updates, mode, after=EVENTS_QUERY)
+    return job.add(WINDOWS_QUERY, windows, fan_out(branches), mode, after)
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows in a stopped application's state, and the watermark that has closed all others.
+
+    A row has either a `device_id` or a `country`. Only the checkpoint is read, and it is left as it
+    is. Before the first finished batch there are no rows.
+    """
+    job = StreamJob(spark, checkpoint)
+    if not job.checkpoint.has(WINDOWS_QUERY):
+        raise FileNotFoundError(f"{checkpoint} is not a checkpoint of the application")
+    if not (batch_id := job.next_batch_id(WINDOWS_QUERY)):
+        return spark.createDataFrame([], OPEN_WINDOW_SCHEMA)
+    watermark = F.timestamp_millis(F.lit(job.late_watermark(WINDOWS_QUERY, batch_id)))
+    return saved_windows(job.read_state(WINDOWS_QUERY)).withColumn("watermark_at", watermark)
 
 
 def add_sorting(

@@ -103,6 +103,11 @@ class StreamJob:
         """What a stateful query remembered after its last batch, as `key` and `value`."""
         return self.spark.read.format("statestore").load(self.checkpoint / name)
 
+    def next_batch_id(self, name: str) -> int:
+        """The number after the last batch that a query has finished; 0 if there is none."""
+        finished = Folder(self.spark, self.checkpoint / f"{name}/commits").names()
+        return max(map(int, finished), default=-1) + 1
+
     def late_watermark(self, name: str, batch_id: int) -> int:
         """The watermark, in milliseconds, by which a batch drops rows: that of the batch before."""
         if not batch_id:

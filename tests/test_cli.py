@@ -165,3 +165,29 @@ def test_defaults_of_the_application():
 def test_a_wrong_command_line_ends_with_a_message(command):
     with pytest.raises(SystemExit):
         cli.main(command.split())
+
+
+def test_the_state_of_a_stopped_run_can_be_stored(spark, heatsieve, tmp_path):
+    heatsieve("run --files @files --once --checkpoint @saved --output @out")
+    heatsieve("state --checkpoint @saved --output @held")
+    held = spark.read.parquet(f"{tmp_path}/held")
+    expected = [(None, "France", 1), ("d1", None, 1)]
+    assert tuples_of(held, "device_id", "country", "event_count") == expected
+
+
+def test_outputs_go_to_the_database_tables_named_for_them(heatsieve, monkeypatch):
+    written = {}
+
+    def counting(_database, table, *_keys):
+        def write(rows, _batch_id):
+            written[table] = written.get(table, 0) + rows.count()
+
+        return write
+
+    monkeypatch.setattr(cli.Database, "appender", counting)
+    monkeypatch.setattr(cli.Database, "upserter", counting)
+    heatsieve(
+        "run --files @files --once --checkpoint @saved --jdbc-url jdbc:made-up"
+        " --output-table country_agg=countries --output-table valid_events=readings"
+    )
+    assert written == {"readings": 1, "invalid_events": 3, "device_temp_agg": 1, "countries": 1}
