@@ -43,7 +43,8 @@ def runs(request, spark, folders, tmp_path_factory) -> Iterator[dict[tuple[str,
 
     wanted: dict[tuple[str, str], bool] = {}
     for test in request.session.items:
-        if request.fixturename in test.fixturenames:
+        # Tests elsewhere may have a parameter that is named like this fixture.
+        if test.path.parent == Path(__file__).parent and request.fixturename in test.fixturenames:
             key = test.callspec.params["query"], test.callspec.params["dataset"]
             wanted[key] = wanted.get(key, False) or "rows_again" in test.fixturenames
     pool = ThreadPoolExecutor(PARALLEL_QUERIES)
