@@ -2,7 +2,8 @@
 
 A hash rolls over the hashes of a document's lines, and a chunk starts wherever it is lower than at
 the positions around. A boundary thus depends only on the lines near it: inserting or deleting a
-line moves no boundary further away, and a shared block is cut alike wherever it stands.
+line moves no boundary further away, and a shared block is cut alike wherever it stands. In a run
+of one repeated line the hash is constant, so there the cuts are counted off from the run's start.
 
 Only hashes of chunks are shuffled at first. The bytes of those whose hash recurs are then fetched
 and compared, so a collision of hashes never removes anything.
@@ -52,7 +53,10 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     hashes = F.transform(_lines(), lambda line: chunking.line_hash(line).cast("long"))
     rows = with_columns_once(docs.select(doc_key(), "text"), {"hashes": hashes}).drop("text")
     rows = with_columns_once(rows, {"rolling": _rolling(F.col("hashes"), chunking.window)})
-    rows = with_columns_once(rows, {"starts": _starts(F.col("rolling"), chunking.radius)})
+    rolling, radius = F.col("rolling"), chunking.radius
+    rows = with_columns_once(rows, {"runs": _runs(rolling)})
+    starts = F.concat(_starts(rolling, radius), _cuts_in_runs(rolling, F.col("runs"), radius))
+    rows = with_columns_once(rows, {"starts": F.sort_array(starts)})
 
     def chunk(start: Column, index: Column) -> Column:
         end = F.coalesce(F.get("starts", index + 1), F.size("hashes"))
@@ -121,6 +125,23 @@ def _starts(rolling: Column, radius: int) -> Column:
     return F.filter(F.transform(rolling, lambda _, index: index), starts_chunk)
 
 
+def _runs(rolling: Column) -> Column:
+    """The first line of each run of equal rolling hashes."""
+    indices = F.transform(rolling, lambda _, index: index)
+    return F.filter(indices, lambda at: ~F.get(rolling, at).eqNullSafe(F.get(rolling, at - 1)))
+
+
+def _cuts_in_runs(rolling: Column, runs: Column, radius: int) -> Column:
+    """One in `radius + 1` of the lines that tie with all around, and so lie near no minimum."""
+
+    def cuts(start: Column, index: Column) -> Column:
+        last = F.coalesce(F.get(runs, index + 1), F.size(rolling)) - radius - 1
+        evenly = F.sequence(start + radius, last, F.lit(radius + 1))
+        return F.when(start + radius <= last, evenly).otherwise(F.array())
+
+    return F.filter(F.flatten(F.transform(runs, cuts)), lambda index: index > radius)
+
+
 def _suspects(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     """`place`, `hash` and `bytes` of the multi-line chunks whose hash occurs more than once."""
     counts = chunks.groupBy("hash").count().where("count > 1")

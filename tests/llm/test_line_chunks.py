@@ -53,6 +53,18 @@ def test_exactly_the_chunks_with_earlier_equal_bytes_go(spark, line_hash):
     assert "Python" not in plan_of(cleaned) + plan_of(line_chunks(docs))
 
 
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=1, radius=3)])
+def test_a_run_of_one_line_is_cut_and_removed_within_a_text_and_across_two(spark, chunking):
+    texts = [["again"] * 181 + prose(1, 5), prose(2, 5) + ["again"] * 90 + prose(3, 5)]
+    docs, least = documents(spark, enumerate(map("\n".join, texts))), chunking.radius + 1
+    for chunks in chunks_of(docs, chunking).values():
+        assert all(least <= end - start <= 5 + 2 * least for start, end in chunks)
+    cleaned = tuples_of(remove_repeated_chunks(docs, chunking), "doc_id", "text")
+    first, second = (text.split("\n") for _, text in cleaned)
+    assert least <= first.count("again") < 5 * least and second.count("again") < 3 * least
+    assert {*first, *second} == {*texts[0], *texts[1]}
+
+
 def test_odd_rows_get_their_stated_results(spark):
     long = "\n".join(prose(1, 60_000))
     rows = [
