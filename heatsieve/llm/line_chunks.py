@@ -5,6 +5,10 @@ the positions around. A boundary thus depends only on the lines near it: inserti
 line moves no boundary further away, and a shared block is cut alike wherever it stands. In a run
 of one repeated line the hash is constant, so there the cuts are counted off from the run's start.
 
+Near the edges of a shared block those cuts follow its unshared neighbours, and a short block is all
+edge. So the shortest chunk that could start at each line is compared too. These overlap, and those
+that repeat cover a shared block from its first word to its last, whatever stands around it.
+
 Only hashes of chunks are shuffled at first. The bytes of those whose hash recurs are then fetched
 and compared, so a collision of hashes never removes anything.
 """
@@ -15,7 +19,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatsieve.functions.columns import with_columns_once
@@ -50,20 +54,7 @@ class Chunking:
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The chunks of all texts: `doc`, `hash`, and lines from `start` up to `end`, from 0."""
-    hashes = F.transform(_lines(), lambda line: chunking.line_hash(line).cast("long"))
-    rows = with_columns_once(docs.select(doc_key(), "text"), {"hashes": hashes}).drop("text")
-    rows = with_columns_once(rows, {"rolling": _rolling(F.col("hashes"), chunking.window)})
-    rolling, radius = F.col("rolling"), chunking.radius
-    rows = with_columns_once(rows, {"runs": _runs(rolling)})
-    starts = F.concat(_starts(rolling, radius), _cuts_in_runs(rolling, F.col("runs"), radius))
-    rows = with_columns_once(rows, {"starts": F.sort_array(starts)})
-
-    def chunk(start: Column, index: Column) -> Column:
-        end = F.coalesce(F.get("starts", index + 1), F.size("hashes"))
-        hashed = F.xxhash64(F.slice("hashes", start + 1, end - start))
-        return F.struct(hashed.alias("hash"), start.alias("start"), end.alias("end"))
-
-    return rows.select("doc", F.inline(F.transform("starts", chunk)))
+    return _hashed(_cut(docs, chunking), _tiles())
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -71,17 +62,18 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     Earlier means under a smaller id, null being the greatest, or further up in the same text. A
     chunk with fewer than two lines that hold a word always stays. Lines end at line feeds and may
-    have any length. Adds `n_lines`, `n_lines_removed` and `removed`, the ranges of lines.
+    have any length. A block with more than `radius` such lines goes wherever it is repeated, except
+    where it overlaps its own first occurrence. Adds `n_lines`, `n_lines_removed` and `removed`, the
+    ranges of lines, in which chunks that overlap are joined into one.
 
     A null text stays null and has no lines; an empty one has one. Repeated rows are one document
     and share its result. An empty table gives no rows. Columns named like the added are replaced.
     """
-    suspects = _suspects(docs, stored(line_chunks(docs, chunking), "chunks"))
-    firsts = suspects.groupBy("hash", "bytes").agg(F.min("place").alias("place"))
-    repeats = suspects.select("place").distinct().join(firsts.select("place"), "place", "anti")
+    chunks = _hashed(_cut(docs, chunking), F.array_union(_tiles(), _shortest(chunking.radius)))
+    repeats = _joined(_repeats(_suspects(docs, stored(chunks, "chunks"))))
     ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
     found = unused_name(docs, "_ranges")
-    marked = with_finding(docs, repeats.select("place.*").groupBy("doc").agg(ranges), found)
+    marked = with_finding(docs, repeats.groupBy("doc").agg(ranges), found)
 
     removed = F.coalesce(found, F.array())
     lines = unused_name(docs, "_lines")
@@ -99,6 +91,56 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _between(items: str, start: Column, end: Column) -> Column:
+    """One or more items of an array. Inside a lambda, `slice` would copy the whole array first."""
+    return F.transform(F.sequence(start, end - 1), lambda index: F.get(items, index))
+
+
+def _cut(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per `doc` its line `hashes`, the lines that are `worded`, and the `starts` of its chunks."""
+    hashes = F.transform(_lines(), lambda line: chunking.line_hash(line).cast("long"))
+    worded = F.array_compact(F.transform(_lines(), lambda line, at: F.when(line.rlike(WORD), at)))
+    rows = with_columns_once(docs.select(doc_key(), "text"), {"hashes": hashes, "worded": worded})
+    rows = rows.drop("text")
+    rows = with_columns_once(rows, {"rolling": _rolling(F.col("hashes"), chunking.window)})
+    rolling, radius = F.col("rolling"), chunking.radius
+    rows = with_columns_once(rows, {"runs": _runs(rolling)})
+    starts = F.concat(_starts(rolling, radius), _cuts_in_runs(rolling, F.col("runs"), radius))
+    return with_columns_once(rows, {"starts": F.sort_array(starts)})
+
+
+def _span(start: Column, end: Column) -> Column:
+    """A range of lines as one long, since a union of arrays of structs takes quadratic time."""
+    return F.shiftleft(start.cast("long"), 32) + (end - start)
+
+
+def _tiles() -> Column:
+    """The spans from each of the `starts` to the next."""
+
+    def tile(start: Column, index: Column) -> Column:
+        return _span(start, F.coalesce(F.get("starts", index + 1), F.size("hashes")))
+
+    return F.transform("starts", tile)
+
+
+def _shortest(radius: int) -> Column:
+    """The spans of every `radius + 1` successive `worded` lines, with the blank ones between."""
+    spans = F.transform("worded", lambda start, at: _span(start, F.get("worded", at + radius) + 1))
+    return F.array_compact(spans)
+
+
+def _hashed(cut: DataFrame, spans: Column) -> DataFrame:
+    """A row of `doc`, `hash`, `start` and `end` for each span."""
+
+    def chunk(span: Column) -> Column:
+        start = F.shiftright(span, 32).cast("int")
+        end = start + (span % 2**32).cast("int")
+        hashed = F.xxhash64(_between("hashes", start, end))
+        return F.struct(hashed.alias("hash"), start.alias("start"), end.alias("end"))
+
+    return cut.select("doc", F.inline(F.transform(spans, chunk)))
+
+
 def _rolling(hashes: Column, window: int) -> Column:
     """A cyclic-polynomial hash of the `window` lines that end at each line."""
 
@@ -149,7 +191,7 @@ def _suspects(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     wanted = recurring.groupBy("doc").agg(F.collect_set(F.struct("hash", "start", "end")))
 
     def with_lines(chunk: Column) -> Column:
-        return chunk.withField("lines", F.slice("lines", chunk.start + 1, chunk.end - chunk.start))
+        return chunk.withField("lines", _between("lines", chunk.start, chunk.end))
 
     texts = join_to_texts(docs.select(doc_key(), "text"), wanted.toDF("doc", "chunks"), "doc")
     cut = with_columns_once(texts, {"lines": _lines()}).select(
@@ -163,6 +205,25 @@ def _suspects(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     return stored(suspects, "suspects")
 
 
+def _repeats(suspects: DataFrame) -> DataFrame:
+    """`doc`, `start` and `end` of the chunks that begin after the first with their bytes ends."""
+    firsts = suspects.groupBy("hash", "bytes").agg(F.min("place").alias("place"))
+    narrow = "place.*", F.xxhash64("bytes").alias("digest")
+    own = suspects.select(*narrow).alias("own")
+    first = stored(firsts.select(*narrow), "firsts").alias("first")
+    overlaps = F.expr("own.doc = first.doc and own.digest = first.digest and own.start < first.end")
+    return own.join(first, overlaps, "anti").drop("digest")
+
+
+def _joined(ranges: DataFrame) -> DataFrame:
+    """Each document's ranges, with those that overlap made one."""
+    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = ranges.withColumn("apart", F.col("start") >= reach)
+    blocks = marked.withColumn("block", F.count_if("apart").over(in_order)).groupBy("doc", "block")
+    return blocks.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("block")
+
+
 def _outside(items: Column, cuts: Column) -> Column:
     """The items that lie in none of the sorted, disjoint ranges."""
 

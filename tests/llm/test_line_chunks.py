@@ -39,13 +39,16 @@ def test_exactly_the_chunks_with_earlier_equal_bytes_go(spark, line_hash):
     docs = documents(spark, enumerate(map("\n".join, texts)))
     chunking = Chunking(line_hash=line_hash)
 
-    seen, expected = set(), []
+    seen, expected = {}, []
     for number, chunks in chunks_of(docs, chunking).items():
-        kept = []
-        for chunk in (tuple(texts[number][start:end]) for start, end in chunks):
-            if chunk not in seen or len(chunk) - chunk.count(" ") < 2:
-                kept += chunk
-            seen.add(chunk)
+        worded = [index for index, line in enumerate(texts[number]) if line != " "]
+        gone = set()
+        for start, end in sorted({*chunks, *((one, two + 1) for one, two in pairwise(worded))}):
+            chunk = tuple(texts[number][start:end])
+            first_end = seen.setdefault(chunk, (number, end))
+            if first_end <= (number, start) and len(chunk) - chunk.count(" ") >= 2:
+                gone.update(range(start, end))
+        kept = [line for index, line in enumerate(texts[number]) if index not in gone]
         expected.append((number, "\n".join(kept), len(texts[number]) - len(kept)))
     cleaned = remove_repeated_chunks(docs, chunking)
     assert tuples_of(cleaned, "doc_id", "text", "n_lines_removed") == expected
@@ -65,6 +68,19 @@ def test_a_run_of_one_line_is_cut_and_removed_within_a_text_and_across_two(spark
     assert {*first, *second} == {*texts[0], *texts[1]}
 
 
+def test_a_short_block_goes_whole_whatever_stands_around_it(spark):
+    source = prose(0, 12)
+    blocks = [source[at : at + size] for size in range(2, 7) for at in range(13 - size)]
+    blocks += [["again"] * 5, ["one", "", "two"]]
+    first = [*source, "one", "", "two", *["again"] * 9]
+    texts = [first] + [[f"above{n}", *block, f"below{n}"] for n, block in enumerate(blocks)]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(map("\n".join, texts))))
+    earliest, *later = sorted(rows_of(cleaned), key=lambda row: row["doc_id"])
+    assert earliest["text"] == "\n".join(first[:-7])
+    assert [row["text"] for row in later] == [f"above{n}\nbelow{n}" for n in range(len(blocks))]
+    assert [row["removed"] for row in later] == [[{"start": 1, "end": 1 + len(b)}] for b in blocks]
+
+
 def test_odd_rows_get_their_stated_results(spark):
     long = "\n".join(prose(1, 60_000))
     rows = [
