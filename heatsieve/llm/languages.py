@@ -4,7 +4,8 @@ Every text is closest to some language, so the best model must also find it ordi
 ordinary is calibrated on labelled texts that trial models haven't seen: their mean cross-entropy,
 and a spread that shrinks with length. By Cantelli's inequality at most `1 / (1 + z * z)` of a
 language's own texts lie `z` spreads above the mean, whatever their distribution. That bound is the
-score, and so rejecting the scores below some rate loses at most that share of them.
+score. Real texts lie far closer, so the bound alone would let similar languages pass. A text is
+therefore also rejected a margin above the measured upper quantile of the calibration texts.
 """
 
 from __future__ import annotations
@@ -33,16 +34,30 @@ _LEAST_CALIBRATION_TEXTS = 5
 _LEAST_SPREAD = 2.0
 _STYLE_LENGTH = 500
 
+# Clean texts may lie so many spreads above a quantile, which few calibration texts underestimate.
+_MARGIN = 3.0
+_STEPS_PER_SPREAD = 16
+
+# A calibration text so many spreads above the median is taken to be in part in another language.
+_FENCE = 6.0
+_SPREAD_PER_MEDIAN_DEVIATION = 1.4826
+
+Histogram = Sequence[tuple[float, int]]
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """For each language a model, and the mean and spread of bits per character of its texts."""
+    """For each language a model, and the mean and spread of bits per character of its texts.
+
+    Its `excesses` count the calibration texts by how many spreads they lie above the mean.
+    """
 
     order: int
     languages: Sequence[str] = ()
     models: Sequence[CharacterModel] = ()
     means: Sequence[float] = ()
     spreads: Sequence[float] = ()
+    excesses: Sequence[Histogram] = ()
 
 
 def train_language_identifier(
@@ -83,7 +98,8 @@ def identify_languages(
     """Add `lang_pred`, its `cross_entropy` in bits per character, `score` and `rejected`.
 
     Only `text` is read, in whole at any length. A text is rejected if its score is below
-    `false_rejections`, but still gets the closest language; on a tie the first by name. A text that
+    `false_rejections`, or if it lies three spreads above all but that share of the calibration
+    texts. It still gets the closest language, and on a tie the first of them by name. A text that
     is null, empty or without a letter is `und`, scores 0 and is rejected, as is every text if no
     language is known. Repeated rows are judged alike, an empty table gives no rows, and columns
     named like the added are replaced.
@@ -98,14 +114,15 @@ def identify_languages(
     def of_best(values: Sequence, kind: str) -> Column:
         return F.get(F.lit(list(values)).cast(f"array<{kind}>"), best)
 
-    spread = of_best(identifier.spreads, "double") / F.sqrt(_weight(measured.characters))
-    excess = F.greatest((entropy - of_best(identifier.means, "double")) / spread, F.lit(0))
+    mean, spread = of_best(identifier.means, "double"), of_best(identifier.spreads, "double")
+    excess = _excess(entropy, mean, spread, _weight(measured.characters))
+    cut = of_best([_cut(own, false_rejections) for own in identifier.excesses], "double")
     score = F.when(readable, F.round(1 / (1 + excess * excess), 9)).otherwise(0.0)
     added = {
         "lang_pred": F.coalesce(of_best(identifier.languages, "string"), F.lit(UNDETERMINED)),
         "cross_entropy": entropy,
         "score": score,
-        "rejected": ~readable | (score < false_rejections),
+        "rejected": ~readable | (score < false_rejections) | (excess > cut),
     }
     measures = F.struct(_measure(identifier.models, identifier.order).alias(name))
     return with_fields(docs, measures, [name]).withColumns(added).drop(name)
@@ -136,23 +153,59 @@ def _weight(characters: Column) -> Column:
     return characters * _STYLE_LENGTH / (characters + _STYLE_LENGTH)
 
 
+def _excess(entropy: Column, mean: Column, spread: Column, weight: Column) -> Column:
+    """How many spreads a text lies above the mean, or 0."""
+    return F.greatest((entropy - mean) / (spread / F.sqrt(weight)), F.lit(0))
+
+
+def _cut(excesses: Histogram, false_rejections: float) -> float:
+    """The margin above the excess that at most the given share of calibration texts pass."""
+    if not excesses or false_rejections <= 0:
+        return math.inf
+    steps, texts = zip(*excesses)
+    quantile = np.quantile(steps, 1 - false_rejections, weights=texts, method="inverted_cdf")
+    return float(quantile) + _MARGIN
+
+
+def _without_strays(measured: DataFrame) -> DataFrame:
+    """The texts inside their language's fence, so that one wrong label cannot set the cut."""
+
+    def with_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        # Rounding leaves the exact median few distinct values to count.
+        medians = rows.groupBy("language").agg(F.median(F.round(value, 2)).alias(name))
+        return rows.join(F.broadcast(medians), "language")
+
+    deviation = (F.col("entropy") - F.col("centre")) * F.sqrt("weight")
+    spread = F.greatest(F.col("usual") * _SPREAD_PER_MEDIAN_DEVIATION, F.lit(_LEAST_SPREAD))
+    centred = with_median(measured, F.col("entropy"), "centre")
+    return with_median(centred, F.abs(deviation), "usual").where(deviation <= _FENCE * spread)
+
+
 def _calibrate(
     unseen: DataFrame, models: Sequence[CharacterModel], order: int
-) -> tuple[list[float], list[float]]:
-    """The weighted mean and spread of each language's distinct texts under its own model."""
+) -> tuple[list[float], list[float], list[Histogram]]:
+    """The weighted mean, spread and excesses of each language's distinct texts under its model."""
     measured = with_fields(unseen, _measure(models, order), ["characters", "entropies"]).select(
         "language",
-        F.xxhash64("text"),
+        F.xxhash64("text").alias("digest"),
         F.get("entropies", F.col("language")).alias("entropy"),
         _weight(F.col("characters")).alias("weight"),
     )
+    measured = stored(measured.distinct().drop("digest"), "calibration")
+    measured = stored(_without_strays(measured.where("weight > 0")), "ordinary")
     weight, entropy = F.col("weight"), F.col("entropy")
     mean = F.try_divide(F.sum(weight * entropy), F.sum(weight))
     variance = F.avg(weight * entropy * entropy) - F.avg(weight) * mean * mean
-    moments = measured.distinct().groupBy("language").agg(mean, variance, F.count_if(weight > 0))
+    moments = measured.groupBy("language").agg(mean, variance, F.count_if(weight > 0))
     means, spreads = [math.inf] * len(models), [_LEAST_SPREAD] * len(models)
     for language, own_mean, own_variance, texts in moments.collect():
         if texts >= _LEAST_CALIBRATION_TEXTS:
             means[language] = own_mean
             spreads[language] = math.sqrt(max(own_variance, _LEAST_SPREAD**2))
-    return means, spreads
+
+    own = (F.get(F.lit(values), F.col("language")) for values in (means, spreads))
+    steps = F.ceil(_excess(entropy, *own, weight) * _STEPS_PER_SPREAD) / _STEPS_PER_SPREAD
+    excesses = [[] for _ in models]
+    for language, step, texts in sorted(measured.groupBy("language", steps).count().collect()):
+        excesses[language].append((step, texts))
+    return means, spreads, excesses

@@ -1,10 +1,11 @@
-"""The languages here are made up of syllables."""
+"""The languages here, but for those of the sample corpus, are made up of syllables."""
 
 from __future__ import annotations
 
 import math
 import random
 from collections import Counter
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -96,6 +97,14 @@ def test_unseen_texts_are_identified_and_only_an_unknown_language_is_rejected(sp
         assert row["lang_pred"] in identifier.languages and 0 <= row["score"] <= 1
 
 
+def test_a_language_of_the_corpus_that_is_left_out_of_training_is_rejected(spark, datasets):
+    docs = spark.read.parquet(str(datasets / "sf0.01" / "documents.parquet"))
+    identified = identify_languages(docs, train_language_identifier(docs.where("lang != 'en'")))
+    verdicts = tuples_of(identified, "lang", "rejected")
+    assert fmean(rejected for lang, rejected in verdicts if lang == "en") > 0.95
+    assert fmean(rejected for lang, rejected in verdicts if lang != "en") < 0.01
+
+
 def test_odd_rows_get_their_stated_results(spark, identifier):
     mostly_south = f"{speech('north', 1, 1000)} " * 10 + f"{speech('south', 1, 1000)} " * 400
     rows = [(1, None), (2, ""), (3, "12 ?\u0301"), (4, mostly_south), *[(None, "ЖАЛИ!")] * 2]
