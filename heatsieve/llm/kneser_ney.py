@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -93,8 +94,10 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     return partial_counts.groupBy("model", "gram").agg(F.sum("count").alias("count"))
 
 
-def fit_models(counts: DataFrame, models: int, order: int, max_grams: int) -> list[CharacterModel]:
-    """The models numbered from 0, which together keep at most `max_grams` grams.
+def fit_models(
+    counts: DataFrame, models: int, order: int, max_grams: int | None = None
+) -> list[CharacterModel]:
+    """The models numbered from 0, which keep all grams, or together at most `max_grams` if given.
 
     If a level of a model has more grams than its share, the rarest leave their probability to the
     level below, so that each model still sums to one. One without counts is uniform.
@@ -107,7 +110,8 @@ def fit_models(counts: DataFrame, models: int, order: int, max_grams: int) -> li
         {"length": F.length("gram"), "context": F.left("gram", F.length("gram") - 1)}
     )
     totals = grams.groupBy("model", "context").agg(F.sum("count").alias("total"))
-    settings = F.broadcast(_level_settings(grams, max_grams // (models * order)))
+    share = math.inf if max_grams is None else max_grams // (models * order)
+    settings = F.broadcast(_level_settings(grams, share))
     kept = grams.join(settings, ["model", "length"]).where("count >= least_count")
     probability = ((F.col("count") - F.col("discount")) / F.col("total")).alias("probability")
     rows = kept.join(totals, ["model", "context"]).select("model", "length", "gram", probability)
@@ -120,7 +124,7 @@ def fit_models(counts: DataFrame, models: int, order: int, max_grams: int) -> li
     return fitted
 
 
-def _level_settings(grams: DataFrame, most_grams: int) -> DataFrame:
+def _level_settings(grams: DataFrame, most_grams: float) -> DataFrame:
     """One row per model and length: Ney's `discount`, and the `least_count` of a kept gram."""
     count = F.col("count")
     octave = F.pow(F.lit(2), F.length(F.bin(count)) - 1).alias("octave")

@@ -61,13 +61,14 @@ class LanguageIdentifier:
 
 
 def train_language_identifier(
-    labelled: DataFrame, order: int = 4, max_grams: int = 2_000_000
+    labelled: DataFrame, order: int = 4, max_grams: int | None = None
 ) -> LanguageIdentifier:
     """Learn from the whole `text` and the `lang` of all rows; other columns are ignored.
 
     Rows with a null `lang` or without a letter are skipped, and an empty table gives an identifier
-    that knows no language. `max_grams` bounds what is collected and later sent to the tasks. A
-    language with too few texts to calibrate, about forty, rejects nothing.
+    that knows no language. The models keep every gram, and are collected and later sent to the
+    tasks; a caller who prefers smaller, pruned ones can name `max_grams`. A language with too few
+    texts to calibrate, about forty, rejects nothing.
     """
     usable = labelled.where(F.col("lang").isNotNull())
     named = usable.select("lang").distinct().limit(_MOST_LANGUAGES + 1)

@@ -87,6 +87,20 @@ def test_models_equal_the_textbook_recursion_and_sum_to_one_when_pruned(spark):
         assert np.exp2(-model.bits(after_ka.astype(np.uint32))).sum() == pytest.approx(1)
 
 
+def test_a_model_keeps_its_rare_grams_however_many_languages_there_are(spark):
+    """The text of random letters is made up to hold thousands of grams that occur once."""
+    text = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=4000))
+    levels = [Counter(grams_of(text, 4))]
+    while len(levels) < 4:
+        levels.insert(0, Counter(gram[1:] for gram in levels[0]))
+    rows = [(0, text, "a"), *((n, speech("north", n, 3), f"b{n}") for n in range(1, 100))]
+    model = train_language_identifier(documents(spark, rows)).models[0]
+
+    expected = [-math.log2(kneser_ney(levels, gram)) for gram in grams_of(text[:50], 4)]
+    _, [[entropy]] = cross_entropies([text[:50]], [model], 4)
+    assert entropy == pytest.approx(np.mean(expected))
+
+
 def test_unseen_texts_are_identified_and_only_an_unknown_language_is_rejected(spark, identifier):
     names = list(SYLLABLES) * 100
     rows = [(n, speech(name, 1000 + n, 20 + n), name) for n, name in enumerate(names)]
