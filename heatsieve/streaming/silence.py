@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import struct
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import timedelta
 from itertools import pairwise
@@ -16,7 +18,14 @@ from heatsieve.storage.tables import KeyedTable
 from heatsieve.streaming.custom_state import combined_per_task
 from heatsieve.streaming.runner import StreamJob
 
-_STATE = "firsts array<bigint>, lasts array<bigint>, is_silent boolean"
+SHARDS = 1024
+
+_SHARDS_FILE = "silence_shards.txt"
+_NO_DEVICE = -1
+
+# Per device of a shard: its packed spans, and when it falls due, which is null once it is silent.
+_STATE = "devices array<string>, spans array<binary>, due_ms array<bigint>"
+_SPAN = "<qq"
 _CHANGES = "device_id string, since bigint, until bigint, is_alert boolean"
 
 
@@ -24,13 +33,22 @@ class SilenceWatch:
     """Keeps a table of the pauses in each device's readings that are longer than `limit`.
 
     A batch writes only the `pause_changes` of the devices that were heard from or have fallen due,
-    and never reads the table.
+    and never reads the table. The first run of a job fixes its number of `shards` for good.
     """
 
     def __init__(
-        self, job: StreamJob, readings: DataFrame, path: str, limit: timedelta = HOUR
+        self,
+        job: StreamJob,
+        readings: DataFrame,
+        path: str,
+        limit: timedelta = HOUR,
+        shards: int = SHARDS,
     ) -> None:
-        changes = pause_changes(readings, limit)
+        if is_resumed := job.checkpoint.has(_SHARDS_FILE):
+            shards = int(job.checkpoint.read_text(_SHARDS_FILE))
+        changes = pause_changes(readings, limit, shards=shards)
+        if not is_resumed:
+            job.checkpoint.write_text(_SHARDS_FILE, str(shards))
         self._pauses = KeyedTable(job.spark, path, ["device_id", "silent_since"], changes.schema)
         job.add("silences", changes, self._pauses.upsert, "update")
 
@@ -40,7 +58,7 @@ class SilenceWatch:
 
 
 def pause_changes(
-    readings: DataFrame, limit: timedelta = HOUR, memory: timedelta = 30 * DAY
+    readings: DataFrame, limit: timedelta = HOUR, memory: timedelta = 30 * DAY, shards: int = SHARDS
 ) -> DataFrame:
     """The long pauses that begin, end or turn out not to be any, in update mode.
 
@@ -49,37 +67,59 @@ def pause_changes(
     arrival from inside a reported pause, which then is shortened, split or withdrawn with
     `is_alert` false. For that, a device's state is its spans of activity, as far back as `memory`
     before its last arrival. Older pauses are final.
+
+    Spark takes milliseconds to hand a key's state to Python, far longer than a device takes to
+    update, so devices are hashed into `shards` keys. A batch rewrites each shard that it touches,
+    so choose enough to leave each a few thousand devices. A checkpoint must keep its number.
     """
+    if shards < 1:
+        raise ValueError("shards must be at least 1")
     longest, remembered = micros(limit), micros(memory)
 
     def pauses(spans: list, is_silent: bool) -> dict[int, int | None]:
         ended = {earlier[1]: later[0] for earlier, later in pairwise(spans)}
         return ended | {spans[-1][1]: None} if is_silent else ended
 
-    def track(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        if key == (None,):
-            return
-        firsts, lasts, was_silent = state.get if state.exists else ([], [], False)
-        known = list(zip(firsts, lasts))
-        heard = [span for part in parts for span in zip(part["first"], part["last"])]
+    def merged(pieces: list) -> list:
         spans = []
-        for first, last in sorted(known + heard):
+        for first, last in sorted(pieces):
             if spans and first - spans[-1][1] <= longest:
                 spans[-1][1] = max(last, spans[-1][1])
             else:
                 spans.append([first, last])
-        due_ms = (spans[-1][1] + longest) // 1000
-        is_silent = due_ms < state.getCurrentWatermarkMs()
-        before, after = pauses(known, was_silent), pauses(spans, is_silent)
-
-        while len(spans) > 1 and spans[1][0] < spans[-1][1] - remembered:
-            spans[:2] = [[spans[0][0], spans[1][1]]]
-        state.update((*map(list, zip(*spans)), is_silent))
-        if not is_silent:
-            state.setTimeoutTimestamp(max(due_ms, 1))
-
-        changes = [(*key, *pause, True) for pause in after.items() - before.items()]
-        changes += [(*key, since, None, False) for since in before.keys() - after.keys()]
+        return spans
+
+    def track(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        if key == (_NO_DEVICE,):
+            return
+        watermark = state.getCurrentWatermarkMs()
+        devices, *columns = state.get if state.exists else ([], [], [])
+        packed, due = (dict(zip(devices, column)) for column in columns)
+        overdue = [device for device, ms in due.items() if ms is not None and ms < watermark]
+        heard = defaultdict(list, {device: [] for device in overdue})
+        for part in parts:
+            pieces = zip(part["first"].tolist(), part["last"].tolist())
+            for device, piece in zip(part["device_id"].tolist(), pieces):
+                heard[device].append(piece)
+
+        changes = []
+        for device, pieces in heard.items():
+            known = list(struct.iter_unpack(_SPAN, packed.get(device, b"")))
+            spans = merged(known + pieces)
+            due_ms = (spans[-1][1] + longest) // 1000
+            was_silent, is_silent = bool(known) and due[device] is None, due_ms < watermark
+            before, after = pauses(known, was_silent), pauses(spans, is_silent)
+            changes += [(device, *pause, True) for pause in after.items() - before.items()]
+            changes += [(device, since, None, False) for since in before.keys() - after.keys()]
+
+            while len(spans) > 1 and spans[1][0] < spans[-1][1] - remembered:
+                spans[:2] = [[spans[0][0], spans[1][1]]]
+            packed[device] = b"".join(struct.pack(_SPAN, *span) for span in spans)
+            due[device] = None if is_silent else due_ms
+
+        state.update((list(packed), list(packed.values()), list(due.values())))
+        if awaited := [ms for ms in due.values() if ms is not None]:
+            state.setTimeoutTimestamp(max(min(awaited), 1))
         if changes:
             yield pd.DataFrame(changes, None, ["device_id", "since", "until", "is_alert"], object)
 
@@ -89,9 +129,13 @@ def pause_changes(
     arrivals = readings.select(
         "device_id", period, arrival.alias("first"), arrival.alias("last"), "arrived_at"
     )
+    shard = F.when(F.isnull("device_id"), _NO_DEVICE).otherwise(
+        F.pmod(F.xxhash64("device_id"), shards)
+    )
     return (
         combined_per_task(arrivals, {"first": "min", "last": "max"}, "arrived_at", timedelta(0))
-        .groupBy("device_id")
+        .withColumn("shard", shard)
+        .groupBy("shard")
         .applyInPandasWithState(
             track, _CHANGES, _STATE, "update", GroupStateTimeout.EventTimeTimeout
         )

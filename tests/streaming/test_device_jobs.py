@@ -102,6 +102,31 @@ def test_silences_are_the_same_in_whatever_order_batches_come(spark, tmp_path, j
     assert tuples_of(watch.alerts()) == sorted(expected)
 
 
+def test_a_large_fleet_is_watched_with_far_fewer_state_keys_than_devices(topic, job, output):
+    fleet = [f"d{n}" for n in range(5000)]
+    topic.send(*(message(device_id=device) for device in fleet))
+    topic.send(message(device_id="other"), arrived_at=at(61))
+    watch = SilenceWatch(job, topic.readings(), output)
+    job.catch_up()
+    assert tuples_of(watch.alerts()) == sorted((device, at(), None) for device in fleet)
+    assert job.read_state("silences").count() < len(fleet) / 4
+
+
+def test_devices_of_one_shard_fall_silent_and_return_each_on_its_own(topic, new_job, output):
+    def hear(device: str, minutes: float, shards: int = 7) -> list[tuple]:
+        topic.send(message(device_id=device), arrived_at=at(minutes))
+        job = new_job()
+        watch = SilenceWatch(job, topic.readings(), output, shards=shards)
+        job.catch_up()
+        return tuples_of(watch.alerts())
+
+    assert hear("d1", 0, shards=1) == hear("d2", 30) == []
+    assert hear("d3", 61) == [("d1", at(0), None)]
+    assert hear("d1", 100) == [("d1", at(0), at(100)), ("d2", at(30), None)]
+    assert hear("d1", 50) == [("d2", at(30), None)]
+    assert new_job().read_state("silences").count() == 1
+
+
 def test_only_a_strictly_newer_reading_replaces_the_stored_one(spark, topic, new_job, output):
     newest = NewestReadings(KeyedTable(spark, output, ["device_id"]))
     newest.seed(readings(spark, [(name, at(), 20.0) for name in ("same", "late", "warmer")]), "old")
