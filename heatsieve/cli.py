@@ -61,7 +61,7 @@ def run(options: Namespace) -> None:
     if not (options.output or options.console or options.publish_to or options.jdbc_url):
         raise SystemExit("name at least one of --output, --console, --publish-to and --jdbc-url")
     spark = build_session(kafka=bool(options.brokers or options.publish_to))
-    job = StreamJob(spark, options.checkpoint)
+    job = StreamJob(spark, options.checkpoint, count_state=bool(options.progress_log))
     if options.files:
         limits = options.max_files_per_batch, options.max_file_age
         messages = stream_messages(spark, options.files, *limits)

@@ -145,7 +145,7 @@ def stream_progress_log(
 
     State that keeps growing from batch to batch means that the watermark is not advancing.
     """
-    replay = Replay(spark, data_dir, work_dir, daily=True)
+    replay = Replay(spark, data_dir, work_dir, daily=True, count_state=True)
     store = SensorStore(spark, replay.folder / "outputs")
     add_sensor_app(replay.job, replay.messages(), [store.writer])
     progress = ProgressLog(spark, replay.folder / "progress")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heatsieve.operators.parsing import decode_records, parse_messages
 from heatsieve.operators.validation import keep_readings
+from heatsieve.session import SMALL_SPLITS, defaults
 from heatsieve.sources.dataset import Dataset
 from heatsieve.sources.deliveries import Deliveries
 from heatsieve.storage.scratch import work_folder
@@ -25,16 +26,23 @@ class Replay:
     """A dataset's topic as a stream, with a job to consume it and a folder for the outputs.
 
     The recording comes as one backlog, in which nothing is late, or, if `daily`, as one delivery
-    per date of arrival, with the job stopped and restarted in between.
+    per date of arrival, with the job stopped and restarted in between. A job whose progress is
+    logged needs `count_state`.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, work_dir: str | None, *, daily: bool = False
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None,
+        *,
+        daily: bool = False,
+        count_state: bool = False,
     ) -> None:
         self.spark = spark
         self.data = Dataset(spark, data_dir)
         self.folder = work_folder(spark, work_dir)
-        self.job = StreamJob(spark, self.folder / "checkpoint")
+        self.job = StreamJob(spark, self.folder / "checkpoint", count_state=count_state)
         self.topic = self.data.topic()
         self.deliveries = None
         if daily:
@@ -55,10 +63,11 @@ class Replay:
 
     def run(self, watch: Watcher | None = None) -> None:
         """Let the job consume the whole recording."""
-        if not self.deliveries or self.deliveries.is_resumed:
-            self.job.catch_up(watch)
-        while self.deliveries and self.deliveries.deliver_next():
-            self.job.catch_up(watch)
+        with defaults(self.spark, SMALL_SPLITS):
+            if not self.deliveries or self.deliveries.is_resumed:
+                self.job.catch_up(watch)
+            while self.deliveries and self.deliveries.deliver_next():
+                self.job.catch_up(watch)
 
     def serve(self) -> None:
         """Keep the job running, and make each daily delivery once it has finished the last."""
@@ -68,7 +77,8 @@ class Replay:
                 query.processAllAvailable()
             return not self.deliveries.deliver_next()
 
-        self.job.serve(_TRIGGER, nothing_left)
+        with defaults(self.spark, SMALL_SPLITS):
+            self.job.serve(_TRIGGER, nothing_left)
 
     def upserted(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run with the stream's changed rows upserted into a table, and give that table."""

@@ -1,12 +1,19 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Session settings, and a session for the command line. The library works with any session."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 import pyspark
 from pyspark.sql import SparkSession
 
 KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
+# Messages compress so well that a split of the usual size holds millions, and cores would idle
+# while the last such task runs.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def session_settings(kafka: bool = False) -> dict[str, str]:
     """Everything but the master, which the launcher sets. The Kafka connector is optional."""
@@ -23,3 +30,16 @@ def session_settings(kafka: bool = False) -> dict[str, str]:
 def build_session(app_name: str = "heatsieve", kafka: bool = False) -> SparkSession:
     """The running session, or a new one, with `session_settings`."""
     return SparkSession.builder.appName(app_name).config(map=session_settings(kafka)).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for the length of a block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 
 from heatsieve.functions.times import utc_date
 from heatsieve.schemas import RECORD_ID
+from heatsieve.session import SMALL_SPLITS, defaults
 from heatsieve.sources.topics import FolderTopic
 from heatsieve.storage.files import Folder
 
 # Parsing costs far more than reading, so small row groups pay: any core can take a share of a file.
-_ROW_GROUP_BYTES = 4 * 2**20
+# Messages, offsets and times hardly repeat, so each group would build its dictionaries in vain.
+_FILE_OPTIONS = {"parquet.block.size": 4 * 2**20, "parquet.enable.dictionary": False}
+
+# A task writes so many dates side by side before it resorts to sorting its records by date.
+_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class Deliveries:
@@ -33,9 +38,8 @@ class Deliveries:
         if self.is_resumed:
             records = records.join(self.topic.read(spark), list(RECORD_ID), "left_anti")
         writer = records.withColumn("arrival_date", utc_date("arrived_at")).write
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(
-            self._pending.path, partitionBy="arrival_date"
-        )
+        with defaults(spark, SMALL_SPLITS | _UNSORTED):
+            writer.options(**_FILE_OPTIONS).parquet(self._pending.path, partitionBy="arrival_date")
 
     def deliver_next(self) -> date | None:
         """Put the oldest remaining date on the topic, and give that date if there was one."""

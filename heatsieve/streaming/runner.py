@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 import threading
 import zlib
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping
 from datetime import timedelta
 from itertools import groupby
 
@@ -15,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from heatsieve.functions.times import interval
 from heatsieve.operators.windows import TRIGGER_INTERVAL
+from heatsieve.session import defaults
 from heatsieve.storage.files import Folder
 from heatsieve.streaming.sinks import NativeSink, Sink
 
@@ -33,6 +33,9 @@ _TUNING = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+# To count its rows, the store looks up every key before it writes or removes it.
+_UNCOUNTED = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 # A service uploads only each batch's changes, and leaves snapshots and tidying to the background.
 _SERVING = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
@@ -47,18 +50,25 @@ _LOCAL_CHECKPOINTS = {
     ),
 }
 
+# A query copies the session's settings at its start, so jobs take turns to apply theirs.
+_settings_lock = threading.Lock()
+
 
 class StreamJob:
     """Named streaming queries that share a checkpoint folder, and start and stop together.
 
     Every run resumes where the last one under the same folder stopped. `watchers` are shown the
     queries of every run, as the one that is passed to `serve` is.
+
+    Without `count_state`, state is about a third cheaper to update, but the reports of progress
+    give 0 as its number of rows. A `ProgressLog` needs that count. Each run may choose anew.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
+    def __init__(self, spark: SparkSession, checkpoint: str, *, count_state: bool = True) -> None:
         self.spark = spark
         self.checkpoint = Folder(spark, checkpoint)
         self.watchers: list[Watcher] = []
+        self._tuning = _TUNING if count_state else _TUNING | _UNCOUNTED
         self._writers: dict[str, DataStreamWriter] = {}
         self._turns: dict[str, int] = {}
 
@@ -130,7 +140,7 @@ class StreamJob:
 
         def run_turns() -> None:
             for names in turns:
-                with _defaults(self.spark, self._settings() | settings):
+                with _settings_lock, defaults(self.spark, self._settings() | settings):
                     for name in names:
                         queries[name] = self._writers[name].trigger(**trigger).start()
                 while _any_running(queries.values()):
@@ -149,7 +159,7 @@ class StreamJob:
         cores = self.spark.sparkContext.defaultParallelism
         local = self.spark.sparkContext.master.startswith("local")
         partitions = {"spark.sql.shuffle.partitions": str(cores if local else max(200, cores))}
-        return _TUNING | partitions | (_LOCAL_CHECKPOINTS if self.checkpoint.is_local else {})
+        return self._tuning | partitions | (_LOCAL_CHECKPOINTS if self.checkpoint.is_local else {})
 
 
 def _any_running(queries: Collection[StreamingQuery]) -> bool:
@@ -161,20 +171,3 @@ def _any_running(queries: Collection[StreamingQuery]) -> bool:
     if running:
         running[0].awaitTermination(_POLL_SECONDS)
     return bool(running)
-
-
-_settings_lock = threading.Lock()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Briefly apply the settings that the session leaves open. A query copies them at start."""
-    with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from heatsieve import SensorStore, StreamJob, add_sensor_app, console_sink, file_sink
+from heatsieve.plans.replay import Replay
 from heatsieve.streaming.app import COUNTRY_WINDOWS, INVALID_EVENTS, OUTPUT_SCHEMAS, on_topics
 from heatsieve.streaming.progress import ProgressLog
 from heatsieve.streaming.sinks import console_view, topic_folders_sink, with_batch_ids
-from tests.support.builders import at, message
+from tests.support.builders import at, message, record, write_dataset
 from tests.support.compare import tuples_of
 
 SECOND = timedelta(seconds=1)
@@ -84,6 +85,26 @@ def test_messages_are_read_once_and_relayed_readings_are_not_kept(spark, topic,
     assert not list(Path(job.checkpoint.path).rglob("*.parquet"))
 
 
+def test_a_replay_spends_no_lookups_on_counting_its_state(spark, tmp_path, output):
+    data = write_dataset(tmp_path / "data", {"raw_events": [record(0, message())]})
+    replay, store, queries = Replay(spark, data, None, daily=True), SensorStore(spark, output), {}
+    replay.job.watchers.append(queries.update)
+    add_sensor_app(replay.job, replay.messages(), [store.writer])
+    replay.serve()
+    assert queries["sensor_windows"].lastProgress.stateOperators[0].numRowsTotal == 0
+    assert replay.job.read_state("sensor_windows").count() == 2
+
+
+def test_state_that_was_kept_uncounted_is_counted_whole_by_a_later_run(spark, topic, job, output):
+    queries = {}
+    for device, count_state in (("d1", False), ("d2", True)):
+        topic.send(message(device_id=device))
+        job = StreamJob(spark, job.checkpoint.path, count_state=count_state)
+        add_sensor_app(job, topic.messages(), [SensorStore(spark, output).writer])
+        job.catch_up(queries.update)
+    assert queries["sensor_windows"].lastProgress.stateOperators[0].numRowsTotal == 3
+
+
 def test_a_new_checkpoint_cannot_silently_skip_batches_of_old_outputs(spark, topic, job, tmp_path):
     destinations = [SensorStore(spark, str(tmp_path / "output")).writer]
     topic.send(message())
