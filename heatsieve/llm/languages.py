@@ -117,7 +117,7 @@ def identify_languages(
 
     mean, spread = of_best(identifier.means, "double"), of_best(identifier.spreads, "double")
     excess = _excess(entropy, mean, spread, _weight(measured.characters))
-    cut = of_best([_cut(own, false_rejections) for own in identifier.excesses], "double")
+    cut = of_best(_cuts(identifier.excesses, false_rejections), "double")
     score = F.when(readable, F.round(1 / (1 + excess * excess), 9)).otherwise(0.0)
     added = {
         "lang_pred": F.coalesce(of_best(identifier.languages, "string"), F.lit(UNDETERMINED)),
@@ -159,6 +159,19 @@ def _excess(entropy: Column, mean: Column, spread: Column, weight: Column) -> Co
     return F.greatest((entropy - mean) / (spread / F.sqrt(weight)), F.lit(0))
 
 
+def _cuts(excesses: Sequence[Histogram], false_rejections: float) -> list[float]:
+    """Each language's `_cut`, but at least that of all languages if its own texts are too few.
+
+    A share of 1 in 500 cannot show among a dozen texts. Excesses are in spreads, so they pool.
+    """
+    pooled = _cut([step for own in excesses for step in own], false_rejections)
+    cuts = []
+    for own in excesses:
+        too_few = sum(texts for _, texts in own) * false_rejections < 1
+        cuts.append(max(_cut(own, false_rejections), pooled if too_few else 0))
+    return cuts
+
+
 def _cut(excesses: Histogram, false_rejections: float) -> float:
     """The margin above the excess that at most the given share of calibration texts pass."""
     if not excesses or false_rejections <= 0:
