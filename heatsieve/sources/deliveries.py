@@ -16,9 +16,6 @@ from heatsieve.storage.files import Folder
 # Messages, offsets and times hardly repeat, so each group would build its dictionaries in vain.
 _FILE_OPTIONS = {"parquet.block.size": 4 * 2**20, "parquet.enable.dictionary": False}
 
-# A task writes so many dates side by side before it resorts to sorting its records by date.
-_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
-
 
 class Deliveries:
     """A topic that receives the records of one UTC date of arrival per step, oldest first.
@@ -38,7 +35,7 @@ class Deliveries:
         if self.is_resumed:
             records = records.join(self.topic.read(spark), list(RECORD_ID), "left_anti")
         writer = records.withColumn("arrival_date", utc_date("arrived_at")).write
-        with defaults(spark, SMALL_SPLITS | _UNSORTED):
+        with defaults(spark, SMALL_SPLITS):
             writer.options(**_FILE_OPTIONS).parquet(self._pending.path, partitionBy="arrival_date")
 
     def deliver_next(self) -> date | None:
