stream_late_side_output: pick late readings before caching a batch

Symptom: Every batch cached all of its readings and was scanned three times, although only late readings and changed windows are stored.
Evidence: On 2.4M records, 12 of 29 stages only searched a batch for its oldest changed window, and 20,347 of 2.0M cached readings were late.
Fix: WholeWindows tells late readings by the watermark in its checkpoint and filters before the cache, so the search is gone. Checkpoints stay valid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1169 -> 1056 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 2.94 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3950 -> 3669 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 37.72 -> 17.64 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1133 -> 1210 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 2.94 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatsieve.functions.times import period_end
+from heatsieve.functions.times import micros, period_end
 from heatsieve.operators.validation import CLOCK_TOLERANCE, is_from_the_future
 from heatsieve.operators.windows import (
     DEVICE_WINDOW_KEY,
@@ -42,10 +42,10 @@ def guard_against_future(
 class WholeWindows:
     """Device windows from bounded state, and beside them the readings that came too late.
 
-    One query gives both a batch's readings and the windows that they changed. Every reading that
-    counts changes its window, so those before the oldest changed window are exactly the ones that
-    Spark dropped, however the stream is cut into batches. The table `late` has each of them with
-    its `window_end` and with `watermark_at`, the watermark that had passed it.
+    One query gives both a batch's readings and the windows that they changed. Its checkpoint has
+    the watermark by which those windows dropped readings, so exactly the dropped ones are kept,
+    however the stream is cut into batches. The table `late` has each of them with its `window_end`
+    and with `watermark_at`, the watermark that had passed it.
     """
 
     def __init__(
@@ -80,15 +80,19 @@ class WholeWindows:
         )
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            oldest_open = batch.agg(F.unix_micros(F.min("window_start"))).first()[0]
-            dropped = batch.dropna(subset="event_timestamp")
-            if oldest_open is not None:
-                dropped = dropped.where(F.unix_micros("event_timestamp") < oldest_open)
-            self.late.append(self._as_late(dropped, batch_id), batch_id)
-            self.on_time.upsert(batch.dropna(subset="window_start").select(self._columns), batch_id)
-
-    def _as_late(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        watermark = F.timestamp_millis(F.lit(self._job.late_watermark(_QUERY, batch_id)))
+        watermark_ms = self._job.late_watermark(_QUERY, batch_id)
+        is_window = F.col("window_start").isNotNull()
+        with cached(batch.where(is_window | self._is_late(watermark_ms))) as needed:
+            self.late.append(self._as_late(needed.where(~is_window), watermark_ms), batch_id)
+            self.on_time.upsert(needed.where(is_window).select(self._columns), batch_id)
+
+    def _is_late(self, watermark_ms: int) -> Column:
+        size = self._windowing.size
+        end = F.unix_micros(period_end("event_timestamp", size))
+        # Windows from before 1970 stay open for as long as the first window of 1970 does.
+        return F.greatest(end, F.lit(micros(size))) <= watermark_ms * 1000
+
+    def _as_late(self, readings: DataFrame, watermark_ms: int) -> DataFrame:
+        watermark = F.timestamp_millis(F.lit(watermark_ms))
         end = period_end("event_timestamp", self._windowing.size).alias("window_end")
         return readings.select(*self._kept, end, watermark.alias("watermark_at"))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
@@ -7,9 +8,12 @@ import pytest
 from heatsieve import AppendTable, KeyedTable, Windowing, device_windows, file_sink
 from heatsieve.functions.times import MINUTE
 from heatsieve.operators.windows import DEVICE_WINDOW_KEY
+from heatsieve.plans.stream_windows import stream_late_side_output
+from heatsieve.storage.scratch import cached
 from heatsieve.streaming.late_data import WholeWindows, guard_against_future
-from tests.support.builders import GrowingTopic, at, message, readings
+from tests.support.builders import GrowingTopic, at, message, readings, record, write_dataset
 from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.plans import jobs_of
 
 
 def test_a_window_takes_late_readings_until_it_closes_and_the_rest_are_captured(
@@ -66,6 +70,50 @@ def test_a_reading_that_still_reached_its_window_is_not_captured(spark, tmp_path
     assert tuples_of(whole.late.read(), "msg_offset", "watermark_at") == [(3, at(20))]
 
 
+def test_a_batch_holds_only_its_two_outputs_and_takes_one_job_for_each(
+    spark, topic, job, output, monkeypatch
+):
+    held, queries = [], {}
+
+    @contextmanager
+    def counted(rows):
+        with cached(rows):
+            yield rows
+            held.append(rows.count())
+
+    WholeWindows(job, topic.readings(), output)
+    topic.send(message(at(30)))
+    job.catch_up(queries.update)
+    assert jobs_of(spark, queries["whole_windows"]) == 2 * job.next_batch_id("whole_windows")
+
+    monkeypatch.setattr("heatsieve.streaming.late_data.cached", counted)
+    topic.send(message(at(0)), *[message(at(30))] * 50)
+    job.catch_up()
+    assert held == [2]
+
+
+def test_late_copies_are_each_captured_and_unusable_records_never(spark, tmp_path):
+    # Made-up records, most of them broken on purpose.
+    unusable = [None, "", "{", message(device_id=None), message(country=None)]
+    late = record(1, message(), at(days=1))
+    rows = [record(0, message(at(15))), late, late]
+    rows += [record(2 + n, value, at(days=1 + n % 2)) for n, value in enumerate(unusable)]
+    data = write_dataset(tmp_path / "data", {"raw_events": rows})
+    captured = tuples_of(stream_late_side_output(spark, str(data)))
+    assert captured == [(0, 1, "d1", at(0), 20.0, "France", at(5), at(5))] * 2
+
+
+def test_a_reading_from_1969_is_captured_only_once_its_window_drops_it(topic, job, output):
+    epoch = datetime(1970, 1, 1)
+    early = epoch - 60 * MINUTE
+    whole = WholeWindows(job, topic.readings(), output)
+    for minute in (14, 15, 15):
+        topic.send(message(early), message(epoch + minute * MINUTE))
+        job.catch_up()
+    assert tuples_of(whole.late.read(), "msg_offset", "watermark_at") == [(4, epoch + 5 * MINUTE)]
+    assert tuples_of(whole.read(), "window_start", "event_count", "late_count")[0] == (early, 3, 1)
+
+
 def test_a_clock_far_ahead_is_quarantined_and_closes_no_window(spark, topic, job, output):
     closed = AppendTable(spark, f"{output}/closed")
     credible = guard_against_future(job, topic.readings(), file_sink(f"{output}/future"))

@@ -8,6 +8,7 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 def plan_of(result: DataFrame) -> str:
@@ -17,6 +18,13 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def jobs_of(spark: SparkSession, query: StreamingQuery) -> int:
+    """How many Spark jobs a run of a streaming query has started, those of its sink included."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(query.runId))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
