@@ -39,6 +39,10 @@ class Folder:
         """Whether the entry exists."""
         return self._system.exists(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of the entry, with everything in it."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
     def names(self) -> list[str]:
         """The entries in order of name, without those that Spark's readers treat as hidden."""
         folder = self._hadoop_path(self.path)

@@ -341,20 +341,29 @@ class KeyedTable(Table):
             self._written[whole] = self._write(self._latest(parts), whole.name, few_files=True)
 
     def _latest(self, parts: Sequence[_Part], days: Days = None) -> DataFrame:
-        """The oldest part is the largest as a rule, so it is probed instead of ranked."""
+        """Each key's row from the newest part that has one.
+
+        Probing the oldest part spares it the ranking, but reads the later ones twice. If those have
+        to be ranked anyway, that pays only while the oldest outweighs them.
+        """
         names = [part.name for part in parts]
         if len(names) < 2:
             return self._load(names, days)
-        base, changes = self._load(names[:1], days), self._load(names[1:], days)
+        oldest, *later = names
+        if len(later) > 1 and self._folder.size(oldest) <= sum(map(self._folder.size, later)):
+            return self._newest(self._load(names, days))
+        base, changes = self._load([oldest], days), self._load(later, days)
         same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
         untouched = base.join(changes, same_key, "left_anti")
-        if len(names) > 2:
-            last_batch = F.regexp_extract("_metadata.file_path", f".*/{_PART_NAME.pattern}/", 2)
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
-            changes = (
-                changes.withColumn("_batch", last_batch.cast("long"))
-                .withColumn("_age", F.row_number().over(newest_first))
-                .where(F.col("_age") == 1)
-                .drop("_batch", "_age")
-            )
-        return untouched.unionByName(changes)
+        return untouched.unionByName(self._newest(changes) if len(later) > 1 else changes)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """The loaded rows that no row with the same key follows in a later part."""
+        last_batch = F.substring_index(F.substring_index("_metadata.file_path", "-to-", -1), "/", 1)
+        oldest_first = Window.partitionBy(*self.keys).orderBy("_batch")
+        return (
+            versions.withColumn("_batch", last_batch.cast("long"))
+            .withColumn("_replaced_by", F.lead("_batch").over(oldest_first))
+            .where(F.col("_replaced_by").isNull())
+            .drop("_batch", "_replaced_by")
+        )

@@ -9,6 +9,7 @@ from heatsieve import AppendTable, KeyedTable, SnapshotTable
 from heatsieve.storage.scratch import materialize
 from tests.support.builders import at, frame
 from tests.support.compare import tuples_of
+from tests.support.plans import plan_of
 
 SCHEMA = "key string, value int"
 
@@ -66,6 +67,25 @@ def test_upserts_act_like_a_dictionary_while_parts_are_folded(spark, tmp_path):
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 4
 
 
+def test_parts_of_like_size_are_scanned_and_shuffled_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "up-to-date"), ["key"])
+    batches = [[(None, 0), ("", 0), ("a", 0)], [(None, 1), ("a", 1)], [], [("a", None), ("b", 3)]]
+    for batch_id, rows in enumerate(batches, start=8):
+        table.upsert(frame(spark, rows, SCHEMA), batch_id)
+    stored = tuples_of(table.read())
+    assert (dict(stored), len(stored)) == ({None: 1, "": 0, "a": None, "b": 3}, 4)
+    plan = plan_of(table.read())
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort ")] == [1, 1, 1]
+
+
+def test_a_large_oldest_part_is_still_only_probed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for batch_id, count in enumerate([5000, 2, 1]):
+        table.upsert(spark.range(count).withColumn("value", F.lit(batch_id)), batch_id)
+    assert tuples_of(table.read().groupBy("value").count()) == [(0, 4998), (1, 1), (2, 1)]
+    assert "BroadcastHashJoin" in plan_of(table.read())
+
+
 def test_a_failed_replacement_leaves_the_old_snapshot_and_no_litter(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.replace(frame(spark, [("a", 1)], SCHEMA))
