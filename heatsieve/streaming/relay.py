@@ -32,12 +32,18 @@ class Relay:
         job.watchers.append(self._tidy)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Hand over a batch of the sender, which should be cached."""
+        """Hand over a batch of the sender, which should be cached, unless it is empty."""
         name = f"batch-{batch_id}"
-        if not (self._folder.has(name) or rows.isEmpty()):
-            draft = self._under_way[batch_id] = self._folder.draft()
-            rows.withColumn(_NUMBER, F.lit(batch_id).cast("long")).write.parquet(draft.path)
+        if self._folder.has(name):
+            return
+        draft = self._folder.draft()
+        rows.withColumn(_NUMBER, F.lit(batch_id).cast("long")).write.parquet(draft.path)
+        # Writing no rows leaves one file at most, so several files spare the search for a row.
+        if len(Folder(self._spark, draft.path).names()) > 1 or not rows.isEmpty():
+            self._under_way[batch_id] = draft
             draft.publish(name)
+        else:
+            draft.discard()
 
     def stream(self) -> DataFrame:
         """The rows for the receiver. Batches that it is done with may vanish as it lists them."""

@@ -15,6 +15,7 @@ from heatsieve.streaming.progress import ProgressLog
 from heatsieve.streaming.sinks import console_view, topic_folders_sink, with_batch_ids
 from tests.support.builders import at, message, record, write_dataset
 from tests.support.compare import tuples_of
+from tests.support.plans import jobs_of
 
 SECOND = timedelta(seconds=1)
 
@@ -85,6 +86,29 @@ def test_messages_are_read_once_and_relayed_readings_are_not_kept(spark, topic,
     assert not list(Path(job.checkpoint.path).rglob("*.parquet"))
 
 
+def test_a_batch_of_several_files_takes_no_job_beyond_its_three_writes(spark, topic, job, output):
+    store, queries = SensorStore(spark, output), {}
+    for _ in range(3):
+        topic.send(message())
+    add_sensor_app(job, topic.messages(), [store.writer]).catch_up(queries.update)
+    assert jobs_of(spark, queries["sensor_events"]) == 3
+    assert tuples_of(store.tables[COUNTRY_WINDOWS].read(), "event_count") == [(3,)]
+
+
+def test_rejects_alone_are_not_relayed_but_one_reading_among_them_is(spark, topic, job, output):
+    store = SensorStore(spark, output)
+    add_sensor_app(job, topic.messages(), [store.writer])
+    for last, windows in [("{", []), (message(), [(1,)])]:
+        # Made-up messages that are broken on purpose, each in a file of its own.
+        for value in (None, "", message(device_id=None), last):
+            topic.send(value)
+        job.catch_up()
+        assert tuples_of(store.tables[COUNTRY_WINDOWS].read(), "event_count") == windows
+        assert bool(job.next_batch_id("sensor_windows")) == bool(windows)
+        assert not list(Path(job.checkpoint.path).rglob("*.parquet"))
+    assert store.tables[INVALID_EVENTS].read().count() == 7
+
+
 def test_a_replay_spends_no_lookups_on_counting_its_state(spark, tmp_path, output):
     data = write_dataset(tmp_path / "data", {"raw_events": [record(0, message())]})
     replay, store, queries = Replay(spark, data, None, daily=True), SensorStore(spark, output), {}
